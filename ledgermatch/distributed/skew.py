@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.expressions import aggregate, join_null_safe
+from ledgermatch.sources.workspace import materialize
 
 SALTS = 1024
 SALTS_IN_USE = "collect_set(salt) AS salts"
@@ -16,6 +17,8 @@ SALTS_IN_USE = "collect_set(salt) AS salts"
 TILE_ROWS = 2_000
 MAX_TILED_KEYS = 10_000
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def with_salt(rows: DataFrame, identity: str) -> DataFrame:
     """Add `salt`, a hash of the `identity` columns, so that retried tasks salt a row alike."""
@@ -82,3 +85,18 @@ def tiled_join(
     tile = ("left_line", "right_line")
     tiles = on_grid(left, "left", "right"), on_grid(right, "right", "left")
     return join_null_safe(*tiles, [*keys, *tile], how).drop(*tile)
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to a flat table that has one row per key. Null keys are equal.
+
+    The table is computed and measured first. Up to `MAX_BROADCAST_BYTES` it is broadcast, so the
+    rows stay where they are; a larger one is joined in tiles.
+    """
+    table = materialize(table)
+    texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
+    lengths = (f"coalesce(octet_length({name}), 0)" for name in texts)
+    row_bytes = " + ".join([f"{16 * len(table.columns)}L", *lengths])
+    if table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(table), keys, how)
+    return tiled_join(rows, table, keys, how)

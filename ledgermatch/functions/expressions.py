@@ -37,6 +37,12 @@ def translated(subject: str, mapping: Mapping[Constant, Constant]) -> str:
     return f"CASE {subject} {' '.join(branches)} END"
 
 
+def ordered_map(key: str, value: str) -> str:
+    """An aggregate that folds a report's few lines into a map in key order, without null keys."""
+    entries = f"collect_list(struct({key}, {value})) FILTER (WHERE {key} IS NOT NULL)"
+    return f"map_from_entries(sort_array({entries}))"
+
+
 def over(partition: Sequence[str], order: str = "", frame: str = "") -> str:
     """An OVER clause."""
     partition_by = f"PARTITION BY {', '.join(partition)}" if partition else ""

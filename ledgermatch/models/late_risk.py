@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.distributed.skew import tiled_join
+from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate
 from ledgermatch.functions.rules import payee
 from ledgermatch.models import logistic
@@ -35,12 +35,12 @@ def with_labels(switch: DataFrame, manifest: DataFrame) -> DataFrame:
         .selectExpr("txn_id", "true AS labelled_late")
         .distinct()
     )
-    return tiled_join(switch, late, ["txn_id"], "left").fillna({"labelled_late": False})
+    return lookup(switch, late, ["txn_id"], "left").fillna({"labelled_late": False})
 
 
 def _with_history(rows: DataFrame, folder: str) -> DataFrame:
     history = files.read_parquet(rows.sparkSession, _HISTORY, f"{folder}/payees")
-    return tiled_join(rows.selectExpr("*", f"{payee()} AS payee"), history, ["payee"], "left")
+    return lookup(rows.selectExpr("*", f"{payee()} AS payee"), history, ["payee"], "left")
 
 
 def train(labelled: DataFrame, path: str) -> None:

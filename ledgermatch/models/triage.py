@@ -1,8 +1,10 @@
 """How likely auditors are to confirm an exception as a real defect."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 
-from ledgermatch.distributed.skew import tiled_join
+from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.references import canonical_utr
 from ledgermatch.functions.rules import payee
 from ledgermatch.models import logistic
@@ -11,16 +13,16 @@ from ledgermatch.operators.reconciliation import Reconciliation
 # What each sign means depends on the class, so every feature is crossed with it.
 _SIGNS = {
     "identified": "txn_id IS NOT NULL",
-    "state": "if(record.status IN ('SETTLED', 'FAILED', 'PENDING'), record.status, 'other')",
-    "bank_state": "bank.status IN ('SETTLED', 'REVERSED')",
-    "complete": """record.amount_minor IS NOT NULL AND record.counterparty IS NOT NULL
+    "state": "if(status IN ('SETTLED', 'FAILED', 'PENDING'), status, 'other')",
+    "bank_state": "bank_status IN ('SETTLED', 'REVERSED')",
+    "complete": """amount_minor IS NOT NULL AND counterparty IS NOT NULL
         AND settlement_date IS NOT NULL""",
-    "plausible_date": "abs(datediff(settlement_date, date(record.txn_time))) <= 1",
-    "tidy_reference": f"record.utr = {canonical_utr('record.utr')}",
-    "reference_length": "least(length(record.utr), 32)",
+    "plausible_date": "abs(datediff(settlement_date, date(txn_time))) <= 1",
+    "tidy_reference": f"utr = {canonical_utr('utr')}",
+    "reference_length": "least(length(utr), 32)",
     "copies": "concat(least(switch_rows, 3), least(bank_rows, 3))",
-    "same_payee": f"{payee('switch.counterparty')} = {payee('bank.counterparty')}",
-    "day_shift": "sign(datediff(bank.settlement_date, switch.settlement_date))",
+    "same_payee": f"{payee('switch_counterparty')} = {payee('bank_counterparty')}",
+    "day_shift": "sign(datediff(bank_settlement_date, switch_settlement_date))",
 }
 FEATURES = {
     f"class_{name}": f"concat(exception_class, ' ', coalesce(string({sign}), 'unknown'))"
@@ -29,9 +31,15 @@ FEATURES = {
 
 
 def evidence(result: Reconciliation) -> DataFrame:
-    """The exceptions with the records behind them; `result` must carry `txn_time`."""
-    exceptions = result.exceptions(keep=["switch", "bank", "switch_rows", "bank_rows"])
-    return exceptions.selectExpr("*", "coalesce(switch, bank) AS record")
+    """The exceptions with the records behind them; `result` must carry `txn_time`.
+
+    Unprefixed values are those of the switch record if there is one, and else the bank's.
+    """
+    values = ("amount_minor", "status", "counterparty", "txn_time")
+    per_side = product(("switch", "bank"), ("rows", "settlement_date", *values))
+    own = "if(switch_record_id IS NULL, bank_{0}, switch_{0}) AS {0}".format
+    exceptions = result.exceptions(keep=[f"{side}_{name}" for side, name in per_side])
+    return exceptions.selectExpr("*", *map(own, ("utr", *values)))
 
 
 def with_labels(exceptions: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -41,7 +49,7 @@ def with_labels(exceptions: DataFrame, manifest: DataFrame) -> DataFrame:
         .selectExpr("txn_id", "defect_class AS exception_class", "true AS confirmed")
         .distinct()
     )
-    joined = tiled_join(exceptions, labels, ["txn_id", "exception_class"], "left")
+    joined = lookup(exceptions, labels, ["txn_id", "exception_class"], "left")
     return joined.fillna({"confirmed": False})
 
 

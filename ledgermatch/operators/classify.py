@@ -7,51 +7,57 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.functions.expressions import literal, one_of, translated
 from ledgermatch.functions.rules import aging_bucket, severity
-from ledgermatch.operators.exact import NULL_SIDE
-from ledgermatch.schema import EXCEPTION, EXCEPTION_CLASSES, EXCEPTION_DETAILS, MATCH_REASONS
+from ledgermatch.operators.exact import MATCHING_COLUMNS
+from ledgermatch.schema import (
+    EXCEPTION,
+    EXCEPTION_CLASSES,
+    EXCEPTION_DETAILS,
+    MATCH,
+    MATCH_REASONS,
+)
 
 # A fuzzy match or ambiguity has an item at each end. The switch's item is the one reported.
-IS_MATCH = f"{one_of('outcome', MATCH_REASONS)} AND switch_rows = 1"
-IS_EXCEPTION = (
-    f"{one_of('outcome', EXCEPTION_CLASSES)} AND (outcome <> 'AMBIGUOUS' OR switch_rows = 1)"
-)
+IS_MATCH = f"{one_of('outcome', MATCH_REASONS)} AND switch_record_id IS NOT NULL"
+IS_EXCEPTION = f"""{one_of("outcome", EXCEPTION_CLASSES)}
+    AND (outcome <> 'AMBIGUOUS' OR switch_record_id IS NOT NULL)"""
+
+_STATED_ONCE = ("amount_minor", "status", "counterparty")
+
 
+def to_match_layout(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Items of any outcome in the columns of the match table; only matches have a `match_reason`.
 
-def fuzzy_items(decided: DataFrame, fields: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
-    """The result of the fuzzy pass as items, with each row's best candidate as the other side."""
-    own = f"struct({', '.join(fields)})"
-    best = f"if(best IS NULL, NULL, struct({', '.join(f'best.{name}' for name in fields)}))"
-    return decided.selectExpr(
-        *scope,
-        "utr",
-        NULL_SIDE,
-        "if(side = 'SWITCH', 1L, 0L) AS switch_rows",
-        "if(side = 'BANK', 1L, 0L) AS bank_rows",
-        "outcome",
-        f"if(side = 'SWITCH', {own}, {best}) AS switch",
-        f"if(side = 'BANK', {own}, {best}) AS bank",
+    Unprefixed values are the switch's, unless there is only a bank record.
+    """
+    derived = {
+        **{
+            name: f"if(switch_record_id IS NULL, bank_{name}, switch_{name})"
+            for name in ("txn_id", *_STATED_ONCE)
+        },
+        "match_reason": translated("outcome", MATCH_REASONS),
+        "detected_class": """CASE outcome
+            WHEN 'EXACT_MATCH' THEN NULL
+            WHEN 'FUZZY_MATCH' THEN 'REFERENCE_MANGLED'
+            ELSE outcome END""",
+    }
+    return items.selectExpr(*keep, *(f"{derived.get(name, name)} AS {name}" for name in MATCH))
+
+
+def from_match_layout(unmatched: DataFrame) -> DataFrame:
+    """Undo `to_match_layout` for other outcomes, as far as the fuzzy pass and the queue need."""
+    return unmatched.selectExpr(
+        "detected_class AS outcome",
+        *(
+            f"{name} AS {side}_{name}" if name in _STATED_ONCE else f"{side}_{name}"
+            for side in ("switch", "bank")
+            for name in MATCHING_COLUMNS
+        ),
     )
 
 
 def match_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The matches among the items. Unprefixed values are the switch's."""
-    return items.where(IS_MATCH).selectExpr(
-        *keep,
-        "switch.txn_id AS switch_txn_id",
-        "bank.txn_id AS bank_txn_id",
-        "switch.txn_id",
-        "switch.record_id AS switch_record_id",
-        "bank.record_id AS bank_record_id",
-        "switch.utr AS switch_utr",
-        "bank.utr AS bank_utr",
-        "switch.amount_minor",
-        "switch.status",
-        "switch.counterparty",
-        "switch.settlement_date AS switch_settlement_date",
-        "bank.settlement_date AS bank_settlement_date",
-        f"{translated('outcome', MATCH_REASONS)} AS match_reason",
-        "if(outcome = 'FUZZY_MATCH', 'REFERENCE_MANGLED', NULL) AS detected_class",
-    )
+    """The matches among the items, each with its audit reason."""
+    return to_match_layout(items.where(IS_MATCH), keep)
 
 
 def exception_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -62,35 +68,41 @@ def exception_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """
 
     def reported(name: str) -> str:
-        either = f"coalesce(switch.{name}, bank.{name})"
-        return f"if(outcome = 'DUPLICATE' OR switch IS NULL, {either}, switch.{name}) AS {name}"
+        return f"""if(outcome IN ('DUPLICATE', 'MISSING_IN_SWITCH'),
+            coalesce(switch_{name}, bank_{name}), switch_{name}) AS {name}"""
 
     return items.where(IS_EXCEPTION).selectExpr(
         *keep,
         reported("txn_id"),
-        "switch.record_id AS switch_record_id",
-        "bank.record_id AS bank_record_id",
-        "switch.utr AS switch_utr",
-        "bank.utr AS bank_utr",
+        "switch_record_id",
+        "bank_record_id",
+        "switch_utr",
+        "bank_utr",
         "outcome AS exception_class",
         """CASE
-            WHEN switch IS NOT NULL AND bank IS NOT NULL THEN 'BOTH'
+            WHEN switch_record_id IS NOT NULL AND bank_record_id IS NOT NULL THEN 'BOTH'
             WHEN outcome = 'MISSING_IN_SWITCH' THEN 'SWITCH'
-            WHEN switch_rows > 1 AND utr IS NOT NULL THEN 'SWITCH'
+            WHEN outcome = 'DUPLICATE' AND switch_utr IS NOT NULL THEN 'SWITCH'
             ELSE 'BANK' END AS side""",
         reported("settlement_date"),
         f"{translated('outcome', EXCEPTION_DETAILS)} AS detail",
     )
 
 
+def with_severity(exceptions: DataFrame) -> DataFrame:
+    """Add the `severity` that belongs to each exception's class."""
+    return exceptions.selectExpr("*", f"{severity('exception_class')} AS severity")
+
+
+def with_aging(exceptions: DataFrame, as_of: date | str) -> DataFrame:
+    """Add `aging_bucket`. `as_of` is a date, or the name of a column that holds one."""
+    today = literal(as_of) if isinstance(as_of, date) else as_of
+    return exceptions.selectExpr("*", f"{aging_bucket('settlement_date', today)} AS aging_bucket")
+
+
 def grade_exceptions(
     exceptions: DataFrame, as_of: date | str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Add severity and age. `as_of` is a date, or the name of a column that holds one."""
-    today = literal(as_of) if isinstance(as_of, date) else as_of
-    return exceptions.selectExpr(
-        "*",
-        "exception_class AS detected_class",
-        f"{severity('exception_class')} AS severity",
-        f"{aging_bucket('settlement_date', today)} AS aging_bucket",
-    ).selectExpr(*keep, *EXCEPTION)
+    """The exceptions as the queue shows them, with severity and age."""
+    graded = with_aging(with_severity(exceptions), as_of)
+    return graded.selectExpr("*", "exception_class AS detected_class").selectExpr(*keep, *EXCEPTION)

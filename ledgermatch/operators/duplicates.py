@@ -6,31 +6,50 @@ Every function takes the records of both ledgers, as `both_sides` gives them.
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.distributed.skew import with_group_totals
+from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate, over
 from ledgermatch.functions.rules import payee
-from ledgermatch.operators.exact import NULL_SIDE, REFERENCE_KEY
+from ledgermatch.operators.exact import REFERENCE_HASH, REFERENCE_KEY, summarize_references
 
+_IS_REPEATED = "switch_rows > 1 OR bank_rows > 1"
 
-def _with_reference_counts(records: DataFrame, having: str) -> DataFrame:
-    counted = with_group_totals(
-        records.selectExpr("*", NULL_SIDE),
-        REFERENCE_KEY,
-        "count_if(side = 'SWITCH') AS switch_rows",
-        "count_if(side = 'BANK') AS bank_rows",
-        identity="record_id",
-        having=having,
-    )
-    return counted.selectExpr(
-        *records.columns,
-        "if(side = 'SWITCH', switch_rows, bank_rows) AS utr_count",
-        "if(side = 'SWITCH', bank_rows, switch_rows) AS other_side_count",
-    )
+
+def _reference_counts(records: DataFrame) -> DataFrame:
+    return summarize_references(records.selectExpr("side", "utr"))
+
+
+def with_reference_facts(records: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join records to a table that has at most one row per reference."""
+    keyed = records.selectExpr("*", REFERENCE_HASH)
+    return lookup(keyed, facts, REFERENCE_KEY, how).drop("reference_hash")
+
+
+def duplicate_keys(records: DataFrame) -> DataFrame:
+    """Each `utr` that either side repeats, once. Repeated null references give one null."""
+    return _reference_counts(records).where(_IS_REPEATED).selectExpr("utr").distinct()
+
+
+def duplicate_groups(records: DataFrame) -> DataFrame:
+    """Per side and repeated reference, its `copies` and their least ids and date.
+
+    Each of the three is the least on its own, so they may come from different rows.
+    """
+    least = (f"min({name}) AS {name}" for name in ("txn_id", "record_id", "settlement_date"))
+    groups = aggregate(records, [REFERENCE_HASH, "side", "utr"], "count(*) AS copies", *least)
+    return groups.where("copies > 1").drop("reference_hash")
 
 
 def flag_duplicates(records: DataFrame) -> DataFrame:
-    """Add how often a record's reference occurs on its own side and on the other."""
-    return _with_reference_counts(records, having="true")
+    """Add how often a record's reference occurs on its own side and on the other.
+
+    Nearly all references occur once on each side, so only the others are joined back.
+    """
+    irregular = _reference_counts(records).where("switch_rows <> 1 OR bank_rows <> 1")
+    return with_reference_facts(records, irregular, "left").selectExpr(
+        *records.columns,
+        "coalesce(if(side = 'SWITCH', switch_rows, bank_rows), 1) AS utr_count",
+        "coalesce(if(side = 'SWITCH', bank_rows, switch_rows), 1) AS other_side_count",
+    )
 
 
 def quarantine(records: DataFrame) -> DataFrame:
@@ -39,19 +58,29 @@ def quarantine(records: DataFrame) -> DataFrame:
     A reference repeated on one side is withheld on both, since nobody can tell which copy its lone
     counterpart belongs to.
     """
-    return _with_reference_counts(records, having="switch_rows > 1 OR bank_rows > 1").selectExpr(
+    repeated = _reference_counts(records).where(_IS_REPEATED)
+    return with_reference_facts(records, repeated).selectExpr(
         *records.columns,
         """CASE
             WHEN utr IS NULL THEN 'NULL_UTR'
-            WHEN utr_count > 1 THEN 'REPEATED_HERE'
+            WHEN if(side = 'SWITCH', switch_rows, bank_rows) > 1 THEN 'REPEATED_HERE'
             ELSE 'REPEATED_OPPOSITE' END AS reason""",
     )
 
 
+def without_duplicates(records: DataFrame) -> DataFrame:
+    """The records that `quarantine` lets through to matching."""
+    repeated = _reference_counts(records).where(_IS_REPEATED)
+    return with_reference_facts(records, repeated, "left_anti")
+
+
 def duplicate_causes(records: DataFrame) -> DataFrame:
     """Per side and repeated reference: a RETRY, a REUSED_REFERENCE, or AMOUNTS_VARY."""
+    postings = records.where("utr IS NOT NULL").selectExpr(
+        "side", "utr", "counterparty", "amount_minor", "currency", "received_at"
+    )
     by_payee = aggregate(
-        records.where("utr IS NOT NULL"),
+        quarantine(postings),
         ["utr", "side", f"{payee()} AS payee"],
         "count(*) AS copies",
         "min(struct(amount_minor, currency)) AS lowest",
@@ -113,7 +142,7 @@ def split_settlements(records: DataFrame) -> DataFrame:
     at_switch, at_bank = "FILTER (WHERE side = 'SWITCH')", "FILTER (WHERE side = 'BANK')"
     references = aggregate(
         records.where("utr IS NOT NULL"),
-        ["utr"],
+        [REFERENCE_HASH, "utr"],
         f"count(*) {at_switch} AS switch_rows",
         f"min(record_id) {at_switch} AS switch_record_id",
         f"min(amount_minor) {at_switch} AS switch_amount_minor",
@@ -124,7 +153,7 @@ def split_settlements(records: DataFrame) -> DataFrame:
         "min(amount_minor) = max(amount_minor) AS amounts_are_equal",
     )
     return references.where("switch_rows = 1 AND bank_rows > 1").selectExpr(
-        "* EXCEPT (switch_rows, has_unknown_amount, amounts_are_equal)",
+        "* EXCEPT (reference_hash, switch_rows, has_unknown_amount, amounts_are_equal)",
         """CASE
             WHEN has_unknown_amount THEN 'UNKNOWN'
             WHEN bank_amount_minor = switch_amount_minor THEN 'SPLIT'

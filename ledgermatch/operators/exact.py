@@ -1,19 +1,21 @@
 """The exact pass: both ledgers are folded into one row per reference.
 
 One aggregation finds repeated references, pairs the unique ones and isolates the rest, so each
-ledger is shuffled once and nothing is joined. Partial aggregation absorbs hot references, and
-summaries of separate loads can be merged, which is what incremental runs build on.
+ledger is shuffled once and nothing is joined. Partial aggregation absorbs hot references. The same
+aggregation runs on a stream, and summaries of separate loads can be merged.
 
-A `scope` names extra columns that split the rows into independent reconciliations.
+The result is a frame of items: a reference's `outcome`, and its two records in columns prefixed
+`switch_` and `bank_`. A `scope` names extra columns that split the rows into independent
+reconciliations.
 """
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import aggregate
+from ledgermatch.functions.expressions import aggregate, one_of
 from ledgermatch.functions.rules import pair_outcome
-from ledgermatch.schema import BANK, LEDGER, SWITCH
+from ledgermatch.schema import BANK, LEDGER, MISSING_CLASSES, SWITCH
 
 # The ledger columns that matching reads or reports.
 MATCHING_COLUMNS = (
@@ -26,12 +28,14 @@ MATCHING_COLUMNS = (
     "settlement_date",
 )
 
-# Null references are repeats of each other on one side, but never meet those of the other side.
-REFERENCE_KEY = ("utr", "null_side")
-NULL_SIDE = "if(utr IS NULL, side, NULL) AS null_side"
+# Null references are repeats of each other on one side, but never meet those of the other side. The
+# hash keeps the two apart. It also leads the key because references share long prefixes, which
+# makes them slow to sort.
+REFERENCE_KEY = ("reference_hash", "utr")
+REFERENCE_HASH = "xxhash64(coalesce(utr, side)) AS reference_hash"
 
-_SIDE_NAMES = ("switch", "bank")
-_LEAST_COLUMNS = ("txn_id", "settlement_date")
+IS_EXACT_MATCH = "outcome = 'EXACT_MATCH'"
+IS_RESIDUAL = one_of("outcome", (*MISSING_CLASSES, "FUZZY_MATCH", "AMBIGUOUS"))
 
 
 def both_sides(switch: DataFrame, bank: DataFrame, columns: Iterable[str] = LEDGER) -> DataFrame:
@@ -41,66 +45,68 @@ def both_sides(switch: DataFrame, bank: DataFrame, columns: Iterable[str] = LEDG
     )
 
 
-def summarize_references(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One mergeable summary per reference.
+def summarize_references(
+    records: DataFrame, *measures: str, scope: Sequence[str] = ()
+) -> DataFrame:
+    """One mergeable summary per reference, with any further `measures`.
 
-    For each side it holds the number of rows, the least `txn_id`, the least `settlement_date`, and
-    the other columns of the row with the least `record_id`. For a lone row, that is the row.
+    For each side it holds the number of rows and the least value of every column. For a lone row,
+    that is the row; for repeated ones, it is what their exception reports.
     """
-    apart = {"side", "utr", "record_id", *_LEAST_COLUMNS, *scope}
-    record = ", ".join(["record_id", *(name for name in records.columns if name not in apart)])
-    parts = []
-    for side in _SIDE_NAMES:
-        here = f"side = '{side.upper()}'"
-        parts += [
-            f"if({here}, 1L, 0L) AS {side}_rows",
-            f"if({here}, struct({record}), NULL) AS {side}_first",
-            *(f"if({here}, {name}, NULL) AS {side}_{name}" for name in _LEAST_COLUMNS),
-        ]
-    return merge_summaries(records.selectExpr(*scope, "utr", NULL_SIDE, *parts), scope)
+    values = [name for name in records.columns if name not in ("side", "utr", *scope)]
+    per_side = []
+    for side, is_here in (("switch", "is_switch"), ("bank", "NOT is_switch")):
+        per_side.append(f"count_if({is_here}) AS {side}_rows")
+        per_side += [f"min({name}) FILTER (WHERE {is_here}) AS {side}_{name}" for name in values]
+    keyed = records.selectExpr("*", REFERENCE_HASH, f"side = '{SWITCH}' AS is_switch")
+    return aggregate(keyed, [*REFERENCE_KEY, *scope], *per_side, *measures)
 
 
 def merge_summaries(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Combine the summaries that separate sets of rows gave for the same references."""
-    measures = []
-    for side in _SIDE_NAMES:
-        measures.append(f"sum({side}_rows) AS {side}_rows")
-        measures += [f"min({side}_{name}) AS {side}_{name}" for name in ("first", *_LEAST_COLUMNS)]
+    measures = (
+        f"{'sum' if name.endswith('_rows') else 'min'}({name}) AS {name}"
+        for name in summaries.columns
+        if name.startswith(("switch_", "bank_"))
+    )
     return aggregate(summaries, [*REFERENCE_KEY, *scope], *measures)
 
 
+def record_columns(items: DataFrame) -> list[str]:
+    """The ledger columns that summaries or items hold for each side."""
+    names = (name.removeprefix("bank_") for name in items.columns if name.startswith("bank_"))
+    return [name for name in names if name != "rows"]
+
+
 def classify_references(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Turn summaries into items: a reference's `outcome`, with `switch` and `bank` as structs.
+    """Turn summaries into items.
 
-    The outcome is DUPLICATE, RESIDUAL for a row that is alone with its reference, or the verdict on
-    a pair. A DUPLICATE shows only the sides that repeat it.
+    The outcome is DUPLICATE, the verdict on a pair, or, until the fuzzy pass has its say, the
+    missing class of a row that is alone with its reference. A DUPLICATE shows only the sides that
+    repeat it.
     """
-    shared = [*scope, *REFERENCE_KEY, "switch_rows", "bank_rows"]
-
-    def record(side: str, other: str) -> str:
+    records = []
+    for side, other in (("switch", "bank"), ("bank", "switch")):
         is_shown = f"{side}_rows > 1 OR ({side}_rows = 1 AND {other}_rows < 2)"
-        least = ", ".join(f"{side}_{name} AS {name}" for name in _LEAST_COLUMNS)
-        return f"if({is_shown}, struct({side}_first.*, utr, {least}), NULL) AS {side}"
-
-    compared = (
-        f"{side}_first.{name} AS {side}_{name}"
-        for side in _SIDE_NAMES
-        for name in ("amount_minor", "status")
-    )
-    return summaries.selectExpr("*", *compared).selectExpr(
-        *shared,
+        values = {"utr": "utr", **{name: f"{side}_{name}" for name in record_columns(summaries)}}
+        records += [f"if({is_shown}, {value}, NULL) AS {side}_{n}" for n, value in values.items()]
+    return summaries.selectExpr(
+        *scope,
+        *REFERENCE_KEY,
+        "switch_rows",
+        "bank_rows",
         f"""CASE
             WHEN switch_rows > 1 OR bank_rows > 1 THEN 'DUPLICATE'
-            WHEN switch_rows + bank_rows = 1 THEN 'RESIDUAL'
+            WHEN bank_rows = 0 THEN 'MISSING_IN_BANK'
+            WHEN switch_rows = 0 THEN 'MISSING_IN_SWITCH'
             ELSE {pair_outcome("switch_", "bank_")} END AS outcome""",
-        record("switch", "bank"),
-        record("bank", "switch"),
+        *records,
     )
 
 
 def exact_pass(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One item per reference of `both_sides` records; see `classify_references`."""
-    return classify_references(summarize_references(records, scope), scope)
+    return classify_references(summarize_references(records, scope=scope), scope)
 
 
 def exact_pairs(items: DataFrame) -> DataFrame:
@@ -108,14 +114,18 @@ def exact_pairs(items: DataFrame) -> DataFrame:
     return items.where("switch_rows = 1 AND bank_rows = 1")
 
 
-def residuals(items: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The records that the exact pass leaves over, as ledger rows with their `side`."""
-    return (
-        items.where("switch_rows + bank_rows = 1")
-        .selectExpr(
-            *scope,
-            f"if(switch_rows = 1, '{SWITCH}', '{BANK}') AS side",
-            "coalesce(switch, bank) AS record",
-        )
-        .selectExpr(*scope, "side", "record.*")
+def residuals(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The items' records that are alone with their reference, as ledger rows with their `side`."""
+    own = "if(switch_record_id IS NOT NULL, {}, {}) AS {}".format
+    return items.where(IS_RESIDUAL).selectExpr(
+        *keep,
+        own(f"'{SWITCH}'", f"'{BANK}'", "side"),
+        *(own(f"switch_{name}", f"bank_{name}", name) for name in record_columns(items)),
     )
+
+
+def lone_records(records: DataFrame) -> DataFrame:
+    """The residuals of the records, at half the cost, for work that needs nothing about pairs."""
+    values = (f"min({name}) AS {name}" for name in records.columns if name != "utr")
+    references = aggregate(records, [REFERENCE_HASH, "utr"], "count(*) AS holders", *values)
+    return references.where("holders = 1").selectExpr(*records.columns)

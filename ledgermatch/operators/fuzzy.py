@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
 from ledgermatch.functions.expressions import aggregate, over
 from ledgermatch.functions.rules import PAYEE_PREFIX_LENGTH, payee
+from ledgermatch.operators.exact import REFERENCE_HASH
 
 BLOCK = ("amount_minor", "payee")
 CELL = (*BLOCK, "day")
@@ -89,32 +90,33 @@ def fuzzy_pass(
     """Decide every residual: FUZZY_MATCH, AMBIGUOUS, MISSING_IN_BANK or MISSING_IN_SWITCH.
 
     Only rows that are each other's sole candidate match; a closer date never settles a contest.
-    Adds `outcome`, `candidates`, `same_day_candidates` and `best`, the whole record of the
-    candidate with the nearest date and then the least id.
+    Adds `outcome`, `candidates`, `same_day_candidates` and, for a match, `partner_record_id`. A
+    switch row also gets `best`: the record of its candidate with the nearest date and least id.
     """
     apart = {"side", "record_id", *scope}
     record = ", ".join(["record_id", *(name for name in residuals.columns if name not in apart)])
     rows = with_salt(with_cell(residuals, rule), "record_id")
     cells = count_cells(
         rows,
-        f"min(struct({record})) FILTER (WHERE side = 'SWITCH') AS first_switch",
+        "min(record_id) FILTER (WHERE side = 'SWITCH') AS first_switch_id",
         f"min(struct({record})) FILTER (WHERE side = 'BANK') AS first_bank",
         SALTS_IN_USE,
         scope=scope,
     )
     window = nearby(rule.max_days, scope)
     by_distance = "r -> struct(abs(unix_date(r.settlement_date) - day) AS distance, r AS record)"
-    cells = with_reach(cells, rule.max_days, scope).selectExpr(
-        "* EXCEPT (first_switch, first_bank)",
-        f"collect_list(first_bank) {window} AS switch_options",
-        f"collect_list(first_switch) {window} AS bank_options",
-    )
-    cells = cells.selectExpr(
-        "* EXCEPT (switch_options, bank_options)",
-        f"array_min(transform(switch_options, {by_distance})).record AS switch_best",
-        f"array_min(transform(bank_options, {by_distance})).record AS bank_best",
+    contested = (
+        with_reach(cells, rule.max_days, scope)
+        .selectExpr(
+            "*",
+            f"min(first_switch_id) {window} AS suitor_id",
+            f"collect_list(first_bank) {window} AS options",
+        )
+        .where("switch_candidates > 0 AND bank_candidates > 0")
+        .selectExpr("*", f"array_min(transform(options, {by_distance})).record AS best")
     )
-    return join_salted(rows, cells, [*CELL, *scope], "left").selectExpr(
+    partner = "if(side = 'SWITCH', best.record_id, suitor_id)"
+    return join_salted(rows, contested, [*CELL, *scope], "left").selectExpr(
         *residuals.columns,
         f"""CASE
             WHEN {own_side("is_matched")} THEN 'FUZZY_MATCH'
@@ -123,7 +125,66 @@ def fuzzy_pass(
             ELSE 'MISSING_IN_SWITCH' END AS outcome""",
         f"coalesce({own_side('candidates')}, 0) AS candidates",
         "coalesce(if(side = 'SWITCH', bank_rows, switch_rows), 0) AS same_day_candidates",
-        f"{own_side('best')} AS best",
+        f"if({own_side('is_matched')}, {partner}, NULL) AS partner_record_id",
+        "if(side = 'SWITCH', best, NULL) AS best",
+    )
+
+
+def fuzzy_items(decided: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The result of `fuzzy_pass` as items. A switch row's best candidate is its bank record."""
+    columns = decided.schema["best"].dataType.names
+    return decided.selectExpr(
+        *scope,
+        REFERENCE_HASH,
+        "utr",
+        "if(side = 'SWITCH', 1L, 0L) AS switch_rows",
+        "if(side = 'BANK', 1L, 0L) AS bank_rows",
+        "outcome",
+        *(f"if(side = 'SWITCH', {name}, NULL) AS switch_{name}" for name in columns),
+        *(f"if(side = 'BANK', {name}, best.{name}) AS bank_{name}" for name in columns),
+    )
+
+
+def consumed_records(residuals: DataFrame, rule: FuzzyRule = DEFAULT_RULE) -> DataFrame:
+    """The residuals that have a candidate. Matched or ambiguous, none is reported missing."""
+    return fuzzy_pass(residuals, rule).where("candidates > 0").selectExpr(*residuals.columns)
+
+
+def fuzzy_residuals(residuals: DataFrame, rule: FuzzyRule = DEFAULT_RULE) -> DataFrame:
+    """The residuals without any candidate, which no pass can explain."""
+    return fuzzy_pass(residuals, rule).where("candidates = 0").selectExpr(*residuals.columns)
+
+
+def candidate_days(residuals: DataFrame, rule: FuzzyRule = DEFAULT_RULE) -> DataFrame:
+    """The whole candidate relation in linear size: one row per switch residual and bank day.
+
+    The record's candidates are all `bank_rows` residuals of its amount and payee on that day. Its
+    days are ranked for review, by distance and then by their least bank record id.
+    """
+    rows = with_salt(with_cell(residuals, rule), "record_id")
+    first_bank = "min(record_id) FILTER (WHERE side = 'BANK') AS first_id"
+    offer = "if(bank_rows > 0, struct(day, first_id, bank_rows), NULL)"
+    by_distance = "o -> struct(abs(o.day - day) AS distance, o.first_id AS first_id, o AS cell)"
+    cells = (
+        count_cells(rows, first_bank, SALTS_IN_USE)
+        .selectExpr("*", f"collect_list({offer}) {nearby(rule.max_days)} AS offers")
+        .where("switch_rows > 0 AND size(offers) > 0")
+        .selectExpr(*CELL, "salts", f"sort_array(transform(offers, {by_distance})) AS ranked")
+    )
+    return (
+        join_salted(rows.where("side = 'SWITCH'"), cells, CELL)
+        .selectExpr("*", "posexplode(ranked) AS (place, offer)")
+        .selectExpr(
+            "record_id AS switch_record_id",
+            "amount_minor",
+            "payee",
+            "settlement_date AS switch_settlement_date",
+            "date_from_unix_date(offer.cell.day) AS bank_settlement_date",
+            "bigint(offer.distance) AS date_distance",
+            "offer.cell.bank_rows",
+            "offer.first_id AS first_bank_record_id",
+            "bigint(place + 1) AS day_rank",
+        )
     )
 
 

@@ -5,7 +5,7 @@ lowest draws in turn, so quotas are exact and disjoint and do not depend on how
 or split. Only the cut points are searched for; the payments themselves are never shuffled.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate
 from math import floor
@@ -13,6 +13,7 @@ from numbers import Real
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermatch.distributed.selection import nth_smallest
 from ledgermatch.functions.expressions import (
@@ -26,6 +27,8 @@ from ledgermatch.functions.expressions import (
 from ledgermatch.functions.references import mangled_utr
 from ledgermatch.schema import BANK, DEFECT_CLASSES, LEDGER, SWITCH
 
+Injector = Callable[[DataFrame, str], DataFrame]
+
 DEFAULT_RATE = 0.005
 DEFAULT_RATES = dict.fromkeys(DEFECT_CLASSES, DEFAULT_RATE)
 
@@ -42,14 +45,6 @@ LABELS = {
     "REFERENCE_MANGLED": (BANK, "bank UTR case-shifted or truncated"),
 }
 
-# For each column that can be damaged: the class that does it, and the damaged value.
-_DAMAGE = {
-    "utr": ("REFERENCE_MANGLED", mangled_utr()),
-    "amount_minor": ("AMOUNT_MISMATCH", "amount_minor + 1"),
-    "status": ("STATUS_MISMATCH", "'FAILED'"),
-    "settlement_date": ("LATE_SETTLEMENT", "date_add(settlement_date, 1)"),
-}
-
 
 @dataclass(frozen=True)
 class DefectPlan:
@@ -117,26 +112,68 @@ def assign_defects(payments: DataFrame, plans: Sequence[DefectPlan], count: int)
     )
 
 
-def ledger_view(assigned: DataFrame, side: str, keep: Sequence[str] = ()) -> DataFrame:
+def ledger_view(payments: DataFrame, side: str) -> DataFrame:
+    """Add the `record_id` under which one side books each payment."""
+    return payments.selectExpr(f"format_string('{side[0]}-%012d', txn_id) AS record_id", "*")
+
+
+def _strikes(defect_class: str, side: str) -> str:
+    return f"(defect_class <=> '{defect_class}' AND defect_side <=> '{side}')"
+
+
+def _damaged(view: DataFrame, column: str, condition: str, value: str) -> DataFrame:
+    return view.withColumn(column, F.expr(f"if({condition}, {value}, {column})"))
+
+
+def inject_missing(view: DataFrame, side: str) -> DataFrame:
+    """Drop the rows that are to be missing from this side's view of the assigned payments."""
+    return view.where(f"NOT {_strikes(f'MISSING_IN_{side}', side)}")
+
+
+def inject_duplicates(view: DataFrame, side: str) -> DataFrame:
+    """Repeat the rows that are to be duplicated on this side, under a suffixed record id."""
+    copied = "array(record_id, concat(record_id, '-DUP'))"
+    ids = f"explode(if({_strikes('DUPLICATE', side)}, {copied}, array(record_id)))"
+    return view.withColumn("record_id", F.expr(ids))
+
+
+def inject_value_mismatch(view: DataFrame, side: str) -> DataFrame:
+    """Raise the chosen amounts by one minor unit, and fail the chosen statuses."""
+    view = _damaged(view, "amount_minor", _strikes("AMOUNT_MISMATCH", side), "amount_minor + 1")
+    return _damaged(view, "status", _strikes("STATUS_MISMATCH", side), "'FAILED'")
+
+
+def inject_late_settlement(view: DataFrame, side: str) -> DataFrame:
+    """Settle the chosen rows a day later."""
+    next_day = "date_add(settlement_date, 1)"
+    return _damaged(view, "settlement_date", _strikes("LATE_SETTLEMENT", side), next_day)
+
+
+def inject_mangled_reference(view: DataFrame, side: str) -> DataFrame:
+    """Lower-case or cut the references of the chosen rows."""
+    return _damaged(view, "utr", _strikes("REFERENCE_MANGLED", side), mangled_utr())
+
+
+INJECTORS = (
+    inject_missing,
+    inject_value_mismatch,
+    inject_late_settlement,
+    inject_mangled_reference,
+    inject_duplicates,
+)
+
+
+def damaged_ledger(
+    assigned: DataFrame,
+    side: str,
+    keep: Sequence[str] = (),
+    injectors: Sequence[Injector] = INJECTORS,
+) -> DataFrame:
     """One side's ledger of the payments, with the defects assigned to that side applied."""
-    copies = assigned.selectExpr(
-        "*", f"if(defect_side = '{side}', defect_class, NULL) AS defect"
-    ).selectExpr(
-        "*",
-        f"""explode(CASE defect
-            WHEN 'MISSING_IN_{side}' THEN array()
-            WHEN 'DUPLICATE' THEN array('', '-DUP')
-            ELSE array('') END) AS suffix""",
-    )
-    damaged = {
-        name: f"if(defect = '{defect_class}', {value}, {name}) AS {name}"
-        for name, (defect_class, value) in _DAMAGE.items()
-    }
-    return copies.selectExpr(
-        *keep,
-        f"format_string('{side[0]}-%012d%s', txn_id, suffix) AS record_id",
-        *(damaged.get(name, name) for name in PAYMENT),
-    )
+    view = ledger_view(assigned, side)
+    for inject in injectors:
+        view = inject(view, side)
+    return view.selectExpr(*keep, *LEDGER)
 
 
 def defect_manifest(assigned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -155,8 +192,8 @@ def defect_manifest(assigned: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def apply_defects(assigned: DataFrame, keep: Sequence[str] = ()) -> LabelledLedgers:
     """The ledgers and labels that follow from `assign_defects`."""
     return LabelledLedgers(
-        ledger_view(assigned, SWITCH, keep),
-        ledger_view(assigned, BANK, keep),
+        damaged_ledger(assigned, SWITCH, keep),
+        damaged_ledger(assigned, BANK, keep),
         defect_manifest(assigned, keep),
     )
 

@@ -6,14 +6,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from ledgermatch.functions.expressions import union_all
 from ledgermatch.operators import classify, exact
-from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule, fuzzy_pass
-from ledgermatch.sources.workspace import materialize
+from ledgermatch.operators.exact import IS_EXACT_MATCH, IS_RESIDUAL
+from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule, fuzzy_items, fuzzy_pass
+from ledgermatch.sources.workspace import materialize, stage_apart
 
 
 @dataclass(frozen=True)
 class Reconciliation:
-    """The outcome of every reference, as items with `switch` and `bank` records.
+    """The outcome of every reference, as one item each.
 
     `agreed` holds the exact matches, which are the bulk of any healthy ledger, and `contested`
     everything else. They are apart so that work on exceptions never reads the bulk.
@@ -30,9 +32,9 @@ class Reconciliation:
         """One item per reference."""
         return self.agreed.unionByName(self.contested)
 
-    def matches(self, keep: Sequence[str] = ()) -> DataFrame:
-        """Exact and fuzzy matches, preceded by the item columns named in `keep`."""
-        return classify.match_rows(self.items, [*self.scope, *keep])
+    def matches(self) -> DataFrame:
+        """Exact and fuzzy matches."""
+        return classify.match_rows(self.items, self.scope)
 
     def fuzzy_matches(self) -> DataFrame:
         """The matches that were rescued despite a damaged reference."""
@@ -61,30 +63,24 @@ def reconcile(
         as_of: the date to which exceptions are aged; today by default.
         rule: the tolerances of the fuzzy pass.
         scope: columns that split the rows into reconciliations that never meet.
-        carry: further ledger columns to keep in the items' records, which saves joining back.
-        store_matches: whether to checkpoint the exact matches as well. Turn it off if they are not
+        carry: further ledger columns to keep in the items, which saves joining back.
+        store_matches: whether to store the exact matches as well. Turn it off if they are not
             needed: asking for them still works, but reads the ledgers again.
     """
     records = exact.both_sides(switch, bank, [*scope, *exact.MATCHING_COLUMNS, *carry])
-    summaries = exact.summarize_references(records, scope)
-    items = exact.classify_references(materialize(summaries) if store_matches else summaries, scope)
-    contested = decide_contested(items, rule, scope)
-    return Reconciliation(
-        records=records,
-        agreed=items.where("outcome = 'EXACT_MATCH'"),
-        contested=materialize(contested) if store_matches else contested,
-        as_of=as_of or date.today(),
-        scope=scope,
-    )
-
-
-def decide_contested(
+    items = exact.exact_pass(records, scope)
+    if store_matches:
+        agreed, unmatched = stage_apart(items, IS_EXACT_MATCH)
+    else:
+        agreed = items.where(IS_EXACT_MATCH)
+        unmatched = materialize(items.where(f"NOT {IS_EXACT_MATCH}"))
+    contested = materialize(decide_residuals(unmatched, rule, scope))
+    return Reconciliation(records, agreed, contested, as_of or date.today(), scope)
+
+
+def decide_residuals(
     items: DataFrame, rule: FuzzyRule = DEFAULT_RULE, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The items of the exact pass that are not exact matches, with the fuzzy pass applied."""
-    unmatched = materialize(items.where("outcome <> 'EXACT_MATCH'"))
-    decided = fuzzy_pass(exact.residuals(unmatched, scope), rule, scope)
-    fields = unmatched.schema["switch"].dataType.names
-    return unmatched.where("outcome <> 'RESIDUAL'").unionByName(
-        classify.fuzzy_items(decided, fields, scope)
-    )
+    """Stored items of the exact pass, with the fuzzy pass applied to the residuals among them."""
+    decided = fuzzy_pass(exact.residuals(items, scope), rule, scope)
+    return union_all(items.where(f"NOT {IS_RESIDUAL}"), fuzzy_items(decided, scope))

@@ -1,36 +1,57 @@
 """The figures that describe one reconciliation run."""
 
-from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import aggregate, union_all
+from ledgermatch.functions.expressions import aggregate, ordered_map, union_all
 
 EMPTY_BANK_ALARM = "BANK_INPUT_EMPTY"
 
+_ORIGINS = ("switch", "bank", "match", "exception")
 
-def summarize(
-    switch: DataFrame, bank: DataFrame, matches: DataFrame, exceptions: DataFrame
-) -> dict:
-    """Row counts, match rate, detections per class and the file-level alarm, from one job.
 
-    The match rate is taken over all switch rows, duplicates included.
-    """
+def row_counts(
+    switch: DataFrame,
+    bank: DataFrame,
+    matches: DataFrame,
+    exceptions: DataFrame,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """The rows of both inputs and both outputs, in all or `by` columns that the outputs share."""
     tagged = union_all(
         switch.selectExpr("'switch' AS origin"),
         bank.selectExpr("'bank' AS origin"),
-        matches.selectExpr("'match' AS origin", "detected_class"),
-        exceptions.selectExpr("'exception' AS origin", "detected_class"),
+        matches.selectExpr("'match' AS origin", *by),
+        exceptions.selectExpr("'exception' AS origin", *by),
+    )
+    counts = (f"count_if(origin = '{origin}') AS {origin}_rows" for origin in _ORIGINS)
+    return aggregate(tagged, by, *counts)
+
+
+def class_counts(detections: DataFrame) -> DataFrame:
+    """The output rows that report each class, in class order. Absent classes are left out."""
+    counts = aggregate(detections, ["defect_class AS detected_class"], "count(*) AS class_rows")
+    return counts.orderBy("detected_class")
+
+
+def with_match_rate(counts: DataFrame) -> DataFrame:
+    """Add `match_rate`: matches over all switch rows, duplicates included, or 0 without any."""
+    return counts.selectExpr("*", "coalesce(try_divide(match_rows, switch_rows), 0D) AS match_rate")
+
+
+def with_empty_bank_alarm(counts: DataFrame) -> DataFrame:
+    """Add `file_level_alarm`, which is null unless the bank sent no rows at all."""
+    alarm = f"if(bank_rows = 0, '{EMPTY_BANK_ALARM}', NULL) AS file_level_alarm"
+    return counts.selectExpr("*", alarm)
+
+
+def summarize(
+    switch: DataFrame, bank: DataFrame, matches: DataFrame, exceptions: DataFrame
+) -> DataFrame:
+    """One row with a run's row counts, detections per class, match rate and file-level alarm."""
+    totals = row_counts(switch, bank, matches, exceptions, by=["detected_class"]).selectExpr(
+        *(f"coalesce(sum({origin}_rows), 0) AS {origin}_rows" for origin in _ORIGINS),
+        f"{ordered_map('detected_class', 'match_rows + exception_rows')} AS per_class_counts",
     )
-    rows, classes = Counter(), Counter()
-    tallies = aggregate(tagged, ["origin", "detected_class"], "count(*)")
-    for origin, detected_class, tally in tallies.collect():
-        rows[origin] += tally
-        if detected_class is not None:
-            classes[detected_class] += tally
-    return {
-        **{f"{origin}_rows": rows[origin] for origin in ("switch", "bank", "match", "exception")},
-        "match_rate": rows["match"] / rows["switch"] if rows["switch"] else 0.0,
-        "per_class_counts": dict(sorted(classes.items())),
-        "file_level_alarm": None if rows["bank"] else EMPTY_BANK_ALARM,
-    }
+    return with_empty_bank_alarm(with_match_rate(totals))

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import aggregate, over, union_all
+from ledgermatch.functions.expressions import aggregate, ordered_map, over, union_all
 
 CLASS_SCORES = {
     "expected": "bigint",
@@ -23,6 +23,19 @@ def detections(matches: DataFrame, exceptions: DataFrame, scope: Sequence[str] =
     return both.where("defect_class IS NOT NULL")
 
 
+def detection_sets(labels: DataFrame, detected: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Each distinct payment and class, with whether it `is_labelled` and whether it `is_detected`.
+
+    A null `txn_id` identifies nobody, so such a label and such a detection stay apart.
+    """
+    return aggregate(
+        _claims(labels, detected, scope),
+        [*scope, "txn_id", "defect_class", "txn_id IS NULL AND is_label AS is_anonymous_label"],
+        "bool_or(is_label) AS is_labelled",
+        "bool_or(NOT is_label) AS is_detected",
+    ).drop("is_anonymous_label")
+
+
 def _claims(labels: DataFrame, detected: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     columns = [*scope, "txn_id", "defect_class"]
     return union_all(
@@ -32,26 +45,18 @@ def _claims(labels: DataFrame, detected: DataFrame, scope: Sequence[str] = ()) -
 
 
 def verdicts(labels: DataFrame, detected: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Each distinct payment and class as a TRUE_POSITIVE, a FALSE_POSITIVE or MISSED.
-
-    A null `txn_id` identifies nobody, so such a label and such a detection stay apart.
-    """
-    return aggregate(
-        _claims(labels, detected, scope),
-        [*scope, "txn_id", "defect_class", "txn_id IS NULL AND is_label AS is_anonymous_label"],
+    """Each distinct payment and class as a TRUE_POSITIVE, a FALSE_POSITIVE or MISSED."""
+    return detection_sets(labels, detected, scope).selectExpr(
+        "* EXCEPT (is_labelled, is_detected)",
         """CASE
-            WHEN bool_and(is_label) THEN 'MISSED'
-            WHEN bool_or(is_label) THEN 'TRUE_POSITIVE'
+            WHEN NOT is_detected THEN 'MISSED'
+            WHEN is_labelled THEN 'TRUE_POSITIVE'
             ELSE 'FALSE_POSITIVE' END AS verdict""",
-    ).drop("is_anonymous_label")
-
+    )
 
-def scores(judged: DataFrame, keys: Sequence[str] = ("defect_class",)) -> DataFrame:
-    """Confusion counts, recall and precision of `verdicts`, for each group of `keys`.
 
-    Recall is 1 where nothing was expected. Precision is 0 where something was expected and nothing
-    was detected, and 1 where there was neither.
-    """
+def confusion_counts(judged: DataFrame, keys: Sequence[str] = ("defect_class",)) -> DataFrame:
+    """The labels, detections and their overlap among `verdicts`, for each group of `keys`."""
     return aggregate(
         judged,
         keys,
@@ -59,21 +64,37 @@ def scores(judged: DataFrame, keys: Sequence[str] = ("defect_class",)) -> DataFr
         "count_if(verdict <> 'MISSED') AS actual",
         "count_if(verdict = 'TRUE_POSITIVE') AS true_positives",
         "count_if(verdict = 'FALSE_POSITIVE') AS false_positives",
-    ).selectExpr(
+    )
+
+
+def with_precision_recall(counts: DataFrame) -> DataFrame:
+    """Add `recall` and `precision` to `confusion_counts`.
+
+    Recall is 1 where nothing was expected. Precision is 0 where something was expected and nothing
+    was detected, and 1 where there was neither.
+    """
+    return counts.selectExpr(
         "*",
         "coalesce(try_divide(true_positives, expected), 1D) AS recall",
         "coalesce(try_divide(true_positives, actual), if(expected = 0, 1D, 0D)) AS precision",
     )
 
 
-def verify(labels: DataFrame, matches: DataFrame, exceptions: DataFrame) -> dict:
-    """The scores per class, and whether the run `passes`: nothing missed and nothing invented."""
-    lines = sorted(scores(verdicts(labels, detections(matches, exceptions))).collect())
-    return {
-        "per_class": {line[0]: dict(zip(CLASS_SCORES, line[1:])) for line in lines},
-        "total_false_positives": sum(line.false_positives for line in lines),
-        "passes": all(line.expected == line.true_positives == line.actual for line in lines),
-    }
+def verification_gate(scores: DataFrame, *measures: str) -> DataFrame:
+    """One row that says whether a run `passes`: nothing missed and nothing invented."""
+    return scores.selectExpr(
+        *measures,
+        "coalesce(sum(false_positives), 0) AS total_false_positives",
+        "count_if(true_positives < expected OR false_positives > 0) = 0 AS passes",
+    )
+
+
+def verify(labels: DataFrame, matches: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """One row with the scores `per_class`, in class order, and the verdict of the gate."""
+    judged = verdicts(labels, detections(matches, exceptions))
+    per_class = ordered_map("defect_class", f"struct({', '.join(CLASS_SCORES)})")
+    scores = with_precision_recall(confusion_counts(judged))
+    return verification_gate(scores, f"{per_class} AS per_class")
 
 
 def confusion(labels: DataFrame, detected: DataFrame) -> DataFrame:

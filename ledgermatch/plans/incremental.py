@@ -6,55 +6,71 @@ candidates' candidates, came or went. Only those are decided again, and only cha
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.distributed.skew import tiled_join
+from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate, join_null_safe, literal, union_all
 from ledgermatch.operators import classify, exact
-from ledgermatch.operators.corrections import RECORD_KEY
-from ledgermatch.operators.exact import MATCHING_COLUMNS, REFERENCE_KEY
-from ledgermatch.operators.fuzzy import BLOCK, CELL, DEFAULT_RULE, FuzzyRule, fuzzy_pass, with_cell
+from ledgermatch.operators.exact import (
+    IS_EXACT_MATCH,
+    IS_RESIDUAL,
+    MATCHING_COLUMNS,
+    REFERENCE_KEY,
+)
+from ledgermatch.operators.fuzzy import (
+    BLOCK,
+    CELL,
+    DEFAULT_RULE,
+    FuzzyRule,
+    fuzzy_items,
+    fuzzy_pass,
+    with_cell,
+)
+from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.schema import LEDGER, MATCH
-from ledgermatch.sources.files import read_parquet
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
 
-RECORD = {"side": "string", **{name: LEDGER[name] for name in MATCHING_COLUMNS}}
-REFERENCE = dict.fromkeys(REFERENCE_KEY, "string")
+REFERENCE = {"reference_hash": "bigint", "utr": "string"}
 
+_PER_SIDE = {
+    f"{side}_{name}": LEDGER.get(name, "bigint")
+    for side in ("switch", "bank")
+    for name in ("rows", *MATCHING_COLUMNS)
+}
+_SUMMARY = {**REFERENCE, **{n: kind for n, kind in _PER_SIDE.items() if not n.endswith("_utr")}}
+_ITEM = {**REFERENCE, "outcome": "string", **_PER_SIDE}
 
-class IncrementalReconciler:
-    """The state that matching carries between loads: reference summaries and open residuals."""
+
+class OpenItems:
+    """The item of every reference that is not an exact match, carried from load to load."""
 
     def __init__(self, spark: SparkSession, path: str, rule: FuzzyRule = DEFAULT_RULE):
         self.rule = rule
-        summary_types = dict(exact.summarize_references(read_parquet(spark, RECORD)).dtypes)
-        self.references = AppendTable(spark, f"{path}/references", summary_types)
-        self.residuals = KeyedTable(spark, f"{path}/residuals", RECORD, RECORD_KEY)
-
-    def advance(self, number: int, records: DataFrame) -> DataFrame:
-        """Take in load `number`, counted from 1, and return every item that it may have changed."""
-        summaries = exact.summarize_references(records.selectExpr(*RECORD))
-        arrived = self.references.append(number, summaries)
-        history = self.references.read(through=number - 1)
-        earlier = join_null_safe(history, arrived, REFERENCE_KEY, "left_semi")
-        earlier = materialize(exact.merge_summaries(earlier)) if number > 1 else history
-        merged = exact.merge_summaries(earlier.unionByName(arrived))
-        items = exact.classify_references(materialize(merged) if number > 1 else arrived)
-
-        # A residual is alone with its reference, so any further row with that reference ends it.
-        moves = union_all(
-            exact.residuals(items).selectExpr(*RECORD, "false AS has_left"),
-            exact.residuals(exact.classify_references(earlier)).selectExpr("*", "true AS has_left"),
-        )
-        self.residuals.merge(number, moves, remove_where="has_left")
-        fields = items.schema["switch"].dataType.names
-        decided = classify.fuzzy_items(self._decide_around(number, moves), fields)
-        return stage(items.where("outcome <> 'RESIDUAL'").unionByName(decided))
-
-    def _decide_around(self, number: int, moves: DataFrame) -> DataFrame:
-        """The fuzzy pass for the residuals that lie within two candidate steps of a move."""
-        residuals = self.residuals.read(through=number)
+        self.table = KeyedTable(spark, path, _ITEM, REFERENCE_KEY)
+
+    def revise(self, number: int, touched: DataFrame) -> None:
+        """Take in load `number`, counted from 1.
+
+        `touched` holds the stored items of the exact pass for the load's references, each over all
+        of that reference's rows so far.
+        """
         if number == 1:
-            return fuzzy_pass(residuals, self.rule)
+            changes = decide_residuals(touched, self.rule)
+        else:
+            stored = self.table.read(through=number - 1)
+            outdated = stage(join_null_safe(stored, touched, REFERENCE_KEY, "left_semi"))
+            untouched = join_null_safe(stored, outdated, REFERENCE_KEY, "left_anti")
+            changes = union_all(
+                join_null_safe(touched.where(IS_EXACT_MATCH), outdated, REFERENCE_KEY, "left_semi"),
+                touched.where(f"NOT {IS_EXACT_MATCH} AND NOT {IS_RESIDUAL}"),
+                self._decide_around(
+                    moves=exact.residuals(touched.unionByName(outdated)),
+                    residuals=exact.residuals(touched.unionByName(untouched)),
+                ),
+            )
+        self.table.merge(number, changes, remove_where=IS_EXACT_MATCH)
+
+    def _decide_around(self, moves: DataFrame, residuals: DataFrame) -> DataFrame:
+        """The items of the residuals within two candidate steps of one that came or went."""
         reach = 2 * self.rule.max_days
         moved_cells = with_cell(moves, self.rule).selectExpr(*CELL)
         # Deciding the residuals in reach takes their own surroundings as well.
@@ -63,9 +79,9 @@ class IncrementalReconciler:
             [*BLOCK, "day + step AS day"],
             f"min(abs(step)) <= {reach} AS is_affected",
         )
-        nearby = tiled_join(with_cell(residuals, self.rule), surroundings, CELL)
+        nearby = lookup(with_cell(residuals, self.rule), surroundings, CELL)
         decided = fuzzy_pass(materialize(nearby.drop("payee", "day")), self.rule)
-        return decided.where("is_affected")
+        return fuzzy_items(decided.where("is_affected"))
 
 
 class IncrementalMatches:
@@ -75,7 +91,8 @@ class IncrementalMatches:
     TYPES = {**REFERENCE, **MATCH, "first_load": "bigint", "withdrawn_in": "bigint"}
 
     def __init__(self, spark: SparkSession, path: str, rule: FuzzyRule = DEFAULT_RULE):
-        self.reconciler = IncrementalReconciler(spark, path, rule)
+        self.references = AppendTable(spark, f"{path}/references", _SUMMARY)
+        self.open_items = OpenItems(spark, f"{path}/open_items", rule)
         self.table = KeyedTable(spark, f"{path}/matches", self.TYPES, self.COUPLE)
 
     def finished_loads(self) -> int:
@@ -89,12 +106,23 @@ class IncrementalMatches:
             return
         if number > finished + 1:
             raise ValueError(f"load {finished + 1} must come before load {number}")
-        items = self.reconciler.advance(number, exact.both_sides(switch, bank, MATCHING_COLUMNS))
+        touched = self._exact_pass(number, exact.both_sides(switch, bank, MATCHING_COLUMNS))
+        self.open_items.revise(number, touched)
+        items = touched.where(IS_EXACT_MATCH).unionByName(self.open_items.table.written_by(number))
         standing = classify.match_rows(items, REFERENCE_KEY).selectExpr(
             "*", f"{literal(number)} AS first_load", "bigint(NULL) AS withdrawn_in"
         )
         self.table.merge(number, self._changes(number, items, standing) if finished else standing)
 
+    def _exact_pass(self, number: int, records: DataFrame) -> DataFrame:
+        """Store a load's summaries, and return the items of its references over all loads."""
+        arrived = self.references.append(number, exact.summarize_references(records))
+        if number == 1:
+            return exact.classify_references(arrived)
+        history = self.references.read(through=number - 1)
+        earlier = join_null_safe(history, arrived, REFERENCE_KEY, "left_semi")
+        return stage(exact.classify_references(exact.merge_summaries(earlier.union(arrived))))
+
     def _changes(self, number: int, items: DataFrame, standing: DataFrame) -> DataFrame:
         """The matches of the revised items that begin, end or return with this load."""
         revised = items.selectExpr(*REFERENCE_KEY)

@@ -15,9 +15,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.operators import injection, verification
+from ledgermatch.operators import classify, exact, injection, verification
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
-from ledgermatch.operators.reconciliation import reconcile
+from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.operators.summary import summarize
 from ledgermatch.schema import EXCEPTION, MANIFEST, MATCH, ddl
 from ledgermatch.sources import files
@@ -29,6 +29,7 @@ from ledgermatch.sources.ledgers import (
     read_ledgers,
 )
 from ledgermatch.sources.versions import VersionedFolder
+from ledgermatch.sources.workspace import materialize
 
 INPUT_FOLDER = "data/input"
 LABEL_FOLDER = "data/oracle"
@@ -38,6 +39,7 @@ MATCHES_FILE = "matches.parquet"
 EXCEPTIONS_FILE = "exceptions.parquet"
 SUMMARY_FILE = "summary.json"
 VERIFICATION_FILE = "verification.json"
+UNMATCHED_FOLDER = "work/unmatched"
 
 SUMMARY = {
     "switch_rows": "bigint",
@@ -108,21 +110,49 @@ def run_job(
         input_folder: where the ledgers are, if not in the root's own input folder.
         on_saved: called with the name of each output file once it is written.
     """
-    started = time.monotonic()
+    started, as_of = time.monotonic(), as_of or date.today()
     switch, bank = read_ledgers(spark, input_folder or f"{root}/{INPUT_FOLDER}")
-    result = reconcile(switch, bank, as_of, rule)
+    items = exact.exact_pass(exact.both_sides(switch, bank, exact.MATCHING_COLUMNS))
     with VersionedFolder(spark, f"{root}/{OUTPUT_FOLDER}").publish() as folder:
-        for name, table in ((MATCHES_FILE, result.matches), (EXCEPTIONS_FILE, result.exceptions)):
-            files.write_parquet(table(), f"{folder}/{name}")
-            on_saved(name)
+        contested = _save_matches(items, folder, rule)
+        on_saved(MATCHES_FILE)
+        exceptions = classify.grade_exceptions(classify.exception_rows(contested), as_of)
+        files.write_parquet(exceptions, f"{folder}/{EXCEPTIONS_FILE}")
+        on_saved(EXCEPTIONS_FILE)
         saved = SavedRun(spark, folder)
-        summary = summarize(switch, bank, saved.matches(), saved.exceptions())
+        summary = files.as_report(summarize(switch, bank, saved.matches(), saved.exceptions()))
         summary["wall_clock_seconds"] = time.monotonic() - started
         files.write_report(spark, f"{folder}/{SUMMARY_FILE}", summary)
         on_saved(SUMMARY_FILE)
     return summary
 
 
+def _save_matches(items: DataFrame, folder: str, rule: FuzzyRule) -> DataFrame:
+    """Write the match table, and return the decided items that are not exact matches.
+
+    The pass that finds the exact matches writes them where they stay and sets the few other items
+    aside, so the bulk of the data is shuffled once, written once, and never read again.
+    """
+    matches, set_aside = f"{folder}/{MATCHES_FILE}", f"{folder}/{UNMATCHED_FOLDER}"
+    rows = classify.to_match_layout(items)
+    files.write_apart(rows, "match_reason IS NOT NULL", matches, set_aside)
+    unmatched = files.read_parquet(items.sparkSession, MATCH, set_aside)
+    contested = materialize(decide_residuals(classify.from_match_layout(unmatched), rule))
+    files.write_parquet(classify.match_rows(contested), matches, append=True)
+    return contested
+
+
+def scan_results(
+    spark: SparkSession, root: str, label_folder: str | None = None
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The labels, and the current run's matches and exceptions. All three must exist."""
+    run = current_run(spark, root)
+    manifest = f"{label_folder or f'{root}/{LABEL_FOLDER}'}/{MANIFEST_FILE}"
+    outputs = (f"{run.folder}/{name}" for name in (MATCHES_FILE, EXCEPTIONS_FILE))
+    files.require(spark, manifest, *outputs)
+    return spark.read.parquet(manifest), run.matches(), run.exceptions()
+
+
 def verify_job(
     spark: SparkSession, root: str, *, label_folder: str | None = None
 ) -> tuple[dict, bool]:
@@ -130,14 +160,8 @@ def verify_job(
 
     Returns the report and whether the run passed. A failed run's report is saved like any other.
     """
-    run = current_run(spark, root)
-    label_folder = label_folder or f"{root}/{LABEL_FOLDER}"
-    manifest = f"{label_folder}/{MANIFEST_FILE}"
-    files.require(
-        spark, manifest, f"{run.folder}/{MATCHES_FILE}", f"{run.folder}/{EXCEPTIONS_FILE}"
-    )
-    report = verification.verify(spark.read.parquet(manifest), run.matches(), run.exceptions())
-    with run.verifications.publish() as folder:
+    report = files.as_report(verification.verify(*scan_results(spark, root, label_folder)))
+    with current_run(spark, root).verifications.publish() as folder:
         files.write_report(spark, f"{folder}/{VERIFICATION_FILE}", report)
     return report, report["passes"]
 
@@ -160,7 +184,7 @@ def inject_job(
         raise FileExistsError(f"inject into a new root; these exist: {', '.join(taken)}")
     tables = injection.inject_defects(normalize_ledger(payments, injection.PAYMENT), plan)
     for table, (path, order) in zip(tables, order_by_path.items()):
-        files.write_parquet(table.orderBy(*order), path)
+        files.write_ordered(table, path, order)
     return dict(sorted(injection.injection_counts(saved_labels(spark, root)).collect()))
 
 

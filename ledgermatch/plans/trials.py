@@ -60,7 +60,7 @@ def regression_suite(
     """Inject, reconcile and score each named case. The payments must be fit for injection."""
     damaged, count = _damage(payments, [plan for _, plan in cases])
     result = reconcile(damaged.switch, damaged.bank, rule=rule, scope=_CASE)
-    scores = verification.scores(_verdicts(damaged.manifest, result), _CASE)
+    scores = verification.confusion_counts(_verdicts(damaged.manifest, result), _CASE)
     matched = aggregate(result.matches(), _CASE, "count(*) AS match_rows")
     lines = report_lines(payments.sparkSession, plan_no=range(len(cases))).where(f"{count} > 0")
     figures = ("expected", "true_positives", "false_positives", "match_rows")
@@ -106,4 +106,6 @@ def rate_sweep(
         plan_no=range(len(plans)),
         defect_class=[*DEFECT_CLASSES, "AMBIGUOUS"],
     )
-    return verification.scores(union_all(_verdicts(labels, result), lines), [rate, "defect_class"])
+    judged = union_all(_verdicts(labels, result), lines)
+    counts = verification.confusion_counts(judged, [rate, "defect_class"])
+    return verification.with_precision_recall(counts)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.operators import exact
-from ledgermatch.operators.fuzzy import fuzzy_pass
+from ledgermatch.operators.fuzzy import fuzzy_residuals
 from ledgermatch.operators.reconciliation import Reconciliation, reconcile
 from ledgermatch.schema import LEDGER
 from ledgermatch.sources.ledgers import read_ledgers
@@ -20,22 +20,24 @@ def records(spark: SparkSession, data_dir: str, types: Mapping[str, str] = LEDGE
     return exact.both_sides(*read_ledgers(spark, data_dir, types), types)
 
 
+def matching_records(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+    """The columns of `records` that matching needs, and those named in `carry`."""
+    return exact.both_sides(*read_ledgers(spark, data_dir), [*exact.MATCHING_COLUMNS, *carry])
+
+
 def items(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The result of the exact pass, with the `carry` columns kept in its records."""
-    return exact.exact_pass(
-        records(spark, data_dir).selectExpr("side", *exact.MATCHING_COLUMNS, *carry)
-    )
+    """The result of the exact pass, with the `carry` columns kept for both sides."""
+    return exact.exact_pass(matching_records(spark, data_dir, carry))
 
 
 def residuals(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The rows that the exact pass leaves over, computed once."""
-    return materialize(exact.residuals(items(spark, data_dir, carry)))
+    return materialize(exact.lone_records(matching_records(spark, data_dir, carry)))
 
 
 def missing_records(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
     """The rows that the fuzzy pass leaves over as well."""
-    leftover = residuals(spark, data_dir, carry)
-    return fuzzy_pass(leftover).where("candidates = 0").selectExpr(*leftover.columns)
+    return fuzzy_residuals(residuals(spark, data_dir, carry))
 
 
 def reconciliation(

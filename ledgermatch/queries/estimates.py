@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.operators.exact import MATCHING_COLUMNS
 from ledgermatch.queries import book
 from ledgermatch.reports import digest, estimates
 from ledgermatch.schema import ARRIVING_LEDGER
@@ -42,5 +41,5 @@ def approx_unsettled_screen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sampled_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact-match rate of a 5% sample of references, drawn alike on both sides."""
-    records = book.records(spark, data_dir).selectExpr("side", *MATCHING_COLUMNS)
+    records = book.matching_records(spark, data_dir)
     return estimates.sampled_match_rate(records, chance=0.05, seed=42)

@@ -13,8 +13,7 @@ _UNMATCHED_COLUMNS = ("currency", "txn_time")
 
 
 def _fuzzy_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    decided = fuzzy.fuzzy_pass(book.residuals(spark, data_dir))
-    return classify.fuzzy_items(decided, exact.MATCHING_COLUMNS)
+    return fuzzy.fuzzy_items(fuzzy.fuzzy_pass(book.residuals(spark, data_dir)))
 
 
 def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,11 +36,7 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' versions of every payment whose reference occurs once on each."""
     return exact.exact_pairs(book.items(spark, data_dir)).selectExpr(
-        *(
-            f"{side}.{name} AS {side}_{name}"
-            for name in exact.MATCHING_COLUMNS
-            for side in ("switch", "bank")
-        )
+        *(f"{side}_{name}" for name in exact.MATCHING_COLUMNS for side in ("switch", "bank"))
     )
 
 
@@ -53,8 +48,7 @@ def mismatch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows left for fuzzy matching once repeats and pairs are set aside."""
-    leftover = exact.residuals(book.items(spark, data_dir, _UNMATCHED_COLUMNS))
-    return leftover.selectExpr("side", *LEDGER)
+    return exact.lone_records(book.records(spark, data_dir))
 
 
 def candidate_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

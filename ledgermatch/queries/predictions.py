@@ -41,7 +41,7 @@ def exception_triage_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that auditors confirm each recent exception, learned from older ones."""
     evidence = triage.evidence(book.reconciliation(spark, data_dir, ["txn_time"]))
     manifest = read_table(spark, data_dir, "defect_manifest")
-    labelled = materialize(triage.with_labels(materialize(evidence), manifest))
+    labelled = materialize(triage.with_labels(evidence, manifest))
     is_past = f"(settlement_date < {literal(HOLD_OUT_FROM)}) IS TRUE"
     model = work_folder(spark, "model")
     triage.train(labelled.where(is_past), model)
@@ -59,4 +59,4 @@ def settlement_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabelled_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement in each field suggests that two unpaired records are one payment."""
-    return match_weights.match_weights(exact.residuals(book.items(spark, data_dir, ["currency"])))
+    return match_weights.match_weights(exact.lone_records(book.records(spark, data_dir)))

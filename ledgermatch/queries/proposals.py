@@ -26,7 +26,7 @@ def missing_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_reference_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover rows whose references differ only in case, padding or punctuation."""
-    return references.canonical_pairs(exact.residuals(book.items(spark, data_dir)))
+    return references.canonical_pairs(exact.lone_records(book.records(spark, data_dir)))
 
 
 def truncated_reference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,10 +61,9 @@ def closest_first_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ambiguity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and money in each case that stay unmatched under the best possible pairing."""
-    return cases.ambiguity_shortfall(exact.residuals(book.items(spark, data_dir)))
+    return cases.ambiguity_shortfall(exact.lone_records(book.records(spark, data_dir)))
 
 
 def counterparty_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that name one payee, from what the two sides call the same payments."""
-    records = book.records(spark, data_dir).selectExpr("side", *exact.MATCHING_COLUMNS)
-    return aliases.alias_groups(records)
+    return aliases.alias_groups(book.matching_records(spark, data_dir))

@@ -13,12 +13,12 @@ LOOSER_RULE = FuzzyRule(max_days=3, prefix_length=12)
 
 
 def _at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queue.exceptions_at_risk(book.reconciliation(spark, data_dir, ["currency"]))
+    return queue.exceptions_at_risk(book.reconciliation(spark, data_dir, [queue.STAKE]))
 
 
 def rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments each of twelve fuzzy settings rescues, mismatches or leaves open."""
-    residuals = exact.residuals(book.items(spark, data_dir))
+    residuals = exact.lone_records(book.records(spark, data_dir))
     return tuning.rule_sensitivity(residuals, max_days=(0, 1, 2, 3), prefix_lengths=(8, 16, 24))
 
 
@@ -34,8 +34,7 @@ def fuzzy_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted matches whose rows disagree on fields that matching never compared."""
-    carry = ["currency", "txn_time"]
-    return audit.match_conflicts(book.reconciliation(spark, data_dir, carry, store_matches=True))
+    return audit.match_conflicts(book.records(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,19 +50,17 @@ def record_disposition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balance_proof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole difference between switch and bank totals, per currency, split by outcome."""
-    result = book.reconciliation(spark, data_dir, ["currency"], store_matches=True)
-    return accounting.balance_proof(result)
+    return accounting.balance_proof(book.reconciliation(spark, data_dir, ["currency"]))
 
 
 def daily_match_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The match rate per settlement day and over the trailing week."""
-    return accounting.daily_match_trend(book.reconciliation(spark, data_dir, store_matches=True))
+    return accounting.daily_match_trend(book.reconciliation(spark, data_dir))
 
 
 def counterparty_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payees ranked by how many of their payments fail to reconcile, with their main problem."""
-    result = book.reconciliation(spark, data_dir, store_matches=True)
-    return accounting.counterparty_scorecard(result)
+    return accounting.counterparty_scorecard(book.reconciliation(spark, data_dir))
 
 
 def exception_aging_report(spark: SparkSession, data_dir: str) -> DataFrame:

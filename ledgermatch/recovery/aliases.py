@@ -17,8 +17,8 @@ def alias_groups(records: DataFrame) -> DataFrame:
     """
     links = (
         exact_pairs(exact_pass(records))
-        .where("switch.amount_minor = bank.amount_minor")
-        .selectExpr("switch.counterparty AS a", "bank.counterparty AS b")
+        .where("switch_amount_minor = bank_amount_minor")
+        .selectExpr("switch_counterparty AS a", "bank_counterparty AS b")
         .where("a <> '' AND b <> ''")
     )
     usage = aggregate(records, ["counterparty AS node"], "count(*) AS name_rows")

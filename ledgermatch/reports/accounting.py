@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
 from ledgermatch.functions.expressions import aggregate, one_of, over, union_all
 from ledgermatch.functions.rules import payee, side_totals
-from ledgermatch.operators.duplicates import quarantine
+from ledgermatch.operators.duplicates import with_reference_facts
+from ledgermatch.operators.exact import REFERENCE_KEY
 from ledgermatch.operators.reconciliation import Reconciliation
 from ledgermatch.schema import MATCH_REASONS
 from ledgermatch.sources.workspace import materialize
@@ -19,31 +20,44 @@ class BalanceError(RuntimeError):
     """The outcomes of a reconciliation do not add up to its input ledgers."""
 
 
-def dispositions(result: Reconciliation, columns: Sequence[str] = ()) -> DataFrame:
-    """Every record with its `outcome`, its partner if it has one, and the named ledger columns.
+def with_outcomes(result: Reconciliation, columns: Sequence[str]) -> DataFrame:
+    """Every record's side, the named ledger columns, and the `outcome` of its reference.
+
+    Whatever is not contested is an exact match, so the matches themselves are never read.
+    """
+    records = result.records.selectExpr("side", "utr", *columns)
+    outcomes = result.contested.selectExpr(*REFERENCE_KEY, "outcome")
+    return with_reference_facts(records, outcomes, "left").fillna({"outcome": "EXACT_MATCH"})
+
+
+def dispositions(result: Reconciliation) -> DataFrame:
+    """Every record with its `outcome`, and its partner if it has one.
 
     This includes the rows that neither published table names: withheld copies, pairs that nulls
     leave undecided, and the bank rows of an ambiguity.
     """
+    # A rescued bank row is taken from the switch's item, which is the one that names both.
     ends = """stack(2,
-        'SWITCH', switch_rows, switch, bank.record_id,
-        'BANK', bank_rows, bank, switch.record_id) AS (side, own_rows, record, other_id)"""
+        'SWITCH', switch_record_id, bank_record_id, switch_rows = 1,
+        'BANK', bank_record_id, switch_record_id,
+            if(outcome = 'FUZZY_MATCH', switch_rows, bank_rows) = 1
+    ) AS (side, record_id, other_id, is_counted)"""
     unrepeated = (
         result.items.where("outcome <> 'DUPLICATE'")
         .selectExpr("outcome", ends)
-        .where("own_rows = 1")
+        .where("is_counted")
         .selectExpr(
             "side",
-            "record.record_id",
+            "record_id",
             "outcome",
             "if(outcome = 'AMBIGUOUS', NULL, other_id) AS partner_record_id",
-            *(f"record.{name}" for name in columns),
         )
     )
-    withheld = quarantine(result.records).selectExpr(
-        "side", "record_id", "'DUPLICATE' AS outcome", *columns
+    withheld = with_reference_facts(
+        result.records.selectExpr("side", "record_id", "utr"),
+        result.contested.where("outcome = 'DUPLICATE'").selectExpr(*REFERENCE_KEY, "outcome"),
     )
-    return union_all(unrepeated, withheld)
+    return union_all(unrepeated, withheld.drop("utr"))
 
 
 def balance_proof(result: Reconciliation) -> DataFrame:
@@ -51,7 +65,7 @@ def balance_proof(result: Reconciliation) -> DataFrame:
 
     `result` must carry `currency`. Raises `BalanceError` unless the split ties back to the ledgers.
     """
-    decided = dispositions(result, ["currency", "amount_minor"])
+    decided = with_outcomes(result, ["currency", "amount_minor"])
     proof = materialize(aggregate(decided, ["currency", "outcome"], *side_totals()))
     tie_out(proof, result.records)
     difference = "switch_amount_minor - bank_amount_minor"
@@ -75,16 +89,11 @@ def tie_out(proof: DataFrame, records: DataFrame) -> None:
 
 def daily_match_trend(result: Reconciliation) -> DataFrame:
     """The match rate of each settlement day's switch rows, and of the week that ends on it."""
-    rows = union_all(
-        result.records.where("side = 'SWITCH'").selectExpr("settlement_date"),
-        result.matches(["outcome"]).selectExpr(
-            "switch_settlement_date AS settlement_date", "outcome"
-        ),
-    )
+    rows = with_outcomes(result, ["settlement_date"])
     days = aggregate(
-        rows.where("settlement_date IS NOT NULL"),
+        rows.where("side = 'SWITCH' AND settlement_date IS NOT NULL"),
         ["settlement_date"],
-        "count_if(outcome IS NULL) AS due",
+        "count(*) AS due",
         "count_if(outcome = 'EXACT_MATCH') AS exact",
         "count_if(outcome = 'FUZZY_MATCH') AS fuzzy",
     )
@@ -105,7 +114,7 @@ def daily_match_trend(result: Reconciliation) -> DataFrame:
 
 def counterparty_scorecard(result: Reconciliation) -> DataFrame:
     """Payees ranked by their unmatched switch rows, each with its most frequent problem."""
-    rows = dispositions(result, ["counterparty"]).where("side = 'SWITCH'")
+    rows = with_outcomes(result, ["counterparty"]).where("side = 'SWITCH'")
     outcomes = aggregate(rows, [f"{payee()} AS payee", "outcome"], "count(*) AS tally")
     unmatched = f"FILTER (WHERE NOT {one_of('outcome', MATCH_REASONS)})"
     payees = aggregate(

@@ -10,14 +10,15 @@ from ledgermatch.functions.references import damage_kind
 from ledgermatch.functions.rules import payee
 from ledgermatch.operators import classify, exact
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
-from ledgermatch.operators.reconciliation import Reconciliation, decide_contested
+from ledgermatch.operators.reconciliation import decide_residuals
+from ledgermatch.sources.workspace import materialize
 
-# Each flag, and the value that it compares between the two records of a match.
-_UNCOMPARED = {
-    "currency_differs": "{}.currency",
-    "status_differs": "{}.status",
-    "payee_differs": payee("{}.counterparty"),
-    "txn_day_differs": "date({}.txn_time)",
+# Each flag, and the difference between the two records of a match that raises it.
+_CONFLICTS = {
+    "currency_differs": "switch_currency <> bank_currency",
+    "status_differs": "switch_status <> bank_status",
+    "payee_differs": f"{payee('switch_counterparty')} <> {payee('bank_counterparty')}",
+    "txn_day_differs": "date(switch_txn_time) <> date(bank_txn_time)",
 }
 
 
@@ -34,20 +35,13 @@ def fuzzy_match_audit(matches: DataFrame) -> DataFrame:
     )
 
 
-def match_conflicts(result: Reconciliation) -> DataFrame:
-    """Matches whose records differ in a field that the rule which matched them ignores.
-
-    `result` must carry `currency` and `txn_time`.
-    """
-    flags = (
-        f"({value.format('switch')} <> {value.format('bank')}) IS TRUE AS {flag}"
-        for flag, value in _UNCOMPARED.items()
-    )
-    return (
-        result.matches(keep=["switch", "bank"])
-        .selectExpr("switch_record_id", "bank_record_id", "match_reason", *flags)
-        .where(" OR ".join(_UNCOMPARED))
-    )
+def match_conflicts(records: DataFrame, rule: FuzzyRule = DEFAULT_RULE) -> DataFrame:
+    """Matches whose records differ in a field that the rule which matched them ignores."""
+    has_conflict = " OR ".join(_CONFLICTS.values())
+    suspects = materialize(exact.exact_pass(records).where(f"{exact.IS_RESIDUAL} OR {has_conflict}"))
+    flags = [f"({differs}) IS TRUE AS {flag}" for flag, differs in _CONFLICTS.items()]
+    matches = classify.match_rows(decide_residuals(suspects, rule).where(has_conflict), flags)
+    return matches.selectExpr("switch_record_id", "bank_record_id", "match_reason", *_CONFLICTS)
 
 
 def audit_sample(matches: DataFrame, per_stratum: int = 25, seed: int = 42) -> DataFrame:
@@ -81,10 +75,12 @@ def queue_at_closings(
     the amount shuffled does not grow with the number of closings.
     """
     ends = [*sorted(closings), date.max]
-    first_end = " ".join(f"WHEN date(received_at) <= {end} THEN {end}" for end in map(literal, ends))
+    first_end = " ".join(
+        f"WHEN date(received_at) <= {end} THEN {end}" for end in map(literal, ends)
+    )
     periods = exact.summarize_references(
         records.selectExpr("side", *exact.MATCHING_COLUMNS, f"CASE {first_end} END AS known_by"),
-        ["known_by"],
+        scope=["known_by"],
     )
     known = (
         periods.repartition(*exact.REFERENCE_KEY)
@@ -93,7 +89,8 @@ def queue_at_closings(
     )
     scope = ["as_of"]
     items = exact.classify_references(exact.merge_summaries(known, scope), scope)
-    raised = classify.exception_rows(decide_contested(items, rule, scope), scope)
+    unmatched = materialize(items.where(f"NOT {exact.IS_EXACT_MATCH}"))
+    raised = classify.exception_rows(decide_residuals(unmatched, rule, scope), scope)
     same_item = over(["exception_class", "switch_record_id", "bank_record_id"])
     queues = classify.grade_exceptions(raised, "as_of", scope).selectExpr(
         "*", f"max(as_of) {same_item} = {literal(date.max)} AS is_still_open"

@@ -6,7 +6,7 @@ row holds a page of words. No machine ever holds the whole filter, so it grows w
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.distributed.skew import tiled_join
+from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate, literal
 
 # Two bytes per reference, at which about 0.4% of absent references pass for present.
@@ -51,7 +51,7 @@ def absent_from_digest(ledger: DataFrame, digest: DataFrame) -> DataFrame:
     )
     probes = _with_word(ledger, header.total_words if header else 1)
     return (
-        tiled_join(probes, words, ["word_no"], "left")
+        lookup(probes, words, ["word_no"], "left")
         .where("coalesce(word, 0) & bits <> bits")
         .selectExpr(*ledger.columns)
     )

@@ -9,6 +9,9 @@ from ledgermatch.operators.reconciliation import Reconciliation
 from ledgermatch.schema import EXCEPTION, EXCEPTION_CLASSES
 from ledgermatch.sources.workspace import materialize
 
+# A record's money. The id leads, so that of repeated rows the one with the least id supplies it.
+STAKE = "struct(record_id, currency, amount_minor) AS stake"
+
 _AGING_COLUMNS = ("severity", "exception_class", "aging_bucket")
 _AGING_LEVELS = (_AGING_COLUMNS, _AGING_COLUMNS[:2], ["severity"], ["aging_bucket"], [])
 
@@ -42,14 +45,14 @@ def aging_report(exceptions: DataFrame) -> DataFrame:
 
 
 def exceptions_at_risk(result: Reconciliation) -> DataFrame:
-    """The exceptions with their `currency` and `at_risk_minor`; `result` must carry `currency`.
+    """The exceptions with their `currency` and `at_risk_minor`; `result` must carry `STAKE`.
 
     Both are those of the switch record that an exception names, or else of its bank record. Where
     the two sides dispute an amount, only the difference is at risk.
     """
-    named = "coalesce(switch, bank)"
-    disputed = "switch.amount_minor - bank.amount_minor"
-    return result.exceptions(keep=["switch", "bank"]).selectExpr(
+    named = "coalesce(switch_stake, bank_stake)"
+    disputed = "switch_stake.amount_minor - bank_stake.amount_minor"
+    return result.exceptions(keep=["switch_stake", "bank_stake"]).selectExpr(
         *EXCEPTION,
         f"{named}.currency AS currency",
         f"""abs(if(exception_class = 'AMOUNT_MISMATCH', {disputed}, {named}.amount_minor))
@@ -131,12 +134,12 @@ def spikes(exceptions: DataFrame, records: DataFrame, threshold: float = 5.0) ->
 def amount_mismatch_causes(items: DataFrame, fee_terms: DataFrame) -> DataFrame:
     """Explain each disputed amount of the items: SIGN, MINOR_UNIT, ROUNDING or the agreed FEE."""
     disputes = items.where("outcome = 'AMOUNT_MISMATCH'").selectExpr(
-        "switch.record_id AS switch_record_id",
-        "bank.record_id AS bank_record_id",
-        "switch.counterparty",
-        "switch.settlement_date",
-        "cast(switch.amount_minor AS decimal(19, 0)) AS sent",
-        "cast(bank.amount_minor AS decimal(19, 0)) AS paid",
+        "switch_record_id",
+        "bank_record_id",
+        "switch_counterparty AS counterparty",
+        "switch_settlement_date AS settlement_date",
+        "cast(switch_amount_minor AS decimal(19, 0)) AS sent",
+        "cast(bank_amount_minor AS decimal(19, 0)) AS paid",
     )
     disputes = with_salt(materialize(disputes), "switch_record_id")
     agreements = fee_terms.selectExpr(

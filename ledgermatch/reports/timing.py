@@ -77,9 +77,9 @@ def lag_profile(pairs: DataFrame) -> DataFrame:
     """The bank's delay in days by currency and hour of payment, with exact percentiles."""
     group = ["currency", "txn_hour"]
     lags = pairs.selectExpr(
-        "switch.currency",
-        "bigint(hour(switch.txn_time)) AS txn_hour",
-        "bigint(datediff(bank.settlement_date, switch.settlement_date)) AS lag",
+        "switch_currency AS currency",
+        "bigint(hour(switch_txn_time)) AS txn_hour",
+        "bigint(datediff(bank_settlement_date, switch_settlement_date)) AS lag",
     ).where("txn_hour IS NOT NULL AND lag IS NOT NULL")
     histogram = aggregate(lags, [*group, "lag"], "count(*) AS n").selectExpr(
         "*", f"sum(n) {over(group, 'lag')} AS at_most", f"sum(n) {over(group)} AS total"

@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from ledgermatch.functions.expressions import aggregate, array_of, report_lines, union_all
-from ledgermatch.operators.fuzzy import FuzzyRule, count_cells, fuzzy_pass, nearby, with_reach
+from ledgermatch.operators.fuzzy import (
+    HAS_CELL,
+    FuzzyRule,
+    count_cells,
+    fuzzy_pass,
+    nearby,
+    with_reach,
+)
 
 # What one cell adds to each figure of a setting.
 _FIGURES = {
@@ -26,10 +33,18 @@ def rule_sensitivity(
     All figures are sums over cells, and all date tolerances are windows over the same sorted cells.
     """
     scope = ["prefix_length"]
-    rows = residuals.selectExpr(
-        "*", f"explode({array_of(prefix_lengths)}) AS prefix_length"
-    ).selectExpr(
-        "*", "left(counterparty, int(prefix_length)) AS payee", "unix_date(settlement_date) AS day"
+    # A row that lacks one of the three values has no candidate but still counts as missing. Such
+    # rows share a cell per side, under a name that is too long to be anyone's prefix.
+    nobody = f"rpad(side, {max(prefix_lengths) + 1:d})"
+    rows = (
+        residuals.selectExpr("*", f"explode({array_of(prefix_lengths)}) AS prefix_length")
+        .selectExpr(
+            "*",
+            "left(counterparty, int(prefix_length)) AS payee",
+            "unix_date(settlement_date) AS day",
+        )
+        .selectExpr("* EXCEPT (payee)", f"if({HAS_CELL}, payee, {nobody}) AS payee")
+        .fillna({"amount_minor": 0, "day": 0})
     )
     cells = count_cells(
         rows,
@@ -61,7 +76,7 @@ def rule_change_impact(residuals: DataFrame, old: FuzzyRule, new: FuzzyRule) ->
             "side",
             "record_id",
             f"if(candidates = 0, 'MISSING', outcome) AS {prefix}_outcome",
-            f"if(outcome = 'FUZZY_MATCH', best.record_id, NULL) AS {prefix}_partner",
+            f"partner_record_id AS {prefix}_partner",
         )
 
     return (

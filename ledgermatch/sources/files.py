@@ -1,7 +1,7 @@
 """Files on any filesystem that the session's Hadoop configuration can reach."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,12 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def as_report(row: DataFrame) -> dict:
+    """A one-row frame as a dict, with its nulls, and with its maps in the order that they have."""
+    as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
+    return json.loads(row.selectExpr(as_json).first()[0])
+
+
 def write_report(spark: SparkSession, path: str, report: Mapping) -> None:
     """Write a small report as one JSON document, keeping its nulls and the order of its keys."""
     write_text(spark, path, json.dumps(report, indent=2) + "\n")
@@ -54,9 +60,29 @@ def read_report(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
     return spark.read.json(path, schema=ddl(types), multiLine=True, mode="FAILFAST")
 
 
-def write_parquet(frame: DataFrame, path: str) -> None:
-    """Write ZSTD Parquet to a new path. An empty frame keeps its schema."""
-    frame.write.parquet(path, mode="errorifexists", compression="zstd")
+def write_parquet(frame: DataFrame, path: str, append: bool = False) -> None:
+    """Write ZSTD Parquet to a new path, or add to one. An empty frame keeps its schema."""
+    frame.write.parquet(path, mode="append" if append else "errorifexists", compression="zstd")
+
+
+def write_ordered(frame: DataFrame, path: str, order: Sequence[str]) -> None:
+    """Write Parquet files that are each sorted, and that follow each other in order of name."""
+    write_parquet(frame.orderBy(*order), path)
+
+
+def write_apart(frame: DataFrame, condition: str, true_path: str, false_path: str) -> None:
+    """Write the rows that satisfy a condition to one new path and the rest to another, in one pass.
+
+    A path that gets no rows becomes an empty folder.
+    """
+    spark, parts = frame.sparkSession, f"{false_path}-parts"
+    flagged = frame.selectExpr("*", f"({condition}) IS TRUE AS part")
+    flagged.write.partitionBy("part").parquet(parts, compression="zstd")
+    for value, path in (("true", true_path), ("false", false_path)):
+        filesystem, part = _locate(spark, f"{parts}/part={value}")
+        filesystem.mkdirs(part)
+        if not filesystem.rename(part, _locate(spark, path)[1]):
+            raise OSError(f"could not put the written files at {path}")
 
 
 def read_parquet(spark: SparkSession, types: Mapping[str, str], *paths: str) -> DataFrame:

@@ -69,6 +69,14 @@ class KeyedTable:
             return base
         return self._apply(base, files.read_parquet(self.spark, self._delta_types, *folders[1:]))
 
+    def written_by(self, number: int) -> DataFrame:
+        """The rows that a batch inserted or replaced, or all rows if it stored the whole table."""
+        version = self.versions.find(number)
+        if version.kind == FULL:
+            return files.read_parquet(self.spark, self.types, version.folder)
+        delta = files.read_parquet(self.spark, self._delta_types, version.folder)
+        return delta.where("NOT is_removed").selectExpr(*self.types)
+
     def merge(self, number: int, changes: DataFrame, remove_where: str = "false") -> None:
         """Insert or replace one row per key; rows that satisfy `remove_where` remove theirs."""
         if self.versions.find(number):

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.sources.files import write_parquet
+from ledgermatch.sources.files import write_apart, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -45,3 +45,11 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     folder = work_folder(spark, "stage")
     write_parquet(frame, folder)
     return spark.read.schema(frame.schema).parquet(folder)
+
+
+def stage_apart(frame: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
+    """Compute a frame once, as two tables: the rows that satisfy the condition, and the rest."""
+    spark = frame.sparkSession
+    folders = work_folder(spark, "stage"), work_folder(spark, "stage")
+    write_apart(frame, condition, *folders)
+    return tuple(spark.read.schema(frame.schema).parquet(folder) for folder in folders)

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.distributed.skew import tiled_join
-from ledgermatch.functions.expressions import join_null_safe, one_of
+from ledgermatch.functions.expressions import one_of
 from ledgermatch.operators import classify
-from ledgermatch.operators.exact import REFERENCE_KEY
+from ledgermatch.operators.exact import MATCHING_COLUMNS, exact_pass
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
-from ledgermatch.plans.incremental import RECORD, REFERENCE, IncrementalReconciler
-from ledgermatch.schema import ARRIVING_LEDGER, EXCEPTION
-from ledgermatch.sources.tables import AppendTable, KeyedTable
+from ledgermatch.plans.incremental import OpenItems
+from ledgermatch.schema import ARRIVING_LEDGER
+from ledgermatch.sources.tables import AppendTable
+from ledgermatch.sources.workspace import stage
 from ledgermatch.streaming.job import StreamJob
 
 
@@ -77,15 +78,11 @@ class ProvisionalMatches(StreamJob):
 class LiveExceptionQueue(StreamJob):
     """Keeps the queue equal to that of a full run over all rows read so far.
 
-    Items are stored under their reference, which has one exception at most. They are aged when they
-    are read, so that the passing of a day rewrites nothing.
+    The exact pass runs as a streaming aggregation, which hands each batch the references that it
+    touched. Items are aged when they are read, so that the passing of a day rewrites nothing.
     """
 
-    UNGRADED = {
-        name: kind
-        for name, kind in EXCEPTION.items()
-        if name not in ("detected_class", "severity", "aging_bucket")
-    }
+    output_mode = "update"
 
     def __init__(
         self,
@@ -97,21 +94,14 @@ class LiveExceptionQueue(StreamJob):
     ):
         super().__init__(spark, folder, **options)
         self.as_of = as_of
-        self.reconciler = IncrementalReconciler(spark, folder, rule)
-        self.queue = KeyedTable(spark, f"{folder}/queue", REFERENCE | self.UNGRADED, REFERENCE_KEY)
+        self.queue = OpenItems(spark, f"{folder}/queue", rule)
 
     def stream(self) -> DataFrame:
-        return super().stream().selectExpr(*RECORD)
+        return exact_pass(super().stream().selectExpr("side", *MATCHING_COLUMNS))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        items = self.reconciler.advance(number, batch)
-        stored = self.queue.read(through=number - 1)
-        revised = items.selectExpr(*REFERENCE_KEY)
-        self.queue.replace(
-            number,
-            join_null_safe(stored, revised, REFERENCE_KEY, "left_semi"),
-            classify.exception_rows(items, REFERENCE_KEY),
-        )
+        self.queue.revise(number, stage(batch, self.spark))
 
     def result(self) -> DataFrame:
-        return classify.grade_exceptions(self.queue.read(), self.as_of or date.today())
+        exceptions = classify.exception_rows(self.queue.table.read())
+        return classify.grade_exceptions(exceptions, self.as_of or date.today())
