@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_group_totals, with_salt
+from ledgermatch.distributed.skew import lookup, with_group_totals
 from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.operators.corrections import RECORD_KEY
 from ledgermatch.schema import MATCH
@@ -30,26 +30,19 @@ def judge_decisions(decisions: DataFrame, records: DataFrame, matches: DataFrame
     UNKNOWN_RECORD, CONFIRMED and ALREADY_MATCHED links change nothing. Of the others, those that
     claim the same record are CONTESTED, and the rest are APPLIED. So no record is used twice.
     """
-    claims = with_salt(
-        materialize(standing_links(decisions)).selectExpr("*", _BOTH_ENDS), "decision_id"
-    )
-    facts = union_all(
-        claims.selectExpr(*RECORD_KEY, "salt"),
-        records.selectExpr(*RECORD_KEY, "true AS in_ledger"),
-        matches.selectExpr(_BOTH_ENDS),
-    )
+    claims = materialize(standing_links(decisions)).selectExpr("*", _BOTH_ENDS)
+    facts = union_all(records.selectExpr(*RECORD_KEY), matches.selectExpr(_BOTH_ENDS))
     claimed = aggregate(
-        facts,
+        lookup(facts, claims.selectExpr(*RECORD_KEY).distinct(), RECORD_KEY),
         RECORD_KEY,
-        "count(in_ledger) > 0 AS is_known",
+        "true AS is_known",
         "max(partner_id) AS matched_id",
-        SALTS_IN_USE,
     )
     screened = aggregate(
-        join_salted(claims, claimed, RECORD_KEY),
+        lookup(claims, claimed, RECORD_KEY, "left"),
         _DECISION,
         """CASE
-            WHEN NOT bool_and(is_known) THEN 'UNKNOWN_RECORD'
+            WHEN count(is_known) < 2 THEN 'UNKNOWN_RECORD'
             WHEN bool_or(matched_id = partner_id) THEN 'CONFIRMED'
             WHEN count(matched_id) > 0 THEN 'ALREADY_MATCHED' END AS refusal""",
     )

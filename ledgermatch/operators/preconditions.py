@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_group_totals, with_salt
+from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.functions.references import mangled_utr
 from ledgermatch.operators.fuzzy import CELL, DEFAULT_RULE, FuzzyRule, nearby, with_cell
@@ -16,19 +16,18 @@ def _clashing(payments: DataFrame) -> DataFrame:
     spellings = payments.selectExpr(
         "txn_id", f"explode(array_distinct(array(utr, {mangled_utr()}))) AS spelling"
     )
-    return with_group_totals(
-        spellings, ["spelling"], "count(*) AS holders", identity="txn_id", having="holders > 1"
-    )
+    holders = aggregate(spellings, ["spelling"], "count(*) AS holders")
+    return lookup(spellings, holders.where("holders > 1"), ["spelling"])
 
 
 def _lookalikes(payments: DataFrame, rule: FuzzyRule) -> DataFrame:
-    rows = with_salt(with_cell(payments, rule), "txn_id")
+    rows = with_cell(payments, rule).selectExpr("txn_id", *CELL)
     crowded = (
-        aggregate(rows, CELL, "count(*) AS payments", SALTS_IN_USE)
-        .selectExpr("*", f"sum(payments) {nearby(rule.max_days)} AS neighbours")
+        aggregate(rows, CELL, "count(*) AS payments")
+        .selectExpr(*CELL, f"sum(payments) {nearby(rule.max_days)} AS neighbours")
         .where("neighbours > 1")
     )
-    return join_salted(rows, crowded, CELL)
+    return lookup(rows, crowded, CELL)
 
 
 def unfit_payments(

@@ -1,9 +1,12 @@
 """Loading a batch of untyped ledger messages."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from ledgermatch.operators import feed
 from ledgermatch.schema import BANK, FEED_MESSAGE, SWITCH
+from ledgermatch.session import run_together
 from ledgermatch.sources import files
 from ledgermatch.sources.ledgers import BANK_FILE, SWITCH_FILE, require_columns
 from ledgermatch.sources.versions import VersionedFolder
@@ -17,9 +20,16 @@ def load_feed(messages: DataFrame, path: str) -> str:
     Returns the published folder, which `run_job` accepts as its input folder.
     """
     require_columns(messages, FEED_MESSAGE)
-    with VersionedFolder(messages.sparkSession, path).publish() as folder:
-        for side, name in ((SWITCH, SWITCH_FILE), (BANK, BANK_FILE)):
-            ledger = feed.current_records(messages.where(f"side = '{side}'")).drop("side")
-            files.write_parquet(ledger, f"{folder}/{name}")
-        files.write_parquet(feed.invalid_messages(messages), f"{folder}/{QUARANTINE_FILE}")
+    spark = messages.sparkSession
+    tables = {
+        name: feed.current_records(messages.where(f"side = '{side}'")).drop("side")
+        for side, name in ((SWITCH, SWITCH_FILE), (BANK, BANK_FILE))
+    }
+    tables[QUARANTINE_FILE] = feed.invalid_messages(messages)
+    with VersionedFolder(spark, path).publish() as folder:
+        writes = (
+            partial(files.write_parquet, table, f"{folder}/{name}")
+            for name, table in tables.items()
+        )
+        run_together(spark, *writes)
     return folder

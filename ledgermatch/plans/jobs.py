@@ -12,6 +12,7 @@ import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,7 @@ from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
 from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.operators.summary import summarize
 from ledgermatch.schema import EXCEPTION, MANIFEST, MATCH, ddl
+from ledgermatch.session import run_together
 from ledgermatch.sources import files
 from ledgermatch.sources.ledgers import (
     BANK_FILE,
@@ -183,8 +185,11 @@ def inject_job(
     if taken := [path for path in order_by_path if files.exists(spark, path)]:
         raise FileExistsError(f"inject into a new root; these exist: {', '.join(taken)}")
     tables = injection.inject_defects(normalize_ledger(payments, injection.PAYMENT), plan)
-    for table, (path, order) in zip(tables, order_by_path.items()):
-        files.write_ordered(table, path, order)
+    writes = (
+        partial(files.write_ordered, table, path, order)
+        for table, (path, order) in zip(tables, order_by_path.items())
+    )
+    run_together(spark, *writes)
     return dict(sorted(injection.injection_counts(saved_labels(spark, root)).collect()))
 
 

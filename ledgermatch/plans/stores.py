@@ -44,7 +44,7 @@ class LedgerStore:
 
     def merge(self, number: int, corrections: DataFrame) -> DataFrame:
         """Apply a batch. Returns the corrections that took effect, each with what it `replaced`."""
-        deciding = stage(deciding_corrections(corrections))
+        deciding = stage(deciding_corrections(corrections), self.table.spark)
         stored = (
             self.table.read(through=number - 1)
             .join(deciding, RECORD_KEY, "left_semi")

@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.distributed.ordered import with_row_number
 from ledgermatch.functions.expressions import aggregate, literal, translated
+from ledgermatch.operators import injection
+from ledgermatch.operators.exact import both_sides
 from ledgermatch.operators.preconditions import fit_payments, unfit_payments
 from ledgermatch.operators.verification import CLASS_SCORES
 from ledgermatch.plans import jobs, trials
 from ledgermatch.queries import book
-from ledgermatch.queries.runs import verification_lines
+from ledgermatch.queries.scoring import class_lines
+from ledgermatch.schema import SIDES
 from ledgermatch.sources.files import read_parquet
 from ledgermatch.sources.ledgers import read_ledgers, read_table
 from ledgermatch.sources.workspace import stage, work_folder
@@ -29,6 +32,66 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "clean_payments")
 
 
+def _ledgers_after(injector: injection.Injector, spark: SparkSession, data_dir: str) -> DataFrame:
+    assigned = assign_defects(spark, data_dir)
+    return both_sides(*(injection.damaged_ledger(assigned, side, (), [injector]) for side in SIDES))
+
+
+def ledger_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments as two ledgers that agree in everything but their record ids."""
+    payments = _payments(spark, data_dir)
+    return both_sides(*(injection.ledger_view(payments, side) for side in SIDES))
+
+
+def assign_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment with the defect, if any, that the default rates give it, and on which side."""
+    payments = _payments(spark, data_dir)
+    plans = [injection.DefectPlan(SEED)]
+    return injection.assign_defects(payments, plans, payments.count()).drop("plan_no")
+
+
+def inject_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers with dropped rows as their only defect."""
+    return _ledgers_after(injection.inject_missing, spark, data_dir)
+
+
+def inject_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers with repeated rows as their only defect."""
+    return _ledgers_after(injection.inject_duplicates, spark, data_dir)
+
+
+def inject_value_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers with wrong amounts and statuses as their only defects."""
+    return _ledgers_after(injection.inject_value_mismatch, spark, data_dir)
+
+
+def inject_late_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers with late bank dates as their only defect."""
+    return _ledgers_after(injection.inject_late_settlement, spark, data_dir)
+
+
+def inject_mangled_reference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers with damaged bank references as their only defect."""
+    return _ledgers_after(injection.inject_mangled_reference, spark, data_dir)
+
+
+def defect_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One label for each payment that the default rates damage."""
+    return injection.defect_manifest(assign_defects(spark, data_dir))
+
+
+def injection_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many payments the default rates damage, for all seven classes."""
+    return injection.injection_counts(defect_manifest(spark, data_dir))
+
+
+def sink_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save damaged ledgers in record order, with their labels apart, and return the ledgers."""
+    root = work_folder(spark, "injection")
+    jobs.inject_job(_payments(spark, data_dir), root, SEED)
+    return book.records(spark, f"{root}/{jobs.INPUT_FOLDER}")
+
+
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inject defects at the default rates, and show each payment beside its saved ledger rows."""
     payments, root = _payments(spark, data_dir), work_folder(spark, "injection")
@@ -91,7 +154,7 @@ def inject_reconcile_verify(spark: SparkSession, data_dir: str) -> DataFrame:
     summary = jobs.run_job(spark, root, book.AS_OF)
     jobs.verify_job(spark, root)
     return (
-        verification_lines(jobs.current_run(spark, root))
+        class_lines(jobs.current_run(spark, root).verification())
         .selectExpr(
             "*",
             f"{literal(count)} AS payments",

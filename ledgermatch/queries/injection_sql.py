@@ -3,6 +3,15 @@
 from ledgermatch.queries.book_sql import literal_rows
 from ledgermatch.schema import DEFECT_CLASSES
 
+UNDAMAGED_LEDGERS = """
+SELECT 'SWITCH' AS side, printf('S-%012d', txn_id) AS record_id, * FROM clean_payments
+UNION ALL SELECT 'BANK', printf('B-%012d', txn_id), * FROM clean_payments
+"""
+
+DEFAULT_QUOTAS = f"""
+SELECT {literal_rows(DEFECT_CLASSES)} AS defect_class, count(*) // 200 AS labels FROM clean_payments
+"""
+
 UNFIT_PAYMENTS = """
 WITH payments AS (
     SELECT *, if(txn_id % 2 = 0, lower(utr), left(utr, -4)) AS mangled FROM clean_payments),

@@ -2,18 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.functions.expressions import union_all
 from ledgermatch.operators import feed
 from ledgermatch.plans.feed import load_feed
 from ledgermatch.plans.jobs import current_run, run_job
 from ledgermatch.queries import book
+from ledgermatch.queries.runs import outcome_lines
 from ledgermatch.reports import controls
 from ledgermatch.schema import LEDGER
+from ledgermatch.sources import ledgers
 from ledgermatch.sources.ledgers import read_table
 from ledgermatch.sources.versions import save_table
 from ledgermatch.sources.workspace import work_folder
 
 
+def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledger files as a run sees them: nine typed columns, and nothing else."""
+    return book.records(spark, data_dir)
+
+
+def normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every faultless delivery of the text feed, cast to the ledger's columns."""
+    deliveries = read_table(spark, data_dir, "ledger_feed").where(f"NOT {feed.IS_INVALID}")
+    return ledgers.normalize_ledger(deliveries, {"side": "string", **LEDGER})
+
+
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the text feed into one typed ledger per side, and return each record's current row."""
     folder = load_feed(read_table(spark, data_dir, "ledger_feed"), work_folder(spark, "feed"))
@@ -29,16 +41,10 @@ def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_raw_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the text feed and reconcile it; one row per saved match or exception."""
     root = work_folder(spark, "feed-run")
-    ledgers = load_feed(read_table(spark, data_dir, "ledger_feed"), f"{root}/feed")
-    run_job(spark, root, book.AS_OF, input_folder=ledgers)
+    loaded = load_feed(read_table(spark, data_dir, "ledger_feed"), f"{root}/feed")
+    run_job(spark, root, book.AS_OF, input_folder=loaded)
     run = current_run(spark, root)
-    ids = ("switch_record_id", "bank_record_id", "txn_id")
-    return union_all(
-        run.matches().selectExpr(
-            *ids, "if(detected_class IS NULL, 'EXACT_MATCH', 'FUZZY_MATCH') AS outcome"
-        ),
-        run.exceptions().selectExpr(*ids, "exception_class AS outcome", "severity", "aging_bucket"),
-    )
+    return outcome_lines(run.matches(), run.exceptions())
 
 
 def ledger_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,21 @@
 """DuckDB statements of feed validation and of the checks on the inputs."""
 
-from ledgermatch.queries.book_sql import LEDGER_COLUMNS, reconciled_sides
+from ledgermatch.queries.book_sql import LEDGER_COLUMNS, RECONCILED, reconciled_sides
 from ledgermatch.schema import LEDGER
 
+LEDGER_ROWS = f"{RECONCILED} SELECT side, {LEDGER_COLUMNS} FROM records"
+
 _CHECKED = r"""
 WITH parsed AS (
     SELECT DISTINCT *,
-        if(trim(txn_id, ' ') ~ '[-+]?\d+', try_cast(txn_id AS BIGINT), NULL) AS typed_id,
-        if(trim(amount_minor, ' ') ~ '[-+]?\d+', try_cast(amount_minor AS BIGINT), NULL)
+        if(regexp_full_match(txn_id, ' *[-+]?\d+ *'), try_cast(txn_id AS BIGINT), NULL) AS typed_id,
+        if(regexp_full_match(amount_minor, ' *[-+]?\d+ *'), try_cast(amount_minor AS BIGINT), NULL)
             AS typed_amount,
-        if(trim(settlement_date, ' ') ~ '\d{4}-\d\d-\d\d' AND settlement_date NOT LIKE '%0000-%',
-            try_cast(settlement_date AS DATE), NULL) AS typed_date,
-        if(trim(txn_time, ' ') ~ '\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?'
+        if(regexp_full_match(settlement_date, ' *\d{4}-\d\d-\d\d *')
+            AND settlement_date NOT LIKE '%0000-%', try_cast(settlement_date AS DATE), NULL)
+            AS typed_date,
+        if(regexp_full_match(
+                txn_time, ' *\d{4}-\d\d-\d\d[T ]([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})? *')
             AND txn_time NOT LIKE '%0000-%', try_cast(txn_time AS TIMESTAMP), NULL) AS typed_time
     FROM ledger_feed),
 checks AS (
@@ -35,6 +39,11 @@ accepted AS (
 
 VALID_MESSAGES = f"{_CHECKED} SELECT * FROM accepted"
 
+VALID_DELIVERIES = f"""{_CHECKED}
+SELECT side, {LEDGER_COLUMNS}
+FROM accepted JOIN (SELECT message_id FROM ledger_feed) USING (message_id)
+"""
+
 CURRENT_FEED_RECORDS = f"""{_CHECKED}
 SELECT side, {LEDGER_COLUMNS}, message_id FROM accepted
 QUALIFY row_number() OVER (
@@ -65,7 +74,8 @@ LEDGER_PROFILE = " UNION ALL ".join(
             AS top_value_rows,
         if({kind == "string"}, count(*) FILTER ({name}::TEXT = ''), NULL) AS empty_rows,
         if({kind == "string"},
-            count(*) FILTER ({name}::TEXT LIKE ' %' OR {name}::TEXT LIKE '% '), NULL) AS padded_rows,
+            count(*) FILTER ({name}::TEXT LIKE ' %' OR {name}::TEXT LIKE '% '), NULL)
+            AS padded_rows,
         if({kind == "string"}, coalesce(max(length({name}::TEXT)), 0), NULL) AS max_length
     FROM {table}"""
     for side, table in (("SWITCH", "switch_ledger"), ("BANK", "bank_settlement"))

@@ -22,6 +22,16 @@ def flag_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.flag_duplicates(rows)
 
 
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The references that either side repeats."""
+    return duplicates.duplicate_keys(book.records(spark, data_dir))
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each side's repeated references, with their number of copies and least ids and date."""
+    return duplicates.duplicate_groups(book.records(spark, data_dir))
+
+
 def duplicate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exception for each reference that is repeated on one side or both."""
     return classify.exception_rows(book.items(spark, data_dir).where("outcome = 'DUPLICATE'"))
@@ -33,6 +43,11 @@ def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(withheld, work_folder(spark, "quarantine"))
 
 
+def quarantine_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both ledgers without the rows that a repeated reference keeps out of matching."""
+    return duplicates.without_duplicates(book.records(spark, data_dir))
+
+
 def exact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both sides' versions of every payment whose reference occurs once on each."""
     return exact.exact_pairs(book.items(spark, data_dir)).selectExpr(
@@ -40,6 +55,11 @@ def exact_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs that agree in amount, status and settlement date."""
+    return classify.match_rows(book.items(spark, data_dir))
+
+
 def mismatch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that differ in amount, status or settlement date."""
     differing = book.items(spark, data_dir).where(one_of("outcome", MISMATCH_CLASSES))
@@ -51,6 +71,11 @@ def exact_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact.lone_records(book.records(spark, data_dir))
 
 
+def fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unpaired switch record's candidates, as one ranked row per bank settlement day."""
+    return fuzzy.candidate_days(book.residuals(spark, data_dir))
+
+
 def candidate_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unpaired row, how many rows of the other side could be its damaged counterpart."""
     decided = fuzzy.fuzzy_pass(book.residuals(spark, data_dir))
@@ -62,12 +87,43 @@ def candidate_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return fuzzy.candidate_shortlist(book.residuals(spark, data_dir), length=3)
 
 
+def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each unpaired switch record's candidate with the nearest date and then the least id."""
+    shortlist = fuzzy.candidate_shortlist(book.residuals(spark, data_dir), length=1)
+    return shortlist.drop("candidate_rank")
+
+
+def fuzzy_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unpaired rows that are rescued, because each is the other's only candidate."""
+    return classify.match_rows(_fuzzy_items(spark, data_dir))
+
+
 def ambiguous_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The switch records whose fuzzy counterpart is contested, each with its best candidate."""
     return classify.exception_rows(_fuzzy_items(spark, data_dir).where("outcome = 'AMBIGUOUS'"))
 
 
+def consumed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unpaired records that have a candidate, and so are not reported missing."""
+    return fuzzy.consumed_records(book.residuals(spark, data_dir)).selectExpr("side", "record_id")
+
+
+def fuzzy_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger rows that are left over after all passes."""
+    return book.missing_records(spark, data_dir, _UNMATCHED_COLUMNS).selectExpr("side", *LEDGER)
+
+
 def missing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attempts that never settled, and settlements without an attempt, after all passes."""
     missing = _fuzzy_items(spark, data_dir).where(one_of("outcome", MISSING_CLASSES))
     return classify.exception_rows(missing)
+
+
+def missing_in_bank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts that never settled."""
+    return missing_exceptions(spark, data_dir).where("exception_class = 'MISSING_IN_BANK'")
+
+
+def missing_in_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The settlements without an attempt."""
+    return missing_exceptions(spark, data_dir).where("exception_class = 'MISSING_IN_SWITCH'")

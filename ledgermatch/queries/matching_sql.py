@@ -1,9 +1,9 @@
 """DuckDB statements of the stages of matching."""
 
 from ledgermatch.queries.book_sql import LEDGER_COLUMNS, RECONCILED
+from ledgermatch.queries.runs_sql import MATCHES, UNGRADED_EXCEPTIONS
 
-_UNGRADED = f"""{RECONCILED}
-SELECT * EXCLUDE (detected_class, severity, aging_bucket) FROM exceptions WHERE exception_class"""
+_UNGRADED = f"{UNGRADED_EXCEPTIONS} WHERE exception_class"
 
 DUPLICATE_EXCEPTIONS = f"{_UNGRADED} = 'DUPLICATE'"
 
@@ -13,6 +13,25 @@ AMBIGUOUS_EXCEPTIONS = f"{_UNGRADED} = 'AMBIGUOUS'"
 
 MISSING_EXCEPTIONS = f"{_UNGRADED} LIKE 'MISSING%'"
 
+MISSING_IN_BANK = f"{_UNGRADED} = 'MISSING_IN_BANK'"
+
+MISSING_IN_SWITCH = f"{_UNGRADED} = 'MISSING_IN_SWITCH'"
+
+EXACT_MATCHES = f"{MATCHES} WHERE detected_class ISNULL"
+
+FUZZY_MATCHES = f"{MATCHES} WHERE detected_class NOTNULL"
+
+REPEATED_REFERENCES = f"{RECONCILED} SELECT DISTINCT utr FROM withheld"
+
+REPEATED_GROUPS = f"""{RECONCILED}
+SELECT side, utr, here AS copies, min(COLUMNS(['txn_id', 'record_id', 'settlement_date']))
+FROM withheld WHERE here > 1 GROUP BY side, utr, here
+"""
+
+ADMITTED_RECORDS = f"""{RECONCILED}
+SELECT side, {LEDGER_COLUMNS} FROM fates WHERE outcome != 'DUPLICATE'
+"""
+
 DUPLICATE_FLAGS = f"""{RECONCILED}
 SELECT side, record_id, utr, here AS utr_count, there AS other_side_count FROM counted
 """
@@ -53,3 +72,28 @@ SELECT s.record_id AS switch_record_id, b.record_id AS bank_record_id,
 FROM leftovers s, range(1, 4) AS ranks (candidate_rank), leftovers b
 WHERE s.side = 'SWITCH' AND b.side = 'BANK' AND b.record_id = s.options[candidate_rank].record_id
 """
+
+BEST_CANDIDATES = f"""
+SELECT * EXCLUDE candidate_rank FROM ({CANDIDATE_SHORTLIST}) WHERE candidate_rank = 1
+"""
+
+CANDIDATE_DAYS = f"""{RECONCILED},
+couples AS (SELECT *, unnest(options) AS b FROM leftovers WHERE side = 'SWITCH'),
+days AS (
+    SELECT record_id AS switch_record_id, amount_minor, counterparty[:16] AS payee,
+        settlement_date AS switch_settlement_date, b.settlement_date AS bank_settlement_date,
+        abs(b.settlement_date - settlement_date) AS date_distance,
+        count(*) AS bank_rows, min(b.record_id) AS first_bank_record_id
+    FROM couples GROUP BY ALL)
+SELECT *, rank() OVER (PARTITION BY switch_record_id ORDER BY date_distance, first_bank_record_id)
+    AS day_rank
+FROM days
+"""
+
+RECORDS_WITH_CANDIDATES = f"""{RECONCILED}
+SELECT side, record_id FROM leftovers WHERE len(options) > 0
+"""
+
+RECORDS_WITHOUT_CANDIDATES = f"""{RECONCILED}
+SELECT side, {LEDGER_COLUMNS} FROM leftovers WHERE len(options) = 0
+"""

@@ -1,76 +1,121 @@
-"""Whole runs, from input files to saved results, and their verification against labels."""
+"""Whole runs, from input files to matches, exceptions and the figures that sum them up."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.operators import verification
-from ledgermatch.plans.jobs import SavedRun, current_run, run_job, verify_job
+from ledgermatch.functions.expressions import union_all
+from ledgermatch.operators import classify, summary, verification
+from ledgermatch.plans.jobs import current_run, run_job
 from ledgermatch.queries import book
-from ledgermatch.sources.ledgers import read_table
+from ledgermatch.schema import SIDES
 from ledgermatch.sources.workspace import work_folder
 
 
-def _run(spark: SparkSession, data_dir: str) -> str:
+def finished_run(spark: SparkSession, data_dir: str) -> str:
+    """Run the reconciliation job on the folder's ledgers, and return the root it saved under."""
     root = work_folder(spark, "run")
     run_job(spark, root, book.AS_OF, input_folder=data_dir)
     return root
 
 
-def _labels_and_detections(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    result = book.reconciliation(spark, data_dir)
-    detected = verification.detections(result.fuzzy_matches(), result.exceptions())
-    return read_table(spark, data_dir, "defect_manifest"), detected
+def outcome_lines(matches: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """Both outputs of a run in one list, with each row's `outcome`."""
+    ids = ("switch_record_id", "bank_record_id", "txn_id")
+    kind = "if(detected_class IS NULL, 'EXACT_MATCH', 'FUZZY_MATCH') AS outcome"
+    return union_all(
+        matches.selectExpr(*ids, kind),
+        exceptions.selectExpr(*ids, "exception_class AS outcome", "severity", "aging_bucket"),
+    )
 
 
-def verification_lines(run: SavedRun) -> DataFrame:
-    """A run's saved verification report, with one row per class."""
-    return (
-        run.verification()
-        .selectExpr("*", "explode(per_class) AS (defect_class, scores)")
-        .selectExpr("defect_class", "scores.*", "total_false_positives", "passes")
+def _class_lines(report: DataFrame) -> DataFrame:
+    return report.selectExpr(
+        "*", "explode_outer(per_class_counts) AS (detected_class, tally)"
+    ).selectExpr(
+        "detected_class",
+        "coalesce(tally, 0) AS class_rows",
+        "switch_rows",
+        "bank_rows",
+        "match_rows",
+        "exception_rows",
+        "match_rate",
+        "file_level_alarm",
     )
 
 
+def _inputs_and_outputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    result = book.reconciliation(spark, data_dir, store_matches=True)
+    ledgers = (result.records.where(f"side = '{side}'") for side in SIDES)
+    return [*ledgers, result.matches(), result.exceptions()]
+
+
 def reconcile_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the reconciliation and return its saved summary, with one row per detected class."""
-    return (
-        current_run(spark, _run(spark, data_dir))
-        .summary()
-        .selectExpr("*", "explode_outer(per_class_counts) AS (detected_class, tally)")
-        .selectExpr(
-            "detected_class",
-            "coalesce(tally, 0) AS class_rows",
-            "switch_rows",
-            "bank_rows",
-            "match_rows",
-            "exception_rows",
-            "match_rate",
-            "file_level_alarm",
-        )
-    )
+    return _class_lines(current_run(spark, finished_run(spark, data_dir)).summary())
 
 
 def reconcile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved matches of a run, exact or rescued, each with its audit reason."""
-    return current_run(spark, _run(spark, data_dir)).matches()
+    return current_run(spark, finished_run(spark, data_dir)).matches()
 
 
 def reconcile_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved exception queue of a run: every disagreement, with class, severity and age."""
-    return current_run(spark, _run(spark, data_dir)).exceptions()
+    return current_run(spark, finished_run(spark, data_dir)).exceptions()
+
+
+def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every match and exception in one list, without publishing a run."""
+    result = book.reconciliation(spark, data_dir, store_matches=True)
+    return outcome_lines(result.matches(), result.exceptions())
+
+
+def all_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of both passes, without publishing a run."""
+    return book.reconciliation(spark, data_dir, store_matches=True).matches()
+
+
+def all_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exceptions of all passes, before they are graded."""
+    return classify.exception_rows(book.reconciliation(spark, data_dir).contested)
+
+
+def exception_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exception with how urgent its class is."""
+    return classify.with_severity(all_exceptions(spark, data_dir))
+
+
+def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exception with how long it has been open on the closing date."""
+    return classify.with_aging(all_exceptions(spark, data_dir), book.AS_OF)
+
+
+def detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment and class of every match or exception that reports a defect."""
+    result = book.reconciliation(spark, data_dir)
+    return verification.detections(result.fuzzy_matches(), result.exceptions())
+
+
+def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many output rows report each class of defect, in class order."""
+    return summary.class_counts(detections(spark, data_dir))
+
+
+def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of rows in both ledgers and both outputs."""
+    return summary.row_counts(*_inputs_and_outputs(spark, data_dir))
 
 
-def verify_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A saved run's recall and precision per class against the labels, and whether it passes."""
-    root = _run(spark, data_dir)
-    verify_job(spark, root, label_folder=data_dir)
-    return verification_lines(current_run(spark, root))
+def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of all switch rows that are matched."""
+    return summary.with_match_rate(row_counts(spark, data_dir).select("switch_rows", "match_rows"))
 
 
-def verification_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each confirmed, false and missed detection, to trace a failed verification to payments."""
-    return verification.verdicts(*_labels_and_detections(spark, data_dir))
+def empty_bank_alarm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the bank's file, with the alarm that a run would raise if it is empty."""
+    counts = book.records(spark, data_dir).selectExpr("count_if(side = 'BANK') AS bank_rows")
+    return summary.with_empty_bank_alarm(counts)
 
 
-def detection_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which labelled defect classes the rules mistake for which others."""
-    return verification.confusion(*_labels_and_detections(spark, data_dir))
+def summarize(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of `reconcile_run`, without publishing a run."""
+    return _class_lines(summary.summarize(*_inputs_and_outputs(spark, data_dir)))

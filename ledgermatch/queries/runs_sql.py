@@ -1,4 +1,4 @@
-"""DuckDB statements of what a run saves, and of how it scores against the labels."""
+"""DuckDB statements of what a run produces."""
 
 from ledgermatch.queries.book_sql import RECONCILED
 
@@ -6,7 +6,23 @@ MATCHES = f"{RECONCILED} SELECT * FROM matches"
 
 EXCEPTIONS = f"{RECONCILED} SELECT * FROM exceptions"
 
-_DETECTED = f"""{RECONCILED},
+UNGRADED_EXCEPTIONS = f"""
+SELECT * EXCLUDE (detected_class, severity, aging_bucket) FROM ({EXCEPTIONS})
+"""
+
+EXCEPTION_SEVERITIES = f"SELECT * EXCLUDE (detected_class, aging_bucket) FROM ({EXCEPTIONS})"
+
+EXCEPTION_AGES = f"SELECT * EXCLUDE (detected_class, severity) FROM ({EXCEPTIONS})"
+
+OUTCOMES = f"""{RECONCILED}
+SELECT switch_record_id, bank_record_id, txn_id, exception_class AS outcome, severity, aging_bucket
+FROM exceptions
+UNION ALL
+SELECT switch_record_id, bank_record_id, txn_id, match_reason[:5] || '_MATCH', NULL, NULL
+FROM matches
+"""
+
+DETECTED = f"""{RECONCILED},
 reported AS (
     SELECT txn_id, detected_class FROM exceptions
     UNION ALL SELECT txn_id, detected_class FROM matches WHERE detected_class NOTNULL),
@@ -14,7 +30,7 @@ detected AS (SELECT DISTINCT txn_id, detected_class AS defect_class FROM reporte
 labelled AS (SELECT DISTINCT txn_id, defect_class FROM defect_manifest)
 """
 
-RUN_SUMMARY = f"""{_DETECTED},
+RUN_SUMMARY = f"""{DETECTED},
 totals AS (
     SELECT (SELECT count(*) FROM switch_ledger) AS switch_rows,
         (SELECT count(*) FROM bank_settlement) AS bank_rows,
@@ -26,35 +42,14 @@ SELECT detected_class, count(detected_class) AS class_rows, totals.*,
 FROM totals LEFT JOIN reported ON true GROUP BY ALL
 """
 
-VERIFICATION_DETAILS = f"""{_DETECTED}
-SELECT txn_id, defect_class,
-    CASE WHEN l.defect_class IS NULL THEN 'FALSE_POSITIVE'
-        WHEN d.defect_class IS NULL THEN 'MISSED' ELSE 'TRUE_POSITIVE' END AS verdict
-FROM labelled l FULL JOIN detected d USING (txn_id, defect_class)
-"""
+DETECTIONS = f"{DETECTED} SELECT txn_id, detected_class AS defect_class FROM reported"
 
-VERIFICATION_REPORT = f"""
-WITH scores AS (
-    SELECT defect_class,
-        count(*) FILTER (verdict IN ('TRUE_POSITIVE', 'MISSED')) AS expected,
-        count(*) FILTER (verdict LIKE '%POSITIVE') AS actual,
-        count(*) FILTER (verdict = 'TRUE_POSITIVE') AS true_positives,
-        count(*) FILTER (verdict = 'FALSE_POSITIVE') AS false_positives
-    FROM ({VERIFICATION_DETAILS}) GROUP BY ALL)
-SELECT *, if(expected = 0, 1, true_positives / expected) AS recall,
-    true_positives / greatest(actual, 1) AS precision,
-    (sum(false_positives) OVER ())::BIGINT AS total_false_positives,
-    bool_and(false_positives = 0 AND true_positives = expected) OVER () AS passes
-FROM scores
-"""
+CLASS_COUNTS = f"SELECT detected_class, class_rows FROM ({RUN_SUMMARY}) WHERE class_rows > 0"
 
-DETECTION_CONFUSION = f"""{_DETECTED},
-combined AS (
-    SELECT txn_id, coalesce(l.defect_class, 'NONE') AS labelled_class,
-        coalesce(d.defect_class, 'NONE') AS detected_class
-    FROM labelled l FULL JOIN detected d USING (txn_id) WHERE txn_id NOTNULL),
-sizes AS (SELECT labelled_class, count(DISTINCT txn_id) AS payments FROM combined GROUP BY ALL)
-SELECT labelled_class, detected_class, count(*) AS transactions,
-    count(*) / min(payments) AS share_of_label
-FROM combined JOIN sizes USING (labelled_class) GROUP BY ALL
+ROW_COUNTS = f"""
+SELECT DISTINCT switch_rows, bank_rows, match_rows, exception_rows FROM ({RUN_SUMMARY})
 """
+
+MATCH_RATE = f"SELECT DISTINCT switch_rows, match_rows, match_rate FROM ({RUN_SUMMARY})"
+
+EMPTY_BANK_ALARM = f"SELECT DISTINCT bank_rows, file_level_alarm FROM ({RUN_SUMMARY})"

@@ -21,41 +21,41 @@ from ledgermatch.streaming.monitors import DailyTotals, FailureWindows, Referenc
 DELIVERY_CUT_OFFS = (date(2025, 3, 1), date(2025, 3, 24))
 
 
-def _replay_ledgers(job: StreamJob, data_dir: str) -> DataFrame:
+def _backfill(job: StreamJob, data_dir: str) -> DataFrame:
     switch, bank = read_ledgers(job.spark, data_dir, ARRIVING_LEDGER)
-    return job.replay(DELIVERY_CUT_OFFS, switch=switch, bank=bank)
+    return job.backfill(DELIVERY_CUT_OFFS, switch=switch, bank=bank)
 
 
 def stream_feed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid feed message, typed and stored exactly once however often it was delivered."""
     job = FeedIngest(spark, work_folder(spark, "feed-ingest"))
-    return job.replay(DELIVERY_CUT_OFFS, feed=read_table(spark, data_dir, "ledger_feed"))
+    return job.backfill(DELIVERY_CUT_OFFS, feed=read_table(spark, data_dir, "ledger_feed"))
 
 
 def stream_reference_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live reconciliation state of every reference."""
-    return _replay_ledgers(ReferenceState(spark, work_folder(spark, "reference-state")), data_dir)
+    return _backfill(ReferenceState(spark, work_folder(spark, "reference-state")), data_dir)
 
 
 def stream_provisional_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments confirmed as soon as an agreeing bank row arrived, ahead of the full run."""
-    return _replay_ledgers(ProvisionalMatches(spark, work_folder(spark, "provisional")), data_dir)
+    return _backfill(ProvisionalMatches(spark, work_folder(spark, "provisional")), data_dir)
 
 
 def stream_overdue_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful payments that the bank did not report within 48 hours, and when it finally did."""
-    return _replay_ledgers(OverdueAlerts(spark, work_folder(spark, "overdue")), data_dir)
+    return _backfill(OverdueAlerts(spark, work_folder(spark, "overdue")), data_dir)
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Postings that repeated a reference on their side within a day."""
-    return _replay_ledgers(DuplicateAlerts(spark, work_folder(spark, "repeats")), data_dir)
+    return _backfill(DuplicateAlerts(spark, work_folder(spark, "repeats")), data_dir)
 
 
 def stream_failure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The switch's failure rate in sliding windows, with an alarm for outages."""
     job = FailureWindows(spark, work_folder(spark, "failures"))
-    return job.replay(DELIVERY_CUT_OFFS, switch=read_table(spark, data_dir, "switch_ledger"))
+    return job.backfill(DELIVERY_CUT_OFFS, switch=read_table(spark, data_dir, "switch_ledger"))
 
 
 def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,10 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     job = DailyTotals(spark, work_folder(spark, "daily-totals"))
     job.create(*read_ledgers(spark, data_dir))
     corrections = read_table(spark, data_dir, "ledger_corrections")
-    return job.replay(DELIVERY_CUT_OFFS, corrections=corrections)
+    return job.backfill(DELIVERY_CUT_OFFS, corrections=corrections)
 
 
 def stream_exception_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full exception queue, with items opened, reclassified and closed as rows arrive."""
     job = LiveExceptionQueue(spark, work_folder(spark, "live-queue"), book.AS_OF)
-    return _replay_ledgers(job, data_dir)
+    return _backfill(job, data_dir)

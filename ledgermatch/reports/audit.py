@@ -38,7 +38,8 @@ def fuzzy_match_audit(matches: DataFrame) -> DataFrame:
 def match_conflicts(records: DataFrame, rule: FuzzyRule = DEFAULT_RULE) -> DataFrame:
     """Matches whose records differ in a field that the rule which matched them ignores."""
     has_conflict = " OR ".join(_CONFLICTS.values())
-    suspects = materialize(exact.exact_pass(records).where(f"{exact.IS_RESIDUAL} OR {has_conflict}"))
+    items = exact.exact_pass(records)
+    suspects = materialize(items.where(f"{exact.IS_RESIDUAL} OR {has_conflict}"))
     flags = [f"({differs}) IS TRUE AS {flag}" for flag, differs in _CONFLICTS.items()]
     matches = classify.match_rows(decide_residuals(suspects, rule).where(has_conflict), flags)
     return matches.selectExpr("switch_record_id", "bank_record_id", "match_reason", *_CONFLICTS)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_group_totals, with_salt
+from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, lookup, with_salt
 from ledgermatch.functions.expressions import aggregate, over, union_all
 from ledgermatch.operators.corrections import RECORD_KEY
 from ledgermatch.sources.tables import AppendTable, KeyedTable
-from ledgermatch.sources.workspace import materialize
+from ledgermatch.sources.workspace import materialize, stage
 from ledgermatch.streaming.job import StreamJob
 
 
@@ -41,10 +41,12 @@ class OverdueAlerts(StreamJob):
         return super().stream().selectExpr(*needed)
 
     def store(self, batch: DataFrame, number: int) -> None:
+        batch = stage(batch, self.spark)
         self.clock.append(number, batch.selectExpr("max(received_at) AS latest"))
         now = self.clock.read(through=number).selectExpr("max(latest)").scalar()
         referenced = batch.where("utr IS NOT NULL")
-        reported = referenced.where("side = 'BANK'").selectExpr("*", "received_at AS bank_seen_at")
+        first_report = "min(received_at) AS bank_seen_at"
+        reported = aggregate(referenced.where("side = 'BANK'"), ["utr"], first_report)
         self.reports.append(number, reported)
 
         new = referenced.where("side = 'SWITCH' AND status = 'SETTLED'").selectExpr(
@@ -56,12 +58,14 @@ class OverdueAlerts(StreamJob):
         stored = self.watched.read(through=number - 1).selectExpr(
             *new.columns, "struct(bank_seen_at, is_due) AS stored"
         )
-        payments = with_salt(union_all(new, stored), "switch_record_id")
-        sightings = union_all(payments.selectExpr("utr", "salt"), self.reports.read(through=number))
-        first = aggregate(sightings, ["utr"], "min(bank_seen_at) AS bank_seen_at", SALTS_IN_USE)
+        payments = union_all(new, stored)
+        reports = self.reports.read(through=number).join(
+            payments.selectExpr("utr").distinct(), "utr", "left_semi"
+        )
+        first = aggregate(reports, ["utr"], "min(bank_seen_at) AS bank_seen_at")
         in_time = "bank_seen_at <= due_at"
         changes = (
-            join_salted(payments, first, ["utr"])
+            lookup(payments, first, ["utr"], "left")
             .withColumn("clock", now)
             .selectExpr("*", "due_at < clock AS is_due")
             .where(f"if({in_time}, stored IS NOT NULL, NOT stored <=> (bank_seen_at, is_due))")
@@ -86,12 +90,14 @@ class DuplicateAlerts(StreamJob):
         "received_at": "timestamp_ntz",
     }
     ALERT = {**POSTING, "first_record_id": "string", "copy_no": "bigint"}
+    TALLY = {"utr": "string", "side": "string", "copies": "bigint", "first_new_at": "timestamp_ntz"}
     _REFERENCE = ["utr", "side"]
     _DAY = "INTERVAL 24 HOURS"
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self.postings = AppendTable(spark, f"{folder}/postings", self.POSTING)
+        self.tallies = AppendTable(spark, f"{folder}/tallies", self.TALLY)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self.ALERT, RECORD_KEY)
 
     def stream(self) -> DataFrame:
@@ -99,16 +105,8 @@ class DuplicateAlerts(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.postings.append(number, batch)
-        touched = arrived.selectExpr(*self._REFERENCE).distinct()
-        earlier = self.postings.read(through=number - 1).join(touched, self._REFERENCE, "left_semi")
-        repeated = with_group_totals(
-            union_all(earlier, arrived.selectExpr("*", "received_at AS arrived_at")),
-            self._REFERENCE,
-            "count(*) AS copies",
-            "min(arrived_at) AS first_new_at",
-            identity="record_id",
-            having="copies > 1",
-        )
+        references = self._repeated_references(arrived, number)
+        repeated = lookup(self.postings.read(through=number), references, self._REFERENCE)
         stored = self.alerts.read(through=number - 1).selectExpr(
             *RECORD_KEY, "struct(first_record_id, copy_no) AS stored"
         )
@@ -120,6 +118,14 @@ class DuplicateAlerts(StreamJob):
         alerts = self._place_in_bursts(recent).where("copy_no > 1")
         self.alerts.merge(number, alerts.where("NOT stored <=> (first_record_id, copy_no)"))
 
+    def _repeated_references(self, arrived: DataFrame, number: int) -> DataFrame:
+        """The batch's references that have several postings by now, and their earliest new one."""
+        measures = ("count(*) AS copies", "min(received_at) AS first_new_at")
+        touched = self.tallies.append(number, aggregate(arrived, self._REFERENCE, *measures))
+        earlier = self.tallies.read(through=number - 1).selectExpr(*self._REFERENCE)
+        repeated = touched.where("copies > 1").unionByName(earlier.join(touched, self._REFERENCE))
+        return repeated.drop("copies").distinct()
+
     def _place_in_bursts(self, postings: DataFrame) -> DataFrame:
         """Add `first_record_id` and `copy_no`, continuing from a first row's `stored` alert.
 

@@ -2,19 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.functions.expressions import literal
 from ledgermatch.operators import feed
 from ledgermatch.schema import FEED_MESSAGE
 from ledgermatch.sources.tables import AppendTable
-from ledgermatch.sources.workspace import materialize
+from ledgermatch.sources.workspace import stage
 from ledgermatch.streaming.job import StreamJob
 
 
 class FeedIngest(StreamJob):
     """Stores each message once: typed if it is valid, and unchanged in quarantine if not.
 
-    A redelivery may come at any time, so no watermark could expire an id. The stored tables are the
-    memory instead of a state store, and a batch reads only its own range of ids from them.
+    A redelivery may come at any time, so the ids that were seen are kept without a watermark.
     """
 
     sources = {"feed": FEED_MESSAGE}
@@ -25,19 +23,10 @@ class FeedIngest(StreamJob):
         self.quarantine = AppendTable(spark, f"{folder}/quarantine", FEED_MESSAGE)
 
     def stream(self) -> DataFrame:
-        return self.read("feed")
+        return self.read("feed").dropDuplicates(["message_id"])
 
     def store(self, batch: DataFrame, number: int) -> None:
-        lowest, highest = batch.selectExpr("min(message_id)", "max(message_id)").first()
-        valid, invalid = (
-            table.read(through=number - 1).selectExpr("message_id")
-            for table in (self.messages, self.quarantine)
-        )
-        seen = valid.union(invalid).where(
-            f"message_id BETWEEN {literal(lowest or 0)} AND {literal(highest or 0)}"
-        )
-        fresh = batch.dropDuplicates(["message_id"]).join(seen, "message_id", "left_anti")
-        fresh = materialize(fresh)
+        fresh = stage(batch, self.spark)
         self.messages.append(number, feed.valid_messages(fresh))
         self.quarantine.append(number, fresh.where(feed.IS_INVALID))
 

@@ -1,20 +1,30 @@
-"""What all streaming jobs share: inboxes, checkpoints, exactly-once batches and replay."""
+"""What all streaming jobs share: inboxes, checkpoints, exactly-once batches and backfill."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgermatch.operators.exact import both_sides
 from ledgermatch.schema import ARRIVING_LEDGER, ddl
+from ledgermatch.session import default_settings, run_together
 from ledgermatch.sources.ledgers import arrival_periods
-from ledgermatch.sources.workspace import stage
+
+# No row is ever too late to count, so state never expires and has to live on disk, not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 class StreamJob(ABC):
-    """Reads Parquet files that arrive in `<folder>/inbox/<source>`, and keeps tables in `folder`.
+    """Reads the Parquet files that arrive in one inbox per source, and keeps tables in `folder`.
 
     Spark's checkpoint fixes which files make up each batch, and the tables take each batch number
     once. A job can thus be stopped anywhere and started again on the same folder.
@@ -23,21 +33,26 @@ class StreamJob(ABC):
     sources: Mapping[str, Mapping[str, str]] = {"switch": ARRIVING_LEDGER, "bank": ARRIVING_LEDGER}
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, max_files_per_batch: int = 10_000):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        inboxes: Mapping[str, str] | None = None,
+        max_files_per_batch: int = 10_000,
+    ):
+        """A source that `inboxes` does not name arrives in `<folder>/inbox/<source>`."""
         self.spark = spark
         self.folder = folder
+        self.inboxes = {source: f"{folder}/inbox/{source}" for source in self.sources}
+        self.inboxes.update(inboxes or {})
         self.max_files_per_batch = max_files_per_batch
 
-    def inbox(self, source: str) -> str:
-        """The folder in which a source's files arrive."""
-        return f"{self.folder}/inbox/{source}"
-
     def read(self, source: str) -> DataFrame:
         """A source as a stream, with its declared schema."""
         return (
             self.spark.readStream.schema(ddl(self.sources[source]))
             .option("maxFilesPerTrigger", self.max_files_per_batch)
-            .parquet(self.inbox(source))
+            .parquet(self.inboxes[source])
         )
 
     def stream(self) -> DataFrame:
@@ -46,7 +61,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def store(self, batch: DataFrame, number: int) -> None:
-        """Bring the tables up to date with batch `number`, counted from 1."""
+        """Bring the tables up to date with batch `number`, counted from 1.
+
+        A stream with state must compute the batch exactly once, even if its tables already have it.
+        """
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -54,17 +72,14 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. `trigger` is passed on to the stream writer."""
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            self.store(stage(batch, self.spark), batch_id + 1)
-
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(handle)
+            .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with default_settings(self.spark, STATE_SETTINGS):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
@@ -72,12 +87,14 @@ class StreamJob(ABC):
 
     def deliver(self, source: str, rows: DataFrame) -> None:
         """Put rows into a source's inbox as new files."""
-        rows.selectExpr(*self.sources[source]).write.parquet(self.inbox(source), mode="append")
+        rows.selectExpr(*self.sources[source]).write.parquet(self.inboxes[source], mode="append")
 
-    def replay(self, cut_offs: Sequence[date], **tables: DataFrame) -> DataFrame:
-        """Backfill from stored tables, one period of arrival at a time, and return the result."""
+    def backfill(self, cut_offs: Sequence[date], **tables: DataFrame) -> DataFrame:
+        """Take in stored tables, one period of arrival at a time, and return the result."""
         for period in arrival_periods(cut_offs):
-            for source, rows in tables.items():
-                self.deliver(source, rows.where(period))
+            deliveries = (
+                partial(self.deliver, source, rows.where(period)) for source, rows in tables.items()
+            )
+            run_together(self.spark, *deliveries)
             self.catch_up()
         return self.result()

@@ -1,20 +1,45 @@
 """Live aggregates: the state of each reference, failure rates, and daily totals."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.functions.rules import pair_outcome, side_totals
+from ledgermatch.operators.exact import REFERENCE_KEY, summarize_references
 from ledgermatch.plans.stores import LedgerStore
-from ledgermatch.schema import ARRIVING_LEDGER, CORRECTION, SIDES
+from ledgermatch.schema import ARRIVING_LEDGER, CORRECTION
 from ledgermatch.sources.tables import KeyedTable
 from ledgermatch.streaming.job import StreamJob
 
 
-class ReferenceState(StreamJob):
-    """Keeps each reference's standing in the exact pass as its rows arrive."""
+class LiveAggregate(StreamJob):
+    """A streaming aggregation whose changed rows are upserted into a table."""
 
     output_mode = "update"
+    TYPES: Mapping[str, str]
+    KEY: Sequence[str]
+
+    def __init__(self, spark: SparkSession, folder: str, **options):
+        super().__init__(spark, folder, **options)
+        self.table = KeyedTable(spark, f"{folder}/table", self.TYPES, self.KEY)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        if self.table.versions.find(number):
+            batch.write.save(format="noop", mode="append")
+        else:
+            self.table.merge(number, batch)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class ReferenceState(LiveAggregate):
+    """Keeps each reference's standing in the exact pass as its rows arrive."""
+
+    KEY = REFERENCE_KEY
     TYPES = {
+        "reference_hash": "bigint",
         "utr": "string",
         "switch_rows": "bigint",
         "bank_rows": "bigint",
@@ -23,24 +48,13 @@ class ReferenceState(StreamJob):
         "last_seen": "timestamp_ntz",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, **options):
-        super().__init__(spark, folder, **options)
-        self.references = KeyedTable(spark, f"{folder}/references", self.TYPES, ["utr"])
-
     def stream(self) -> DataFrame:
-        compared = (
-            f"min(if(side = '{side}', {name}, NULL)) AS {side.lower()}_{name}"
-            for side in SIDES
-            for name in ("amount_minor", "status", "settlement_date")
-        )
-        references = aggregate(
-            super().stream().where("utr IS NOT NULL"),
-            ["utr"],
-            "count_if(side = 'SWITCH') AS switch_rows",
-            "count_if(side = 'BANK') AS bank_rows",
+        compared = ("amount_minor", "status", "settlement_date")
+        records = super().stream().selectExpr("side", "utr", *compared, "received_at")
+        references = summarize_references(
+            records.where("utr IS NOT NULL"),
             "min(received_at) AS first_seen",
             "max(received_at) AS last_seen",
-            *compared,
         )
         state = f"""CASE
             WHEN switch_rows > 1 OR bank_rows > 1 THEN 'DUPLICATE'
@@ -49,18 +63,15 @@ class ReferenceState(StreamJob):
             ELSE {pair_outcome("switch_", "bank_", agreed="MATCHED")} END AS state"""
         return references.selectExpr("*", state).selectExpr(*self.TYPES)
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.references.merge(number, batch)
-
     def result(self) -> DataFrame:
-        return self.references.read()
+        return super().result().drop("reference_hash")
 
 
-class FailureWindows(StreamJob):
+class FailureWindows(LiveAggregate):
     """Keeps the switch's failure rate in hour-long windows that start every quarter hour."""
 
-    sources = {"switch": ARRIVING_LEDGER}
-    output_mode = "update"
+    sources = {"switch": {name: ARRIVING_LEDGER[name] for name in ("status", "txn_time")}}
+    KEY = ("window_start",)
     TYPES = {
         "window_start": "timestamp_ntz",
         "attempts": "bigint",
@@ -71,10 +82,6 @@ class FailureWindows(StreamJob):
     ALARM_MIN_ATTEMPTS = 20
     ALARM_MIN_PERCENT = 10
 
-    def __init__(self, spark: SparkSession, folder: str, **options):
-        super().__init__(spark, folder, **options)
-        self.windows = KeyedTable(spark, f"{folder}/windows", self.TYPES, ["window_start"])
-
     def stream(self) -> DataFrame:
         return aggregate(
             self.read("switch"),
@@ -90,12 +97,6 @@ class FailureWindows(StreamJob):
                 AND 100 * failed >= {self.ALARM_MIN_PERCENT} * attempts AS alarm""",
         )
 
-    def store(self, batch: DataFrame, number: int) -> None:
-        self.windows.merge(number, batch)
-
-    def result(self) -> DataFrame:
-        return self.windows.read()
-
 
 class DailyTotals(StreamJob):
     """Keeps both ledgers, and their totals per day and currency, current under corrections.
