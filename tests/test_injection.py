@@ -33,7 +33,8 @@ def damaged_by_hand(assigned, classes):
                 "LATE_SETTLEMENT": [{"settlement_date": row["settlement_date"] + timedelta(1)}],
                 "REFERENCE_MANGLED": [{"utr": utr[:-4] if row["txn_id"] % 2 else utr.lower()}],
             }
-            rows += [row | change for change in versions[row["defect_class"] if is_struck else None]]
+            defect = row["defect_class"] if is_struck else None
+            rows += [row | change for change in versions[defect]]
     return Counter(tuple(row[name] for name in RECORD) for row in rows)
 
 
@@ -81,7 +82,8 @@ def test_overview_counts_the_saved_rows_of_each_payment(spark, odd_book, assigne
 def test_manifest_is_numbered_within_each_class(spark, odd_book, assigned):
     labels = sorted(dicts(injection.injected_manifest(spark, odd_book)), key=lambda r: r["txn_id"])
     assert len({row["txn_id"] for row in labels}) == len(labels)
-    for name, rate in (("DUPLICATE", 0.02), ("REFERENCE_MANGLED", 0.05), ("STATUS_MISMATCH", 0.005)):
+    rates = {"DUPLICATE": 0.02, "REFERENCE_MANGLED": 0.05, "STATUS_MISMATCH": 0.005}
+    for name, rate in rates.items():
         quota = int(len(assigned) * rate)
         numbers = [(r["label_no"], r["class_labels"]) for r in labels if r["defect_class"] == name]
         assert numbers == [(number + 1, quota) for number in range(quota)]

@@ -59,7 +59,8 @@ def test_forecast_ignores_lost_files_and_the_days_it_predicts(spark):
     del volumes[first - timedelta(4)]
     types = {"currency": "string", "settlement_date": "date", "actual_rows": "bigint"}
     rows = frame(spark, [dict(zip(types, ("INR", *line))) for line in volumes.items()], types)
-    week = dict(tuples(forecast.forecast_volumes(rows, first), "settlement_date", "forecast_rows").keys())
+    lines = dicts(forecast.forecast_volumes(rows, first))
+    week = {line["settlement_date"]: line["forecast_rows"] for line in lines}
     assert week == pytest.approx({when: count for when, count in usual.items() if when >= first})
 
 
@@ -113,7 +114,8 @@ def test_reference_outweighs_currency_in_the_book(spark, odd_book):
 def test_audit_sample_draws_each_stratum_in_full_or_to_its_size(spark, odd_book):
     stratum = ("match_reason", "switch_settlement_date")
     identity = (*stratum, "switch_record_id", "bank_record_id")
-    matches = [tuple(row.values()) for row in run_sql(MATCHES, odd_book).select(identity).to_pylist()]
+    stated = run_sql(MATCHES, odd_book).select(identity)
+    matches = [tuple(row.values()) for row in stated.to_pylist()]
     sample = reporting.audit_sample(spark, odd_book)
     assert tuples(sample, *identity) <= Counter(matches)
     assert tuples(sample, *stratum, "sample_no", "stratum_rows", "weight") == {

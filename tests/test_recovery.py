@@ -38,7 +38,8 @@ def couples(rows, max_days=1):
     return [
         (distance, s["record_id"], b["record_id"])
         for s, b in product(switch, bank)
-        if (s["amount_minor"], s["counterparty"][:16]) == (b["amount_minor"], b["counterparty"][:16])
+        if s["amount_minor"] == b["amount_minor"]
+        and s["counterparty"][:16] == b["counterparty"][:16]
         and (distance := abs((s["settlement_date"] - b["settlement_date"]).days)) <= max_days
     ]
 

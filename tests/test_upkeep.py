@@ -20,7 +20,7 @@ COUPLE = ("switch_record_id", "bank_record_id")
 
 def test_later_loads_complete_withdraw_and_restore_matches(spark, tmp_path):
     loads = [
-        [record("S-1", "A"), record("S-9", "Z", amount_minor=9), record("B-9", "Z", amount_minor=9)],
+        [record("S-1", "A"), record("S-9", "Z"), record("B-9", "Z")],
         [record("B-1", "a", settlement_date=day(1))],
         [record("S-2", "RIVAL", settlement_date=day(2)), record("B-8", "Z")],
         [record("B-2", "RIVAL", amount_minor=1)],
