@@ -113,8 +113,10 @@ def assign_defects(payments: DataFrame, plans: Sequence[DefectPlan], count: int)
 
 
 def ledger_view(payments: DataFrame, side: str) -> DataFrame:
-    """Add the `record_id` under which one side books each payment."""
-    return payments.selectExpr(f"format_string('{side[0]}-%012d', txn_id) AS record_id", "*")
+    """Add the `record_id` under which one side books each payment: its id in 12 characters."""
+    zeros = "repeat('0', 12 - length(string(txn_id)))"
+    padded = f"overlay(string(txn_id) PLACING {zeros} FROM if(txn_id < 0, 2, 1) FOR 0)"
+    return payments.selectExpr(f"concat('{side[0]}-', {padded}) AS record_id", "*")
 
 
 def _strikes(defect_class: str, side: str) -> str:

@@ -8,6 +8,7 @@ from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.functions.references import mangled_utr
 from ledgermatch.operators.fuzzy import CELL, DEFAULT_RULE, FuzzyRule, nearby, with_cell
+from ledgermatch.session import run_together
 
 FLAWS = ("already_failed", "mangle_has_no_effect", "reference_clash", "has_lookalike")
 
@@ -46,7 +47,8 @@ def unfit_payments(
         "reference_clash": lambda: _clashing(payments),
         "has_lookalike": lambda: _lookalikes(payments, rule),
     }
-    findings = (finders[flaw]().selectExpr("txn_id", f"'{flaw}' AS flaw") for flaw in flaws)
+    found = run_together(payments.sparkSession, *(finders[flaw] for flaw in flaws))
+    findings = (rows.selectExpr("txn_id", f"'{flaw}' AS flaw") for flaw, rows in zip(flaws, found))
     flags = (f"bool_or(flaw = '{flaw}') AS {flaw}" for flaw in flaws)
     return aggregate(union_all(*findings), ["txn_id"], *flags)
 

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import union_all
+from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.operators import classify, exact
 from ledgermatch.operators.exact import IS_EXACT_MATCH, IS_RESIDUAL
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule, fuzzy_items, fuzzy_pass
@@ -40,6 +40,19 @@ class Reconciliation:
         """The matches that were rescued despite a damaged reference."""
         return classify.match_rows(self.contested, self.scope)
 
+    def match_counts(self) -> DataFrame:
+        """The `switch_rows` and `match_rows` of each scope, without reading the exact matches.
+
+        Each switch row is in one item, so those that no other item holds are exact matches.
+        """
+        unmatched = self.contested.where(f"NOT ({classify.IS_MATCH})")
+        rows = union_all(
+            self.records.where("side = 'SWITCH'").selectExpr(*self.scope, "side"),
+            unmatched.selectExpr(*self.scope, "switch_rows AS unmatched_rows"),
+        )
+        matched = "count(side) - coalesce(sum(unmatched_rows), 0) AS match_rows"
+        return aggregate(rows, self.scope, "count(side) AS switch_rows", matched)
+
     def exceptions(self, keep: Sequence[str] = ()) -> DataFrame:
         """The graded exception queue, preceded by the item columns named in `keep`."""
         keep = [*self.scope, *keep]

@@ -116,32 +116,36 @@ def run_job(
     switch, bank = read_ledgers(spark, input_folder or f"{root}/{INPUT_FOLDER}")
     items = exact.exact_pass(exact.both_sides(switch, bank, exact.MATCHING_COLUMNS))
     with VersionedFolder(spark, f"{root}/{OUTPUT_FOLDER}").publish() as folder:
-        contested = _save_matches(items, folder, rule)
-        on_saved(MATCHES_FILE)
+        agreed, unmatched = _save_exact_matches(items, folder)
+        contested = materialize(decide_residuals(unmatched, rule))
+        rescued = classify.match_rows(contested)
         exceptions = classify.grade_exceptions(classify.exception_rows(contested), as_of)
-        files.write_parquet(exceptions, f"{folder}/{EXCEPTIONS_FILE}")
-        on_saved(EXCEPTIONS_FILE)
-        saved = SavedRun(spark, folder)
-        summary = files.as_report(summarize(switch, bank, saved.matches(), saved.exceptions()))
+
+        def save_the_rest() -> None:
+            for name, rows in ((MATCHES_FILE, rescued), (EXCEPTIONS_FILE, exceptions)):
+                files.write_parquet(rows, f"{folder}/{name}", append=True)
+                on_saved(name)
+
+        def count() -> dict:
+            return files.as_report(summarize(switch, bank, agreed.union(rescued), exceptions))
+
+        summary, _ = run_together(spark, count, save_the_rest)
         summary["wall_clock_seconds"] = time.monotonic() - started
         files.write_report(spark, f"{folder}/{SUMMARY_FILE}", summary)
         on_saved(SUMMARY_FILE)
     return summary
 
 
-def _save_matches(items: DataFrame, folder: str, rule: FuzzyRule) -> DataFrame:
-    """Write the match table, and return the decided items that are not exact matches.
+def _save_exact_matches(items: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Start the run's match table. Returns the exact matches in it, and all the other items.
 
     The pass that finds the exact matches writes them where they stay and sets the few other items
-    aside, so the bulk of the data is shuffled once, written once, and never read again.
+    aside, so the bulk of the data is shuffled once and written once.
     """
-    matches, set_aside = f"{folder}/{MATCHES_FILE}", f"{folder}/{UNMATCHED_FOLDER}"
-    rows = classify.to_match_layout(items)
-    files.write_apart(rows, "match_reason IS NOT NULL", matches, set_aside)
-    unmatched = files.read_parquet(items.sparkSession, MATCH, set_aside)
-    contested = materialize(decide_residuals(classify.from_match_layout(unmatched), rule))
-    files.write_parquet(classify.match_rows(contested), matches, append=True)
-    return contested
+    paths = f"{folder}/{MATCHES_FILE}", f"{folder}/{UNMATCHED_FOLDER}"
+    files.write_apart(classify.to_match_layout(items), "match_reason IS NOT NULL", *paths)
+    agreed, unmatched = (files.read_parquet(items.sparkSession, MATCH, path) for path in paths)
+    return agreed, classify.from_match_layout(unmatched)
 
 
 def scan_results(

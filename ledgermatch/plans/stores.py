@@ -9,6 +9,7 @@ from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.operators import decisions as manual
 from ledgermatch.operators.corrections import RECORD_KEY, deciding_corrections
 from ledgermatch.operators.exact import both_sides
+from ledgermatch.plans.jobs import SavedRun
 from ledgermatch.schema import EXCEPTION, LEDGER, MATCH
 from ledgermatch.sources.tables import DatedTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
@@ -98,16 +99,12 @@ class ExceptionHistory:
 
 
 class MatchStore:
-    """The matches of a run, together with the manual links added to them."""
+    """The matches of a saved run, together with the manual links added to them."""
 
-    _IS_MANUAL = f"startswith(match_reason, '{manual.MANUAL_REASON}')"
-
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, MATCH, ["switch_record_id"])
-
-    def create(self, matches: DataFrame) -> None:
-        """Store the automatic matches as batch 0."""
-        self.table.merge(0, matches)
+    def __init__(self, run: SavedRun):
+        self.run = run
+        path = f"{run.folder}/manual_matches"
+        self.links = KeyedTable(run.spark, path, MATCH, ["switch_record_id"])
 
     def apply_decisions(
         self, decisions: DataFrame, switch: DataFrame, bank: DataFrame
@@ -116,16 +113,16 @@ class MatchStore:
 
         Links that are stored already are not added again, and overruled ones are withdrawn.
         """
-        stored = self.table.read()
-        automatic = stored.where(f"NOT {self._IS_MANUAL}")
-        judged = stage(manual.judge_decisions(decisions, both_sides(switch, bank), automatic))
-        self.table.replace(
-            self.table.versions.next_number(),
-            stored.where(self._IS_MANUAL),
-            manual.manual_matches(judged, switch, bank),
-        )
+        records = both_sides(switch, bank)
+        judged = stage(manual.judge_decisions(decisions, records, self.run.matches()))
+        applied = manual.manual_matches(judged, switch, bank)
+        self.links.replace(self.links.versions.next_number(), applied)
         return judged
 
+    def matches(self) -> DataFrame:
+        """The automatic matches and the manual ones."""
+        return self.run.matches().unionByName(self.links.read())
+
 
 class DailyMatchTable:
     """Matches stored by the switch's settlement date, and restated day by day."""

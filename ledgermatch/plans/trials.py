@@ -59,16 +59,15 @@ def regression_suite(
 ) -> DataFrame:
     """Inject, reconcile and score each named case. The payments must be fit for injection."""
     damaged, count = _damage(payments, [plan for _, plan in cases])
-    result = reconcile(damaged.switch, damaged.bank, rule=rule, scope=_CASE)
+    result = reconcile(damaged.switch, damaged.bank, rule=rule, scope=_CASE, store_matches=False)
     scores = verification.confusion_counts(_verdicts(damaged.manifest, result), _CASE)
-    matched = aggregate(result.matches(), _CASE, "count(*) AS match_rows")
     lines = report_lines(payments.sparkSession, plan_no=range(len(cases))).where(f"{count} > 0")
     figures = ("expected", "true_positives", "false_positives", "match_rows")
     totals = (f"coalesce(sum({name}), 0) AS {name}" for name in figures)
     names = dict(enumerate(name for name, _ in cases))
     seeds = dict(enumerate(plan.seed for _, plan in cases))
     return materialize(
-        aggregate(union_all(scores, matched, lines), _CASE, *totals).selectExpr(
+        aggregate(union_all(scores, result.match_counts(), lines), _CASE, *totals).selectExpr(
             f"{translated('plan_no', names)} AS case_name",
             f"{translated('plan_no', seeds)} AS seed",
             f"{count}L AS payments",

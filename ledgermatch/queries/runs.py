@@ -107,7 +107,7 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of all switch rows that are matched."""
-    return summary.with_match_rate(row_counts(spark, data_dir).select("switch_rows", "match_rows"))
+    return summary.with_match_rate(book.reconciliation(spark, data_dir).match_counts())
 
 
 def empty_bank_alarm(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermatch.operators.corrections import corrected_ledgers, version_history
 from ledgermatch.operators.reconciliation import reconcile
 from ledgermatch.plans.incremental import IncrementalMatches
+from ledgermatch.plans.jobs import current_run
 from ledgermatch.plans.stores import DailyMatchTable, ExceptionHistory, LedgerStore, MatchStore
 from ledgermatch.queries import book
+from ledgermatch.queries.runs import finished_run
 from ledgermatch.reports.audit import queue_at_closings
 from ledgermatch.schema import ARRIVING_LEDGER
 from ledgermatch.sources.ledgers import arrival_periods, read_ledgers, read_table, received_before
@@ -77,7 +79,6 @@ def reconcile_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_review_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add manual links to the stored matches, and return what became of each decision."""
-    ledgers = read_ledgers(spark, data_dir)
-    store = MatchStore(spark, work_folder(spark, "matches"))
-    store.create(reconcile(*ledgers).matches())
-    return store.apply_decisions(read_table(spark, data_dir, "review_decisions"), *ledgers)
+    store = MatchStore(current_run(spark, finished_run(spark, data_dir)))
+    decisions = read_table(spark, data_dir, "review_decisions")
+    return store.apply_decisions(decisions, *read_ledgers(spark, data_dir))

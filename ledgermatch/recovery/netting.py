@@ -58,16 +58,17 @@ def partial_netting(
     A payout's pool is its payee's payments in its currency, from `max_days` before it to its own
     day. There is one row per payout and payment, or one without a payment, and `finding` says:
 
-    - CUT_OFF: the payments of one day up to some time, or from some time on, make the sum. This is
-      how banks batch, and it is searched in pools of every size.
+    - CUT_OFF: the payments of one day up to some time, or from some time on, make the sum.
+    - HELD_BACK: all of one day's payments but one make the sum. This and CUT_OFF are how banks
+      batch, and both are searched in pools of every size.
     - SUBSET: these are the fewest free payments of the pool that make the sum.
     - NO_SUBSET: no free payments of the pool make the sum.
-    - UNDETERMINED: no cut-off fits, and the pool has more than `subset_pool` payments, so a subset
+    - UNDETERMINED: no batch fits, and the pool has more than `subset_pool` payments, so a subset
       that made the sum would be no evidence.
     """
     rows = _nettable(missing).where("amount_minor <> 0")
     rows = stage(rows.selectExpr("side", "record_id", "amount_minor", "txn_time", *_ACCOUNT_DAY))
-    links = [stage(_cut_off_links(rows, max_days))]
+    links = [stage(_batch_links(rows, max_days))]
     while True:
         used = links[-1].selectExpr(
             "stack(2, 'SWITCH', switch_record_id, 'BANK', bank_record_id) AS (side, record_id)"
@@ -92,8 +93,8 @@ def partial_netting(
     return union_all(*links, unexplained)
 
 
-def _cut_off_links(rows: DataFrame, max_days: int) -> DataFrame:
-    """Join payouts to the running sums of each day's payments, taken from either end."""
+def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
+    """Join payouts to the sums of a day's payments before, after and around each of them."""
     payments = materialize(
         with_running(
             rows.where("side = 'SWITCH'"),
@@ -107,10 +108,11 @@ def _cut_off_links(rows: DataFrame, max_days: int) -> DataFrame:
     )
     batches = payments.selectExpr(
         *_ACCOUNT_DAY,
-        """stack(2,
-            sum_before + amount_minor, rows_before + 1, 0L,
-            sum_after + amount_minor, rows_after + 1, rows_before
-        ) AS (payout_minor, netted_rows, first_row)""",
+        """stack(3,
+            'CUT_OFF', sum_before + amount_minor, rows_before + 1, rows_before + 1, rows_after,
+            'CUT_OFF', sum_after + amount_minor, rows_after + 1, 0L, rows_before,
+            'HELD_BACK', sum_before + sum_after, rows_before + rows_after, rows_before, 1L
+        ) AS (finding, payout_minor, netted_rows, first_skipped, skipped_rows)""",
     ).where("netted_rows > 1")
     wanted = (
         rows.where("side = 'BANK'")
@@ -118,7 +120,8 @@ def _cut_off_links(rows: DataFrame, max_days: int) -> DataFrame:
         .selectExpr("* EXCEPT (day)", "day - delay AS day", "amount_minor AS payout_minor")
     )
     key = [*_ACCOUNT_DAY, "payout_minor"]
-    fits = aggregate(batches, key, "min(struct(netted_rows, first_row)) AS batch").join(
+    simplest = "min(struct(finding, netted_rows, first_skipped, skipped_rows)) AS batch"
+    fits = aggregate(batches, key, simplest).join(
         aggregate(wanted, key, "min(struct(delay, record_id AS bank_record_id)) AS payout"), key
     )
     # One batch per payout and then one payout per day, so that no payment is used twice.
@@ -130,11 +133,11 @@ def _cut_off_links(rows: DataFrame, max_days: int) -> DataFrame:
     days = aggregate(salted, _ACCOUNT_DAY, SALTS_IN_USE).join(fits, list(_ACCOUNT_DAY))
     return (
         join_salted(salted, days, _ACCOUNT_DAY)
-        .where("rows_before >= first_row AND rows_before < first_row + netted_rows")
+        .where("rows_before < first_skipped OR rows_before >= first_skipped + skipped_rows")
         .selectExpr(
             "bank_record_id",
             "payout_minor",
-            "'CUT_OFF' AS finding",
+            "finding",
             "netted_rows",
             "record_id AS switch_record_id",
             "amount_minor",

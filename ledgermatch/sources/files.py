@@ -8,14 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermatch.schema import ddl
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop filesystem of a path, and the path as that filesystem takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     return filesystem.exists(location)
 
 
@@ -28,15 +29,21 @@ def require(spark: SparkSession, *paths: str) -> None:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
-    filesystem, location = _locate(spark, folder)
+    filesystem, location = locate(spark, folder)
     if not filesystem.exists(location):
         return []
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files in a folder."""
+    filesystem, location = locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
-    filesystem, location = _locate(spark, path)
+    filesystem, location = locate(spark, path)
     stream = filesystem.create(location, False)
     try:
         stream.write(text.encode())
@@ -79,9 +86,9 @@ def write_apart(frame: DataFrame, condition: str, true_path: str, false_path: st
     flagged = frame.selectExpr("*", f"({condition}) IS TRUE AS part")
     flagged.write.partitionBy("part").parquet(parts, compression="zstd")
     for value, path in (("true", true_path), ("false", false_path)):
-        filesystem, part = _locate(spark, f"{parts}/part={value}")
+        filesystem, part = locate(spark, f"{parts}/part={value}")
         filesystem.mkdirs(part)
-        if not filesystem.rename(part, _locate(spark, path)[1]):
+        if not filesystem.rename(part, locate(spark, path)[1]):
             raise OSError(f"could not put the written files at {path}")
 
 

@@ -2,12 +2,14 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import literal
 from ledgermatch.functions.parsing import convert
 from ledgermatch.schema import LEDGER
+from ledgermatch.session import run_together
 from ledgermatch.sources import files
 
 SWITCH_FILE = "switch_ledger.parquet"
@@ -54,9 +56,8 @@ def read_ledgers(
     spark: SparkSession, folder: str, types: Mapping[str, str] = LEDGER
 ) -> tuple[DataFrame, DataFrame]:
     """The switch ledger and the bank settlement file of one folder."""
-    switch = scan_ledger(spark, f"{folder}/{SWITCH_FILE}", types)
-    bank = scan_ledger(spark, f"{folder}/{BANK_FILE}", types)
-    return switch, bank
+    paths = (f"{folder}/{name}" for name in (SWITCH_FILE, BANK_FILE))
+    return tuple(run_together(spark, *(partial(scan_ledger, spark, path, types) for path in paths)))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

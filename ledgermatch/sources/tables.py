@@ -42,9 +42,12 @@ class KeyedTable:
     """A table with one row per key, in which null keys are equal.
 
     A batch stores only the rows that it changes, so its cost follows the batch and not the table.
-    After `max_deltas` such batches the next one stores the whole table, which keeps reads short.
+    To keep reads short, the whole table is stored anew once there are `max_deltas` such batches
+    and they amount to `REWRITE_SHARE` of its size.
     """
 
+    REWRITE_SHARE = 0.25
+
     def __init__(
         self,
         spark: SparkSession,
@@ -84,20 +87,20 @@ class KeyedTable:
         delta = changes.selectExpr(
             *self.types, f"({remove_where}) IS TRUE AS is_removed", f"{literal(number)} AS version"
         )
-        depth = len(self.versions.in_force())
-        if depth == 0:
+        folders = [version.folder for version in self.versions.in_force()]
+        if not folders:
             kind, rows = FULL, delta.where("NOT is_removed").selectExpr(*self.types)
-        elif depth > self.max_deltas:
+        elif len(folders) > self.max_deltas and self._is_worth_rewriting(folders):
             kind, rows = FULL, self._apply(self.read(), delta)
         else:
             kind, rows = DELTA, delta
         with self.versions.publish(number, kind) as folder:
             files.write_parquet(rows, folder)
 
-    def replace(self, number: int, stored: DataFrame, wanted: DataFrame) -> None:
-        """Put `wanted` in place of `stored`, a part of this table, writing only what differs."""
+    def replace(self, number: int, wanted: DataFrame) -> None:
+        """Make the table equal to `wanted`, writing only the rows that differ."""
         versions = union_all(
-            stored.selectExpr(*self.keys, f"struct({self._values}) AS stored"),
+            self.read().selectExpr(*self.keys, f"struct({self._values}) AS stored"),
             wanted.selectExpr(*self.keys, f"struct({self._values}) AS wanted"),
         )
         changes = (
@@ -107,6 +110,10 @@ class KeyedTable:
         )
         self.merge(number, changes, remove_where="is_unwanted")
 
+    def _is_worth_rewriting(self, folders: Sequence[str]) -> bool:
+        base, *deltas = (files.size_in_bytes(self.spark, folder) for folder in folders)
+        return sum(deltas) >= self.REWRITE_SHARE * base
+
     def _apply(self, base: DataFrame, deltas: DataFrame) -> DataFrame:
         newest = f"max_by(struct({self._values}, is_removed), version) AS newest"
         changed = aggregate(deltas, self.keys, newest).selectExpr(*self.keys, "newest.*")

@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.sources.files import write_apart, write_parquet
+from ledgermatch.sources.files import locate, write_apart, write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
+
 
 def _application_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that `spark.checkpoint.dir` names."""
@@ -44,6 +49,7 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     spark = spark or frame.sparkSession
     folder = work_folder(spark, "stage")
     write_parquet(frame, folder)
+    _staged_in_block.get([]).append(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -53,3 +59,20 @@ def stage_apart(frame: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]
     folders = work_folder(spark, "stage"), work_folder(spark, "stage")
     write_apart(frame, condition, *folders)
     return tuple(spark.read.schema(frame.schema).parquet(folder) for folder in folders)
+
+
+@contextmanager
+def short_lived_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove, when a block ends, the tables that `stage` itself wrote during it.
+
+    A job that runs for months wraps each batch in this, so that its work folder does not grow.
+    """
+    written = []
+    token = _staged_in_block.set(written)
+    try:
+        yield
+    finally:
+        _staged_in_block.reset(token)
+        for folder in written:
+            filesystem, location = locate(spark, folder)
+            filesystem.delete(location, True)

@@ -1,11 +1,14 @@
 """Alerts that are raised as rows arrive, and revised when late rows change the picture."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.distributed.ordered import with_row_number
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, lookup, with_salt
 from ledgermatch.functions.expressions import aggregate, over, union_all
 from ledgermatch.operators.corrections import RECORD_KEY
+from ledgermatch.sources.ledgers import received_before
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
 from ledgermatch.streaming.job import StreamJob
@@ -90,14 +93,12 @@ class DuplicateAlerts(StreamJob):
         "received_at": "timestamp_ntz",
     }
     ALERT = {**POSTING, "first_record_id": "string", "copy_no": "bigint"}
-    TALLY = {"utr": "string", "side": "string", "copies": "bigint", "first_new_at": "timestamp_ntz"}
     _REFERENCE = ["utr", "side"]
     _DAY = "INTERVAL 24 HOURS"
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self.postings = AppendTable(spark, f"{folder}/postings", self.POSTING)
-        self.tallies = AppendTable(spark, f"{folder}/tallies", self.TALLY)
         self.alerts = KeyedTable(spark, f"{folder}/alerts", self.ALERT, RECORD_KEY)
 
     def stream(self) -> DataFrame:
@@ -105,8 +106,16 @@ class DuplicateAlerts(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.postings.append(number, batch)
-        references = self._repeated_references(arrived, number)
-        repeated = lookup(self.postings.read(through=number), references, self._REFERENCE)
+        horizon = arrived.selectExpr(f"date(min(received_at) - {self._DAY})").first()[0]
+        earlier = self.postings.read(through=number - 1)
+        postings = union_all(
+            earlier.where(f"NOT {received_before(horizon or date.max)}"),
+            arrived.selectExpr("*", "received_at AS arrived_at"),
+        )
+        references = aggregate(
+            postings, self._REFERENCE, "count(*) AS copies", "min(arrived_at) AS first_new_at"
+        ).where("copies > 1 AND first_new_at IS NOT NULL")
+        repeated = lookup(postings, references, self._REFERENCE)
         stored = self.alerts.read(through=number - 1).selectExpr(
             *RECORD_KEY, "struct(first_record_id, copy_no) AS stored"
         )
@@ -118,14 +127,6 @@ class DuplicateAlerts(StreamJob):
         alerts = self._place_in_bursts(recent).where("copy_no > 1")
         self.alerts.merge(number, alerts.where("NOT stored <=> (first_record_id, copy_no)"))
 
-    def _repeated_references(self, arrived: DataFrame, number: int) -> DataFrame:
-        """The batch's references that have several postings by now, and their earliest new one."""
-        measures = ("count(*) AS copies", "min(received_at) AS first_new_at")
-        touched = self.tallies.append(number, aggregate(arrived, self._REFERENCE, *measures))
-        earlier = self.tallies.read(through=number - 1).selectExpr(*self._REFERENCE)
-        repeated = touched.where("copies > 1").unionByName(earlier.join(touched, self._REFERENCE))
-        return repeated.drop("copies").distinct()
-
     def _place_in_bursts(self, postings: DataFrame) -> DataFrame:
         """Add `first_record_id` and `copy_no`, continuing from a first row's `stored` alert.
 

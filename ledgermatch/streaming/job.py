@@ -12,6 +12,7 @@ from ledgermatch.operators.exact import both_sides
 from ledgermatch.schema import ARRIVING_LEDGER, ddl
 from ledgermatch.session import default_settings, run_together
 from ledgermatch.sources.ledgers import arrival_periods
+from ledgermatch.sources.workspace import short_lived_stages
 
 # No row is ever too late to count, so state never expires and has to live on disk, not on the heap.
 STATE_SETTINGS = {
@@ -72,11 +73,16 @@ class StreamJob(ABC):
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job. `trigger` is passed on to the stream writer."""
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            with short_lived_stages(self.spark):
+                self.store(batch, batch_id + 1)
+
         writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(lambda batch, batch_id: self.store(batch, batch_id + 1))
+            .foreachBatch(handle)
         )
         with default_settings(self.spark, STATE_SETTINGS):
             return (writer.trigger(**trigger) if trigger else writer).start()

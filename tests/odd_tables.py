@@ -49,9 +49,13 @@ ARRIVALS = [
 SIDES = ["SWITCH", "BANK"] * 5 + ["switch", "BANK "]
 SPELLINGS = {
     "bigint": [" 7 ", "+7", "-0", "007", "7.0", "1,000", "７", "", "\t7", "7\n", str(2**63)],
-    "date": [" 2025-03-22", "2025-02-29", "2025-3-22", "2025", "0000-01-01", "22/03/2025", ""],
+    "date": [
+        *(" 2025-03-22", "0001-01-01", "1582-10-10", "9999-12-31"),
+        *("2025-02-29", "2025-3-22", "2025", "0000-01-01", "22/03/2025", ""),
+    ],
     "timestamp_ntz": [
         "2025-03-22T10:00:00.5 ",
+        "0001-01-01 00:00:00",
         "2025-03-22 24:00:00",
         "2025-03-22 10:00",
         "2025-03-22 10:00:60",

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 
 from ledgermatch import normalize_ledger, scan_ledger
 from ledgermatch.schema import LEDGER
+from ledgermatch.sources.files import exists
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.versions import FULL, VersionedFolder, load_table, save_table
-from ledgermatch.sources.workspace import stage_apart, work_folder
+from ledgermatch.sources.workspace import short_lived_stages, stage, stage_apart, work_folder
 from tests.support import frame, record, tuples
 
 STOCK = {"item": "string", "units": "bigint"}
@@ -60,6 +61,16 @@ def test_staging_apart_loses_no_row(spark, condition, chosen):
     assert first + rest == tuples(rows)
 
 
+def test_only_the_stages_of_a_block_end_with_it(spark):
+    rows = stock(spark, ("a", 1))
+    before = stage(rows)
+    with short_lived_stages(spark):
+        within = stage(rows)
+        assert tuples(within) == tuples(rows)
+    assert not any(exists(spark, path) for path in within.inputFiles())
+    assert tuples(before) == tuples(rows)
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -7,6 +7,7 @@ import pytest
 from ledgermatch import read_ledgers, reconcile
 from ledgermatch.plans.feed import QUARANTINE_FILE, load_feed
 from ledgermatch.plans.incremental import IncrementalMatches
+from ledgermatch.plans.jobs import MATCHES_FILE, SavedRun
 from ledgermatch.plans.stores import DailyMatchTable, ExceptionHistory, LedgerStore, MatchStore
 from ledgermatch.queries.intake_sql import FEED_REJECTS
 from ledgermatch.queries.upkeep_sql import CORRECTED_RECORDS
@@ -93,8 +94,8 @@ def test_restating_touches_only_the_dates_that_changed(spark, tmp_path):
 
 def test_manual_link_is_added_once_and_can_be_overruled(spark, tmp_path):
     switch, bank = ledgers(spark, [record("S-1", "A"), record("B-1", "B", amount_minor=7)])
-    store = MatchStore(spark, str(tmp_path))
-    store.create(frame(spark, [], MATCH))
+    frame(spark, [], MATCH).write.parquet(f"{tmp_path}/{MATCHES_FILE}")
+    store = MatchStore(SavedRun(spark, str(tmp_path)))
     log = spark.sql(
         """SELECT decision_id, 'S-1' AS switch_record_id, 'B-1' AS bank_record_id, verdict,
             'desk' AS reviewer, TIMESTAMP_NTZ '2025-03-01' AS decided_at
@@ -102,10 +103,10 @@ def test_manual_link_is_added_once_and_can_be_overruled(spark, tmp_path):
     )
     for _ in range(2):
         store.apply_decisions(log.where("decision_id = 1"), switch, bank)
-        stored = tuples(store.table.read(), *COUPLE, "match_reason")
+        stored = tuples(store.matches(), *COUPLE, "match_reason")
         assert stored == {("S-1", "B-1", "MANUAL_DECISION 1"): 1}
     store.apply_decisions(log, switch, bank)
-    assert store.table.read().isEmpty()
+    assert store.matches().isEmpty()
 
 
 def test_invalid_messages_are_quarantined_once_and_unchanged(spark, odd_book, tmp_path):
