@@ -1,6 +1,10 @@
 """Joins in which no key, however frequent, falls to a single task.
 
 Ledgers are full of such keys: placeholder references, null ones, and one large payee's few prices.
+
+- `join_salted` gives rows the aggregates of their own groups. It is lazy and needs no extra pass.
+- `lookup` joins rows to a table that is usually small but may be of any size.
+- `tiled_join` joins two large frames, in either of which a key may be hot.
 """
 
 from collections.abc import Sequence
@@ -16,6 +20,7 @@ SALTS_IN_USE = "collect_set(salt) AS salts"
 
 TILE_ROWS = 2_000
 MAX_TILED_KEYS = 10_000
+CENSUS_STRIDE = 64
 
 MAX_BROADCAST_BYTES = 32 << 20
 
@@ -38,11 +43,11 @@ def join_salted(
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], *measures: str, identity: str, having: str = "true"
+    rows: DataFrame, keys: Sequence[str], *measures: str, identity: str
 ) -> DataFrame:
-    """Add aggregates of each row's group, as a window would, keeping groups that pass `having`."""
+    """Add aggregates of each row's group, as a window would."""
     salted = with_salt(rows, identity)
-    return join_salted(salted, aggregate(salted, keys, *measures, SALTS_IN_USE).where(having), keys)
+    return join_salted(salted, aggregate(salted, keys, *measures, SALTS_IN_USE), keys)
 
 
 def tiled_join(
@@ -50,36 +55,19 @@ def tiled_join(
 ) -> DataFrame:
     """An equi-join that cuts each crowded key into a grid of tiles. Null keys are equal.
 
-    A row takes one line of its key's grid, by the hash of its values, and is copied along that
-    line, so any two rows meet in exactly one tile. The grid sizes are broadcast: three numbers for
-    each of at most `MAX_TILED_KEYS` keys. Any other key has less than that fraction of the rows and
-    is joined as one tile. Unless `how` is "inner", `right` must have one row per key.
+    A row takes one line of its key's grid and is copied along that line, so any two rows meet in
+    exactly one tile. The line follows from the hash of the row, which should therefore include an
+    id. Unless `how` is "inner", `right` must have one row per key.
     """
-    key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
-    sightings = left.selectExpr(key_hash, "true AS is_left").union(
-        right.selectExpr(key_hash, "false")
-    )
-    grids = F.broadcast(
-        aggregate(sightings, ["key_hash"], "count_if(is_left) AS m", "count_if(NOT is_left) AS n")
-        .where(f"greatest(m, n) > {TILE_ROWS}")
-        .orderBy(F.expr("-greatest(m, n)"), "key_hash")
-        .limit(MAX_TILED_KEYS)
-        .selectExpr(
-            "key_hash",
-            f"least(m DIV {TILE_ROWS} + 1, {SALTS}) AS left_lines",
-            f"least(n DIV {TILE_ROWS} + 1, {SALTS}) AS right_lines",
-        )
-    )
+    hashes = f"xxhash64({', '.join(keys)}) AS key_hash", "xxhash64(*) AS row_hash"
+    left, right = left.selectExpr("*", *hashes), right.selectExpr("*", *hashes)
+    grids = F.broadcast(_grid_sizes(left, right))
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.selectExpr("*", key_hash, "xxhash64(*) AS row_hash")
-            .join(grids, "key_hash", "left")
-            .selectExpr(
-                *rows.columns,
-                f"pmod(row_hash, coalesce({own}_lines, 1)) AS {own}_line",
-                f"explode(sequence(0L, coalesce({other}_lines, 1) - 1)) AS {other}_line",
-            )
+        return rows.join(grids, "key_hash", "left").selectExpr(
+            "* EXCEPT (key_hash, row_hash, left_lines, right_lines)",
+            f"pmod(row_hash, coalesce({own}_lines, 1)) AS {own}_line",
+            f"explode(sequence(0L, coalesce({other}_lines, 1) - 1)) AS {other}_line",
         )
 
     tile = ("left_line", "right_line")
@@ -87,6 +75,25 @@ def tiled_join(
     return join_null_safe(*tiles, [*keys, *tile], how).drop(*tile)
 
 
+def _grid_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Three numbers for each of at most `MAX_TILED_KEYS` crowded keys; any other key is one tile.
+
+    The sizes only balance the work, so they are estimated from one row in `CENSUS_STRIDE`.
+    """
+    sightings = left.selectExpr("key_hash", "row_hash", "true AS is_left").union(
+        right.selectExpr("key_hash", "row_hash", "false")
+    )
+    lines = f"least(count_if({{}}) * {CENSUS_STRIDE} DIV {TILE_ROWS} + 1, {SALTS}) AS {{}}".format
+    grids = aggregate(
+        sightings.where(f"hash(row_hash) % {CENSUS_STRIDE} = 0"),
+        ["key_hash"],
+        lines("is_left", "left_lines"),
+        lines("NOT is_left", "right_lines"),
+    )
+    crowded = grids.where("left_lines * right_lines > 1")
+    return crowded.orderBy(F.expr("-left_lines * right_lines"), "key_hash").limit(MAX_TILED_KEYS)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a flat table that has one row per key. Null keys are equal.
 

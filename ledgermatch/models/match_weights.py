@@ -1,20 +1,24 @@
 """Fellegi-Sunter weights, learned without labels: what agreement in a field says about a couple.
 
-The model needs to know how many switch and bank couples show each pattern of agreement. That is
-counted over all couples without forming any: those that agree on a set of fields are the sum, over
-the groups of those fields, of switch rows times bank rows, and inclusion-exclusion turns these sums
-into exact pattern counts. Expectation-maximization then runs on those few numbers.
+A weight compares how often a field agrees in true couples (m) with how often it does by chance (u).
+
+- u is taken over all couples without forming any: those that agree are the sum, over the field's
+  values, of switch rows times bank rows.
+- m is learned from couples that some fields single out, which are a mix of true and chance ones.
+  Expectation-maximization separates the two by the remaining fields. Crowded blocks would mislead
+  it: their look-alikes grow with the square of the ledger, and would pass for the true couples.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledgermatch.functions.expressions import aggregate
 from ledgermatch.functions.references import canonical_utr
 from ledgermatch.functions.rules import payee
+from ledgermatch.sources.workspace import materialize
 
 # The fields, and the value that two records must share to agree in each. Nulls never agree.
 FIELDS = {
@@ -26,65 +30,106 @@ FIELDS = {
     "status": "status",
 }
 
-ITERATIONS = 500
+# The sets of fields by which couples are singled out. Each field is absent from some of them.
+BLOCKINGS = (
+    ("reference",),
+    ("amount", "payee"),
+    ("amount", "settlement_date"),
+    ("payee", "settlement_date"),
+)
+
+ITERATIONS = 200
 
-_WEIGHTS = """field string, agreeing_couples double, m_probability double, u_probability double,
-    agreement_weight double, disagreement_weight double, estimated_matches double"""
+_SIDE_ROWS = ("count_if(side = 'SWITCH') AS switch_rows", "count_if(side = 'BANK') AS bank_rows")
 
 
-def agreement_patterns(
-    records: DataFrame, fields: Mapping[str, str] = FIELDS
-) -> tuple[list[int], int]:
-    """The number of couples with each pattern, and the most matches there can be.
+def comparable_values(records: DataFrame, fields: Mapping[str, str] = FIELDS) -> DataFrame:
+    """Each record's `side`, and its value of each field as text."""
+    return records.selectExpr("side", *(f"string({fields[name]}) AS {name}" for name in fields))
 
-    Bit i of a pattern's position in the list says whether field i agrees.
-    """
-    values = [f"value_{position}" for position in range(len(fields))]
-    rows = records.selectExpr("side", *map("{} AS {}".format, fields.values(), values))
-    groups = rows.cube(*reversed(values)).agg(
-        F.expr(f"{2 ** len(fields) - 1} - grouping_id() AS field_set"),
-        F.expr("count_if(side = 'SWITCH') AS switch_rows"),
-        F.expr("count_if(side = 'BANK') AS bank_rows"),
+
+def chance_agreement(values: DataFrame) -> DataFrame:
+    """Per field, how many of all switch and bank `couples` are `agreeing_couples`."""
+    held = values.unpivot("side", None, "field", "value")
+    switch_rows = "cast(switch_rows AS decimal(19, 0))"
+    return aggregate(
+        aggregate(held, ["value", "field"], *_SIDE_ROWS),
+        ["field"],
+        f"sum(if(value IS NULL, 0, {switch_rows} * bank_rows)) AS agreeing_couples",
+        f"sum({switch_rows}) * sum(bank_rows) AS couples",
+    )
+
+
+def singled_out_couples(values: DataFrame, blockings: Sequence[Sequence[str]]) -> DataFrame:
+    """Per blocking and pattern of agreement, the `couples` that are alone in their block."""
+    names = values.drop("side").columns
+    keys = ", ".join(f"array({', '.join(blocking)})" for blocking in blockings)
+    keyed = values.selectExpr(
+        "side",
+        f"struct({', '.join(names)}) AS record",
+        f"posexplode(array({keys})) AS (blocking, block)",
+    )
+    blocks = aggregate(
+        keyed.where("array_compact(block) = block"),
+        ["xxhash64(block)", "blocking", "block"],
+        *_SIDE_ROWS,
+        "min(record) AS one",
+        "max(record) AS other",
+    )
+    return aggregate(
+        blocks.where("switch_rows = 1 AND bank_rows = 1"),
+        ["blocking", *(f"(one.{name} = other.{name}) IS TRUE AS {name}" for name in names)],
+        "count(*) AS couples",
+    )
+
+
+def _true_agreement(
+    patterns: pd.DataFrame, u: pd.Series, blockings: Sequence[Sequence[str]]
+) -> np.ndarray:
+    """Each field's m, by expectation-maximization over the few distinct patterns."""
+    blocking, couples = patterns["blocking"].to_numpy(int), patterns["couples"].to_numpy(float)
+    agrees, chance = patterns[u.index].to_numpy(bool), u.to_numpy()
+    # The fields that singled a couple out agree by construction, so they are no evidence.
+    is_evidence = np.array([~u.index.isin(fields) for fields in blockings])[blocking]
+
+    def likelihood(rates: np.ndarray) -> np.ndarray:
+        return np.where(agrees, rates, 1 - rates).prod(axis=1, where=is_evidence)
+
+    def per_blocking(counts: np.ndarray) -> np.ndarray:
+        return np.bincount(blocking, counts)[blocking]
+
+    true_share, m = 0.5, np.full(len(u), 0.9)
+    for _ in range(ITERATIONS):
+        if_true, if_chance = true_share * likelihood(m), (1 - true_share) * likelihood(chance)
+        true = couples * if_true / (if_true + if_chance)
+        true_share = per_blocking(true) / per_blocking(couples)
+        m = (true @ (agrees & is_evidence) + 0.5) / (true @ is_evidence + 1)
+    return m
+
+
+def match_weights(
+    records: DataFrame,
+    fields: Mapping[str, str] = FIELDS,
+    blockings: Sequence[Sequence[str]] = BLOCKINGS,
+) -> DataFrame:
+    """Per field, its m and u, and the log2 odds that agreeing or not adds to a couple."""
+    values = materialize(comparable_values(records, fields))
+    lines = (
+        chance_agreement(values)
+        .selectExpr("field", "(agreeing_couples + 0.5D) / (couples + 1) AS u_probability")
+        .toPandas()
+        .sort_values("field")
+    )
+    patterns = singled_out_couples(values, blockings).toPandas()
+    patterns = patterns.sort_values(list(patterns.columns))
+    m = _true_agreement(patterns, lines.set_index("field")["u_probability"], blockings)
+    rates = records.sparkSession.createDataFrame(
+        lines.assign(m_probability=m), "field string, u_probability double, m_probability double"
+    )
+    return rates.selectExpr(
+        "field",
+        "m_probability",
+        "u_probability",
+        "log2(m_probability / u_probability) AS agreement_weight",
+        "log2((1 - m_probability) / (1 - u_probability)) AS disagreement_weight",
     )
-    known = " + ".join(f"int({value} IS NOT NULL)" for value in values)
-    totals = aggregate(
-        groups.where(f"{known} = bit_count(field_set)"),
-        ["field_set"],
-        "sum(cast(switch_rows AS decimal(19, 0)) * bank_rows) AS couples",
-        "sum(least(switch_rows, bank_rows)) AS one_to_one",
-    ).collect()
-    couples = [0] * 2 ** len(fields)
-    for total in totals:
-        couples[total.field_set] = int(total.couples)
-    for field in range(len(fields)):
-        for pattern in range(len(couples)):
-            if not pattern >> field & 1:
-                couples[pattern] -= couples[pattern | 1 << field]
-    return couples, max((total.one_to_one for total in totals), default=0)
-
-
-def match_weights(records: DataFrame, fields: Mapping[str, str] = FIELDS) -> DataFrame:
-    """Per field, how often it agrees in true couples (m) and in others (u), and the log2 odds.
-
-    A couple's total weight is the sum of its fields' agreement or disagreement weights.
-    """
-    patterns, most_matches = agreement_patterns(records, fields)
-    couples = np.array(patterns, dtype=float)
-    agrees = np.arange(len(couples))[:, None] >> np.arange(len(fields)) & 1
-
-    def agreement_rates(counts: np.ndarray) -> np.ndarray:
-        return (counts @ agrees + 0.5) / (counts.sum() + 1)
-
-    def expected(total: float, rates: np.ndarray) -> np.ndarray:
-        return total * np.where(agrees, rates, 1 - rates).prod(axis=1)
-
-    matches, m, u = most_matches / 2, np.full(len(fields), 0.9), agreement_rates(couples)
-    for _ in range(ITERATIONS if most_matches else 0):
-        true, chance = expected(matches, m), expected(couples.sum() - matches, u)
-        matched = couples * true / (true + chance)
-        # A record has one counterpart at most, which keeps look-alikes from passing for matches.
-        matches = min(matched.sum(), most_matches)
-        m, u = agreement_rates(matched), agreement_rates(couples - matched)
-    figures = np.column_stack([couples @ agrees, m, u, np.log2(m / u), np.log2((1 - m) / (1 - u))])
-    lines = [(name, *line, float(matches)) for name, line in zip(fields, figures.tolist())]
-    return records.sparkSession.createDataFrame(lines, _WEIGHTS)

@@ -77,7 +77,7 @@ def without_duplicates(records: DataFrame) -> DataFrame:
 def duplicate_causes(records: DataFrame) -> DataFrame:
     """Per side and repeated reference: a RETRY, a REUSED_REFERENCE, or AMOUNTS_VARY."""
     postings = records.where("utr IS NOT NULL").selectExpr(
-        "side", "utr", "counterparty", "amount_minor", "currency", "received_at"
+        "side", "record_id", "utr", "counterparty", "amount_minor", "currency", "received_at"
     )
     by_payee = aggregate(
         quarantine(postings),

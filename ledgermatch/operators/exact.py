@@ -40,6 +40,8 @@ IS_RESIDUAL = one_of("outcome", (*MISSING_CLASSES, "FUZZY_MATCH", "AMBIGUOUS"))
 
 def both_sides(switch: DataFrame, bank: DataFrame, columns: Iterable[str] = LEDGER) -> DataFrame:
     """The records of both ledgers in one frame, told apart by `side`."""
+    # Spark carries a bucketing by reference through the union only if the column is named anew.
+    columns = ["utr AS utr" if name == "utr" else name for name in columns]
     return switch.selectExpr(f"'{SWITCH}' AS side", *columns).union(
         bank.selectExpr(f"'{BANK}' AS side", *columns)
     )

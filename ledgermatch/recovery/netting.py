@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.distributed.ordered import Running, with_running
-from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_group_totals, with_salt
+from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
 from ledgermatch.functions.expressions import aggregate, over, union_all
 from ledgermatch.functions.kernels import smallest_subsets
 from ledgermatch.operators.fuzzy import HAS_CELL, with_cell
@@ -148,15 +148,14 @@ def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
 def _propose_subsets(rows: DataFrame, max_days: int, subset_pool: int) -> DataFrame:
     """Each payout with a small pool, and the payments `chosen` for it; none if no subset fits."""
     salted = with_salt(rows, "record_id")
-    small_days = with_group_totals(
-        rows.where("side = 'SWITCH'"),
-        _ACCOUNT_DAY,
-        "count(*) AS payments",
-        identity="record_id",
-        having=f"payments <= {subset_pool:d}",
+    # A day with more payments than are listed here makes every pool that it is in too large.
+    listable = (
+        rows.where("side = 'SWITCH'")
+        .selectExpr("*", f"row_number() {over(_ACCOUNT_DAY, 'record_id')} AS place")
+        .where(f"place <= {subset_pool:d}")
     )
     listed = aggregate(
-        small_days, _ACCOUNT_DAY, "collect_list(struct(record_id, amount_minor)) AS listed"
+        listable, _ACCOUNT_DAY, "collect_list(struct(record_id, amount_minor)) AS listed"
     )
     window = over(_ACCOUNT, "day", f"RANGE BETWEEN {max_days:d} PRECEDING AND CURRENT ROW")
     pools = (

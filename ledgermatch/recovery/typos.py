@@ -9,8 +9,8 @@ edits. Only buckets that cost a few comparisons per row are ever joined.
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.distributed.skew import tiled_join, with_group_totals
-from ledgermatch.functions.expressions import one_of, union_all
+from ledgermatch.distributed.skew import lookup, tiled_join
+from ledgermatch.functions.expressions import aggregate, one_of, union_all
 from ledgermatch.recovery.references import MIN_REFERENCE_LENGTH
 from ledgermatch.sources.workspace import stage
 
@@ -31,15 +31,14 @@ def typo_pairs(
             > {comparisons_per_row:d} * count(*)"""
     sparse = []
     while True:
-        pieces = with_group_totals(
-            _cut(crowded, max_edits),
+        pieces = _cut(crowded, max_edits)
+        buckets = aggregate(
+            pieces,
             ["bucket"],
             "count_if(side = 'SWITCH') > 0 AND count_if(side = 'BANK') > 0 AS has_both_sides",
             f"{is_crowded} AS is_crowded",
-            identity="record_id",
-            having="has_both_sides",
         )
-        pieces = stage(pieces)
+        pieces = stage(lookup(pieces, buckets.where("has_both_sides"), ["bucket"]))
         sparse.append(pieces.where("NOT is_crowded"))
         crowded = pieces.where("is_crowded")
         if crowded.isEmpty():

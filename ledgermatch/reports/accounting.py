@@ -21,11 +21,11 @@ class BalanceError(RuntimeError):
 
 
 def with_outcomes(result: Reconciliation, columns: Sequence[str]) -> DataFrame:
-    """Every record's side, the named ledger columns, and the `outcome` of its reference.
+    """Every record with the named ledger columns and the `outcome` of its reference.
 
     Whatever is not contested is an exact match, so the matches themselves are never read.
     """
-    records = result.records.selectExpr("side", "utr", *columns)
+    records = result.records.selectExpr("side", "record_id", "utr", *columns)
     outcomes = result.contested.selectExpr(*REFERENCE_KEY, "outcome")
     return with_reference_facts(records, outcomes, "left").fillna({"outcome": "EXACT_MATCH"})
 

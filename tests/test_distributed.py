@@ -25,6 +25,7 @@ def skewed(spark):
 def small_tiles(monkeypatch):
     monkeypatch.setattr(skew, "TILE_ROWS", 20)
     monkeypatch.setattr(skew, "MAX_TILED_KEYS", 5)
+    monkeypatch.setattr(skew, "CENSUS_STRIDE", 2)
 
 
 def test_group_totals_equal_a_window(skewed):

@@ -2,12 +2,13 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from itertools import product
 from random import Random
 
 import pytest
 
 from ledgermatch.models import forecast, logistic, match_weights
-from ledgermatch.queries import predictions, reporting
+from ledgermatch.queries import book, predictions, reporting
 from ledgermatch.queries.runs_sql import MATCHES
 from ledgermatch.reports.audit import audit_sample
 from tests.support import day, dicts, frame, record, run_sql, tuples
@@ -86,15 +87,14 @@ def noisy_copies(payments):
     return rows
 
 
-def test_agreement_patterns_equal_those_of_all_couples(spark):
+def test_chance_agreement_equals_that_of_all_couples(spark):
     rows, names = noisy_copies(120), ("currency", "settlement_date", "counterparty")
-    expected = Counter(
-        sum((s[name] is not None and s[name] == b[name]) << bit for bit, name in enumerate(names))
-        for s in rows[::2]
-        for b in rows[1::2]
-    )
-    patterns, most = match_weights.agreement_patterns(frame(spark, rows), dict(zip(names, names)))
-    assert (patterns, most) == ([expected[pattern] for pattern in range(8)], 120)
+    values = match_weights.comparable_values(frame(spark, rows), dict(zip(names, names)))
+    couples = list(product(rows[::2], rows[1::2]))
+    assert set(tuples(match_weights.chance_agreement(values))) == {
+        (name, sum(s[name] is not None and s[name] == b[name] for s, b in couples), len(couples))
+        for name in names
+    }
 
 
 def test_weights_recover_how_often_true_couples_agree(spark):
@@ -102,7 +102,18 @@ def test_weights_recover_how_often_true_couples_agree(spark):
     learned = {line["field"]: line["m_probability"] for line in weights}
     true = {"reference": 0.5, "amount": 1, "payee": 0.8, "settlement_date": 0.31, "currency": 0.67}
     assert learned == pytest.approx({**true, "status": 1}, abs=0.05)
-    assert weights[0]["estimated_matches"] == pytest.approx(2000, rel=0.05)
+
+
+def test_weights_of_the_book_agree_with_its_withheld_payment_ids(spark, large_book):
+    fields = {"txn_id": "txn_id", **match_weights.FIELDS}
+    unpaired = book.residuals(spark, large_book, ["currency"]).where("txn_id IS NOT NULL")
+    rows = match_weights.comparable_values(unpaired, fields).toPandas()
+    true = rows[rows.side == "SWITCH"].merge(rows[rows.side == "BANK"], on="txn_id")
+    weights = dicts(predictions.unlabelled_match_weights(spark, large_book))
+    assert {line["field"]: line["m_probability"] for line in weights} == pytest.approx(
+        {name: (true[f"{name}_x"] == true[f"{name}_y"]).mean() for name in match_weights.FIELDS},
+        abs=0.1,
+    )
 
 
 def test_reference_outweighs_currency_in_the_book(spark, odd_book):

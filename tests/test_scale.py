@@ -10,6 +10,7 @@ from ledgermatch.operators import exact, fuzzy
 from ledgermatch.queries import book, matching
 from ledgermatch.recovery.cases import ambiguity_shortfall
 from ledgermatch.recovery.closest_first import closest_first_pairing
+from ledgermatch.reports.accounting import with_outcomes
 from ledgermatch.session import default_settings
 from tests.support import tuples
 
@@ -65,6 +66,17 @@ def test_exact_pass_is_one_shuffle_with_partial_aggregation(spark, small_book, p
     assert "partial_min" in plan and "Join" not in plan
 
 
+def test_ledgers_bucketed_by_reference_need_no_shuffle(spark, plan_of):
+    for side in ("SWITCH", "BANK"):
+        ledger = look_alikes(spark, side, "string(id)")
+        ledger.write.bucketBy(4, "utr").saveAsTable(f"by_utr_{side}")
+    records = exact.both_sides(
+        spark.table("by_utr_switch"), spark.table("by_utr_bank"), exact.MATCHING_COLUMNS
+    )
+    assert "Exchange" not in plan_of(exact.exact_pass(records))
+    assert tuples(exact.exact_pass(records), "outcome") == {("EXACT_MATCH",): LOOK_ALIKES}
+
+
 @pytest.mark.parametrize(
     ("query", "columns"),
     [
@@ -93,6 +105,15 @@ def test_hot_key_of_a_large_lookup_is_spread_over_tasks(spark, cluster_joins, mo
     assert largest_task_share(joined) < 0.25
 
 
+def test_identical_copies_are_spread_when_outcomes_are_joined_back(
+    spark, cluster_joins, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "TILE_ROWS", 100)
+    result = reconcile(*(look_alikes(spark, side, "'NOREF'") for side in ("SWITCH", "BANK")))
+    assert largest_task_share(with_outcomes(result, ["settlement_date"])) < 0.25
+
+
 def test_hot_cell_gives_one_ambiguity_per_switch_record(spark):
     result = reconcile(look_alikes(spark, "SWITCH"), look_alikes(spark, "BANK"))
     queue = tuples(result.exceptions(), "exception_class", "bank_record_id")
