@@ -63,8 +63,8 @@ def partial_netting(
       batch, and both are searched in pools of every size.
     - SUBSET: these are the fewest free payments of the pool that make the sum.
     - NO_SUBSET: no free payments of the pool make the sum.
-    - UNDETERMINED: no batch fits, and the pool has more than `subset_pool` payments, so a subset
-      that made the sum would be no evidence.
+    - UNDETERMINED: no batch fits, and more than `subset_pool` payments are small enough to take
+      part. Among so many, a subset that made the sum would be no evidence.
     """
     rows = _nettable(missing).where("amount_minor <> 0")
     rows = stage(rows.selectExpr("side", "record_id", "amount_minor", "txn_time", *_ACCOUNT_DAY))
@@ -146,32 +146,37 @@ def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
 
 
 def _propose_subsets(rows: DataFrame, max_days: int, subset_pool: int) -> DataFrame:
-    """Each payout with a small pool, and the payments `chosen` for it; none if no subset fits."""
+    """Each payout with few usable payments, and those `chosen` for it; none if no subset fits.
+
+    A payment is usable unless it exceeds the payout by more than all the pool's refunds. So each
+    day's smallest payments tell whether the usable ones are few, and if so which they are.
+    """
     salted = with_salt(rows, "record_id")
-    # A day with more payments than are listed here makes every pool that it is in too large.
-    listable = (
+    smallest = (
         rows.where("side = 'SWITCH'")
-        .selectExpr("*", f"row_number() {over(_ACCOUNT_DAY, 'record_id')} AS place")
-        .where(f"place <= {subset_pool:d}")
+        .selectExpr("*", f"row_number() {over(_ACCOUNT_DAY, 'amount_minor, record_id')} AS place")
+        .where(f"place <= {subset_pool + 1:d}")
     )
     listed = aggregate(
-        listable, _ACCOUNT_DAY, "collect_list(struct(record_id, amount_minor)) AS listed"
+        smallest, _ACCOUNT_DAY, "collect_list(struct(record_id, amount_minor)) AS listed"
     )
+    refunds = "sum(if(side = 'SWITCH', least(amount_minor, 0), 0)) AS refunds"
     window = over(_ACCOUNT, "day", f"RANGE BETWEEN {max_days:d} PRECEDING AND CURRENT ROW")
     pools = (
-        aggregate(salted, _ACCOUNT_DAY, "count_if(side = 'SWITCH') AS payments", SALTS_IN_USE)
+        aggregate(salted, _ACCOUNT_DAY, refunds, SALTS_IN_USE)
         .join(listed, list(_ACCOUNT_DAY), "left")
         .selectExpr(
             *_ACCOUNT_DAY,
             "salts",
-            f"sum(payments) {window} AS pool_size",
-            f"sort_array(flatten(collect_list(listed) {window})) AS pool",
+            f"sum(refunds) {window} AS refunds",
+            f"sort_array(flatten(collect_list(listed) {window})) AS nearby",
         )
-        .where(f"pool_size <= {subset_pool:d}")
     )
     search = F.pandas_udf(smallest_subsets, "array<int>")
     return (
         join_salted(salted.where("side = 'BANK'"), pools, _ACCOUNT_DAY)
+        .selectExpr("*", "filter(nearby, p -> p.amount_minor + refunds <= amount_minor) AS pool")
+        .where(f"size(pool) <= {subset_pool:d}")
         .withColumn("positions", search("pool.amount_minor", "amount_minor"))
         .selectExpr(
             "record_id AS bank_record_id",

@@ -70,7 +70,7 @@ class KeyedTable:
         base = files.read_parquet(self.spark, self.types, *folders[:1])
         if len(folders) < 2:
             return base
-        return self._apply(base, files.read_parquet(self.spark, self._delta_types, *folders[1:]))
+        return self._apply(base, self._newest_changes(folders[1:]))
 
     def written_by(self, number: int) -> DataFrame:
         """The rows that a batch inserted or replaced, or all rows if it stored the whole table."""
@@ -114,11 +114,16 @@ class KeyedTable:
         base, *deltas = (files.size_in_bytes(self.spark, folder) for folder in folders)
         return sum(deltas) >= self.REWRITE_SHARE * base
 
-    def _apply(self, base: DataFrame, deltas: DataFrame) -> DataFrame:
+    def _newest_changes(self, folders: Sequence[str]) -> DataFrame:
+        deltas = files.read_parquet(self.spark, self._delta_types, *folders)
+        if len(folders) == 1:
+            return deltas
         newest = f"max_by(struct({self._values}, is_removed), version) AS newest"
-        changed = aggregate(deltas, self.keys, newest).selectExpr(*self.keys, "newest.*")
-        untouched = join_null_safe(base, deltas.selectExpr(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(changed.where("NOT is_removed").drop("is_removed"))
+        return aggregate(deltas, self.keys, newest).selectExpr(*self.keys, "newest.*")
+
+    def _apply(self, base: DataFrame, changes: DataFrame) -> DataFrame:
+        untouched = join_null_safe(base, changes.selectExpr(*self.keys), self.keys, "left_anti")
+        return untouched.union(changes.where("NOT is_removed").selectExpr(*self.types))
 
 
 class DatedTable:
