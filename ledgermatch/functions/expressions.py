@@ -1,4 +1,8 @@
-"""Small helpers for writing DataFrame code with SQL expressions."""
+"""Small helpers for writing DataFrame code with SQL expressions.
+
+Expressions are SQL text rather than `Column` objects because every `Column` operation is a call
+into the JVM. A run needs hundreds of them, and a stream builds them again for each batch.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
