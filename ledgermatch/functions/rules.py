@@ -7,6 +7,8 @@ PAYEE_PREFIX_LENGTH = 16
 
 HIGH_SEVERITY_CLASSES = ("AMOUNT_MISMATCH", "STATUS_MISMATCH", "DUPLICATE", "AMBIGUOUS")
 
+SIDE_ROWS = ("count_if(side = 'SWITCH') AS switch_rows", "count_if(side = 'BANK') AS bank_rows")
+
 
 def payee(counterparty: str = "counterparty", length: int = PAYEE_PREFIX_LENGTH) -> str:
     """The leading code points of a name, which branches and suffixed spellings share."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.functions.expressions import aggregate
 from ledgermatch.functions.references import canonical_utr
-from ledgermatch.functions.rules import payee
+from ledgermatch.functions.rules import SIDE_ROWS, payee
 from ledgermatch.sources.workspace import materialize
 
 # The fields, and the value that two records must share to agree in each. Nulls never agree.
@@ -40,8 +40,6 @@ BLOCKINGS = (
 
 ITERATIONS = 200
 
-_SIDE_ROWS = ("count_if(side = 'SWITCH') AS switch_rows", "count_if(side = 'BANK') AS bank_rows")
-
 
 def comparable_values(records: DataFrame, fields: Mapping[str, str] = FIELDS) -> DataFrame:
     """Each record's `side`, and its value of each field as text."""
@@ -53,7 +51,7 @@ def chance_agreement(values: DataFrame) -> DataFrame:
     held = values.unpivot("side", None, "field", "value")
     switch_rows = "cast(switch_rows AS decimal(19, 0))"
     return aggregate(
-        aggregate(held, ["value", "field"], *_SIDE_ROWS),
+        aggregate(held, ["value", "field"], *SIDE_ROWS),
         ["field"],
         f"sum(if(value IS NULL, 0, {switch_rows} * bank_rows)) AS agreeing_couples",
         f"sum({switch_rows}) * sum(bank_rows) AS couples",
@@ -72,7 +70,7 @@ def singled_out_couples(values: DataFrame, blockings: Sequence[Sequence[str]]) -
     blocks = aggregate(
         keyed.where("array_compact(block) = block"),
         ["xxhash64(block)", "blocking", "block"],
-        *_SIDE_ROWS,
+        *SIDE_ROWS,
         "min(record) AS one",
         "max(record) AS other",
     )

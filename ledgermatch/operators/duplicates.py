@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame
 from ledgermatch.distributed.ordered import with_row_number
 from ledgermatch.distributed.skew import lookup
 from ledgermatch.functions.expressions import aggregate, over
-from ledgermatch.functions.rules import payee
-from ledgermatch.operators.exact import REFERENCE_HASH, REFERENCE_KEY, summarize_references
+from ledgermatch.functions.rules import SIDE_ROWS, payee
+from ledgermatch.operators.exact import REFERENCE_HASH, REFERENCE_KEY
 
 _IS_REPEATED = "switch_rows > 1 OR bank_rows > 1"
 
 
 def _reference_counts(records: DataFrame) -> DataFrame:
-    return summarize_references(records.selectExpr("side", "utr"))
+    return aggregate(records, [REFERENCE_HASH, "utr"], *SIDE_ROWS)
 
 
 def with_reference_facts(records: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:

@@ -47,21 +47,26 @@ def both_sides(switch: DataFrame, bank: DataFrame, columns: Iterable[str] = LEDG
     )
 
 
-def summarize_references(
-    records: DataFrame, *measures: str, scope: Sequence[str] = ()
-) -> DataFrame:
-    """One mergeable summary per reference, with any further `measures`.
+def summarize_references(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One mergeable summary per reference.
 
-    For each side it holds the number of rows and the least value of every column. For a lone row,
-    that is the row; for repeated ones, it is what their exception reports.
+    For each side it holds the number of rows, the least `txn_id`, the least `settlement_date`, and
+    as `first` the other columns of the row with the least `record_id`. For a lone row, that is the
+    row; for repeated ones, it is what their exception reports.
     """
-    values = [name for name in records.columns if name not in ("side", "utr", *scope)]
-    per_side = []
+    apart = ("side", "utr", "record_id", "txn_id", "settlement_date", *scope)
+    first = ", ".join(["record_id", *(name for name in records.columns if name not in apart)])
+    measures = []
     for side, is_here in (("switch", "is_switch"), ("bank", "NOT is_switch")):
-        per_side.append(f"count_if({is_here}) AS {side}_rows")
-        per_side += [f"min({name}) FILTER (WHERE {is_here}) AS {side}_{name}" for name in values]
-    keyed = records.selectExpr("*", REFERENCE_HASH, f"side = '{SWITCH}' AS is_switch")
-    return aggregate(keyed, [*REFERENCE_KEY, *scope], *per_side, *measures)
+        measures.append(f"count_if({is_here}) AS {side}_rows")
+        measures += [
+            f"min({name}) FILTER (WHERE {is_here}) AS {side}_{name}"
+            for name in ("first", "txn_id", "settlement_date")
+        ]
+    keyed = records.selectExpr(
+        "*", REFERENCE_HASH, f"side = '{SWITCH}' AS is_switch", f"struct({first}) AS first"
+    )
+    return aggregate(keyed, [*REFERENCE_KEY, *scope], *measures)
 
 
 def merge_summaries(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -74,12 +79,6 @@ def merge_summaries(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFram
     return aggregate(summaries, [*REFERENCE_KEY, *scope], *measures)
 
 
-def record_columns(items: DataFrame) -> list[str]:
-    """The ledger columns that summaries or items hold for each side."""
-    names = (name.removeprefix("bank_") for name in items.columns if name.startswith("bank_"))
-    return [name for name in names if name != "rows"]
-
-
 def classify_references(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Turn summaries into items.
 
@@ -87,12 +86,17 @@ def classify_references(summaries: DataFrame, scope: Sequence[str] = ()) -> Data
     missing class of a row that is alone with its reference. A DUPLICATE shows only the sides that
     repeat it.
     """
-    records = []
+    packed = summaries.schema["switch_first"].dataType.names
+    unpacked, records = [], []
     for side, other in (("switch", "bank"), ("bank", "switch")):
+        unpacked.append(f"utr AS {side}_utr")
+        unpacked += [f"{side}_first.{name} AS {side}_{name}" for name in packed]
         is_shown = f"{side}_rows > 1 OR ({side}_rows = 1 AND {other}_rows < 2)"
-        values = {"utr": "utr", **{name: f"{side}_{name}" for name in record_columns(summaries)}}
-        records += [f"if({is_shown}, {value}, NULL) AS {side}_{n}" for n, value in values.items()]
-    return summaries.selectExpr(
+        records += [
+            f"if({is_shown}, {side}_{name}, NULL) AS {side}_{name}"
+            for name in ("utr", *packed, "txn_id", "settlement_date")
+        ]
+    return summaries.selectExpr("*", *unpacked).selectExpr(
         *scope,
         *REFERENCE_KEY,
         "switch_rows",
@@ -118,16 +122,18 @@ def exact_pairs(items: DataFrame) -> DataFrame:
 
 def residuals(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The items' records that are alone with their reference, as ledger rows with their `side`."""
+    names = (name.removeprefix("bank_") for name in items.columns if name.startswith("bank_"))
     own = "if(switch_record_id IS NOT NULL, {}, {}) AS {}".format
     return items.where(IS_RESIDUAL).selectExpr(
         *keep,
         own(f"'{SWITCH}'", f"'{BANK}'", "side"),
-        *(own(f"switch_{name}", f"bank_{name}", name) for name in record_columns(items)),
+        *(own(f"switch_{name}", f"bank_{name}", name) for name in names if name != "rows"),
     )
 
 
 def lone_records(records: DataFrame) -> DataFrame:
-    """The residuals of the records, at half the cost, for work that needs nothing about pairs."""
-    values = (f"min({name}) AS {name}" for name in records.columns if name != "utr")
-    references = aggregate(records, [REFERENCE_HASH, "utr"], "count(*) AS holders", *values)
-    return references.where("holders = 1").selectExpr(*records.columns)
+    """The residuals of the records, found more cheaply by learning nothing about the pairs."""
+    values = ", ".join(name for name in records.columns if name != "utr")
+    keyed = records.selectExpr(REFERENCE_HASH, "utr", f"struct({values}) AS record")
+    references = aggregate(keyed, REFERENCE_KEY, "count(*) AS holders", "min(record) AS record")
+    return references.where("holders = 1").select("utr", "record.*").selectExpr(*records.columns)

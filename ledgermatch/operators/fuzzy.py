@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
 from ledgermatch.functions.expressions import aggregate, over
-from ledgermatch.functions.rules import PAYEE_PREFIX_LENGTH, payee
+from ledgermatch.functions.rules import PAYEE_PREFIX_LENGTH, SIDE_ROWS, payee
 from ledgermatch.operators.exact import REFERENCE_HASH
 
 BLOCK = ("amount_minor", "payee")
@@ -51,13 +51,7 @@ def nearby(max_days: int, scope: Sequence[str] = ()) -> str:
 
 def count_cells(rows: DataFrame, *measures: str, scope: Sequence[str] = ()) -> DataFrame:
     """One row per cell, with `switch_rows`, `bank_rows` and any further aggregates."""
-    return aggregate(
-        rows.where(HAS_CELL),
-        [*CELL, *scope],
-        "count_if(side = 'SWITCH') AS switch_rows",
-        "count_if(side = 'BANK') AS bank_rows",
-        *measures,
-    )
+    return aggregate(rows.where(HAS_CELL), [*CELL, *scope], *SIDE_ROWS, *measures)
 
 
 def with_reach(cells: DataFrame, max_days: int, scope: Sequence[str] = ()) -> DataFrame:

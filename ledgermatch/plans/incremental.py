@@ -26,18 +26,20 @@ from ledgermatch.operators.fuzzy import (
 )
 from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.schema import LEDGER, MATCH
+from ledgermatch.sources.files import read_parquet
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
 
 REFERENCE = {"reference_hash": "bigint", "utr": "string"}
 
-_PER_SIDE = {
-    f"{side}_{name}": LEDGER.get(name, "bigint")
-    for side in ("switch", "bank")
-    for name in ("rows", *MATCHING_COLUMNS)
+_RECORD = {"side": "string", **{name: LEDGER[name] for name in MATCHING_COLUMNS}}
+_ITEM = {
+    **REFERENCE,
+    "outcome": "string",
+    "switch_rows": "bigint",
+    "bank_rows": "bigint",
+    **{f"{side}_{name}": LEDGER[name] for side in ("switch", "bank") for name in MATCHING_COLUMNS},
 }
-_SUMMARY = {**REFERENCE, **{n: kind for n, kind in _PER_SIDE.items() if not n.endswith("_utr")}}
-_ITEM = {**REFERENCE, "outcome": "string", **_PER_SIDE}
 
 
 class OpenItems:
@@ -91,7 +93,8 @@ class IncrementalMatches:
     TYPES = {**REFERENCE, **MATCH, "first_load": "bigint", "withdrawn_in": "bigint"}
 
     def __init__(self, spark: SparkSession, path: str, rule: FuzzyRule = DEFAULT_RULE):
-        self.references = AppendTable(spark, f"{path}/references", _SUMMARY)
+        summary_types = dict(exact.summarize_references(read_parquet(spark, _RECORD)).dtypes)
+        self.references = AppendTable(spark, f"{path}/references", summary_types)
         self.open_items = OpenItems(spark, f"{path}/open_items", rule)
         self.table = KeyedTable(spark, f"{path}/matches", self.TYPES, self.COUPLE)
 

@@ -1,6 +1,6 @@
 """The calendar of the book, and the inputs that many queries start from."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,30 +14,36 @@ from ledgermatch.sources.workspace import materialize
 
 AS_OF = date(2025, 3, 31)
 
+# What it takes to compare residuals by their references, and by their amounts, payees and dates.
+REFERENCE_COLUMNS = ("record_id", "utr", "amount_minor")
+CELL_COLUMNS = (*REFERENCE_COLUMNS, "counterparty", "settlement_date")
+
 
 def records(spark: SparkSession, data_dir: str, types: Mapping[str, str] = LEDGER) -> DataFrame:
     """The rows of both ledgers, with their side."""
     return exact.both_sides(*read_ledgers(spark, data_dir, types), types)
 
 
-def matching_records(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The columns of `records` that matching needs, and those named in `carry`."""
-    return exact.both_sides(*read_ledgers(spark, data_dir), [*exact.MATCHING_COLUMNS, *carry])
+def matching_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of `records` that matching needs."""
+    return exact.both_sides(*read_ledgers(spark, data_dir), exact.MATCHING_COLUMNS)
 
 
-def items(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The result of the exact pass, with the `carry` columns kept for both sides."""
-    return exact.exact_pass(matching_records(spark, data_dir, carry))
+def items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result of the exact pass."""
+    return exact.exact_pass(matching_records(spark, data_dir))
 
 
-def residuals(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
-    """The rows that the exact pass leaves over, computed once."""
-    return materialize(exact.lone_records(matching_records(spark, data_dir, carry)))
+def residuals(
+    spark: SparkSession, data_dir: str, columns: Iterable[str] = exact.MATCHING_COLUMNS
+) -> DataFrame:
+    """The rows that the exact pass leaves over, computed once and with the named columns only."""
+    return materialize(exact.lone_records(records(spark, data_dir).selectExpr("side", *columns)))
 
 
-def missing_records(spark: SparkSession, data_dir: str, carry: Sequence[str] = ()) -> DataFrame:
+def missing_records(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
     """The rows that the fuzzy pass leaves over as well."""
-    return fuzzy_residuals(residuals(spark, data_dir, carry))
+    return fuzzy_residuals(residuals(spark, data_dir, columns))
 
 
 def reconciliation(

@@ -9,7 +9,9 @@ from ledgermatch.schema import LEDGER, MISMATCH_CLASSES, MISSING_CLASSES
 from ledgermatch.sources.versions import save_table
 from ledgermatch.sources.workspace import work_folder
 
-_UNMATCHED_COLUMNS = ("currency", "txn_time")
+
+def _nameless_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    return exact.exact_pass(book.matching_records(spark, data_dir).drop("counterparty"))
 
 
 def _fuzzy_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +36,7 @@ def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One exception for each reference that is repeated on one side or both."""
-    return classify.exception_rows(book.items(spark, data_dir).where("outcome = 'DUPLICATE'"))
+    return classify.exception_rows(_nameless_items(spark, data_dir).where("outcome = 'DUPLICATE'"))
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +64,7 @@ def exact_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mismatch_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs that differ in amount, status or settlement date."""
-    differing = book.items(spark, data_dir).where(one_of("outcome", MISMATCH_CLASSES))
+    differing = _nameless_items(spark, data_dir).where(one_of("outcome", MISMATCH_CLASSES))
     return classify.exception_rows(differing)
 
 
@@ -78,7 +80,7 @@ def fuzzy_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every unpaired row, how many rows of the other side could be its damaged counterpart."""
-    decided = fuzzy.fuzzy_pass(book.residuals(spark, data_dir))
+    decided = fuzzy.fuzzy_pass(book.residuals(spark, data_dir, book.CELL_COLUMNS))
     return decided.selectExpr("side", "record_id", "candidates", "same_day_candidates")
 
 
@@ -105,12 +107,13 @@ def ambiguous_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def consumed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpaired records that have a candidate, and so are not reported missing."""
-    return fuzzy.consumed_records(book.residuals(spark, data_dir)).selectExpr("side", "record_id")
+    residuals = book.residuals(spark, data_dir, book.CELL_COLUMNS)
+    return fuzzy.consumed_records(residuals).selectExpr("side", "record_id")
 
 
 def fuzzy_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger rows that are left over after all passes."""
-    return book.missing_records(spark, data_dir, _UNMATCHED_COLUMNS).selectExpr("side", *LEDGER)
+    return book.missing_records(spark, data_dir, LEDGER)
 
 
 def missing_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:

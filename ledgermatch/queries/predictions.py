@@ -59,4 +59,5 @@ def settlement_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unlabelled_match_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly agreement in each field suggests that two unpaired records are one payment."""
-    return match_weights.match_weights(exact.lone_records(book.records(spark, data_dir)))
+    records = book.records(spark, data_dir).drop("record_id", "txn_id", "txn_time")
+    return match_weights.match_weights(exact.lone_records(records))

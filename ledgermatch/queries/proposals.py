@@ -8,6 +8,8 @@ from ledgermatch.recovery import aliases, cases, closest_first, netting, referen
 from ledgermatch.recovery.near_misses import near_misses
 from ledgermatch.schema import ARRIVING_LEDGER
 
+_NETTING_COLUMNS = (*book.CELL_COLUMNS, "status", "currency")
+
 
 def duplicate_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-to-one pairs among the quarantined rows, which leave only surplus copies to look at."""
@@ -21,47 +23,49 @@ def split_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each unsettled attempt, the unexplained bank rows that miss only by date or amount."""
-    return near_misses(book.missing_records(spark, data_dir))
+    return near_misses(book.missing_records(spark, data_dir, book.CELL_COLUMNS))
 
 
 def canonical_reference_pass(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover rows whose references differ only in case, padding or punctuation."""
-    return references.canonical_pairs(exact.lone_records(book.records(spark, data_dir)))
+    records = book.matching_records(spark, data_dir).drop("txn_id", "counterparty")
+    return references.canonical_pairs(exact.lone_records(records))
 
 
 def truncated_reference_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bank references that were cut short, traced to the switch references that they begin."""
-    return references.truncated_pairs(book.residuals(spark, data_dir))
+    return references.truncated_pairs(book.residuals(spark, data_dir, book.REFERENCE_COLUMNS))
 
 
 def reference_typo_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leftover rows whose references are within two typing errors of each other."""
-    return typos.typo_pairs(book.residuals(spark, data_dir), max_edits=2)
+    return typos.typo_pairs(book.residuals(spark, data_dir, book.REFERENCE_COLUMNS), max_edits=2)
 
 
 def netted_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bank payouts that equal the sum of all of a payee's unpaired payments of that day."""
-    return netting.netted_settlements(book.residuals(spark, data_dir, ["currency"]))
+    return netting.netted_settlements(book.residuals(spark, data_dir, _NETTING_COLUMNS))
 
 
 def partial_netting_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unmatched payouts as sums of some of the payee's unmatched payments of nearby days."""
-    return netting.partial_netting(book.missing_records(spark, data_dir, ["currency", "txn_time"]))
+    missing = book.missing_records(spark, data_dir, [*_NETTING_COLUMNS, "txn_time"])
+    return netting.partial_netting(missing)
 
 
 def ambiguity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contested records grouped into cases, so that one person sees all the rows that compete."""
-    return cases.ambiguity_clusters(book.residuals(spark, data_dir))
+    return cases.ambiguity_clusters(book.residuals(spark, data_dir, book.CELL_COLUMNS))
 
 
 def closest_first_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-to-one resolution of the candidates, by closest date and then lowest id."""
-    return closest_first.closest_first_pairing(book.residuals(spark, data_dir))
+    return closest_first.closest_first_pairing(book.residuals(spark, data_dir, book.CELL_COLUMNS))
 
 
 def ambiguity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records and money in each case that stay unmatched under the best possible pairing."""
-    return cases.ambiguity_shortfall(exact.lone_records(book.records(spark, data_dir)))
+    return cases.ambiguity_shortfall(book.residuals(spark, data_dir, book.CELL_COLUMNS))
 
 
 def counterparty_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:

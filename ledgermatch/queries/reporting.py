@@ -13,18 +13,19 @@ LOOSER_RULE = FuzzyRule(max_days=3, prefix_length=12)
 
 
 def _at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    return queue.exceptions_at_risk(book.reconciliation(spark, data_dir, [queue.STAKE]))
+    return queue.exceptions_at_risk(book.reconciliation(spark, data_dir, ["currency"]))
 
 
 def rule_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many payments each of twelve fuzzy settings rescues, mismatches or leaves open."""
-    residuals = exact.lone_records(book.records(spark, data_dir))
+    residuals = exact.lone_records(book.matching_records(spark, data_dir))
     return tuning.rule_sensitivity(residuals, max_days=(0, 1, 2, 3), prefix_lengths=(8, 16, 24))
 
 
 def rule_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records whose result would change under `LOOSER_RULE`."""
-    return tuning.rule_change_impact(book.residuals(spark, data_dir), DEFAULT_RULE, LOOSER_RULE)
+    residuals = book.residuals(spark, data_dir, book.CELL_COLUMNS)
+    return tuning.rule_change_impact(residuals, DEFAULT_RULE, LOOSER_RULE)
 
 
 def fuzzy_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,5 +108,5 @@ def unpaired_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def settlement_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Settlement delay by currency and hour of payment, which exposes the bank's cut-off times."""
-    items = book.items(spark, data_dir, ["currency", "txn_time"])
+    items = exact.exact_pass(book.records(spark, data_dir).drop("counterparty"))
     return timing.lag_profile(exact.exact_pairs(items))

@@ -9,9 +9,6 @@ from ledgermatch.operators.reconciliation import Reconciliation
 from ledgermatch.schema import EXCEPTION, EXCEPTION_CLASSES
 from ledgermatch.sources.workspace import materialize
 
-# A record's money. The id leads, so that of repeated rows the one with the least id supplies it.
-STAKE = "struct(record_id, currency, amount_minor) AS stake"
-
 _AGING_COLUMNS = ("severity", "exception_class", "aging_bucket")
 _AGING_LEVELS = (_AGING_COLUMNS, _AGING_COLUMNS[:2], ["severity"], ["aging_bucket"], [])
 
@@ -45,17 +42,18 @@ def aging_report(exceptions: DataFrame) -> DataFrame:
 
 
 def exceptions_at_risk(result: Reconciliation) -> DataFrame:
-    """The exceptions with their `currency` and `at_risk_minor`; `result` must carry `STAKE`.
+    """The exceptions with their `currency` and `at_risk_minor`; `result` must carry `currency`.
 
     Both are those of the switch record that an exception names, or else of its bank record. Where
     the two sides dispute an amount, only the difference is at risk.
     """
-    named = "coalesce(switch_stake, bank_stake)"
-    disputed = "switch_stake.amount_minor - bank_stake.amount_minor"
-    return result.exceptions(keep=["switch_stake", "bank_stake"]).selectExpr(
+    named = "if(switch_record_id IS NULL, bank_{0}, switch_{0})".format
+    disputed = "switch_amount_minor - bank_amount_minor"
+    money = ["switch_currency", "bank_currency", "switch_amount_minor", "bank_amount_minor"]
+    return result.exceptions(keep=money).selectExpr(
         *EXCEPTION,
-        f"{named}.currency AS currency",
-        f"""abs(if(exception_class = 'AMOUNT_MISMATCH', {disputed}, {named}.amount_minor))
+        f"{named('currency')} AS currency",
+        f"""abs(if(exception_class = 'AMOUNT_MISMATCH', {disputed}, {named("amount_minor")}))
             AS at_risk_minor""",
     )
 

@@ -3,10 +3,12 @@
 import json
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgermatch.schema import ddl
 
+ZSTD_LEVEL = 1
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop filesystem of a path, and the path as that filesystem takes it."""
@@ -67,9 +69,17 @@ def read_report(spark: SparkSession, path: str, types: Mapping[str, str]) -> Dat
     return spark.read.json(path, schema=ddl(types), multiLine=True, mode="FAILFAST")
 
 
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A ZSTD writer that builds no dictionaries for ids and references, which hardly repeat."""
+    unique = (name for name in frame.columns if name.endswith(("_id", "utr", "_hash")))
+    options = {f"parquet.enable.dictionary#{name}": False for name in unique}
+    options["parquet.compression.codec.zstd.level"] = ZSTD_LEVEL
+    return frame.write.options(compression="zstd", **options)
+
+
 def write_parquet(frame: DataFrame, path: str, append: bool = False) -> None:
     """Write ZSTD Parquet to a new path, or add to one. An empty frame keeps its schema."""
-    frame.write.parquet(path, mode="append" if append else "errorifexists", compression="zstd")
+    parquet_writer(frame).parquet(path, mode="append" if append else "errorifexists")
 
 
 def write_ordered(frame: DataFrame, path: str, order: Sequence[str]) -> None:
@@ -84,7 +94,7 @@ def write_apart(frame: DataFrame, condition: str, true_path: str, false_path: st
     """
     spark, parts = frame.sparkSession, f"{false_path}-parts"
     flagged = frame.selectExpr("*", f"({condition}) IS TRUE AS part")
-    flagged.write.partitionBy("part").parquet(parts, compression="zstd")
+    parquet_writer(flagged).partitionBy("part").parquet(parts)
     for value, path in (("true", true_path), ("false", false_path)):
         filesystem, part = locate(spark, f"{parts}/part={value}")
         filesystem.mkdirs(part)

@@ -167,13 +167,13 @@ class DatedTable:
         revision = uuid.uuid4().hex[:12]
         revisions = self._revisions()
         if filled:
-            (
+            revised = (
                 rows.where(one_of(self.column, filled))
                 .selectExpr(*self.types, f"{literal(revision)} AS revision")
                 .hint("rebalance", self.column)
-                .write.partitionBy(self.column, "revision")
-                .parquet(self.path, mode="append", compression="zstd")
             )
+            writer = files.parquet_writer(revised).partitionBy(self.column, "revision")
+            writer.parquet(self.path, mode="append")
         revisions.update({day.isoformat(): revision for day in filled})
         for day in emptied:
             revisions.pop(day.isoformat(), None)

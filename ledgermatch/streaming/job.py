@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgermatch.operators.exact import both_sides
 from ledgermatch.schema import ARRIVING_LEDGER, ddl
 from ledgermatch.session import default_settings, run_together
+from ledgermatch.sources.files import write_parquet
 from ledgermatch.sources.ledgers import arrival_periods
 from ledgermatch.sources.workspace import short_lived_stages
 
@@ -93,7 +94,7 @@ class StreamJob(ABC):
 
     def deliver(self, source: str, rows: DataFrame) -> None:
         """Put rows into a source's inbox as new files."""
-        rows.selectExpr(*self.sources[source]).write.parquet(self.inboxes[source], mode="append")
+        write_parquet(rows.selectExpr(*self.sources[source]), self.inboxes[source], append=True)
 
     def backfill(self, cut_offs: Sequence[date], **tables: DataFrame) -> DataFrame:
         """Take in stored tables, one period of arrival at a time, and return the result."""

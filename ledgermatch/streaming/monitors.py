@@ -5,10 +5,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import aggregate, union_all
-from ledgermatch.functions.rules import pair_outcome, side_totals
-from ledgermatch.operators.exact import REFERENCE_KEY, summarize_references
+from ledgermatch.functions.rules import SIDE_ROWS, pair_outcome, side_totals
+from ledgermatch.operators.exact import REFERENCE_HASH, REFERENCE_KEY
 from ledgermatch.plans.stores import LedgerStore
-from ledgermatch.schema import ARRIVING_LEDGER, CORRECTION
+from ledgermatch.schema import ARRIVING_LEDGER, CORRECTION, SIDES
 from ledgermatch.sources.tables import KeyedTable
 from ledgermatch.streaming.job import StreamJob
 
@@ -49,10 +49,16 @@ class ReferenceState(LiveAggregate):
     }
 
     def stream(self) -> DataFrame:
-        compared = ("amount_minor", "status", "settlement_date")
-        records = super().stream().selectExpr("side", "utr", *compared, "received_at")
-        references = summarize_references(
-            records.where("utr IS NOT NULL"),
+        compared = (
+            f"min({name}) FILTER (WHERE side = '{side}') AS {side.lower()}_{name}"
+            for side in SIDES
+            for name in ("amount_minor", "status", "settlement_date")
+        )
+        references = aggregate(
+            super().stream().where("utr IS NOT NULL"),
+            [REFERENCE_HASH, "utr"],
+            *SIDE_ROWS,
+            *compared,
             "min(received_at) AS first_seen",
             "max(received_at) AS last_seen",
         )

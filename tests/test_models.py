@@ -11,6 +11,7 @@ from ledgermatch.models import forecast, logistic, match_weights
 from ledgermatch.queries import book, predictions, reporting
 from ledgermatch.queries.runs_sql import MATCHES
 from ledgermatch.reports.audit import audit_sample
+from ledgermatch.schema import LEDGER
 from tests.support import day, dicts, frame, record, run_sql, tuples
 
 # Each scoring query, with its label, its score, and the least area under the curve it must reach.
@@ -106,7 +107,7 @@ def test_weights_recover_how_often_true_couples_agree(spark):
 
 def test_weights_of_the_book_agree_with_its_withheld_payment_ids(spark, large_book):
     fields = {"txn_id": "txn_id", **match_weights.FIELDS}
-    unpaired = book.residuals(spark, large_book, ["currency"]).where("txn_id IS NOT NULL")
+    unpaired = book.residuals(spark, large_book, LEDGER).where("txn_id IS NOT NULL")
     rows = match_weights.comparable_values(unpaired, fields).toPandas()
     true = rows[rows.side == "SWITCH"].merge(rows[rows.side == "BANK"], on="txn_id")
     weights = dicts(predictions.unlabelled_match_weights(spark, large_book))
