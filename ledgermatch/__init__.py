@@ -5,7 +5,7 @@ from ledgermatch.operators.injection import DEFAULT_RATES, DefectPlan, inject_de
 from ledgermatch.operators.reconciliation import Reconciliation, reconcile
 from ledgermatch.operators.summary import summarize
 from ledgermatch.operators.verification import verify
-from ledgermatch.plans.jobs import current_run, inject_job, run_job, verify_job
+from ledgermatch.plans.jobs import current_run, inject_job, publish_run, run_job, verify_job
 from ledgermatch.session import build_session
 from ledgermatch.sources.ledgers import normalize_ledger, read_ledgers, scan_ledger
 
@@ -19,6 +19,7 @@ __all__ = [
     "inject_defects",
     "inject_job",
     "normalize_ledger",
+    "publish_run",
     "read_ledgers",
     "reconcile",
     "run_job",

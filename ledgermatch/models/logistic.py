@@ -39,7 +39,7 @@ def train(examples: DataFrame, features: Mapping[str, str], label: str, path: st
     patterns = aggregate(rows, rows.columns, "double(count(*)) AS weight")
     # Half an example of each kind keeps the fit defined when the history lacks one, or is empty.
     prior = spark.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    # A fixed order of summation makes the fit repeatable to the last bit.
+    # The patterns are few at any scale, and summing them in one order makes the fit repeatable.
     ordered = union_all(patterns, prior).repartition(1).sortWithinPartitions(*patterns.columns)
     estimator = LogisticRegression(
         weightCol="weight", regParam=PENALTY, standardization=False, maxIter=40, tol=1e-4

@@ -103,17 +103,27 @@ def run_job(
     rule: FuzzyRule = DEFAULT_RULE,
     *,
     input_folder: str | None = None,
+) -> dict:
+    """`publish_run` for the two ledger files in `input_folder`, by default the root's own."""
+    ledgers = read_ledgers(spark, input_folder or f"{root}/{INPUT_FOLDER}")
+    return publish_run(*ledgers, root, as_of, rule)
+
+
+def publish_run(
+    switch: DataFrame,
+    bank: DataFrame,
+    root: str,
+    as_of: date | None = None,
+    rule: FuzzyRule = DEFAULT_RULE,
     on_saved: Callable[[str], None] = lambda name: None,
 ) -> dict:
-    """Reconcile the two ledger files, publish the results under `root`, and return the summary.
+    """Reconcile two normalized ledgers, publish the results under `root`, and return the summary.
 
     Args:
         as_of: the date to which exceptions are aged; today by default.
-        input_folder: where the ledgers are, if not in the root's own input folder.
         on_saved: called with the name of each output file once it is written.
     """
-    started, as_of = time.monotonic(), as_of or date.today()
-    switch, bank = read_ledgers(spark, input_folder or f"{root}/{INPUT_FOLDER}")
+    spark, started, as_of = switch.sparkSession, time.monotonic(), as_of or date.today()
     items = exact.exact_pass(exact.both_sides(switch, bank, exact.MATCHING_COLUMNS))
     with VersionedFolder(spark, f"{root}/{OUTPUT_FOLDER}").publish() as folder:
         agreed, unmatched = _save_exact_matches(items, folder)

@@ -48,6 +48,7 @@ class ProvisionalMatches(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.arrivals.append(number, batch)
+        # At most one value per calendar day, which lets the scan skip the files of other days.
         days = [day for (day,) in arrived.selectExpr("settlement_date").distinct().collect()]
         earlier = self.arrivals.read(through=number - 1).where(one_of("settlement_date", days))
         # New rows meet all earlier ones. Within the batch, only the switch row looks for the other.

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgermatch import current_run, inject_job, run_job, verify_job
+from ledgermatch import current_run, inject_job, publish_run, run_job, verify_job
 from ledgermatch.cli import main
 from ledgermatch.plans import jobs
 from ledgermatch.schema import DEFECT_CLASSES, EXCEPTION, MATCH
@@ -91,7 +91,7 @@ def test_stopped_run_replaces_nothing_and_a_finished_one_everything(spark, tmp_p
         raise InterruptedError
 
     with pytest.raises(InterruptedError):
-        run_job(spark, root, input_folder=later, on_saved=stop)
+        publish_run(*ledgers(spark, AGREEING), root, on_saved=stop)
     assert current_run(spark, root) == first
     assert (first.matches().count(), first.verification().count()) == (0, 1)
 

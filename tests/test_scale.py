@@ -3,16 +3,18 @@
 import re
 
 import pytest
+from pyspark import TaskContext
 
-from ledgermatch import reconcile
+from ledgermatch import current_run, publish_run, read_ledgers, reconcile
 from ledgermatch.distributed import skew
 from ledgermatch.operators import exact, fuzzy
 from ledgermatch.queries import book, matching
+from ledgermatch.queries.runs_sql import EXCEPTIONS
 from ledgermatch.recovery.cases import ambiguity_shortfall
 from ledgermatch.recovery.closest_first import closest_first_pairing
 from ledgermatch.reports.accounting import with_outcomes
 from ledgermatch.session import default_settings
-from tests.support import tuples
+from tests.support import assert_equals_sql, tuples
 
 LOOK_ALIKES = 20_000
 
@@ -134,3 +136,18 @@ def test_hot_reference_gives_one_exception(spark):
     result = reconcile(*(look_alikes(spark, side, placeholder) for side in ("SWITCH", "BANK")))
     assert tuples(result.exceptions(), "exception_class", "side") == {("DUPLICATE", "BOTH"): 1}
     assert result.matches().count() == 2 * LOOK_ALIKES // 3
+
+
+def test_failed_tasks_change_nothing_and_executors_keep_nothing(spark, odd_book, tmp_path):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("task lost by the test")
+
+    flaky = (
+        ledger.mapInArrow(fail_first_attempt, ledger.schema)
+        for ledger in read_ledgers(spark, odd_book)
+    )
+    publish_run(*flaky, str(tmp_path), book.AS_OF)
+    assert_equals_sql(current_run(spark, str(tmp_path)).exceptions(), EXCEPTIONS, odd_book)
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
