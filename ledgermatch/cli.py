@@ -2,7 +2,7 @@
 
 import argparse
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from pkgutil import resolve_name
 
@@ -35,7 +35,8 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
 def _inject(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn a table of clean payments into two damaged ledgers and their labels."""
     payments = spark.read.parquet(options.payments)
-    _show(jobs.inject_job(payments, options.root, options.seed, dict(options.rate)))
+    rates = {defect_class: float(rate) for defect_class, rate in options.rate}
+    _show(jobs.inject_job(payments, options.root, options.seed, rates))
     return 0
 
 
@@ -45,16 +46,29 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
-def _class_rate(text: str) -> tuple[str, float]:
-    defect_class, _, rate = text.partition("=")
-    return defect_class, float(rate)
+def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Run a streaming job on the files that have arrived, or keep it running at an interval."""
+    job = options.job(spark, options.folder, inboxes=dict(options.inbox))
+    if options.every:
+        job.start(processingTime=options.every).awaitTermination()
+    else:
+        job.catch_up()
+    return 0
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
-def _named_query(name: str):
-    try:
-        return resolve_name(f"ledgermatch.queries.{name}")
-    except (AttributeError, ValueError):
-        raise argparse.ArgumentTypeError(f"there is no query {name!r}") from None
+def _member_of(package: str) -> Callable[[str], Callable]:
+    def find(name: str) -> Callable:
+        try:
+            return resolve_name(f"ledgermatch.{package}.{name}")
+        except (AttributeError, ValueError):
+            raise argparse.ArgumentTypeError(f"ledgermatch.{package} has no {name}") from None
+
+    return find
 
 
 def _arguments() -> argparse.ArgumentParser:
@@ -81,12 +95,20 @@ def _arguments() -> argparse.ArgumentParser:
     inject.add_argument("root")
     inject.add_argument("--payments", required=True, help="Parquet table of clean payments")
     inject.add_argument("--seed", type=int, required=True)
-    inject.add_argument("--rate", type=_class_rate, action="append", default=[], metavar="CLASS=R")
+    inject.add_argument("--rate", type=_assignment, action="append", default=[], metavar="CLASS=R")
 
     query = command("query", _query)
-    query.add_argument("query", type=_named_query, help="for example reporting.balance_proof")
+    query.add_argument("query", type=_member_of("queries"), help="such as reporting.balance_proof")
     query.add_argument("--tables", required=True, help="folder of the input tables")
     query.add_argument("--output", required=True, help="a path that does not exist yet")
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", type=_member_of("streaming"), help="such as alerts.OverdueAlerts")
+    stream.add_argument("folder", help="where the job keeps its tables and its checkpoint")
+    stream.add_argument(
+        "--inbox", type=_assignment, action="append", default=[], metavar="SOURCE=FOLDER"
+    )
+    stream.add_argument("--every", help="an interval such as '5 minutes'")
     return program
 
 

@@ -8,6 +8,7 @@ from ledgermatch.functions.rules import payee
 from ledgermatch.models import logistic
 from ledgermatch.sources import files
 from ledgermatch.sources.versions import VersionedFolder
+from ledgermatch.sources.workspace import materialize
 
 # A payee's record is weighed against this many late payments' worth of ordinary behaviour.
 PRIOR_LATE_PAYMENTS = 1
@@ -45,13 +46,10 @@ def _with_history(rows: DataFrame, folder: str) -> DataFrame:
 
 def train(labelled: DataFrame, path: str) -> None:
     """Publish each payee's record of lateness, and a model that weighs it with the row's values."""
-    late_share = labelled.selectExpr("coalesce(avg(int(labelled_late)), 0)").first()[0]
-    history = aggregate(
-        labelled,
-        [f"{payee()} AS payee"],
-        "count_if(labelled_late) AS late_rows",
-        f"count(*) * {late_share}D AS expected_late_rows",
-    )
+    tallies = ("count_if(labelled_late) AS late_rows", "count(*) AS all_rows")
+    payees = materialize(aggregate(labelled, [f"{payee()} AS payee"], *tallies))
+    late_share = payees.selectExpr("sum(late_rows) / sum(all_rows)").scalar()
+    history = payees.withColumn("expected_late_rows", payees["all_rows"] * late_share)
     with VersionedFolder(labelled.sparkSession, path).publish() as folder:
         files.write_parquet(history, f"{folder}/payees")
         # A row's own label is taken out of its payee's record, as it will be for rows to be scored.

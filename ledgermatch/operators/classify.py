@@ -24,16 +24,21 @@ IS_EXCEPTION = f"""{one_of("outcome", EXCEPTION_CLASSES)}
 _STATED_ONCE = ("amount_minor", "status", "counterparty")
 
 
+def _reported(name: str) -> str:
+    """The switch's value, for which the bank's stands in only where there is no pair."""
+    either = f"coalesce(switch_{name}, bank_{name})"
+    return f"if(outcome IN ('DUPLICATE', 'MISSING_IN_SWITCH'), {either}, switch_{name})"
+
+
 def to_match_layout(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Items of any outcome in the columns of the match table; only matches have a `match_reason`.
 
     Unprefixed values are the switch's, unless there is only a bank record.
     """
+    own = "if(switch_record_id IS NULL, bank_{0}, switch_{0})".format
     derived = {
-        **{
-            name: f"if(switch_record_id IS NULL, bank_{name}, switch_{name})"
-            for name in ("txn_id", *_STATED_ONCE)
-        },
+        **{name: own(name) for name in _STATED_ONCE},
+        "txn_id": _reported("txn_id"),
         "match_reason": translated("outcome", MATCH_REASONS),
         "detected_class": """CASE outcome
             WHEN 'EXACT_MATCH' THEN NULL
@@ -66,14 +71,9 @@ def exception_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     `side` is where the fault lies: the absent side of a missing row, the repeating side of a
     duplicate, and otherwise BOTH. Repeated null references are always filed under BANK.
     """
-
-    def reported(name: str) -> str:
-        return f"""if(outcome IN ('DUPLICATE', 'MISSING_IN_SWITCH'),
-            coalesce(switch_{name}, bank_{name}), switch_{name}) AS {name}"""
-
     return items.where(IS_EXCEPTION).selectExpr(
         *keep,
-        reported("txn_id"),
+        f"{_reported('txn_id')} AS txn_id",
         "switch_record_id",
         "bank_record_id",
         "switch_utr",
@@ -84,7 +84,7 @@ def exception_rows(items: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
             WHEN outcome = 'MISSING_IN_SWITCH' THEN 'SWITCH'
             WHEN outcome = 'DUPLICATE' AND switch_utr IS NOT NULL THEN 'SWITCH'
             ELSE 'BANK' END AS side""",
-        reported("settlement_date"),
+        f"{_reported('settlement_date')} AS settlement_date",
         f"{translated('outcome', EXCEPTION_DETAILS)} AS detail",
     )
 

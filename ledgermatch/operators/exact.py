@@ -13,7 +13,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import aggregate, one_of
+from ledgermatch.functions.expressions import aggregate, one_of, over
 from ledgermatch.functions.rules import pair_outcome
 from ledgermatch.schema import BANK, LEDGER, MISSING_CLASSES, SWITCH
 
@@ -69,14 +69,24 @@ def summarize_references(records: DataFrame, scope: Sequence[str] = ()) -> DataF
     return aggregate(keyed, [*REFERENCE_KEY, *scope], *measures)
 
 
-def merge_summaries(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Combine the summaries that separate sets of rows gave for the same references."""
-    measures = (
-        f"{'sum' if name.endswith('_rows') else 'min'}({name}) AS {name}"
+def _merged(summaries: DataFrame, window: str = "") -> list[str]:
+    return [
+        f"{'sum' if name.endswith('_rows') else 'min'}({name}) {window} AS {name}"
         for name in summaries.columns
         if name.startswith(("switch_", "bank_"))
-    )
-    return aggregate(summaries, [*REFERENCE_KEY, *scope], *measures)
+    ]
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine the summaries that separate sets of rows gave for the same references."""
+    return aggregate(summaries, REFERENCE_KEY, *_merged(summaries))
+
+
+def running_summaries(summaries: DataFrame, period: str) -> DataFrame:
+    """Merge each period's summary with those before it. It holds until `next_period`, if any."""
+    so_far = over(REFERENCE_KEY, period, "ROWS UNBOUNDED PRECEDING")
+    following = f"lead({period}) {over(REFERENCE_KEY, period)} AS next_period"
+    return summaries.selectExpr(*REFERENCE_KEY, period, following, *_merged(summaries, so_far))
 
 
 def classify_references(summaries: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -112,7 +122,7 @@ def classify_references(summaries: DataFrame, scope: Sequence[str] = ()) -> Data
 
 def exact_pass(records: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One item per reference of `both_sides` records; see `classify_references`."""
-    return classify_references(summarize_references(records, scope=scope), scope)
+    return classify_references(summarize_references(records, scope), scope)
 
 
 def exact_pairs(items: DataFrame) -> DataFrame:

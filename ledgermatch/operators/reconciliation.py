@@ -40,6 +40,13 @@ class Reconciliation:
         """The matches that were rescued despite a damaged reference."""
         return classify.match_rows(self.contested, self.scope)
 
+    def detections(self) -> DataFrame:
+        """The `txn_id` and `defect_class` of every rescued match and every exception."""
+        reported = self.contested.where(f"{classify.IS_MATCH} OR {classify.IS_EXCEPTION}")
+        return classify.to_match_layout(reported, self.scope).selectExpr(
+            *self.scope, "txn_id", "detected_class AS defect_class"
+        )
+
     def match_counts(self) -> DataFrame:
         """The `switch_rows` and `match_rows` of each scope, without reading the exact matches.
 
@@ -77,17 +84,19 @@ def reconcile(
         rule: the tolerances of the fuzzy pass.
         scope: columns that split the rows into reconciliations that never meet.
         carry: further ledger columns to keep in the items, which saves joining back.
-        store_matches: whether to store the exact matches as well. Turn it off if they are not
-            needed: asking for them still works, but reads the ledgers again.
+        store_matches: whether to store the whole result. Turn it off for a single look at the
+            exceptions: the exact matches are then not kept, and asking for them reads the ledgers
+            again.
     """
     records = exact.both_sides(switch, bank, [*scope, *exact.MATCHING_COLUMNS, *carry])
     items = exact.exact_pass(records, scope)
     if store_matches:
         agreed, unmatched = stage_apart(items, IS_EXACT_MATCH)
+        contested = materialize(decide_residuals(unmatched, rule, scope))
     else:
         agreed = items.where(IS_EXACT_MATCH)
         unmatched = materialize(items.where(f"NOT {IS_EXACT_MATCH}"))
-    contested = materialize(decide_residuals(unmatched, rule, scope))
+        contested = decide_residuals(unmatched, rule, scope)
     return Reconciliation(records, agreed, contested, as_of or date.today(), scope)
 
 

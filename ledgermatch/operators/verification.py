@@ -16,9 +16,9 @@ CLASS_SCORES = {
 }
 
 
-def detections(matches: DataFrame, exceptions: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def detections(matches: DataFrame, exceptions: DataFrame) -> DataFrame:
     """The `txn_id` and `defect_class` of every output row that reports a defect."""
-    columns = [*scope, "txn_id", "detected_class AS defect_class"]
+    columns = ("txn_id", "detected_class AS defect_class")
     both = matches.selectExpr(*columns).union(exceptions.selectExpr(*columns))
     return both.where("defect_class IS NOT NULL")
 

@@ -17,7 +17,7 @@ from ledgermatch.operators.injection import (
     apply_defects,
     assign_defects,
 )
-from ledgermatch.operators.reconciliation import Reconciliation, reconcile
+from ledgermatch.operators.reconciliation import reconcile
 from ledgermatch.schema import DEFECT_CLASSES
 from ledgermatch.sources.versions import save_table
 from ledgermatch.sources.workspace import materialize
@@ -47,11 +47,6 @@ def _damage(payments: DataFrame, plans: Sequence[DefectPlan]) -> tuple[LabelledL
     return apply_defects(assign_defects(payments, plans, count), _CASE), count
 
 
-def _verdicts(labels: DataFrame, result: Reconciliation) -> DataFrame:
-    detected = verification.detections(result.fuzzy_matches(), result.exceptions(), _CASE)
-    return verification.verdicts(labels, detected, _CASE)
-
-
 def regression_suite(
     payments: DataFrame,
     cases: Sequence[tuple[str, DefectPlan]] = REGRESSION_CASES,
@@ -60,7 +55,8 @@ def regression_suite(
     """Inject, reconcile and score each named case. The payments must be fit for injection."""
     damaged, count = _damage(payments, [plan for _, plan in cases])
     result = reconcile(damaged.switch, damaged.bank, rule=rule, scope=_CASE, store_matches=False)
-    scores = verification.confusion_counts(_verdicts(damaged.manifest, result), _CASE)
+    judged = verification.verdicts(damaged.manifest, result.detections(), _CASE)
+    scores = verification.confusion_counts(judged, _CASE)
     lines = report_lines(payments.sparkSession, plan_no=range(len(cases))).where(f"{count} > 0")
     figures = ("expected", "true_positives", "false_positives", "match_rows")
     totals = (f"coalesce(sum({name}), 0) AS {name}" for name in figures)
@@ -105,6 +101,6 @@ def rate_sweep(
         plan_no=range(len(plans)),
         defect_class=[*DEFECT_CLASSES, "AMBIGUOUS"],
     )
-    judged = union_all(_verdicts(labels, result), lines)
+    judged = union_all(verification.verdicts(labels, result.detections(), _CASE), lines)
     counts = verification.confusion_counts(judged, [rate, "defect_class"])
     return verification.with_precision_recall(counts)

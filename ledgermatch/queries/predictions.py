@@ -30,7 +30,7 @@ def learned_pair_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_settlement_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each recent switch row settles late, learned from older labelled rows."""
     tables = (read_table(spark, data_dir, name) for name in ("switch_ledger", "defect_manifest"))
-    labelled = materialize(late_risk.with_labels(*tables))
+    labelled = late_risk.with_labels(*tables)
     is_past, model = received_before(HOLD_OUT_FROM), work_folder(spark, "model")
     late_risk.train(labelled.where(is_past), model)
     scored = late_risk.score(labelled.where(f"NOT {is_past}"), model)

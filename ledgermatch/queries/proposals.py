@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.operators import duplicates, exact
 from ledgermatch.queries import book
-from ledgermatch.recovery import aliases, cases, closest_first, netting, references, typos
+from ledgermatch.recovery import aliases, cases, closest_first, links, netting, references, typos
 from ledgermatch.recovery.near_misses import near_misses
 from ledgermatch.schema import ARRIVING_LEDGER
 
@@ -71,3 +71,8 @@ def ambiguity_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 def counterparty_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that name one payee, from what the two sides call the same payments."""
     return aliases.alias_groups(book.matching_records(spark, data_dir))
+
+
+def proposed_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One review list of counterparts from all reference searches, using each record once."""
+    return links.proposed_links(book.residuals(spark, data_dir))

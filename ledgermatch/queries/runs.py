@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import union_all
-from ledgermatch.operators import classify, summary, verification
+from ledgermatch.operators import classify, summary
 from ledgermatch.plans.jobs import current_run, run_job
 from ledgermatch.queries import book
 from ledgermatch.schema import SIDES
@@ -91,8 +91,7 @@ def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment and class of every match or exception that reports a defect."""
-    result = book.reconciliation(spark, data_dir)
-    return verification.detections(result.fuzzy_matches(), result.exceptions())
+    return book.reconciliation(spark, data_dir).detections()
 
 
 def class_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Bank payouts that settle several of a payee's payments in one sum."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,39 +60,49 @@ def partial_netting(
     A payout's pool is its payee's payments in its currency, from `max_days` before it to its own
     day. There is one row per payout and payment, or one without a payment, and `finding` says:
 
-    - CUT_OFF: the payments of one day up to some time, or from some time on, make the sum.
-    - HELD_BACK: all of one day's payments but one make the sum. This and CUT_OFF are how banks
-      batch, and both are searched in pools of every size.
+    - WHOLE_DAY, BEFORE_CUT_OFF, AFTER_CUT_OFF: one day's payments make the sum, or those up to some
+      time, or those from some time on.
+    - HELD_BACK: all of one day's payments but one make the sum.
     - SUBSET: these are the fewest free payments of the pool that make the sum.
     - NO_SUBSET: no free payments of the pool make the sum.
-    - UNDETERMINED: no batch fits, and more than `subset_pool` payments are small enough to take
-      part. Among so many, a subset that made the sum would be no evidence.
+    - UNDETERMINED: more than `subset_pool` payments are small enough to take part. Among so many,
+      an arbitrary subset that made the sum would be no evidence.
+
+    The first four are how banks batch, and are searched first and in pools of every size.
     """
     rows = _nettable(missing).where("amount_minor <> 0")
     rows = stage(rows.selectExpr("side", "record_id", "amount_minor", "txn_time", *_ACCOUNT_DAY))
-    links = [stage(_batch_links(rows, max_days))]
-    while True:
-        used = links[-1].selectExpr(
-            "stack(2, 'SWITCH', switch_record_id, 'BANK', bank_record_id) AS (side, record_id)"
-        )
-        rows = stage(rows.join(used.distinct(), ["side", "record_id"], "left_anti"))
-        proposals = materialize(_propose_subsets(rows, max_days, subset_pool))
-        proposed = proposals.where("size(chosen) > 0")
-        links.append(stage(_uncontested(proposed)))
-        if proposed.join(links[-1], "bank_record_id", "left_anti").isEmpty():
-            break
-    unexplained = (
+    batched = stage(_batch_links(rows, max_days))
+    decided = union_all(batched, *_subset_findings(_unused(rows, batched), max_days, subset_pool))
+    undetermined = (
         rows.where("side = 'BANK'")
         .selectExpr("record_id AS bank_record_id", "amount_minor AS payout_minor")
-        .join(proposals, ["bank_record_id", "payout_minor"], "left")
-        .where("chosen IS NULL OR size(chosen) = 0")
-        .selectExpr(
-            "* EXCEPT (chosen)",
-            "if(chosen IS NULL, 'UNDETERMINED', 'NO_SUBSET') AS finding",
-            "0L AS netted_rows",
-        )
+        .join(decided.selectExpr("bank_record_id").distinct(), "bank_record_id", "left_anti")
     )
-    return union_all(*links, unexplained)
+    return union_all(decided, undetermined).fillna({"finding": "UNDETERMINED", "netted_rows": 0})
+
+
+def _unused(rows: DataFrame, links: DataFrame) -> DataFrame:
+    used = links.selectExpr(
+        "stack(2, 'SWITCH', switch_record_id, 'BANK', bank_record_id) AS (side, record_id)"
+    )
+    return stage(rows.join(used.distinct(), ["side", "record_id"], "left_anti"))
+
+
+def _subset_findings(rows: DataFrame, max_days: int, subset_pool: int) -> Iterator[DataFrame]:
+    """The SUBSET and NO_SUBSET rows. Only a payout that lost payments to a rival tries again."""
+    while True:
+        proposals = materialize(_propose_subsets(rows, max_days, subset_pool))
+        denied, proposed = (proposals.where(f"size(chosen) {test}") for test in ("= 0", "> 0"))
+        yield denied.selectExpr("bank_record_id", "payout_minor", "'NO_SUBSET' AS finding")
+        links = stage(_uncontested(proposed))
+        yield links
+        if proposed.join(links, "bank_record_id", "left_anti").isEmpty():
+            return
+        contenders = rows.where("side = 'BANK'").join(
+            proposed.selectExpr("bank_record_id AS record_id"), "record_id", "left_semi"
+        )
+        rows = _unused(rows.where("side = 'SWITCH'").unionByName(contenders), links)
 
 
 def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
@@ -109,8 +121,9 @@ def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
     batches = payments.selectExpr(
         *_ACCOUNT_DAY,
         """stack(3,
-            'CUT_OFF', sum_before + amount_minor, rows_before + 1, rows_before + 1, rows_after,
-            'CUT_OFF', sum_after + amount_minor, rows_after + 1, 0L, rows_before,
+            'BEFORE_CUT_OFF', sum_before + amount_minor, rows_before + 1,
+                rows_before + 1, rows_after,
+            'AFTER_CUT_OFF', sum_after + amount_minor, rows_after + 1, 0L, rows_before,
             'HELD_BACK', sum_before + sum_after, rows_before + rows_after, rows_before, 1L
         ) AS (finding, payout_minor, netted_rows, first_skipped, skipped_rows)""",
     ).where("netted_rows > 1")
@@ -124,11 +137,15 @@ def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
     fits = aggregate(batches, key, simplest).join(
         aggregate(wanted, key, "min(struct(delay, record_id AS bank_record_id)) AS payout"), key
     )
-    # One batch per payout and then one payout per day, so that no payment is used twice.
+    # One batch per payout, and then one of each kind per day. A day's batches start from opposite
+    # ends, so they share no payment as long as they hold no more than the day does.
     fits = fits.selectExpr(*key, "batch.*", "payout.*")
-    for owner in (["bank_record_id"], _ACCOUNT_DAY):
-        choice = f"row_number() {over(owner, 'delay, netted_rows DESC, bank_record_id')} AS choice"
+    preference = "delay, netted_rows DESC, bank_record_id"
+    for owner in (["bank_record_id"], [*_ACCOUNT_DAY, "finding"]):
+        choice = f"row_number() {over(owner, preference)} AS choice"
         fits = fits.selectExpr("*", choice).where("choice = 1").drop("choice")
+    claimed = f"sum(netted_rows) {over(_ACCOUNT_DAY, preference)} AS claimed_rows"
+    fits = fits.selectExpr("*", claimed).where("claimed_rows <= netted_rows + skipped_rows")
     salted = with_salt(payments, "record_id")
     days = aggregate(salted, _ACCOUNT_DAY, SALTS_IN_USE).join(fits, list(_ACCOUNT_DAY))
     return (
@@ -137,7 +154,7 @@ def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
         .selectExpr(
             "bank_record_id",
             "payout_minor",
-            "finding",
+            "if(skipped_rows = 0, 'WHOLE_DAY', finding) AS finding",
             "netted_rows",
             "record_id AS switch_record_id",
             "amount_minor",

@@ -72,7 +72,7 @@ def queue_at_closings(
     """The queue's counts at each closing date, from the rows received by then.
 
     `still_open` counts those exceptions that the whole ledgers raise too. The rows are summarized
-    once per period between closings, and a reference's periods are then merged where they meet, so
+    once per period between closings, and a reference's periods are then accumulated in turn, so
     the amount shuffled does not grow with the number of closings.
     """
     ends = [*sorted(closings), date.max]
@@ -83,14 +83,15 @@ def queue_at_closings(
         records.selectExpr("side", *exact.MATCHING_COLUMNS, f"CASE {first_end} END AS known_by"),
         scope=["known_by"],
     )
-    known = (
-        periods.repartition(*exact.REFERENCE_KEY)
+    states = exact.classify_references(
+        exact.running_summaries(periods, "known_by"), ["known_by", "next_period"]
+    )
+    unmatched = materialize(
+        states.where(f"NOT {exact.IS_EXACT_MATCH}")
         .selectExpr("*", f"explode({array_of(ends)}) AS as_of")
-        .where("known_by <= as_of")
+        .where("known_by <= as_of AND (next_period IS NULL OR as_of < next_period)")
     )
     scope = ["as_of"]
-    items = exact.classify_references(exact.merge_summaries(known, scope), scope)
-    unmatched = materialize(items.where(f"NOT {exact.IS_EXACT_MATCH}"))
     raised = classify.exception_rows(decide_residuals(unmatched, rule, scope), scope)
     same_item = over(["exception_class", "switch_record_id", "bank_record_id"])
     queues = classify.grade_exceptions(raised, "as_of", scope).selectExpr(

@@ -1,10 +1,11 @@
 """Views of the exception queue for the operations desk."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermatch.distributed.as_of import with_entry_in_force
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
-from ledgermatch.functions.expressions import aggregate, array_of, over, report_lines, union_all
+from ledgermatch.functions.expressions import aggregate, array_of, over, union_all
 from ledgermatch.operators.reconciliation import Reconciliation
 from ledgermatch.schema import EXCEPTION, EXCEPTION_CLASSES
 from ledgermatch.sources.workspace import materialize
@@ -15,30 +16,17 @@ _AGING_LEVELS = (_AGING_COLUMNS, _AGING_COLUMNS[:2], ["severity"], ["aging_bucke
 
 def aging_report(exceptions: DataFrame) -> DataFrame:
     """Counts by severity, class and age, with subtotals and a grand total marked 'ALL'."""
-    lines = aggregate(
-        exceptions,
-        _AGING_COLUMNS,
-        "count(*) AS items",
-        "count_if(settlement_date IS NULL) AS undated",
-        "min(settlement_date) AS oldest",
-    )
-    levels = ", ".join(
-        name if name in level else "'ALL'" for level in _AGING_LEVELS for name in _AGING_COLUMNS
-    )
-    subtotalled = lines.selectExpr(
-        f"stack({len(_AGING_LEVELS)}, {levels}) AS ({', '.join(_AGING_COLUMNS)})",
-        "items",
-        "undated",
-        "oldest",
-    )
-    grand_total = report_lines(exceptions.sparkSession, **dict.fromkeys(_AGING_COLUMNS, ["ALL"]))
-    return aggregate(
-        union_all(subtotalled, grand_total),
-        _AGING_COLUMNS,
-        "coalesce(sum(items), 0) AS exception_rows",
-        "coalesce(sum(undated), 0) AS undated_rows",
-        "min(oldest) AS oldest_date",
-    )
+    # Grouping sets give no row for an empty queue, so a blank one stands in for the grand total.
+    blank = exceptions.sparkSession.range(1)
+    levels = union_all(exceptions, blank).groupingSets(_AGING_LEVELS, *_AGING_COLUMNS)
+    totals = levels.agg(
+        F.count("severity").alias("exception_rows"),
+        (F.count("severity") - F.count("settlement_date")).alias("undated_rows"),
+        F.min("settlement_date").alias("oldest_date"),
+        (F.grouping_id() == 0b111).alias("is_grand_total"),
+    )
+    lines = totals.where("exception_rows > 0 OR is_grand_total").drop("is_grand_total")
+    return lines.fillna("ALL", _AGING_COLUMNS)
 
 
 def exceptions_at_risk(result: Reconciliation) -> DataFrame:

@@ -85,23 +85,39 @@ def test_rival_payouts_never_share_a_payment(spark):
 
 def test_batches_are_found_in_pools_of_any_size(spark):
     amounts = Random(8).sample(range(2, 10**6, 2), 600)
-    payouts = {
-        "MORNING": sum(amounts[:250]),
-        "EVENING": sum(amounts[200:]),
-        "ALL BUT ONE": sum(amounts) - amounts[77],
-        "UNRELATED": 1_234_567,
-    }
-    rows = []
-    for name, total in payouts.items():
-        rows.append(record(f"B {name}", None, counterparty=name, amount_minor=total))
-        rows += [
-            record(f"S {name} {number:03d}", None, counterparty=name, amount_minor=amount)
-            for number, amount in enumerate(amounts)
-        ]
-    found = partial_netting(frame(spark, rows)).groupBy("bank_record_id", "finding", "netted_rows")
-    assert set(tuples(found.sum("amount_minor"))) == {
-        ("B MORNING", "CUT_OFF", 250, payouts["MORNING"]),
-        ("B EVENING", "CUT_OFF", 400, payouts["EVENING"]),
-        ("B ALL BUT ONE", "HELD_BACK", 599, payouts["ALL BUT ONE"]),
-        ("B UNRELATED", "UNDETERMINED", 0, None),
+    # Each payout's payee, the payments that it settles, and what the search should call that.
+    payouts = [
+        ("ONCE", amounts, "WHOLE_DAY"),
+        ("TWICE", amounts[:250], "BEFORE_CUT_OFF"),
+        ("TWICE", amounts[250:], "AFTER_CUT_OFF"),
+        ("OVERLAPPING", amounts[200:], "AFTER_CUT_OFF"),
+        ("OVERLAPPING", amounts[:250], "UNDETERMINED"),
+        ("ALL BUT ONE", amounts[:77] + amounts[78:], "HELD_BACK"),
+        ("SCATTERED", amounts[::3], "UNDETERMINED"),
+    ]
+    rows = [
+        record(f"B-{number}", None, counterparty=payee, amount_minor=sum(settled))
+        for number, (payee, settled, _) in enumerate(payouts)
+    ] + [
+        record(f"S {payee} {number:03d}", None, counterparty=payee, amount_minor=amount)
+        for payee in {payee for payee, _, _ in payouts}
+        for number, amount in enumerate(amounts)
+    ]
+    found = partial_netting(frame(spark, rows))
+    assert tuples(found, "bank_record_id", "finding", "amount_minor") == {
+        (f"B-{number}", finding, amount): 1
+        for number, (_, settled, finding) in enumerate(payouts)
+        for amount in ([None] if finding == "UNDETERMINED" else settled)
     }
+
+
+def test_dense_pool_is_not_peeled_payout_by_payout(spark):
+    random = Random(9)
+    rows = [
+        record(f"{side}-{number}", None, amount_minor=amount)
+        for side in "SB"
+        for number, amount in enumerate(random.sample(range(1, 400), 200))
+    ]
+    ninth_smallest = sorted(row["amount_minor"] for row in rows[:200])[8]
+    searched = partial_netting(frame(spark, rows), subset_pool=8).where("finding LIKE '%SUBSET'")
+    assert 0 < searched.selectExpr("max(payout_minor)").first()[0] < ninth_smallest

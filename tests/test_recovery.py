@@ -11,9 +11,12 @@ from ledgermatch.queries import proposals
 from ledgermatch.queries.matching_sql import EXACT_RESIDUALS
 from ledgermatch.recovery.cases import ambiguity_clusters, ambiguity_shortfall
 from ledgermatch.recovery.closest_first import closest_first_pairing
+from ledgermatch.recovery.links import EVIDENCE, undisputed
 from ledgermatch.recovery.typos import typo_pairs
 from tests.support import day, frame, record, run_sql, tuples
 
+COUPLE = ("switch_record_id", "bank_record_id")
+
 
 def crowded_residuals(seed, count=400):
     """Residuals of few amounts, with the sides leaning to alternate days so that chains form."""
@@ -147,3 +150,27 @@ def test_typo_search_misses_nothing_in_crowded_buckets(spark, max_edits, compari
         if (s["side"], b["side"]) == ("SWITCH", "BANK")
         and (distance := edit_distance(s["utr"], b["utr"])) <= max_edits
     }
+
+
+def test_only_claims_that_beat_all_rivals_stand(spark):
+    random = Random(9)
+    claims = [tuple(random.randrange(limit) for limit in (60, 60, 3)) for _ in range(120)]
+    types = dict.fromkeys([*COUPLE, "rank"], "bigint")
+    standing = undisputed(frame(spark, [dict(zip(types, claim)) for claim in claims], types))
+    assert tuples(standing) == {
+        (s, b, rank): 1
+        for s, b, rank in claims
+        if all(rank < other for *ends, other in claims if (ends[0] == s) != (ends[1] == b))
+        and all(rank <= other for *ends, other in claims if ends == [s, b])
+    }
+
+
+def test_proposed_links_join_records_of_one_payment(spark, large_book):
+    records = run_sql(EXACT_RESIDUALS, large_book).to_pylist()
+    payment = {row["record_id"]: row["txn_id"] for row in records}
+    links = list(tuples(proposals.proposed_links(spark, large_book)).elements())
+    assert len({record_id for link in links for record_id in link[:2]}) == 2 * len(links)
+    for kind in EVIDENCE:
+        ids = [(payment[s], payment[b]) for s, b, evidence in links if evidence == kind]
+        is_right = [first == second for first, second in ids if None not in (first, second)]
+        assert sum(is_right) >= 0.9 * len(is_right) > 0

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from ledgermatch import read_ledgers
+from ledgermatch.cli import main
 from ledgermatch.queries import intake_sql, runs_sql, streams_sql
 from ledgermatch.queries.book import AS_OF
 from ledgermatch.schema import ARRIVING_LEDGER
@@ -89,3 +90,11 @@ def test_running_queue_is_current_after_each_batch(spark, tmp_path):
             assert queue() == classes
     finally:
         query.stop()
+
+
+def test_stream_command_catches_up_on_an_inbox(spark, tmp_path):
+    switch, _ = ledgers(spark, [record("S-1", "A", status="FAILED")], ARRIVING_LEDGER)
+    switch.write.parquet(f"{tmp_path}/landing")
+    folder, inbox = f"{tmp_path}/job", f"switch={tmp_path}/landing"
+    assert main(["stream", "monitors.FailureWindows", folder, "--inbox", inbox]) == 0
+    assert tuples(FailureWindows(spark, folder).result(), "attempts", "failed") == {(1, 1): 4}
