@@ -9,9 +9,11 @@ from pkgutil import resolve_name
 from pyspark.sql import SparkSession
 
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
+from ledgermatch.operators.preconditions import fit_payments
 from ledgermatch.plans import jobs
 from ledgermatch.session import build_session
 from ledgermatch.sources.files import write_parquet
+from ledgermatch.sources.workspace import stage
 
 
 def _show(report: dict) -> None:
@@ -35,6 +37,8 @@ def _verify(spark: SparkSession, options: argparse.Namespace) -> int:
 def _inject(spark: SparkSession, options: argparse.Namespace) -> int:
     """Turn a table of clean payments into two damaged ledgers and their labels."""
     payments = spark.read.parquet(options.payments)
+    if options.skip_unfit:
+        payments = stage(fit_payments(payments))
     rates = {defect_class: float(rate) for defect_class, rate in options.rate}
     _show(jobs.inject_job(payments, options.root, options.seed, rates))
     return 0
@@ -96,6 +100,9 @@ def _arguments() -> argparse.ArgumentParser:
     inject.add_argument("--payments", required=True, help="Parquet table of clean payments")
     inject.add_argument("--seed", type=int, required=True)
     inject.add_argument("--rate", type=_assignment, action="append", default=[], metavar="CLASS=R")
+    inject.add_argument(
+        "--skip-unfit", action="store_true", help="leave out payments whose labels could be untrue"
+    )
 
     query = command("query", _query)
     query.add_argument("query", type=_member_of("queries"), help="such as reporting.balance_proof")

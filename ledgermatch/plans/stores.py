@@ -44,19 +44,19 @@ class LedgerStore:
         self.table.merge(0, originals)
 
     def merge(self, number: int, corrections: DataFrame) -> DataFrame:
-        """Apply a batch. Returns the corrections that took effect, each with what it `replaced`."""
+        """Apply a batch, and return the corrections that took effect.
+
+        Only an earlier correction can outrank one, so the uncorrected records are not read.
+        """
         deciding = stage(deciding_corrections(corrections), self.table.spark)
-        stored = (
+        applied = (
             self.table.read(through=number - 1)
-            .join(deciding, RECORD_KEY, "left_semi")
-            .selectExpr(*RECORD_KEY, "struct(*) AS replaced")
-        )
-        effective = materialize(
-            deciding.join(stored, RECORD_KEY, "left").where(
-                """replaced.change_id IS NULL
-                OR (changed_at, change_id) > (replaced.changed_at, replaced.change_id)"""
-            )
+            .where("change_id IS NOT NULL")
+            .selectExpr(*RECORD_KEY, "struct(changed_at, change_id) AS applied")
         )
+        is_newer = "applied IS NULL OR (changed_at, change_id) > applied"
+        compared = deciding.join(applied, RECORD_KEY, "left")
+        effective = stage(compared.where(is_newer).drop("applied"))
         self.table.merge(number, effective)
         return effective
 

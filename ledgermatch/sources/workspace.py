@@ -18,14 +18,15 @@ _staged_in_block: ContextVar[list[str]] = ContextVar("staged_in_block")
 def _application_folder(spark: SparkSession) -> str:
     """This application's own folder inside the one that `spark.checkpoint.dir` names."""
     context = spark.sparkContext
-    if folder := context.getCheckpointDir():
-        return folder
-    shared = spark.conf.get(CHECKPOINT_SETTING, None)
-    if not shared:
+    current = context.getCheckpointDir() or ""
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None):
+        filesystem, location = locate(spark, shared)
+        if not current.startswith(filesystem.makeQualified(location).toString()):
+            context.setCheckpointDir(shared)
+    elif not current:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.mkdtemp(prefix="ledgermatch-")
-    context.setCheckpointDir(shared)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledgermatch-"))
     return context.getCheckpointDir()
 
 

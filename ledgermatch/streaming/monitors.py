@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.functions.rules import SIDE_ROWS, pair_outcome, side_totals
+from ledgermatch.operators.corrections import RECORD_KEY
 from ledgermatch.operators.exact import REFERENCE_HASH, REFERENCE_KEY
 from ledgermatch.plans.stores import LedgerStore
 from ledgermatch.schema import ARRIVING_LEDGER, CORRECTION, SIDES
@@ -131,10 +132,11 @@ class DailyTotals(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         effective = self.ledgers.merge(number, batch)
+        replaced = self.ledgers.records(number - 1).join(effective, RECORD_KEY, "left_semi")
         movements = union_all(
-            effective.drop("replaced").selectExpr("*", "1 AS direction"),
-            effective.selectExpr("replaced.*", "-1 AS direction"),
-        ).where("NOT is_delete")
+            effective.where("NOT is_delete").selectExpr("*", "1 AS direction"),
+            replaced.selectExpr("*", "-1 AS direction"),
+        )
         steps = aggregate(movements, list(self.KEY), *side_totals("direction"), "true AS has_moved")
         totals = aggregate(
             union_all(steps, self.totals.read(through=number - 1)),

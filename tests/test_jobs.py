@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermatch import current_run, inject_job, publish_run, run_job, verify_job
 from ledgermatch.cli import main
@@ -121,13 +122,15 @@ def test_injected_files_are_ordered_and_never_replaced(spark, tmp_path):
 
 def test_commands_inject_run_and_verify(spark, tmp_path, capsys):
     root, payments = str(tmp_path), f"{tmp_path}/payments"
-    distinct_payments(spark, 400).write.parquet(payments)
+    some_failed = F.expr("if(txn_id < 100, 'FAILED', status)")
+    distinct_payments(spark, 500).withColumn("status", some_failed).write.parquet(payments)
 
     def printed(*arguments):
         assert main(arguments) == 0
         return json.loads(capsys.readouterr().out)
 
-    counts = printed("inject", root, "--payments", payments, "--seed=8", "--rate=DUPLICATE=0.1")
+    options = ("--seed=8", "--rate=DUPLICATE=0.1", "--skip-unfit")
+    counts = printed("inject", root, "--payments", payments, *options)
     assert counts["DUPLICATE"] == 40
     assert printed("run", root, "--as-of=2025-03-31")["per_class_counts"] == counts
     assert printed("verify", root)["passes"]
