@@ -85,7 +85,7 @@ def _grid_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
     )
     lines = f"least(count_if({{}}) * {CENSUS_STRIDE} DIV {TILE_ROWS} + 1, {SALTS}) AS {{}}".format
     grids = aggregate(
-        sightings.where(f"hash(row_hash) % {CENSUS_STRIDE} = 0"),
+        sightings.where(f"xxhash64(row_hash) % {CENSUS_STRIDE} = 0"),
         ["key_hash"],
         lines("is_left", "left_lines"),
         lines("NOT is_left", "right_lines"),

@@ -21,8 +21,8 @@ class OverdueAlerts(StreamJob):
     alerts. A payment is watched until a bank row proves to have come in time.
     """
 
+    output_mode = "update"
     DEADLINE_HOURS = 48
-    REPORT = {"utr": "string", "bank_seen_at": "timestamp_ntz"}
     ALERT = {
         "switch_record_id": "string",
         "utr": "string",
@@ -34,43 +34,46 @@ class OverdueAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
         self.clock = AppendTable(spark, f"{folder}/clock", {"latest": "timestamp_ntz"})
-        self.reports = AppendTable(spark, f"{folder}/bank_reports", self.REPORT)
         self.watched = KeyedTable(
             spark, f"{folder}/watched", {**self.ALERT, "is_due": "boolean"}, ["switch_record_id"]
         )
 
     def stream(self) -> DataFrame:
-        needed = ("side", "record_id", "utr", "amount_minor", "status", "received_at")
-        return super().stream().selectExpr(*needed)
-
-    def store(self, batch: DataFrame, number: int) -> None:
-        batch = stage(batch, self.spark)
-        self.clock.append(number, batch.selectExpr("max(received_at) AS latest"))
-        now = self.clock.read(through=number).selectExpr("max(latest)").scalar()
-        referenced = batch.where("utr IS NOT NULL")
-        first_report = "min(received_at) AS bank_seen_at"
-        reported = aggregate(referenced.where("side = 'BANK'"), ["utr"], first_report)
-        self.reports.append(number, reported)
-
-        new = referenced.where("side = 'SWITCH' AND status = 'SETTLED'").selectExpr(
+        """New payments, and for each reference in the batch the first bank row of all so far."""
+        records = super().stream()
+        is_watched = "side = 'SWITCH' AND status = 'SETTLED' AND utr IS NOT NULL"
+        payments = records.where(is_watched).selectExpr(
             "record_id AS switch_record_id",
             "utr",
             "amount_minor",
             f"received_at + INTERVAL {self.DEADLINE_HOURS} HOURS AS due_at",
         )
+        references = aggregate(
+            records,
+            ["utr"],
+            "min(received_at) FILTER (WHERE side = 'BANK') AS reported_at",
+            "max(received_at) AS latest",
+        )
+        return union_all(payments, references)
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        batch = stage(batch, self.spark)
+        self.clock.append(number, batch.selectExpr("max(latest) AS latest"))
+        now = self.clock.read(through=number).selectExpr("max(latest)").scalar()
+        new = batch.where("due_at IS NOT NULL").drop("reported_at", "latest")
         stored = self.watched.read(through=number - 1).selectExpr(
             *new.columns, "struct(bank_seen_at, is_due) AS stored"
         )
-        payments = union_all(new, stored)
-        reports = self.reports.read(through=number).join(
-            payments.selectExpr("utr").distinct(), "utr", "left_semi"
-        )
-        first = aggregate(reports, ["utr"], "min(bank_seen_at) AS bank_seen_at")
+        reports = batch.where("reported_at IS NOT NULL").selectExpr("utr", "reported_at")
         in_time = "bank_seen_at <= due_at"
         changes = (
-            lookup(payments, first, ["utr"], "left")
+            lookup(union_all(new, stored), reports, ["utr"], "left")
             .withColumn("clock", now)
-            .selectExpr("*", "due_at < clock AS is_due")
+            .selectExpr(
+                "*",
+                "coalesce(reported_at, stored.bank_seen_at) AS bank_seen_at",
+                "due_at < clock AS is_due",
+            )
             .where(f"if({in_time}, stored IS NOT NULL, NOT stored <=> (bank_seen_at, is_due))")
         )
         self.watched.merge(number, changes, remove_where=in_time)

@@ -1,5 +1,6 @@
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgermatch import build_session
@@ -40,3 +41,11 @@ def odd_book(small_book, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("odd-book"))
     write_odd_book(small_book, folder, seed=1)
     return folder
+
+
+@pytest.fixture(scope="session")
+def empty_book(odd_book, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty-book")
+    for name in os.listdir(odd_book):
+        pq.write_table(pq.read_schema(f"{odd_book}/{name}").empty_table(), folder / name)
+    return str(folder)

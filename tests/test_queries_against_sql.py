@@ -133,3 +133,19 @@ STATED_QUERIES = {
 def test_query_equals_its_statement(spark, odd_book, query):
     rows = assert_equals_sql(query(spark, odd_book), STATED_QUERIES[query], odd_book)
     assert rows > 0
+
+
+@pytest.mark.parametrize(
+    ("query", "lines"),
+    [
+        (runs.reconcile_run, 1),
+        (scoring.verification_gate, 1),
+        (injection.inject_reconcile_verify, 0),
+        (injection.rule_regression_suite, 0),
+        (intake.ledger_profile, 18),
+        (reporting.rule_sensitivity, 12),
+        (reporting.exception_aging_report, 1),
+    ],
+)
+def test_report_keeps_its_fixed_lines_without_any_rows(spark, empty_book, query, lines):
+    assert assert_equals_sql(query(spark, empty_book), STATED_QUERIES[query], empty_book) == lines
