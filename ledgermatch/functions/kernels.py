@@ -17,19 +17,22 @@ def serve_runs(runs: list[dict]) -> tuple[list[dict], list[dict]]:
     """Pair switch records, in id order, with the least free bank record of an adjacent day.
 
     A run is `size` records of one side and day whose ids are consecutive among those of the chain;
-    the runs come in id order. Returns the paired stretches and the runs still to be served. The
-    search stops early when it uses up a run marked `has_more`, whose successor it cannot see.
+    the runs come in id order. The search stops early when it uses up a run marked `has_more`,
+    whose successor it cannot see. Returns the paired stretches and, if it stopped early, where each
+    day is to be resumed.
     """
     waiting = deque(run for run in runs if run["side"] == "SWITCH")
     free = defaultdict(deque)
     for run in runs:
         if run["side"] == "BANK":
             free[run["day"]].append(run)
+    current = {run["day"]: run for run in reversed(runs)}
 
     def consume(queue: deque, records: int) -> bool:
-        queue[0]["place"] += records
-        queue[0]["size"] -= records
-        return queue[0]["size"] == 0 and queue.popleft()["has_more"]
+        run = current[queue[0]["day"]] = queue[0]
+        run["place"] += records
+        run["size"] -= records
+        return run["size"] == 0 and queue.popleft()["has_more"]
 
     stretches, is_blind = [], False
     while waiting and not is_blind:
@@ -50,14 +53,17 @@ def serve_runs(runs: list[dict]) -> tuple[list[dict], list[dict]]:
             }
         )
         is_blind = any([consume(waiting, size), consume(offer, size)])
-    pending = [*waiting, *(run for queue in free.values() for run in queue)]
-    return stretches, pending if is_blind else []
+    cursors = [
+        {"day": day, "next_run": run["run_no"] + (run["size"] == 0), "next_place": run["place"]}
+        for day, run in current.items()
+    ]
+    return stretches, cursors if is_blind else []
 
 
 def serve_chains(chains: pd.Series) -> pd.DataFrame:
     """`serve_runs` for each chain of a batch."""
     served = [serve_runs([dict(run) for run in runs]) for runs in chains]
-    return pd.DataFrame(served, columns=["stretches", "pending"])
+    return pd.DataFrame(served, columns=["stretches", "cursors"])
 
 
 def smallest_subset(amounts: np.ndarray, target: int) -> list[int]:

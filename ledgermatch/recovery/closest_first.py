@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
+from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, lookup, with_salt
 from ledgermatch.functions.expressions import aggregate, over, union_all
 from ledgermatch.functions.kernels import serve_chains
 from ledgermatch.functions.rules import PAYEE_PREFIX_LENGTH
@@ -30,11 +30,10 @@ RUNS_PER_WAVE = 50_000
 PAIRS_PER_PIECE = 10_000
 
 _CHAIN = (*BLOCK, "chain")
-_RUN = ("position", "side", "day", "place", "size")
 _SERVED = """
     stretches array<struct<
         switch_day: int, switch_place: bigint, bank_day: int, bank_place: bigint, size: bigint>>,
-    pending array<struct<position: bigint, side: string, day: int, place: bigint, size: bigint>>"""
+    cursors array<struct<day: int, next_run: bigint, next_place: bigint>>"""
 
 
 def closest_first_pairing(
@@ -122,26 +121,31 @@ def _settle_chains(runs: DataFrame, runs_per_wave: int) -> DataFrame:
     A task sees at most `runs_per_wave` runs of each day of a chain. Whatever it cannot decide from
     those waits for the next wave, so the limit bounds memory and does not change the result.
     """
-    serve = F.pandas_udf(serve_chains, _SERVED)
-    in_order = f"sort_array(collect_list(struct({', '.join(_RUN)}, has_more))) AS runs"
-
-    def serve_wave(wave: DataFrame) -> DataFrame:
-        chains = aggregate(wave, _CHAIN, in_order)
-        return materialize(chains.select(*_CHAIN, serve("runs").alias("served")))
-
-    waves = []
-    while (runs := stage(runs)).count() > runs_per_wave:
-        numbered = materialize(with_row_number(runs, CELL, ["place"], "run_no"))
-        wave = numbered.where(f"run_no <= {runs_per_wave}")
-        waves.append(serve_wave(wave.selectExpr("*", f"run_no = {runs_per_wave} AS has_more")))
-        runs = union_all(
-            waves[-1].selectExpr(*_CHAIN, "inline(served.pending)"),
-            numbered.where(f"run_no > {runs_per_wave}").drop("run_no"),
-        )
-    waves.append(serve_wave(runs.selectExpr("*", "false AS has_more")))
+    runs = stage(runs)
+    if runs.count() < runs_per_wave:
+        # All of them fit the first wave, so they need not be told apart.
+        runs = runs.selectExpr("*", "1L AS run_no")
+    else:
+        runs = stage(with_row_number(runs, CELL, ["place"], "run_no"))
+    waves = [_serve_wave(runs.selectExpr("*", "1 AS next_run", "0 AS next_place"), runs_per_wave)]
+    while not (cursors := waves[-1].selectExpr(*BLOCK, "inline(served.cursors)")).isEmpty():
+        waves.append(_serve_wave(lookup(runs, cursors, CELL), runs_per_wave))
     return union_all(*(wave.selectExpr(*BLOCK, "inline(served.stretches)") for wave in waves))
 
 
+def _serve_wave(runs: DataFrame, runs_per_wave: int) -> DataFrame:
+    """Serve each chain as far as it can be, from each day's `next_run` and `next_place` on."""
+    last_run = f"next_run + {runs_per_wave - 1:d}"
+    unserved = f"""struct(position, side, day, run_no,
+        greatest(place, next_place) AS place,
+        size - greatest(next_place - place, 0) AS size,
+        run_no = {last_run} AS has_more)"""
+    wave = runs.where(f"run_no BETWEEN next_run AND {last_run}")
+    chains = aggregate(wave, _CHAIN, f"sort_array(collect_list({unserved})) AS runs")
+    serve = F.pandas_udf(serve_chains, _SERVED)
+    return materialize(chains.select(*BLOCK, serve("runs").alias("served")))
+
+
 def _expand(stretches: DataFrame) -> DataFrame:
     """One row per couple of each stretch. Long stretches are spread over tasks in pieces."""
     tasks = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -5,8 +5,11 @@ from itertools import product
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as some
 
 from ledgermatch import FuzzyRule
+from ledgermatch.functions.kernels import serve_runs
 from ledgermatch.queries import proposals
 from ledgermatch.queries.matching_sql import EXACT_RESIDUALS
 from ledgermatch.recovery.cases import ambiguity_clusters, ambiguity_shortfall
@@ -174,3 +177,28 @@ def test_proposed_links_join_records_of_one_payment(spark, large_book):
         ids = [(payment[s], payment[b]) for s, b, evidence in links if evidence == kind]
         is_right = [first == second for first, second in ids if None not in (first, second)]
         assert sum(is_right) >= 0.9 * len(is_right) > 0
+
+
+@settings(database=None, deadline=None)
+@given(some.lists(some.tuples(some.integers(0, 5), some.integers(1, 4))), some.integers(1, 3))
+def test_resuming_a_chain_in_waves_changes_no_pair(days_and_sizes, runs_per_wave):
+    runs = []
+    for position, (offset, size) in enumerate(days_and_sizes):
+        before = [run["size"] for run in runs if run["day"] == offset]
+        side = "BANK" if offset % 2 else "SWITCH"
+        place = {"run_no": len(before), "place": sum(before), "size": size}
+        runs.append({"position": position, "side": side, "day": offset, **place})
+
+    resumed, cursors = [], [{"day": offset, "next_run": 0, "next_place": 0} for offset in range(6)]
+    while cursors:
+        wave = [
+            run
+            | {"place": (place := max(run["place"], cursor["next_place"]))}
+            | {"size": run["size"] + run["place"] - place, "has_more": ahead == runs_per_wave - 1}
+            for run, cursor in product(runs, cursors)
+            if run["day"] == cursor["day"]
+            and 0 <= (ahead := run["run_no"] - cursor["next_run"]) < runs_per_wave
+        ]
+        stretches, cursors = serve_runs(wave)
+        resumed += stretches
+    assert (resumed, []) == serve_runs([run | {"has_more": False} for run in runs])
