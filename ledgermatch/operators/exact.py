@@ -37,6 +37,9 @@ REFERENCE_HASH = "xxhash64(coalesce(utr, side)) AS reference_hash"
 IS_EXACT_MATCH = "outcome = 'EXACT_MATCH'"
 IS_RESIDUAL = one_of("outcome", (*MISSING_CLASSES, "FUZZY_MATCH", "AMBIGUOUS"))
 
+# An item has a side's record exactly if it has that side's id, so a row without one cannot pass.
+_REQUIRED_ID = "coalesce(record_id, raise_error('a ledger row has no record_id')) AS record_id"
+
 
 def both_sides(switch: DataFrame, bank: DataFrame, columns: Iterable[str] = LEDGER) -> DataFrame:
     """The records of both ledgers in one frame, told apart by `side`."""
@@ -55,7 +58,7 @@ def summarize_references(records: DataFrame, scope: Sequence[str] = ()) -> DataF
     row; for repeated ones, it is what their exception reports.
     """
     apart = ("side", "utr", "record_id", "txn_id", "settlement_date", *scope)
-    first = ", ".join(["record_id", *(name for name in records.columns if name not in apart)])
+    first = ", ".join([_REQUIRED_ID, *(name for name in records.columns if name not in apart)])
     measures = []
     for side, is_here in (("switch", "is_switch"), ("bank", "NOT is_switch")):
         measures.append(f"count_if({is_here}) AS {side}_rows")

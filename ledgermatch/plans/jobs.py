@@ -150,7 +150,8 @@ def _save_exact_matches(items: DataFrame, folder: str) -> tuple[DataFrame, DataF
     """Start the run's match table. Returns the exact matches in it, and all the other items.
 
     The pass that finds the exact matches writes them where they stay and sets the few other items
-    aside, so the bulk of the data is shuffled once and written once.
+    aside, so the bulk of the data is shuffled once and written once. The returned frames do not
+    see files that are added later.
     """
     paths = f"{folder}/{MATCHES_FILE}", f"{folder}/{UNMATCHED_FOLDER}"
     files.write_apart(classify.to_match_layout(items), "match_reason IS NOT NULL", *paths)
@@ -158,15 +159,12 @@ def _save_exact_matches(items: DataFrame, folder: str) -> tuple[DataFrame, DataF
     return agreed, classify.from_match_layout(unmatched)
 
 
-def scan_results(
-    spark: SparkSession, root: str, label_folder: str | None = None
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The labels, and the current run's matches and exceptions. All three must exist."""
-    run = current_run(spark, root)
-    manifest = f"{label_folder or f'{root}/{LABEL_FOLDER}'}/{MANIFEST_FILE}"
+def scan_results(run: SavedRun, label_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The labels, and the run's matches and exceptions. All three must exist."""
+    manifest = f"{label_folder}/{MANIFEST_FILE}"
     outputs = (f"{run.folder}/{name}" for name in (MATCHES_FILE, EXCEPTIONS_FILE))
-    files.require(spark, manifest, *outputs)
-    return spark.read.parquet(manifest), run.matches(), run.exceptions()
+    files.require(run.spark, manifest, *outputs)
+    return run.spark.read.parquet(manifest), run.matches(), run.exceptions()
 
 
 def verify_job(
@@ -176,8 +174,10 @@ def verify_job(
 
     Returns the report and whether the run passed. A failed run's report is saved like any other.
     """
-    report = files.as_report(verification.verify(*scan_results(spark, root, label_folder)))
-    with current_run(spark, root).verifications.publish() as folder:
+    run = current_run(spark, root)
+    results = scan_results(run, label_folder or f"{root}/{LABEL_FOLDER}")
+    report = files.as_report(verification.verify(*results))
+    with run.verifications.publish() as folder:
         files.write_report(spark, f"{folder}/{VERIFICATION_FILE}", report)
     return report, report["passes"]
 

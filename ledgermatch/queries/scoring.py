@@ -36,8 +36,8 @@ def verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment and class of every saved label, match and exception that verification reads."""
-    root = runs.finished_run(spark, data_dir)
-    labels, matches, exceptions = jobs.scan_results(spark, root, label_folder=data_dir)
+    run = jobs.current_run(spark, runs.finished_run(spark, data_dir))
+    labels, matches, exceptions = jobs.scan_results(run, label_folder=data_dir)
     reported = ("txn_id", "detected_class AS defect_class")
     return union_all(
         labels.selectExpr("'manifest' AS artifact", "txn_id", "defect_class"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgermatch import current_run, inject_job, publish_run, run_job, verify_job
 from ledgermatch.cli import main
+from ledgermatch.operators import verification
 from ledgermatch.plans import jobs
 from ledgermatch.schema import DEFECT_CLASSES, EXCEPTION, MATCH
 from ledgermatch.sources.ledgers import BANK_FILE, MANIFEST_FILE, SWITCH_FILE
@@ -105,6 +106,20 @@ def test_stopped_run_replaces_nothing_and_a_finished_one_everything(spark, tmp_p
         verify_job(spark, root)
 
 
+def test_report_stays_with_its_run_if_another_finishes_meanwhile(spark, tmp_path, monkeypatch):
+    root, score = write_inputs(spark, tmp_path, AGREEING), verification.verify
+    run_job(spark, root, input_folder=root)
+    verified = current_run(spark, root)
+
+    def score_during_a_rerun(*results):
+        run_job(spark, root, input_folder=root)
+        return score(*results)
+
+    monkeypatch.setattr(verification, "verify", score_during_a_rerun)
+    verify_job(spark, root, label_folder=root)
+    assert verified.verifications.latest() and not current_run(spark, root).verifications.latest()
+
+
 def test_injected_files_are_ordered_and_never_replaced(spark, tmp_path):
     payments = distinct_payments(spark, 2000).repartition(5)
     counts = inject_job(payments, str(tmp_path), seed=5, rates={"DUPLICATE": 0})

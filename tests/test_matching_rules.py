@@ -6,6 +6,7 @@ All cases run in one reconciliation, each in a scope of its own.
 from collections import defaultdict
 
 import pytest
+from pyspark.errors import PySparkException
 
 from ledgermatch import FuzzyRule, reconcile
 from ledgermatch.schema import EXCEPTION, LEDGER, MATCH
@@ -174,6 +175,12 @@ def test_senseless_rule_is_rejected(settings):
         FuzzyRule(**settings)
 
 
+def test_row_without_an_id_fails_the_run(spark):
+    rows = [record("S-1", "REF") | {"record_id": None}]
+    with pytest.raises(PySparkException, match="no record_id"):
+        reconcile(*ledgers(spark, rows))
+
+
 def test_empty_ledgers_give_empty_tables_with_their_columns(spark):
     result = reconcile(*ledgers(spark, []))
     for table, types in ((result.matches(), MATCH), (result.exceptions(), EXCEPTION)):
