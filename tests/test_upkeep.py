@@ -1,10 +1,11 @@
 """Stored results under further loads, corrections and decisions, including repeats and stops."""
 
 from pathlib import Path
+from random import Random
 
 import pytest
 
-from ledgermatch import read_ledgers, reconcile
+from ledgermatch import FuzzyRule, read_ledgers, reconcile
 from ledgermatch.plans.feed import QUARANTINE_FILE, load_feed
 from ledgermatch.plans.incremental import IncrementalMatches
 from ledgermatch.plans.jobs import MATCHES_FILE, SavedRun
@@ -40,6 +41,26 @@ def test_later_loads_complete_withdraw_and_restore_matches(spark, tmp_path):
         resumed.load(6, *ledgers(spark, []))
 
 
+def test_small_loads_into_chains_of_look_alikes_equal_a_full_run(spark, tmp_path):
+    random, rule = Random(2), FuzzyRule(max_days=2)
+    rows = [
+        record(
+            f"{random.choice('SB')}-{number}",
+            str(random.randrange(6000)),
+            amount_minor=random.randrange(60),
+            settlement_date=day(random.randrange(50)),
+        )
+        for number in range(2000)
+    ]
+    stored = IncrementalMatches(spark, str(tmp_path), rule)
+    for number, load in enumerate((rows[:1800], rows[1800:1900], rows[1900:]), start=1):
+        stored.load(number, *ledgers(spark, load))
+    full = reconcile(*ledgers(spark, rows), rule=rule)
+    assert tuples(stored.matches()) == tuples(full.matches())
+    assert tuples(stored.open_items.table.read(), *full.contested.columns) == tuples(full.contested)
+    assert not stored.history().where("NOT still_matched").isEmpty()
+
+
 def test_corrections_give_one_result_in_any_order_and_repeated(spark, odd_book, tmp_path):
     corrections = read_table(spark, odd_book, "ledger_corrections")
     store = LedgerStore(spark, str(tmp_path))
