@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import literal, one_of
-from ledgermatch.llm import packing, secret_scan, sharding, url_filter
-from ledgermatch.llm.vocabularies import WORD_BPE, vocabulary_path
+from ledgermatch.llm import fertility, packing, secret_scan, sharding, toxicity, url_filter, viterbi
+from ledgermatch.llm.vocabularies import BYTE_BPE, PIECE_BPE, WORD_BPE, vocabulary_path
 from ledgermatch.sources.ledgers import read_table
 
 SHARDS = 24
@@ -19,6 +19,47 @@ URL_RULES = (
 )
 
 
+def held_out(folds: int) -> str:
+    """SQL for whether a document is in the one fold of so many that no model learns from."""
+    return f"coalesce(crc32(binary(string(doc_id))) % {folds} = 0, true)"
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The classifier fitted to the folder's labelled documents, but for a held-out fifth."""
+    labels = read_table(spark, data_dir, "labels").where(f"NOT {held_out(5)}")
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def fertility_vocabularies() -> list[str]:
+    """A SentencePiece vocabulary with byte fallback, and a byte-level one for many languages."""
+    return [vocabulary_path(PIECE_BPE), vocabulary_path(BYTE_BPE)]
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out from the classifier."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = toxicity.score_toxicity(docs, toxicity_model(spark, data_dir))
+    return scored.selectExpr("doc_id", f"{held_out(5)} AS held_out", "score", "predicted")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's word counts and tokeniser fertility, and whether the quality rules keep it."""
+    docs = read_table(spark, data_dir, "documents")
+    return fertility.check_quality(docs, fertility_vocabularies())
+
+
+def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back exactly."""
+    model = vocabulary_path(PIECE_BPE)
+    encoded = viterbi.encode(read_table(spark, data_dir, "documents"), model)
+    return viterbi.decode(encoded, model).selectExpr(
+        "doc_id",
+        "ids",
+        "bigint(coalesce(array_size(ids), 0)) AS n_tokens",
+        "decoded <=> text AS round_trip",
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of 24 shards, whose row counts are at most one apart."""
     digests = read_table(spark, data_dir, "documents").selectExpr(
