@@ -130,19 +130,17 @@ def _cut(
     vocabulary: str, tokens: int, end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = load_wordwise(vocabulary).encode(Words.of_texts(batch["text"]))
-        sizes = ids.lengths + 1
-        counts = -(-sizes // tokens)
+        ids = load_wordwise(vocabulary).encode(Words.of_texts(batch["text"])).ended_by(end_id)
+        counts = -(-ids.lengths // tokens)
         docs = np.repeat(np.arange(len(ids)), counts)
         numbers = spans(np.zeros_like(counts), counts)
-        lengths = np.minimum(sizes[docs] - numbers * tokens, tokens)
-        pieces = Ragged.of_lengths(lengths, np.insert(ids.values, ids.offsets[1:], end_id))
+        lengths = np.minimum(ids.lengths[docs] - numbers * tokens, tokens)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(docs),
                 "piece": numbers.astype(np.int32),
                 "start": numbers * tokens,
                 "length": lengths,
-                "ids": pieces.to_bytes("<u4"),
+                "ids": Ragged.of_lengths(lengths, ids.values).to_bytes("<u4"),
             }
         )

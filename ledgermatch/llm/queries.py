@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.functions.expressions import literal, one_of
-from ledgermatch.llm import fertility, packing, secret_scan, sharding, toxicity, url_filter, viterbi
+from ledgermatch.llm import (
+    fertility,
+    jaccard,
+    lattice,
+    lm_scoring,
+    packing,
+    secret_scan,
+    sharding,
+    toxicity,
+    url_filter,
+    viterbi,
+)
 from ledgermatch.llm.vocabularies import BYTE_BPE, PIECE_BPE, WORD_BPE, vocabulary_path
 from ledgermatch.sources.ledgers import read_table
 
@@ -35,6 +46,27 @@ def fertility_vocabularies() -> list[str]:
     return [vocabulary_path(PIECE_BPE), vocabulary_path(BYTE_BPE)]
 
 
+def pack_digests(docs: DataFrame) -> DataFrame:
+    """The documents' pieces, placed in sequences, with a checksum instead of each one's ids."""
+    pieces = packing.cut_pieces(docs, vocabulary_path(WORD_BPE))
+    return packing.place(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its component, and whether it is kept."""
+    return lattice.embedding_components(read_table(spark, data_dir, "embeddings"))
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links at a Jaccard similarity of 0.8 on five-word shingles, and its class."""
+    return jaccard.jaccard_classes(read_table(spark, data_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that learn from all but a held-out tenth."""
+    return lm_scoring.score_documents(read_table(spark, data_dir, "documents"), held_out(10))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, and whether its label was held out from the classifier."""
     docs = read_table(spark, data_dir, "documents")
@@ -74,9 +106,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document, with its place in a sequence of at most 2048 tokens."""
-    docs = read_table(spark, data_dir, "documents")
-    pieces = packing.cut_pieces(docs, vocabulary_path(WORD_BPE))
-    return packing.place(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
+    return pack_digests(read_table(spark, data_dir, "documents"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
@@ -50,10 +49,7 @@ class WordMemo:
         """The ids of each text: those of its words, one after the other."""
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
-        # Looking the memo up in the batch hashes the smaller side.
-        codes = pc.index_in(self._words, value_set=words.distinct)
-        entries = np.full(len(words.distinct), -1)
-        entries[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+        entries = words.find_in(self._words)
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
 

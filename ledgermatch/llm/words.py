@@ -69,6 +69,10 @@ class Ragged:
         taken = table.take(self.values)
         return Ragged(taken.offsets[self.offsets], taken.values)
 
+    def ended_by(self, value: int) -> "Ragged":
+        """With one more value at the end of each row."""
+        return Ragged.of_lengths(self.lengths + 1, np.insert(self.values, self.offsets[1:], value))
+
     def to_lists(self) -> pa.ListArray:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
@@ -102,6 +106,14 @@ class Words:
             codes = Ragged.of_lengths(codes.sums(is_word), codes.values[is_word])
         return cls(codes, encoded.dictionary)
 
+    def find_in(self, table: pa.StringArray) -> np.ndarray:
+        """Where each distinct word is in a larger table of distinct words, or -1."""
+        # Looking the table up in the batch builds the hash table on the smaller side.
+        codes = pc.index_in(table, value_set=self.distinct)
+        entries = np.full(len(self.distinct), -1)
+        entries[codes.drop_null().to_numpy()] = pc.indices_nonzero(codes.is_valid()).to_numpy()
+        return entries
+
     def hashes(self) -> np.ndarray:
         """A hash of each word of each text, the same in every batch."""
         distinct = self.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
