@@ -12,17 +12,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.expressions import aggregate, join_null_safe
+from ledgermatch.functions.expressions import aggregate, join_null_safe, row_hash
 from ledgermatch.sources.workspace import materialize
 
 SALTS = 1024
 SALTS_IN_USE = "collect_set(salt) AS salts"
 
 TILE_ROWS = 2_000
-MAX_TILED_KEYS = 10_000
+MAX_BROADCAST_GRIDS = 500_000
 CENSUS_STRIDE = 64
 
 MAX_BROADCAST_BYTES = 32 << 20
+MAX_SIEVE_WORDS = 2 << 20
 
 
 def with_salt(rows: DataFrame, identity: str) -> DataFrame:
@@ -59,13 +60,18 @@ def tiled_join(
     exactly one tile. The line follows from the hash of the row, which should therefore include an
     id. Unless `how` is "inner", `right` must have one row per key.
     """
-    hashes = f"xxhash64({', '.join(keys)}) AS key_hash", "xxhash64(*) AS row_hash"
-    left, right = left.selectExpr("*", *hashes), right.selectExpr("*", *hashes)
-    grids = F.broadcast(_grid_sizes(left, right))
+    key_hash = f"{_key_hash(left, keys)} AS key_hash"
+    left, right = (x.selectExpr("*", key_hash, f"{row_hash(x)} AS row_hash") for x in (left, right))
+    grids = materialize(_grid_sizes(left, right))
+    # Grids that are too many to broadcast are joined by salt; each stands for more rows than salts.
+    salts = 1 if grids.count() <= MAX_BROADCAST_GRIDS else SALTS
+    grids = grids.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS grid_salt")
+    grids = F.broadcast(grids) if salts == 1 else grids
 
     def on_grid(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(grids, "key_hash", "left").selectExpr(
-            "* EXCEPT (key_hash, row_hash, left_lines, right_lines)",
+        salted = rows.selectExpr("*", f"pmod(row_hash, {salts}) AS grid_salt")
+        return salted.join(grids, ["key_hash", "grid_salt"], "left").selectExpr(
+            "* EXCEPT (key_hash, grid_salt, row_hash, left_lines, right_lines)",
             f"pmod(row_hash, coalesce({own}_lines, 1)) AS {own}_line",
             f"explode(sequence(0L, coalesce({other}_lines, 1) - 1)) AS {other}_line",
         )
@@ -76,7 +82,7 @@ def tiled_join(
 
 
 def _grid_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Three numbers for each of at most `MAX_TILED_KEYS` crowded keys; any other key is one tile.
+    """The number of left and right lines of every crowded key; any other key is one tile.
 
     The sizes only balance the work, so they are estimated from one row in `CENSUS_STRIDE`.
     """
@@ -90,20 +96,41 @@ def _grid_sizes(left: DataFrame, right: DataFrame) -> DataFrame:
         lines("is_left", "left_lines"),
         lines("NOT is_left", "right_lines"),
     )
-    crowded = grids.where("left_lines * right_lines > 1")
-    return crowded.orderBy(F.expr("-left_lines * right_lines"), "key_hash").limit(MAX_TILED_KEYS)
+    return grids.where("left_lines * right_lines > 1")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a flat table that has one row per key. Null keys are equal.
 
     The table is computed and measured first. Up to `MAX_BROADCAST_BYTES` it is broadcast, so the
-    rows stay where they are; a larger one is joined in tiles.
+    rows stay where they are. A larger one is joined in tiles; for an inner join, a sieve of its
+    keys first keeps most rows without a partner out of the shuffle.
     """
     table = materialize(table)
     texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
     lengths = (f"coalesce(octet_length({name}), 0)" for name in texts)
     row_bytes = " + ".join([f"{16 * len(table.columns)}L", *lengths])
-    if table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= MAX_BROADCAST_BYTES:
+    entries, size = table.selectExpr("count(*)", f"coalesce(sum({row_bytes}), 0)").first()
+    if size <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
+    if how == "inner" and entries < 32 * MAX_SIEVE_WORDS:
+        rows = _sieved(rows, table, keys, words=min(entries // 2 + 1, MAX_SIEVE_WORDS))
     return tiled_join(rows, table, keys, how)
+
+
+def _sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
+    """The rows whose key may be in the table, by a Bloom filter with three bits in one word."""
+    key_hash = _key_hash(rows, keys)
+    word = f"pmod({key_hash} >> 18, {words}) AS sieve_word"
+    bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (0, 6, 12))
+    sieve = F.broadcast(aggregate(table, [word], f"bit_or({bits}) AS sieve_bits"))
+    passed = rows.selectExpr("*", word).join(sieve, "sieve_word").where(
+        f"({bits}) & ~sieve_bits = 0"
+    )
+    return passed.drop("sieve_word", "sieve_bits")
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys in the types that these rows have, so that both sides agree."""
+    types = dict(rows.dtypes)
+    return f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"

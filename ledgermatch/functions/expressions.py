@@ -24,6 +24,20 @@ def literal(value: Constant) -> str:
     return f"{value:d}L"
 
 
+def quoted(name: str) -> str:
+    """A column name as SQL text, even if it holds dots, spaces or backticks."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def row_hash(frame: DataFrame) -> str:
+    """A hash of all columns. Spark does not hash maps and variants, so they go in as text."""
+    columns = (
+        f"cast({quoted(name)} AS string)" if "map<" in kind or "variant" in kind else quoted(name)
+        for name, kind in frame.dtypes
+    )
+    return f"xxhash64({', '.join(columns)})"
+
+
 def array_of(values: Iterable[Constant]) -> str:
     """An array literal."""
     return f"array({', '.join(map(literal, values))})"

@@ -14,6 +14,12 @@ from ledgermatch.schema import LEDGER, ddl
 DAY = date(2025, 3, 10)
 RECORD = {"side": "string", **LEDGER}
 
+# Joins as they run when nothing is small: shuffled, and with no partitions merged.
+CLUSTER_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 def day(offset):
     return DAY + timedelta(days=offset)

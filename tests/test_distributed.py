@@ -8,7 +8,8 @@ from ledgermatch.distributed import selection, skew
 from ledgermatch.distributed.components import connected_components
 from ledgermatch.distributed.ordered import Running, with_running
 from ledgermatch.functions.expressions import join_null_safe, literal
-from tests.support import frame, tuples
+from ledgermatch.session import default_settings
+from tests.support import CLUSTER_JOINS, frame, tuples
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def skewed(spark):
 @pytest.fixture
 def small_tiles(monkeypatch):
     monkeypatch.setattr(skew, "TILE_ROWS", 20)
-    monkeypatch.setattr(skew, "MAX_TILED_KEYS", 5)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_GRIDS", 5)
     monkeypatch.setattr(skew, "CENSUS_STRIDE", 2)
 
 
@@ -39,6 +40,14 @@ def test_tiled_join_finds_each_couple_once(skewed, small_tiles):
     assert tuples(tiled) == tuples(join_null_safe(skewed, others, ["key"]))
 
 
+def test_every_crowded_key_is_split_even_if_they_are_too_many_to_broadcast(spark, small_tiles):
+    rows = spark.range(20_000).selectExpr("id", "id % 50 AS key")
+    with default_settings(spark, CLUSTER_JOINS):
+        joined = skew.tiled_join(rows, spark.range(50).toDF("key"), ["key"])
+        by_task = tuples(joined, "key", "spark_partition_id()")
+    assert by_task.total() == 20_000 and max(by_task.values()) < 250
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit", [0, skew.MAX_BROADCAST_BYTES], ids=["tiled", "broadcast"])
 def test_lookup_is_the_same_at_any_size(spark, skewed, small_tiles, monkeypatch, how, limit):
