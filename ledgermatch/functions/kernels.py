@@ -1,4 +1,4 @@
-"""The two searches that SQL cannot state, as Arrow-batched functions over inputs of bounded size.
+"""The one search that SQL cannot state, as an Arrow-batched function over inputs of bounded size.
 
 The module is pickled by value, so executors do not need this package installed.
 """
@@ -6,7 +6,6 @@ The module is pickled by value, so executors do not need this package installed.
 import sys
 from collections import defaultdict, deque
 
-import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 
@@ -64,36 +63,3 @@ def serve_chains(chains: pd.Series) -> pd.DataFrame:
     """`serve_runs` for each chain of a batch."""
     served = [serve_runs([dict(run) for run in runs]) for runs in chains]
     return pd.DataFrame(served, columns=["stretches", "cursors"])
-
-
-def smallest_subset(amounts: np.ndarray, target: int) -> list[int]:
-    """The positions of the fewest amounts, two at least, that add up to a non-zero `target`.
-
-    Meets in the middle: it lists the subset sums of each half, and looks one up in the other.
-    """
-
-    def subset_sums(half: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        sums, sizes = np.zeros(1, np.int64), np.zeros(1, np.int64)
-        for amount in half:
-            sums, sizes = np.append(sums, sums + amount), np.append(sizes, sizes + 1)
-        return sums, sizes
-
-    # An amount equal to the target is a match on its own rather than part of a sum.
-    usable = np.flatnonzero(amounts != target)
-    middle = len(usable) // 2
-    low_sums, low_sizes = subset_sums(amounts[usable[:middle]])
-    high_sums, high_sizes = subset_sums(amounts[usable[middle:]])
-    by_sum = np.lexsort((high_sizes, high_sums))
-    found = np.searchsorted(high_sums[by_sum], target - low_sums).clip(max=len(by_sum) - 1)
-    complement = by_sum[found]
-    fits = np.flatnonzero(low_sums + high_sums[complement] == target)
-    if not len(fits):
-        return []
-    low = fits[np.argmin(low_sizes[fits] + high_sizes[complement[fits]])]
-    members = int(low) | int(complement[low]) << middle
-    return [int(position) for bit, position in enumerate(usable) if members >> bit & 1]
-
-
-def smallest_subsets(amounts: pd.Series, targets: pd.Series) -> pd.Series:
-    """`smallest_subset` for each row of a batch."""
-    return pd.Series(list(map(smallest_subset, amounts, targets)), dtype=object)

@@ -1,22 +1,26 @@
 """Bank payouts that settle several of a payee's payments in one sum."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ledgermatch.distributed.ordered import Running, with_running
-from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
+from ledgermatch.distributed.ordered import Running, with_row_number, with_running
+from ledgermatch.distributed.skew import (
+    SALTS_IN_USE,
+    join_salted,
+    lookup,
+    tiled_join,
+    with_group_totals,
+    with_salt,
+)
 from ledgermatch.functions.expressions import aggregate, over, union_all
-from ledgermatch.functions.kernels import smallest_subsets
 from ledgermatch.operators.fuzzy import HAS_CELL, with_cell
-from ledgermatch.sources.workspace import materialize, stage
-
-# Beyond this many payments the subsets outnumber the possible sums, so one fits by chance.
-SUBSET_POOL = 28
+from ledgermatch.sources.workspace import stage
 
 _ACCOUNT = ("payee", "currency")
 _ACCOUNT_DAY = (*_ACCOUNT, "day")
+_EQUAL_PAYMENTS = (*_ACCOUNT_DAY, "amount_minor")
+_EQUAL_PAYOUTS = (*_ACCOUNT, "payout_day", "payout_minor")
 
 
 def _nettable(residuals: DataFrame) -> DataFrame:
@@ -52,34 +56,45 @@ def netted_settlements(residuals: DataFrame) -> DataFrame:
     )
 
 
-def partial_netting(
-    missing: DataFrame, max_days: int = 2, subset_pool: int = SUBSET_POOL
-) -> DataFrame:
+def partial_netting(missing: DataFrame, max_days: int = 2) -> DataFrame:
     """Explain unmatched payouts as sums of two or more unmatched payments, each used once.
 
     A payout's pool is its payee's payments in its currency, from `max_days` before it to its own
-    day. There is one row per payout and payment, or one without a payment, and `finding` says:
+    day. Among many payments some subset fits any sum by chance, so only the sums that banks make
+    count as evidence. The rule is the same, and searched in full, for pools of every size. There is
+    one row per payout and payment, or one without a payment, and `finding` says:
 
     - WHOLE_DAY, BEFORE_CUT_OFF, AFTER_CUT_OFF: one day's payments make the sum, or those up to some
       time, or those from some time on.
     - HELD_BACK: all of one day's payments but one make the sum.
-    - SUBSET: these are the fewest free payments of the pool that make the sum.
-    - NO_SUBSET: no free payments of the pool make the sum.
-    - UNDETERMINED: more than `subset_pool` payments are small enough to take part. Among so many,
-      an arbitrary subset that made the sum would be no evidence.
-
-    The first four are how banks batch, and are searched first and in pools of every size.
+    - BETWEEN_CUT_OFFS: consecutive payments make the sum, once the day's other batches are taken.
+    - TWO_PAYMENTS: two payments of the pool that no batch needs make the sum. `rival_sums` counts
+      the other free pairs of amounts and days that would have done as well.
+    - UNEXPLAINED: nothing of the above holds for the payments that are still free.
     """
     rows = _nettable(missing).where("amount_minor <> 0")
     rows = stage(rows.selectExpr("side", "record_id", "amount_minor", "txn_time", *_ACCOUNT_DAY))
-    batched = stage(_batch_links(rows, max_days))
-    decided = union_all(batched, *_subset_findings(_unused(rows, batched), max_days, subset_pool))
-    undetermined = (
-        rows.where("side = 'BANK'")
-        .selectExpr("record_id AS bank_record_id", "amount_minor AS payout_minor")
-        .join(decided.selectExpr("bank_record_id").distinct(), "bank_record_id", "left_anti")
+    counts = Running("earlier", "sum", "1"), Running("later", "sum", "1", ahead=True)
+    rows = stage(with_running(rows, [*_ACCOUNT_DAY, "side"], ["txn_time", "record_id"], *counts))
+    batches = union_all(*_exhaust(_batch_links, rows, max_days))
+    pairs = _exhaust(_pair_links, _unused(rows, batches), max_days)
+
+    payouts = _payouts(rows).select("bank_record_id", "payout_minor")
+    links = union_all(_named(batches), *pairs).select(
+        *payouts.columns, "finding", "netted_rows", "rival_sums", "switch_record_id", "amount_minor"
     )
-    return union_all(decided, undetermined).fillna({"finding": "UNDETERMINED", "netted_rows": 0})
+    unexplained = payouts.join(links.select("bank_record_id").distinct(), "bank_record_id", "anti")
+    defaults = {"finding": "UNEXPLAINED", "netted_rows": 0, "rival_sums": 0}
+    return union_all(links, unexplained).fillna(defaults)
+
+
+def _exhaust(search: Callable, rows: DataFrame, max_days: int) -> Iterator[DataFrame]:
+    """Search again among the free rows of each account in which the last search linked some."""
+    while True:
+        yield (links := stage(search(rows, max_days)))
+        if links.isEmpty():
+            return
+        rows = _unused(lookup(rows, links.select(*_ACCOUNT).distinct(), _ACCOUNT), links)
 
 
 def _unused(rows: DataFrame, links: DataFrame) -> DataFrame:
@@ -89,134 +104,156 @@ def _unused(rows: DataFrame, links: DataFrame) -> DataFrame:
     return stage(rows.join(used.distinct(), ["side", "record_id"], "left_anti"))
 
 
-def _subset_findings(rows: DataFrame, max_days: int, subset_pool: int) -> Iterator[DataFrame]:
-    """The SUBSET and NO_SUBSET rows. Only a payout that lost payments to a rival tries again."""
-    while True:
-        proposals = materialize(_propose_subsets(rows, max_days, subset_pool))
-        denied, proposed = (proposals.where(f"size(chosen) {test}") for test in ("= 0", "> 0"))
-        yield denied.selectExpr("bank_record_id", "payout_minor", "'NO_SUBSET' AS finding")
-        links = stage(_uncontested(proposed))
-        yield links
-        if proposed.join(links, "bank_record_id", "left_anti").isEmpty():
-            return
-        contenders = rows.where("side = 'BANK'").join(
-            proposed.selectExpr("bank_record_id AS record_id"), "record_id", "left_semi"
-        )
-        rows = _unused(rows.where("side = 'SWITCH'").unionByName(contenders), links)
+def _payouts(rows: DataFrame) -> DataFrame:
+    return rows.where("side = 'BANK'").selectExpr(
+        *_ACCOUNT,
+        "day AS payout_day",
+        "amount_minor AS payout_minor",
+        "record_id AS bank_record_id",
+    )
+
+
+def _queued_payouts(rows: DataFrame) -> DataFrame:
+    """The payouts, with the `turn` from 1 in which equal ones are served."""
+    return with_row_number(_payouts(rows), _EQUAL_PAYOUTS, ["bank_record_id"], "turn")
 
 
 def _batch_links(rows: DataFrame, max_days: int) -> DataFrame:
-    """Join payouts to the sums of a day's payments before, after and around each of them."""
-    payments = materialize(
-        with_running(
-            rows.where("side = 'SWITCH'"),
-            _ACCOUNT_DAY,
-            ["txn_time", "record_id"],
-            Running("rows_before", "sum", "1"),
-            Running("sum_before", "sum", "amount_minor"),
-            Running("rows_after", "sum", "1", ahead=True),
-            Running("sum_after", "sum", "amount_minor", ahead=True),
-        )
+    """Join payouts to the sums of a day's free payments before, after and around each of them.
+
+    A day serves one amount at a time. If that is paid out several times, the day is cut into
+    batches of equal length, and as many as make the sum one after the other are paid in turn.
+    """
+    payments = with_running(
+        rows.where("side = 'SWITCH'"),
+        _ACCOUNT_DAY,
+        ["earlier"],
+        Running("rows_before", "sum", "1"),
+        Running("sum_before", "sum", "amount_minor"),
+        Running("rows_after", "sum", "1", ahead=True),
+        Running("sum_after", "sum", "amount_minor", ahead=True),
     )
+    payments = with_salt(stage(payments), "record_id")
     batches = payments.selectExpr(
         *_ACCOUNT_DAY,
         """stack(3,
-            'BEFORE_CUT_OFF', sum_before + amount_minor, rows_before + 1,
-                rows_before + 1, rows_after,
-            'AFTER_CUT_OFF', sum_after + amount_minor, rows_after + 1, 0L, rows_before,
-            'HELD_BACK', sum_before + sum_after, rows_before + rows_after, rows_before, 1L
-        ) AS (finding, payout_minor, netted_rows, first_skipped, skipped_rows)""",
+            'FIRST', sum_before + amount_minor, rows_before + 1, -1L,
+            'LAST', sum_after + amount_minor, rows_after + 1, -1L,
+            'WITHOUT', sum_before + sum_after, rows_before + rows_after, rows_before
+        ) AS (kind, payout_minor, netted_rows, held_back)""",
     ).where("netted_rows > 1")
-    wanted = (
-        rows.where("side = 'BANK'")
-        .selectExpr("*", f"explode(sequence(0, {max_days:d})) AS delay")
-        .selectExpr("* EXCEPT (day)", "day - delay AS day", "amount_minor AS payout_minor")
+    wanted = _payouts(rows).selectExpr(
+        *_EQUAL_PAYOUTS, f"explode(sequence(payout_day - {max_days:d}, payout_day)) AS day"
     )
     key = [*_ACCOUNT_DAY, "payout_minor"]
-    simplest = "min(struct(finding, netted_rows, first_skipped, skipped_rows)) AS batch"
-    fits = aggregate(batches, key, simplest).join(
-        aggregate(wanted, key, "min(struct(delay, record_id AS bank_record_id)) AS payout"), key
-    )
-    # One batch per payout, and then one of each kind per day. A day's batches start from opposite
-    # ends, so they share no payment as long as they hold no more than the day does.
-    fits = fits.selectExpr(*key, "batch.*", "payout.*")
-    preference = "delay, netted_rows DESC, bank_record_id"
-    for owner in (["bank_record_id"], [*_ACCOUNT_DAY, "finding"]):
-        choice = f"row_number() {over(owner, preference)} AS choice"
-        fits = fits.selectExpr("*", choice).where("choice = 1").drop("choice")
-    claimed = f"sum(netted_rows) {over(_ACCOUNT_DAY, preference)} AS claimed_rows"
-    fits = fits.selectExpr("*", claimed).where("claimed_rows <= netted_rows + skipped_rows")
-    salted = with_salt(payments, "record_id")
-    days = aggregate(salted, _ACCOUNT_DAY, SALTS_IN_USE).join(fits, list(_ACCOUNT_DAY))
-    return (
-        join_salted(salted, days, _ACCOUNT_DAY)
-        .where("rows_before < first_skipped OR rows_before >= first_skipped + skipped_rows")
-        .selectExpr(
-            "bank_record_id",
-            "payout_minor",
-            "if(skipped_rows = 0, 'WHOLE_DAY', finding) AS finding",
-            "netted_rows",
-            "record_id AS switch_record_id",
-            "amount_minor",
-        )
+    fits = aggregate(batches, key, "min(struct(kind, netted_rows, held_back)) AS batch")
+    fits = fits.join(wanted.distinct(), key).selectExpr(*key, "payout_day", "batch.*")
+    for owner in (_EQUAL_PAYOUTS, _ACCOUNT_DAY):
+        choice = f"row_number() {over(owner, 'payout_day - day, netted_rows DESC, payout_minor')}"
+        fits = fits.selectExpr("*", f"{choice} AS choice").where("choice = 1").drop("choice")
+
+    days = aggregate(payments, _ACCOUNT_DAY, SALTS_IN_USE).join(fits, list(_ACCOUNT_DAY))
+    ahead = "decode(kind, 'FIRST', {0}_before, 'LAST', {0}_after, 0)".format
+    members = join_salted(payments, days, _ACCOUNT_DAY).where("rows_before <> held_back")
+    members = members.selectExpr(
+        "*",
+        f"{ahead('rows')} DIV netted_rows + 1 AS turn",
+        f"""({ahead("rows")} + 1) % netted_rows = 0
+            AND {ahead("sum")} + amount_minor <> payout_minor * cast(turn AS decimal(19))
+            AS misses""",
     )
+    turns = """least(min(if(misses, turn - 1, NULL)),
+        min((rows_before + rows_after + 1) DIV netted_rows)) AS turns"""
+    served = with_group_totals(stage(members), _ACCOUNT_DAY, turns, identity="record_id")
+    served = served.where("turn <= turns").withColumnRenamed("record_id", "switch_record_id")
+    return lookup(served, _queued_payouts(rows), [*_EQUAL_PAYOUTS, "turn"])
+
 
+def _named(batches: DataFrame) -> DataFrame:
+    """Add each batch's `finding`, from where it lies among all the payments of its day."""
+    finding = """CASE
+        WHEN max(earlier) - min(earlier) >= count(*) THEN 'HELD_BACK'
+        WHEN min(earlier) + min(later) = 0 THEN 'WHOLE_DAY'
+        WHEN min(earlier) = 0 THEN 'BEFORE_CUT_OFF'
+        WHEN min(later) = 0 THEN 'AFTER_CUT_OFF'
+        ELSE 'BETWEEN_CUT_OFFS' END AS finding"""
+    return with_group_totals(batches, ["bank_record_id"], finding, identity="switch_record_id")
 
-def _propose_subsets(rows: DataFrame, max_days: int, subset_pool: int) -> DataFrame:
-    """Each payout with few usable payments, and those `chosen` for it; none if no subset fits.
 
-    A payment is usable unless it exceeds the payout by more than all the pool's refunds. So each
-    day's smallest payments tell whether the usable ones are few, and if so which they are.
+def _pair_links(rows: DataFrame, max_days: int) -> DataFrame:
+    """Give payouts two payments each. The search is over distinct amounts; rows follow by rank.
+
+    Equal payouts spread over the sums that fit them. Each claims its two amounts, claims are served
+    in one order throughout, and a payout that gets only one of them is left for the next search.
     """
-    salted = with_salt(rows, "record_id")
-    smallest = (
-        rows.where("side = 'SWITCH'")
-        .selectExpr("*", f"row_number() {over(_ACCOUNT_DAY, 'amount_minor, record_id')} AS place")
-        .where(f"place <= {subset_pool + 1:d}")
-    )
-    listed = aggregate(
-        smallest, _ACCOUNT_DAY, "collect_list(struct(record_id, amount_minor)) AS listed"
-    )
-    refunds = "sum(if(side = 'SWITCH', least(amount_minor, 0), 0)) AS refunds"
-    window = over(_ACCOUNT, "day", f"RANGE BETWEEN {max_days:d} PRECEDING AND CURRENT ROW")
-    pools = (
-        aggregate(salted, _ACCOUNT_DAY, refunds, SALTS_IN_USE)
-        .join(listed, list(_ACCOUNT_DAY), "left")
-        .selectExpr(
-            *_ACCOUNT_DAY,
-            "salts",
-            f"sum(refunds) {window} AS refunds",
-            f"sort_array(flatten(collect_list(listed) {window})) AS nearby",
-        )
+    payments, queue = rows.where("side = 'SWITCH'"), _queued_payouts(rows)
+    stock = stage(aggregate(payments, _EQUAL_PAYMENTS, "count(*) AS held"))
+    sums = _two_amount_sums(aggregate(queue, _EQUAL_PAYOUTS, "count(*) AS copies"), stock, max_days)
+    draw = "xxhash64(payout_day, payout_minor, legs)"
+    lots = aggregate(
+        sums,
+        [*_EQUAL_PAYOUTS, "copies", f"pmod({draw}, copies) AS lot"],
+        f"min_by(struct(legs, times), {draw}) AS drawn",
+        "count(*) AS sums",
+    )
+    lots = with_running(
+        stage(lots),
+        _EQUAL_PAYOUTS,
+        ["lot"],
+        Running("served", "sum", "drawn.times"),
+        Running("sums_before", "sum", "sums"),
+        Running("sums_after", "sum", "sums", ahead=True),
     )
-    search = F.pandas_udf(smallest_subsets, "array<int>")
+    offers = lots.where("served < copies").selectExpr(
+        *_EQUAL_PAYOUTS,
+        "sums_before + sums + sums_after - 1 AS rival_sums",
+        "drawn.legs",
+        "explode(sequence(served + 1, least(served + drawn.times, copies))) AS turn",
+    )
+    claims = offers.join(queue, [*_EQUAL_PAYOUTS, "turn"]).selectExpr(
+        "* EXCEPT (legs)", "inline(legs)"
+    )
+    claims = with_row_number(stage(claims), _EQUAL_PAYMENTS, ["bank_record_id", "leg"], "place")
+    supply = with_row_number(payments, _EQUAL_PAYMENTS, ["earlier"], "place")
     return (
-        join_salted(salted.where("side = 'BANK'"), pools, _ACCOUNT_DAY)
-        .selectExpr("*", "filter(nearby, p -> p.amount_minor + refunds <= amount_minor) AS pool")
-        .where(f"size(pool) <= {subset_pool:d}")
-        .withColumn("positions", search("pool.amount_minor", "amount_minor"))
+        claims.join(supply, [*_EQUAL_PAYMENTS, "place"])
         .selectExpr(
-            "record_id AS bank_record_id",
-            "amount_minor AS payout_minor",
-            "transform(positions, position -> pool[position]) AS chosen",
+            "*",
+            "record_id AS switch_record_id",
+            "'TWO_PAYMENTS' AS finding",
+            f"count(*) {over(['bank_record_id'])} AS netted_rows",
         )
+        .where("netted_rows = 2")
     )
 
 
-def _uncontested(proposals: DataFrame) -> DataFrame:
-    """The links of the proposals that come first for every one of their payments."""
-    claims = proposals.selectExpr(
-        "bank_record_id",
-        "payout_minor",
-        "'SUBSET' AS finding",
-        "bigint(size(chosen)) AS netted_rows",
-        "inline(chosen) AS (switch_record_id, amount_minor)",
+def _two_amount_sums(payouts: DataFrame, stock: DataFrame, max_days: int) -> DataFrame:
+    """Each way in which two `legs` of the stock make a payout, and how many `times` they can."""
+    pools = stock.selectExpr("*", f"explode(sequence(day, day + {max_days:d})) AS payout_day")
+    smaller = tiled_join(payouts, pools, [*_ACCOUNT, "payout_day"]).selectExpr(
+        "*", "payout_minor - amount_minor AS other_amount"
     )
-    choice = f"row_number() {over(['switch_record_id'], 'netted_rows, bank_record_id')} AS choice"
+    larger = pools.selectExpr(
+        *_ACCOUNT,
+        "payout_day",
+        "amount_minor AS other_amount",
+        "day AS other_day",
+        "held AS others",
+    )
+    sums = lookup(
+        smaller.where("amount_minor <= other_amount"),
+        larger,
+        [*_ACCOUNT, "payout_day", "other_amount"],
+    )
+    is_twice = "amount_minor = other_amount AND day = other_day"
     return (
-        claims.selectExpr("*", choice)
-        .where("choice = 1")
-        .selectExpr("* EXCEPT (choice)", f"count(*) {over(['bank_record_id'])} AS won")
-        .where("won = netted_rows")
-        .drop("won")
+        sums.where("amount_minor < other_amount OR day <= other_day")
+        .selectExpr(
+            *payouts.columns,
+            """array(
+                struct(1 AS leg, day, amount_minor),
+                struct(2 AS leg, other_day AS day, other_amount AS amount_minor)) AS legs""",
+            f"if({is_twice}, held DIV 2, least(held, others)) AS times",
+        )
+        .where("times > 0")
     )

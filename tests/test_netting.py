@@ -4,23 +4,12 @@ from collections import defaultdict
 from itertools import combinations
 from random import Random
 
-import numpy as np
-from hypothesis import given, settings
-from hypothesis import strategies as some
-
-from ledgermatch.functions.kernels import smallest_subset
 from ledgermatch.queries import proposals
 from ledgermatch.queries.matching_sql import RECORDS_WITHOUT_CANDIDATES
 from ledgermatch.recovery.netting import partial_netting
 from tests.support import day, dicts, frame, record, run_sql, tuples
 
 
-def fewest_that_add_up(amounts, target):
-    usable = [amount for amount in amounts if amount != target]
-    sizes = range(2, len(usable) + 1)
-    return next((size for size in sizes if target in map(sum, combinations(usable, size))), 0)
-
-
 def assert_sound_and_complete(result, rows):
     """Every explanation adds up from free payments, and every denial holds by brute force."""
     needed = ("counterparty", "currency", "settlement_date")
@@ -46,22 +35,14 @@ def assert_sound_and_complete(result, rows):
             and row["counterparty"][:16] == payout["counterparty"][:16]
             and 0 <= (payout["settlement_date"] - row["settlement_date"]).days <= 2
         }
-        if group[0]["finding"] == "NO_SUBSET":
+        if group[0]["finding"] == "UNEXPLAINED":
             free = [amount for key, amount in pool.items() if key not in used]
-            assert fewest_that_add_up(free, payout["amount_minor"]) == 0
+            assert payout["amount_minor"] not in map(sum, combinations(free, 2))
         else:
             assert sum(pool[line["switch_record_id"]] for line in group) == payout["amount_minor"]
             assert {line["netted_rows"] for line in group} == {len(group)} != {1}
 
 
-@settings(database=None, deadline=None)
-@given(some.lists(some.integers(-30, 60), max_size=10), some.integers(-30, 120).filter(bool))
-def test_subset_search_finds_the_fewest_amounts(amounts, target):
-    chosen = smallest_subset(np.array(amounts, dtype=np.int64), target)
-    assert len(set(chosen)) == fewest_that_add_up(amounts, target)
-    assert not chosen or sum(amounts[position] for position in chosen) == target
-
-
 def test_payouts_of_the_book(spark, odd_book):
     missing = run_sql(RECORDS_WITHOUT_CANDIDATES, odd_book).to_pylist()
     assert_sound_and_complete(proposals.partial_netting_search(spark, odd_book), missing)
@@ -90,10 +71,13 @@ def test_batches_are_found_in_pools_of_any_size(spark):
         ("ONCE", amounts, "WHOLE_DAY"),
         ("TWICE", amounts[:250], "BEFORE_CUT_OFF"),
         ("TWICE", amounts[250:], "AFTER_CUT_OFF"),
+        ("THRICE", amounts[:100], "BEFORE_CUT_OFF"),
+        ("THRICE", amounts[100:450], "BETWEEN_CUT_OFFS"),
+        ("THRICE", amounts[450:], "AFTER_CUT_OFF"),
         ("OVERLAPPING", amounts[200:], "AFTER_CUT_OFF"),
-        ("OVERLAPPING", amounts[:250], "UNDETERMINED"),
+        ("OVERLAPPING", amounts[:250], "UNEXPLAINED"),
         ("ALL BUT ONE", amounts[:77] + amounts[78:], "HELD_BACK"),
-        ("SCATTERED", amounts[::3], "UNDETERMINED"),
+        ("SCATTERED", amounts[::3], "UNEXPLAINED"),
     ]
     rows = [
         record(f"B-{number}", None, counterparty=payee, amount_minor=sum(settled))
@@ -107,7 +91,7 @@ def test_batches_are_found_in_pools_of_any_size(spark):
     assert tuples(found, "bank_record_id", "finding", "amount_minor") == {
         (f"B-{number}", finding, amount): 1
         for number, (_, settled, finding) in enumerate(payouts)
-        for amount in ([None] if finding == "UNDETERMINED" else settled)
+        for amount in ([None] if finding == "UNEXPLAINED" else settled)
     }
 
 
@@ -118,6 +102,51 @@ def test_dense_pool_is_not_peeled_payout_by_payout(spark):
         for side in "SB"
         for number, amount in enumerate(random.sample(range(1, 400), 200))
     ]
-    ninth_smallest = sorted(row["amount_minor"] for row in rows[:200])[8]
-    searched = partial_netting(frame(spark, rows), subset_pool=8).where("finding LIKE '%SUBSET'")
-    assert 0 < searched.selectExpr("max(payout_minor)").first()[0] < ninth_smallest
+    assert_sound_and_complete(partial_netting(frame(spark, rows)), rows)
+
+
+def test_two_payments_are_found_in_pools_of_any_size(spark):
+    rows, sizes = [], (28, 29, 10_000)
+    for size in sizes:
+        amounts = Random(size).sample(range(10, 10**6, 10), size)
+        amounts[3], amounts[20] = 500_001, 700_002
+        amounts = {f"S {size} {number:05d}": amount for number, amount in enumerate(amounts)}
+        rows += [
+            record(record_id, None, counterparty=f"POOL {size}", amount_minor=amount)
+            for record_id, amount in {**amounts, f"B-{size}": 1_200_003}.items()
+        ]
+    found = partial_netting(frame(spark, rows))
+    assert tuples(found, "bank_record_id", "finding", "rival_sums", "amount_minor") == {
+        (f"B-{size}", "TWO_PAYMENTS", 0, amount): 1 for size in sizes for amount in (
+            500_001, 700_002
+        )
+    }
+
+
+def test_equal_batches_and_equal_payouts_pair_off(spark):
+    # Each payee's side, number of rows, amount and day.
+    groups = [
+        ("TWO DAYS", "S", 40, 100, 0),
+        ("TWO DAYS", "S", 40, 100, 1),
+        ("TWO DAYS", "B", 2, 4000, 1),
+        ("IN THREES", "S", 3000, 100, 0),
+        ("IN THREES", "B", 1001, 300, 0),
+        ("IN PAIRS", "S", 1000, 7, 0),
+        ("IN PAIRS", "S", 1000, 11, 1),
+        ("IN PAIRS", "B", 1000, 18, 2),
+    ]
+    rows = [
+        record(f"{side} {payee} {offset} {number}", None, counterparty=payee)
+        | {"amount_minor": amount, "settlement_date": day(offset)}
+        for payee, side, count, amount, offset in groups
+        for number in range(count)
+    ]
+    found = partial_netting(frame(spark, rows))
+    assert tuples(found, "payout_minor", "netted_rows") == {
+        (4000, 40): 80,
+        (300, 3): 3000,
+        (300, 0): 1,
+        (18, 2): 2000,
+    }
+    assert set(tuples(found, "switch_record_id").values()) == {1}
+    assert set(tuples(found.where("netted_rows = 40"), "finding")) == {("WHOLE_DAY",)}
