@@ -7,18 +7,25 @@ fitting on the examples, and the optimizer's iterations never touch them again.
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermatch.functions.expressions import aggregate, union_all
+from ledgermatch.sources.files import read_report, write_report
 from ledgermatch.sources.versions import VersionedFolder
 from ledgermatch.sources.workspace import materialize
 
 HASHED_FEATURES = 1 << 13
 PENALTY = 1e-5
 
+# Tasks finish in any order, which changes the last digits of a fit. Rounded, reruns agree.
+DECIMALS = 3
+
+MODEL_FILE = "model.json"
+MODEL = {"intercept": "double", "weights": "array<double>"}
+
 
 def _encode(rows: DataFrame, features: Mapping[str, str]) -> DataFrame:
     """Hash the feature columns into a vector. Text and booleans are categories; numbers are not."""
@@ -39,18 +46,26 @@ def train(examples: DataFrame, features: Mapping[str, str], label: str, path: st
     patterns = aggregate(rows, rows.columns, "double(count(*)) AS weight")
     # Half an example of each kind keeps the fit defined when the history lacks one, or is empty.
     prior = spark.sql("SELECT explode(array(0D, 1D)) AS label, 0.5D AS weight")
-    # The patterns are few at any scale, and summing them in one order makes the fit repeatable.
-    ordered = union_all(patterns, prior).repartition(1).sortWithinPartitions(*patterns.columns)
     estimator = LogisticRegression(
         weightCol="weight", regParam=PENALTY, standardization=False, maxIter=40, tol=1e-4
     )
-    model = estimator.fit(materialize(_encode(ordered, features)))
+    model = estimator.fit(materialize(_encode(union_all(patterns, prior), features)))
+    rounded = {
+        "intercept": round(model.intercept, DECIMALS),
+        "weights": model.coefficients.toArray().round(DECIMALS).tolist(),
+    }
     with VersionedFolder(spark, path).publish() as folder:
-        model.save(folder)
+        write_report(spark, f"{folder}/{MODEL_FILE}", rounded)
 
 
 def score(rows: DataFrame, features: Mapping[str, str], path: str, name: str) -> DataFrame:
     """Add the chance, as column `name`, that the model published at `path` gives each row."""
-    model = LogisticRegressionModel.load(VersionedFolder(rows.sparkSession, path).current_folder())
-    scored = model.transform(_encode(rows.selectExpr("*", *_columns(features)), features))
-    return scored.select(*rows.columns, vector_to_array(scored["probability"])[1].alias(name))
+    folder = VersionedFolder(rows.sparkSession, path).current_folder()
+    model = read_report(rows.sparkSession, f"{folder}/{MODEL_FILE}", MODEL)
+    intercept, weights = model.selectExpr("intercept", "to_json(weights)").first()
+    weights = F.from_json(F.lit(weights), MODEL["weights"])
+    encoded = _encode(rows.selectExpr("*", *_columns(features)), features)
+    vector = F.unwrap_udt("features")
+    terms = F.zip_with(vector["indices"], vector["values"], lambda at, value: weights[at] * value)
+    logit = F.aggregate(terms, F.lit(intercept), lambda total, term: total + term)
+    return encoded.select(*rows.columns, (1 / (1 + F.exp(-logit))).alias(name))

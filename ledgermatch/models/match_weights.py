@@ -4,9 +4,10 @@ A weight compares how often a field agrees in true couples (m) with how often it
 
 - u is taken over all couples without forming any: those that agree are the sum, over the field's
   values, of switch rows times bank rows.
-- m is learned from couples that some fields single out, which are a mix of true and chance ones.
-  Expectation-maximization separates the two by the remaining fields. Crowded blocks would mislead
-  it: their look-alikes grow with the square of the ledger, and would pass for the true couples.
+- m is learned from the couples within blocks of some equal fields, a mix of true and chance ones
+  that expectation-maximization separates by the remaining fields. These are counted in the same
+  way. Look-alikes grow with the square of a block, so a couple counts as one divided by its
+  block's larger side: however crowded a block, its true couples weigh at most one together.
 """
 
 from collections.abc import Mapping, Sequence
@@ -15,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
+from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_salt
 from ledgermatch.functions.expressions import aggregate
 from ledgermatch.functions.references import canonical_utr
 from ledgermatch.functions.rules import SIDE_ROWS, payee
@@ -30,7 +32,7 @@ FIELDS = {
     "status": "status",
 }
 
-# The sets of fields by which couples are singled out. Each field is absent from some of them.
+# The sets of fields that make a block. Each field is absent from some of them.
 BLOCKINGS = (
     ("reference",),
     ("amount", "payee"),
@@ -58,50 +60,76 @@ def chance_agreement(values: DataFrame) -> DataFrame:
     )
 
 
-def singled_out_couples(values: DataFrame, blockings: Sequence[Sequence[str]]) -> DataFrame:
-    """Per blocking and pattern of agreement, the `couples` that are alone in their block."""
+def block_agreement(values: DataFrame, blockings: Sequence[Sequence[str]]) -> DataFrame:
+    """The weighted `couples` within blocks that agree in at least the fields of each `mask`.
+
+    Bit i of a mask stands for field i. Blocks are told apart by their blocking's mask, `fixed`, and
+    by `crowd`, the binary logarithm of their larger side. Every block with both sides takes part.
+    """
     names = values.drop("side").columns
-    keys = ", ".join(f"array({', '.join(blocking)})" for blocking in blockings)
-    keyed = values.selectExpr(
-        "side",
-        f"struct({', '.join(names)}) AS record",
-        f"posexplode(array({keys})) AS (blocking, block)",
-    )
-    blocks = aggregate(
-        keyed.where("array_compact(block) = block"),
-        ["xxhash64(block)", "blocking", "block"],
-        *SIDE_ROWS,
-        "min(record) AS one",
-        "max(record) AS other",
-    )
-    return aggregate(
-        blocks.where("switch_rows = 1 AND bank_rows = 1"),
-        ["blocking", *(f"(one.{name} = other.{name}) IS TRUE AS {name}" for name in names)],
-        "count(*) AS couples",
+    fixed = ", ".join(str(sum(1 << names.index(name) for name in fields)) for fields in blockings)
+
+    def key(mask: str) -> str:
+        fields = (
+            f"if(getbit({mask}, {bit}) = 1, xxhash64({name}), 0)" for bit, name in enumerate(names)
+        )
+        return f"xxhash64({', '.join(fields)})"
+
+    known = " + ".join(f"if({name} IS NULL, 0, {1 << bit})" for bit, name in enumerate(names))
+    rows = values.selectExpr("*", f"{known} AS known", "monotonically_increasing_id() AS row_no")
+    rows = rows.selectExpr("*", f"explode(array({fixed})) AS fixed").where("fixed & known = fixed")
+    rows = with_salt(rows.selectExpr("*", f"{key('fixed')} AS block"), "row_no")
+    blocks = aggregate(rows, ["block", "fixed"], *SIDE_ROWS, SALTS_IN_USE)
+    members = join_salted(
+        rows, blocks.where("least(switch_rows, bank_rows) > 0"), ["block", "fixed"]
     )
-
-
-def _true_agreement(
-    patterns: pd.DataFrame, u: pd.Series, blockings: Sequence[Sequence[str]]
-) -> np.ndarray:
+    masked = members.selectExpr(
+        "* EXCEPT (switch_rows, bank_rows)",
+        "int(log2(greatest(switch_rows, bank_rows))) AS crowd",
+        "greatest(switch_rows, bank_rows) AS larger_side",
+        f"explode(sequence(0, {2 ** len(names) - 1})) AS mask",
+    ).where("mask & fixed = fixed AND mask & known = mask")
+    line = ["fixed", "crowd", "mask"]
+    groups = aggregate(masked, [key("mask"), *line, "larger_side"], *SIDE_ROWS)
+    share = "cast(double(switch_rows) * bank_rows / larger_side AS decimal(28, 14))"
+    return aggregate(groups, line, f"double(sum({share})) AS couples")
+
+
+def exact_patterns(at_least: pd.DataFrame, fields: int) -> pd.DataFrame:
+    """The couples that agree in exactly the fields of each mask, by inclusion and exclusion."""
+    table = at_least.pivot(index=["fixed", "crowd"], columns="mask", values="couples")
+    table = table.reindex(columns=range(2**fields)).astype(float).fillna(0.0).sort_index()
+    couples, masks = table.to_numpy(copy=True), np.arange(2**fields)
+    for bit in 1 << np.arange(fields):
+        lacking = masks[masks & bit == 0]
+        couples[:, lacking] -= couples[:, lacking | bit]
+    return pd.DataFrame(couples.clip(min=0), table.index)
+
+
+def _true_agreement(patterns: pd.DataFrame, u: np.ndarray) -> np.ndarray:
     """Each field's m, by expectation-maximization over the few distinct patterns."""
-    blocking, couples = patterns["blocking"].to_numpy(int), patterns["couples"].to_numpy(float)
-    agrees, chance = patterns[u.index].to_numpy(bool), u.to_numpy()
-    # The fields that singled a couple out agree by construction, so they are no evidence.
-    is_evidence = np.array([~u.index.isin(fields) for fields in blockings])[blocking]
+    fixed, crowd = (
+        patterns.index.get_level_values(name).to_numpy(int) for name in ("fixed", "crowd")
+    )
+    couples, bits = patterns.to_numpy(), 1 << np.arange(len(u))
+    agrees = np.arange(2 ** len(u))[:, None] & bits > 0
+    # The fields of the block agree by construction, so they are no evidence.
+    is_evidence = fixed[:, None, None] & bits == 0
+    # A record has one true partner at most, which bounds the share of true couples in its block.
+    most_true = 0.5 ** crowd[:, None]
 
     def likelihood(rates: np.ndarray) -> np.ndarray:
-        return np.where(agrees, rates, 1 - rates).prod(axis=1, where=is_evidence)
-
-    def per_blocking(counts: np.ndarray) -> np.ndarray:
-        return np.bincount(blocking, counts)[blocking]
+        return np.where(is_evidence, np.where(agrees, rates, 1 - rates), 1).prod(axis=2)
 
-    true_share, m = 0.5, np.full(len(u), 0.9)
+    true_share, m = most_true / 2, np.full(len(u), 0.9)
     for _ in range(ITERATIONS):
-        if_true, if_chance = true_share * likelihood(m), (1 - true_share) * likelihood(chance)
-        true = couples * if_true / (if_true + if_chance)
-        true_share = per_blocking(true) / per_blocking(couples)
-        m = (true @ (agrees & is_evidence) + 0.5) / (true @ is_evidence + 1)
+        if_true, if_chance = true_share * likelihood(m), (1 - true_share) * likelihood(u)
+        true = (couples * if_true / (if_true + if_chance))[:, :, None]
+        true_share = np.minimum(true.sum(axis=1) / couples.sum(axis=1, keepdims=True), most_true)
+        agreeing, seen = (
+            (true * counted).sum(axis=(0, 1)) for counted in (agrees & is_evidence, is_evidence)
+        )
+        m = (agreeing + 0.5) / (seen + 1)
     return m
 
 
@@ -118,9 +146,9 @@ def match_weights(
         .toPandas()
         .sort_values("field")
     )
-    patterns = singled_out_couples(values, blockings).toPandas()
-    patterns = patterns.sort_values(list(patterns.columns))
-    m = _true_agreement(patterns, lines.set_index("field")["u_probability"], blockings)
+    patterns = exact_patterns(block_agreement(values, blockings).toPandas(), len(fields))
+    u = lines.set_index("field")["u_probability"].reindex(list(fields))
+    m = pd.Series(_true_agreement(patterns, u.to_numpy()), u.index)[lines["field"]].to_numpy()
     rates = records.sparkSession.createDataFrame(
         lines.assign(m_probability=m), "field string, u_probability double, m_probability double"
     )

@@ -66,15 +66,15 @@ def test_forecast_ignores_lost_files_and_the_days_it_predicts(spark):
     assert week == pytest.approx({when: count for when, count in usual.items() if when >= first})
 
 
-def noisy_copies(payments):
+def noisy_copies(payments, prices=2000, shops=300, days=50):
     """Made-up payments whose bank rows keep the amount, mostly the payee, and rarely the date."""
     random = Random(6)
 
     def values():
         return {
-            "amount_minor": random.randrange(2000),
-            "counterparty": f"SHOP {random.randrange(300)}",
-            "settlement_date": day(random.randrange(50)),
+            "amount_minor": random.randrange(prices),
+            "counterparty": f"SHOP {random.randrange(shops)}",
+            "settlement_date": day(random.randrange(days)),
             "currency": random.choice(["INR", "USD", None]),
         }
 
@@ -98,6 +98,19 @@ def test_chance_agreement_equals_that_of_all_couples(spark):
     }
 
 
+def test_patterns_within_blocks_equal_those_of_all_their_couples(spark):
+    rows, names = noisy_copies(150, 3, 4, 3), ("currency", "settlement_date", "counterparty")
+    values = match_weights.comparable_values(frame(spark, rows), dict(zip(names, names)))
+    at_least = match_weights.block_agreement(values, [["counterparty"]]).toPandas()
+    couples = [(s, b) for s, b in product(rows[::2], rows[1::2]) if s[names[2]] == b[names[2]]]
+    switch, bank = (Counter(row["counterparty"] for row in rows[side::2]) for side in (0, 1))
+    sizes, expected = switch | bank, [0] * 8
+    for s, b in couples:
+        mask = sum(1 << bit for bit, name in enumerate(names) if s[name] and s[name] == b[name])
+        expected[mask] += 1 / sizes[s["counterparty"]]
+    assert match_weights.exact_patterns(at_least, 3).sum().tolist() == pytest.approx(expected)
+
+
 def test_weights_recover_how_often_true_couples_agree(spark):
     weights = dicts(match_weights.match_weights(frame(spark, noisy_copies(2000))))
     learned = {line["field"]: line["m_probability"] for line in weights}
@@ -105,6 +118,14 @@ def test_weights_recover_how_often_true_couples_agree(spark):
     assert learned == pytest.approx({**true, "status": 1}, abs=0.05)
 
 
+def test_weights_are_recovered_when_every_block_is_crowded(spark):
+    records = frame(spark, noisy_copies(8000, prices=20, shops=20, days=20))
+    weights = dicts(match_weights.match_weights(records, blockings=match_weights.BLOCKINGS[1:]))
+    learned = {line["field"]: line["m_probability"] for line in weights}
+    true = {"reference": 0.5, "amount": 1, "payee": 0.81, "settlement_date": 0.34, "currency": 0.67}
+    assert learned == pytest.approx({**true, "status": 1}, abs=0.05)
+
+
 def test_weights_of_the_book_agree_with_its_withheld_payment_ids(spark, large_book):
     fields = {"txn_id": "txn_id", **match_weights.FIELDS}
     unpaired = book.residuals(spark, large_book, LEDGER).where("txn_id IS NOT NULL")
