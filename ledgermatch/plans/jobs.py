@@ -2,10 +2,12 @@
 
     data/input/     the two ledgers, which are all that a run reads
     data/oracle/    the defect labels, which only verification reads
+    data/injected/  in place of those two, one folder with `input` and `oracle` per injection
     data/output/    one folder per run, of which the newest finished one is current
 
 A run's matches, exceptions, summary and verification reports lie in its own folder. Finishing a run
-therefore replaces all of them at once, and a run that stops replaces nothing.
+therefore replaces all of them at once, and a run that stops replaces nothing. The same holds for
+injections.
 """
 
 import time
@@ -20,7 +22,7 @@ from ledgermatch.operators import classify, exact, injection, verification
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
 from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.operators.summary import summarize
-from ledgermatch.schema import EXCEPTION, MANIFEST, MATCH, ddl
+from ledgermatch.schema import EXCEPTION, MANIFEST, MATCH, MATCH_REASONS, ddl
 from ledgermatch.session import run_together
 from ledgermatch.sources import files
 from ledgermatch.sources.ledgers import (
@@ -35,13 +37,13 @@ from ledgermatch.sources.workspace import materialize
 
 INPUT_FOLDER = "data/input"
 LABEL_FOLDER = "data/oracle"
+INJECTED_FOLDER = "data/injected"
 OUTPUT_FOLDER = "data/output"
 
 MATCHES_FILE = "matches.parquet"
 EXCEPTIONS_FILE = "exceptions.parquet"
 SUMMARY_FILE = "summary.json"
 VERIFICATION_FILE = "verification.json"
-UNMATCHED_FOLDER = "work/unmatched"
 
 SUMMARY = {
     "switch_rows": "bigint",
@@ -74,8 +76,8 @@ class SavedRun:
         return VersionedFolder(self.spark, f"{self.folder}/verification")
 
     def matches(self) -> DataFrame:
-        """The saved matches."""
-        return files.read_parquet(self.spark, MATCH, f"{self.folder}/{MATCHES_FILE}")
+        """The saved matches, which are stored in one folder per `match_reason`."""
+        return files.read_parquet(self.spark, MATCH, f"{self.folder}/{MATCHES_FILE}").select(*MATCH)
 
     def exceptions(self) -> DataFrame:
         """The saved exception queue."""
@@ -96,6 +98,14 @@ def current_run(spark: SparkSession, root: str) -> SavedRun:
     return SavedRun(spark, VersionedFolder(spark, f"{root}/{OUTPUT_FOLDER}").current_folder())
 
 
+def dataset_folders(spark: SparkSession, root: str) -> tuple[str, str]:
+    """The folders of the root's ledgers and labels: its own, or else those last injected."""
+    injected = VersionedFolder(spark, f"{root}/{INJECTED_FOLDER}").latest()
+    if injected and not files.exists(spark, f"{root}/{INPUT_FOLDER}"):
+        return f"{injected.folder}/input", f"{injected.folder}/oracle"
+    return f"{root}/{INPUT_FOLDER}", f"{root}/{LABEL_FOLDER}"
+
+
 def run_job(
     spark: SparkSession,
     root: str,
@@ -105,7 +115,7 @@ def run_job(
     input_folder: str | None = None,
 ) -> dict:
     """`publish_run` for the two ledger files in `input_folder`, by default the root's own."""
-    ledgers = read_ledgers(spark, input_folder or f"{root}/{INPUT_FOLDER}")
+    ledgers = read_ledgers(spark, input_folder or dataset_folders(spark, root)[0])
     return publish_run(*ledgers, root, as_of, rule)
 
 
@@ -126,15 +136,27 @@ def publish_run(
     spark, started, as_of = switch.sparkSession, time.monotonic(), as_of or date.today()
     items = exact.exact_pass(exact.both_sides(switch, bank, exact.MATCHING_COLUMNS))
     with VersionedFolder(spark, f"{root}/{OUTPUT_FOLDER}").publish() as folder:
-        agreed, unmatched = _save_exact_matches(items, folder)
+        # The exact pass writes its matches where they stay, so the bulk of the data is shuffled and
+        # written once. The other items have no reason, and lie beside them until they are decided.
+        table = f"{folder}/{MATCHES_FILE}"
+        by_reason = partial(files.partition_folder, table, "match_reason")
+        files.write_partitioned(classify.to_match_layout(items), table, "match_reason")
+        written = files.read_parquet(spark, MATCH, table).select(*MATCH)
+        unmatched = classify.from_match_layout(written.where("match_reason IS NULL"))
         contested = materialize(decide_residuals(unmatched, rule))
-        rescued = classify.match_rows(contested)
+        filesystem, own_scratch = files.locate(spark, by_reason(None))
+        filesystem.delete(own_scratch, True)
+
+        agreed, rescued = written.where("match_reason IS NOT NULL"), classify.match_rows(contested)
         exceptions = classify.grade_exceptions(classify.exception_rows(contested), as_of)
 
         def save_the_rest() -> None:
-            for name, rows in ((MATCHES_FILE, rescued), (EXCEPTIONS_FILE, exceptions)):
-                files.write_parquet(rows, f"{folder}/{name}", append=True)
-                on_saved(name)
+            files.write_parquet(
+                rescued.drop("match_reason"), by_reason(MATCH_REASONS["FUZZY_MATCH"])
+            )
+            on_saved(MATCHES_FILE)
+            files.write_parquet(exceptions, f"{folder}/{EXCEPTIONS_FILE}")
+            on_saved(EXCEPTIONS_FILE)
 
         def count() -> dict:
             return files.as_report(summarize(switch, bank, agreed.union(rescued), exceptions))
@@ -146,19 +168,6 @@ def publish_run(
     return summary
 
 
-def _save_exact_matches(items: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Start the run's match table. Returns the exact matches in it, and all the other items.
-
-    The pass that finds the exact matches writes them where they stay and sets the few other items
-    aside, so the bulk of the data is shuffled once and written once. The returned frames do not
-    see files that are added later.
-    """
-    paths = f"{folder}/{MATCHES_FILE}", f"{folder}/{UNMATCHED_FOLDER}"
-    files.write_apart(classify.to_match_layout(items), "match_reason IS NOT NULL", *paths)
-    agreed, unmatched = (files.read_parquet(items.sparkSession, MATCH, path) for path in paths)
-    return agreed, classify.from_match_layout(unmatched)
-
-
 def scan_results(run: SavedRun, label_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The labels, and the run's matches and exceptions. All three must exist."""
     manifest = f"{label_folder}/{MANIFEST_FILE}"
@@ -175,7 +184,7 @@ def verify_job(
     Returns the report and whether the run passed. A failed run's report is saved like any other.
     """
     run = current_run(spark, root)
-    results = scan_results(run, label_folder or f"{root}/{LABEL_FOLDER}")
+    results = scan_results(run, label_folder or dataset_folders(spark, root)[1])
     report = files.as_report(verification.verify(*results))
     with run.verifications.publish() as folder:
         files.write_report(spark, f"{folder}/{VERIFICATION_FILE}", report)
@@ -187,26 +196,29 @@ def inject_job(
 ) -> dict[str, int]:
     """Write damaged ledgers of the payments, and their labels apart; return the count per class.
 
-    Refuses a root that has ledgers or labels already, so that it can never replace real ones.
+    The three tables take effect together, once all are written, so a stopped injection can simply
+    be run again. Refuses a root with ledgers or labels of its own, which may be real ones.
     """
     spark = payments.sparkSession
     plan = injection.DefectPlan(seed, rates or {})
+    own = (f"{root}/{INPUT_FOLDER}", f"{root}/{LABEL_FOLDER}")
+    if taken := [path for path in own if files.exists(spark, path)]:
+        raise FileExistsError(f"inject into another root; these exist: {', '.join(taken)}")
+    tables = injection.inject_defects(normalize_ledger(payments, injection.PAYMENT), plan)
     order_by_path = {
-        f"{root}/{INPUT_FOLDER}/{SWITCH_FILE}": ["record_id"],
-        f"{root}/{INPUT_FOLDER}/{BANK_FILE}": ["record_id"],
-        f"{root}/{LABEL_FOLDER}/{MANIFEST_FILE}": ["txn_id", "defect_class"],
+        f"input/{SWITCH_FILE}": ["record_id"],
+        f"input/{BANK_FILE}": ["record_id"],
+        f"oracle/{MANIFEST_FILE}": ["txn_id", "defect_class"],
     }
-    if taken := [path for path in order_by_path if files.exists(spark, path)]:
-        raise FileExistsError(f"inject into a new root; these exist: {', '.join(taken)}")
-    tables = injection.inject_defects(normalize_ledger(payments, injection.PAYMENT), plan)
-    writes = (
-        partial(files.write_ordered, table, path, order)
-        for table, (path, order) in zip(tables, order_by_path.items())
-    )
-    run_together(spark, *writes)
+    with VersionedFolder(spark, f"{root}/{INJECTED_FOLDER}").publish() as folder:
+        writes = (
+            partial(files.write_ordered, table, f"{folder}/{path}", order)
+            for table, (path, order) in zip(tables, order_by_path.items())
+        )
+        run_together(spark, *writes)
     return dict(sorted(injection.injection_counts(saved_labels(spark, root)).collect()))
 
 
 def saved_labels(spark: SparkSession, root: str) -> DataFrame:
     """The labels that `inject_job` wrote under `root`."""
-    return files.read_parquet(spark, MANIFEST, f"{root}/{LABEL_FOLDER}/{MANIFEST_FILE}")
+    return files.read_parquet(spark, MANIFEST, f"{dataset_folders(spark, root)[1]}/{MANIFEST_FILE}")

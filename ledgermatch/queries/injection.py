@@ -89,7 +89,7 @@ def sink_labelled_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save damaged ledgers in record order, with their labels apart, and return the ledgers."""
     root = work_folder(spark, "injection")
     jobs.inject_job(_payments(spark, data_dir), root, SEED)
-    return book.records(spark, f"{root}/{jobs.INPUT_FOLDER}")
+    return book.records(spark, jobs.dataset_folders(spark, root)[0])
 
 
 def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def inject_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     switch, bank = (
         aggregate(ledger, ["txn_id"], f"count(*) AS {side}_rows", f"max(struct({shown})) AS {side}")
         for ledger, side, shown in zip(
-            read_ledgers(spark, f"{root}/{jobs.INPUT_FOLDER}"),
+            read_ledgers(spark, jobs.dataset_folders(spark, root)[0]),
             ("switch", "bank"),
             ("record_id, status", "record_id, utr, amount_minor, settlement_date"),
         )

@@ -87,19 +87,14 @@ def write_ordered(frame: DataFrame, path: str, order: Sequence[str]) -> None:
     write_parquet(frame.orderBy(*order), path)
 
 
-def write_apart(frame: DataFrame, condition: str, true_path: str, false_path: str) -> None:
-    """Write the rows that satisfy a condition to one new path and the rest to another, in one pass.
-
-    A path that gets no rows becomes an empty folder.
-    """
-    spark, parts = frame.sparkSession, f"{false_path}-parts"
-    flagged = frame.selectExpr("*", f"({condition}) IS TRUE AS part")
-    parquet_writer(flagged).partitionBy("part").parquet(parts)
-    for value, path in (("true", true_path), ("false", false_path)):
-        filesystem, part = locate(spark, f"{parts}/part={value}")
-        filesystem.mkdirs(part)
-        if not filesystem.rename(part, locate(spark, path)[1]):
-            raise OSError(f"could not put the written files at {path}")
+def write_partitioned(frame: DataFrame, path: str, column: str) -> None:
+    """Write to a new path, in one pass, a folder for each value of the column."""
+    parquet_writer(frame).partitionBy(column).parquet(path)
+
+
+def partition_folder(path: str, column: str, value: str | None) -> str:
+    """Where Spark keeps the rows that have a value, if no character of it needs escaping."""
+    return f"{path}/{column}={value or '__HIVE_DEFAULT_PARTITION__'}"
 
 
 def read_parquet(spark: SparkSession, types: Mapping[str, str], *paths: str) -> DataFrame:

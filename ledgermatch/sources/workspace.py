@@ -8,7 +8,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.sources.files import locate, write_apart, write_parquet
+from ledgermatch.sources.files import locate, write_parquet, write_partitioned
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -56,10 +56,13 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 def stage_apart(frame: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
     """Compute a frame once, as two tables: the rows that satisfy the condition, and the rest."""
-    spark = frame.sparkSession
-    folders = work_folder(spark, "stage"), work_folder(spark, "stage")
-    write_apart(frame, condition, *folders)
-    return tuple(spark.read.schema(frame.schema).parquet(folder) for folder in folders)
+    spark, flagged = frame.sparkSession, frame.selectExpr(
+        "*", f"int(({condition}) IS TRUE) AS part"
+    )
+    folder = work_folder(spark, "stage")
+    write_partitioned(flagged, folder, "part")
+    stored = spark.read.schema(flagged.schema).parquet(folder)
+    return stored.where("part = 1").drop("part"), stored.where("part = 0").drop("part")
 
 
 @contextmanager
