@@ -13,7 +13,9 @@ from ledgermatch.operators.preconditions import fit_payments
 from ledgermatch.plans import jobs
 from ledgermatch.session import build_session
 from ledgermatch.sources.files import write_parquet
+from ledgermatch.sources.ledgers import read_ledgers
 from ledgermatch.sources.workspace import stage
+from ledgermatch.streaming.monitors import DailyTotals
 
 
 def _show(report: dict) -> None:
@@ -53,6 +55,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a streaming job on the files that have arrived, or keep it running at an interval."""
     job = options.job(spark, options.folder, inboxes=dict(options.inbox))
+    if options.ledgers:
+        if not isinstance(job, DailyTotals):
+            raise SystemExit("only monitors.DailyTotals starts from --ledgers")
+        job.create(*read_ledgers(spark, options.ledgers))
     if options.every:
         job.start(processingTime=options.every).awaitTermination()
     else:
@@ -86,14 +92,14 @@ def _arguments() -> argparse.ArgumentParser:
 
     run = command("run", _run)
     run.add_argument("root")
-    run.add_argument("--input", help="folder of the two ledgers; ROOT/data/input by default")
+    run.add_argument("--input", help="folder of the two ledgers; the root's own by default")
     run.add_argument("--as-of", type=date.fromisoformat, help="date to age exceptions to")
     run.add_argument("--max-days", type=int, default=DEFAULT_RULE.max_days)
     run.add_argument("--prefix-length", type=int, default=DEFAULT_RULE.prefix_length)
 
     verify = command("verify", _verify)
     verify.add_argument("root")
-    verify.add_argument("--labels", help="folder of the manifest; ROOT/data/oracle by default")
+    verify.add_argument("--labels", help="folder of the manifest; the root's own by default")
 
     inject = command("inject", _inject)
     inject.add_argument("root")
@@ -115,6 +121,7 @@ def _arguments() -> argparse.ArgumentParser:
     stream.add_argument(
         "--inbox", type=_assignment, action="append", default=[], metavar="SOURCE=FOLDER"
     )
+    stream.add_argument("--ledgers", help="folder of the two ledgers that DailyTotals starts from")
     stream.add_argument("--every", help="an interval such as '5 minutes'")
     return program
 

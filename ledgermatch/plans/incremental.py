@@ -2,6 +2,7 @@
 
 A load can change only the references that it carries, and the residuals whose candidates, or whose
 candidates' candidates, came or went. Only those are decided again, and only changes are written.
+State is stored in lookup order, so a load reads only the pages that hold its own keys.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from ledgermatch.operators.fuzzy import (
 )
 from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.schema import LEDGER, MATCH
+from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.files import read_parquet
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
@@ -43,44 +45,58 @@ _ITEM = {
 
 
 class OpenItems:
-    """The item of every reference that is not an exact match, carried from load to load."""
+    """The item of every reference that is not an exact match, carried from load to load.
+
+    The residuals among them are kept a second time, in the order in which candidates are sought.
+    """
+
+    _SOUGHT_BY = ("amount_minor", "settlement_date")
 
     def __init__(self, spark: SparkSession, path: str, rule: FuzzyRule = DEFAULT_RULE):
         self.rule = rule
-        self.table = KeyedTable(spark, path, _ITEM, REFERENCE_KEY)
+        self.table = KeyedTable(spark, f"{path}/items", _ITEM, REFERENCE_KEY, cluster_by=["utr"])
+        self.residuals = KeyedTable(
+            spark, f"{path}/residuals", _RECORD, ("record_id", "side"), cluster_by=self._SOUGHT_BY
+        )
 
-    def revise(self, number: int, touched: DataFrame) -> None:
+    def revise(self, number: int, touched: DataFrame, ranges: str | None = None) -> None:
         """Take in load `number`, counted from 1.
 
         `touched` holds the stored items of the exact pass for the load's references, each over all
-        of that reference's rows so far.
+        of that reference's rows so far. `ranges` is their `covering`, if the caller has it.
         """
+        moves = exact.residuals(touched).selectExpr("*", "false AS is_gone")
         if number == 1:
+            self.residuals.merge(number, moves)
             changes = decide_residuals(touched, self.rule)
         else:
-            stored = self.table.read(through=number - 1)
+            stored = self.table.read(number - 1, ranges or covering(touched, "utr"))
             outdated = stage(join_null_safe(stored, touched, REFERENCE_KEY, "left_semi"))
-            untouched = join_null_safe(stored, outdated, REFERENCE_KEY, "left_anti")
+            moves = moves.unionByName(exact.residuals(outdated).selectExpr("*", "true AS is_gone"))
+            self.residuals.merge(number, moves, remove_where="is_gone")
             changes = union_all(
                 join_null_safe(touched.where(IS_EXACT_MATCH), outdated, REFERENCE_KEY, "left_semi"),
                 touched.where(f"NOT {IS_EXACT_MATCH} AND NOT {IS_RESIDUAL}"),
-                self._decide_around(
-                    moves=exact.residuals(touched.unionByName(outdated)),
-                    residuals=exact.residuals(touched.unionByName(untouched)),
-                ),
+                self._decide_around(number, moves),
             )
-        self.table.merge(number, changes, remove_where=IS_EXACT_MATCH)
+        self.table.merge(number, stage(changes), remove_where=IS_EXACT_MATCH)
 
-    def _decide_around(self, moves: DataFrame, residuals: DataFrame) -> DataFrame:
+    def _decide_around(self, number: int, moves: DataFrame) -> DataFrame:
         """The items of the residuals within two candidate steps of one that came or went."""
         reach = 2 * self.rule.max_days
         moved_cells = with_cell(moves, self.rule).selectExpr(*CELL)
         # Deciding the residuals in reach takes their own surroundings as well.
+        steps = f"explode(sequence({-2 * reach}, {2 * reach})) AS step"
         surroundings = aggregate(
-            moved_cells.selectExpr("*", f"explode(sequence({-2 * reach}, {2 * reach})) AS step"),
+            moved_cells.selectExpr("*", steps),
             [*BLOCK, "day + step AS day"],
             f"min(abs(step)) <= {reach} AS is_affected",
         )
+        dates = moves.select("settlement_date").distinct().selectExpr("*", steps)
+        dates = dates.selectExpr("date_add(settlement_date, step) AS settlement_date")
+        dates = dates.where("year(settlement_date) BETWEEN 1 AND 9999")
+        ranges = f"{covering(moves, 'amount_minor')} AND {covering(dates, 'settlement_date')}"
+        residuals = self.residuals.read(number, ranges)
         nearby = lookup(with_cell(residuals, self.rule), surroundings, CELL)
         decided = fuzzy_pass(materialize(nearby.drop("payee", "day")), self.rule)
         return fuzzy_items(decided.where("is_affected"))
@@ -94,9 +110,11 @@ class IncrementalMatches:
 
     def __init__(self, spark: SparkSession, path: str, rule: FuzzyRule = DEFAULT_RULE):
         summary_types = dict(exact.summarize_references(read_parquet(spark, _RECORD)).dtypes)
-        self.references = AppendTable(spark, f"{path}/references", summary_types)
+        self.references = AppendTable(spark, f"{path}/references", summary_types, ["utr"])
         self.open_items = OpenItems(spark, f"{path}/open_items", rule)
-        self.table = KeyedTable(spark, f"{path}/matches", self.TYPES, self.COUPLE)
+        self.table = KeyedTable(
+            spark, f"{path}/matches", self.TYPES, self.COUPLE, cluster_by=["utr"]
+        )
 
     def finished_loads(self) -> int:
         """How many loads are complete. The match table is written last, so it is the record."""
@@ -109,27 +127,30 @@ class IncrementalMatches:
             return
         if number > finished + 1:
             raise ValueError(f"load {finished + 1} must come before load {number}")
-        touched = self._exact_pass(number, exact.both_sides(switch, bank, MATCHING_COLUMNS))
-        self.open_items.revise(number, touched)
+        records = exact.both_sides(switch, bank, MATCHING_COLUMNS)
+        arrived = self.references.append(number, exact.summarize_references(records))
+        ranges = covering(arrived, "utr") if finished else None
+        touched = self._exact_pass(number, arrived, ranges)
+        self.open_items.revise(number, touched, ranges)
         items = touched.where(IS_EXACT_MATCH).unionByName(self.open_items.table.written_by(number))
         standing = classify.match_rows(items, REFERENCE_KEY).selectExpr(
             "*", f"{literal(number)} AS first_load", "bigint(NULL) AS withdrawn_in"
         )
         self.table.merge(number, self._changes(number, items, standing) if finished else standing)
 
-    def _exact_pass(self, number: int, records: DataFrame) -> DataFrame:
-        """Store a load's summaries, and return the items of its references over all loads."""
-        arrived = self.references.append(number, exact.summarize_references(records))
+    def _exact_pass(self, number: int, arrived: DataFrame, ranges: str | None) -> DataFrame:
+        """The items, over all loads, of the references that arrived within those ranges."""
         if number == 1:
             return exact.classify_references(arrived)
-        history = self.references.read(through=number - 1)
+        history = self.references.read(through=number - 1).where(ranges)
         earlier = join_null_safe(history, arrived, REFERENCE_KEY, "left_semi")
         return stage(exact.classify_references(exact.merge_summaries(earlier.union(arrived))))
 
     def _changes(self, number: int, items: DataFrame, standing: DataFrame) -> DataFrame:
         """The matches of the revised items that begin, end or return with this load."""
         revised = items.selectExpr(*REFERENCE_KEY)
-        stored = join_null_safe(self.table.read(), revised, REFERENCE_KEY, "left_semi")
+        stored = self.table.read(where=covering(revised, "utr"))
+        stored = join_null_safe(stored, revised, REFERENCE_KEY, "left_semi")
         versions = union_all(
             stored.selectExpr("*", "withdrawn_in IS NULL AS stood", "false AS stands"),
             standing.selectExpr("*", "false AS stood", "true AS stands"),

@@ -11,6 +11,7 @@ from ledgermatch.operators.corrections import RECORD_KEY, deciding_corrections
 from ledgermatch.operators.exact import both_sides
 from ledgermatch.plans.jobs import SavedRun
 from ledgermatch.schema import EXCEPTION, LEDGER, MATCH
+from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.tables import DatedTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
 
@@ -31,7 +32,7 @@ class LedgerStore:
     }
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, self.TYPES, RECORD_KEY)
+        self.table = KeyedTable(spark, path, self.TYPES, RECORD_KEY, cluster_by=["record_id"])
 
     def create(self, switch: DataFrame, bank: DataFrame) -> None:
         """Store the uncorrected ledgers as batch 0."""
@@ -50,7 +51,7 @@ class LedgerStore:
         """
         deciding = stage(deciding_corrections(corrections), self.table.spark)
         applied = (
-            self.table.read(through=number - 1)
+            self.table.read(number - 1, covering(deciding, "record_id") if number > 1 else "true")
             .where("change_id IS NOT NULL")
             .selectExpr(*RECORD_KEY, "struct(changed_at, change_id) AS applied")
         )
@@ -60,9 +61,12 @@ class LedgerStore:
         self.table.merge(number, effective)
         return effective
 
-    def records(self, through: int | None = None) -> DataFrame:
-        """The records that exist, with the `change_id` that last decided them."""
-        existing = self.table.read(through).where("NOT is_delete")
+    def records(self, through: int | None = None, ids: str = "true") -> DataFrame:
+        """The records that exist, with the `change_id` that last decided them.
+
+        `ids` is a condition on `record_id` that limits what is read.
+        """
+        existing = self.table.read(through, ids).where("NOT is_delete")
         return existing.selectExpr("side", *LEDGER, "change_id")
 
 

@@ -3,6 +3,9 @@
 Writing a batch number that a table already holds does nothing. A job that keeps several tables
 reads each of them `through` the previous number, so a batch that is run again after a stop derives
 the same changes and completes only the writes that are missing.
+
+A table that is given `cluster_by` stores its rows in that order. Reading it under a `covering`
+condition on those columns then costs what the matching rows cost, and not what the table does.
 """
 
 import uuid
@@ -14,22 +17,30 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgermatch.functions.expressions import aggregate, join_null_safe, literal, one_of, union_all
 from ledgermatch.schema import ddl
 from ledgermatch.sources import files
+from ledgermatch.sources.clustering import write_clustered
 from ledgermatch.sources.versions import DELTA, FULL, VersionedFolder
 
 
 class AppendTable:
     """A table that only grows. Each batch is one folder."""
 
-    def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        types: Mapping[str, str],
+        cluster_by: Sequence[str] = (),
+    ):
         self.spark = spark
         self.types = types
+        self.cluster_by = cluster_by
         self.versions = VersionedFolder(spark, path)
 
     def append(self, number: int, rows: DataFrame) -> DataFrame:
         """Add a batch, unless it is there already, and return its stored rows."""
         if not self.versions.find(number):
             with self.versions.publish(number, DELTA) as folder:
-                files.write_parquet(rows.selectExpr(*self.types), folder)
+                write_clustered(rows.selectExpr(*self.types), folder, self.cluster_by)
         return files.read_parquet(self.spark, self.types, self.versions.find(number).folder)
 
     def read(self, through: int | None = None) -> DataFrame:
@@ -55,22 +66,27 @@ class KeyedTable:
         types: Mapping[str, str],
         keys: Sequence[str],
         max_deltas: int = 24,
+        cluster_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.types = types
         self.keys = keys
         self.max_deltas = max_deltas
+        self.cluster_by = cluster_by
         self.versions = VersionedFolder(spark, path)
         self._delta_types = {**types, "is_removed": "boolean", "version": "bigint"}
         self._values = ", ".join(name for name in types if name not in keys)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The current rows, or those that were current after batch `through`."""
+    def read(self, through: int | None = None, where: str = "true") -> DataFrame:
+        """The current rows, or those that were current after batch `through`.
+
+        `where` is applied before batches are merged, so it must hold alike for a key's versions.
+        """
         folders = [version.folder for version in self.versions.in_force(through)]
-        base = files.read_parquet(self.spark, self.types, *folders[:1])
+        base = files.read_parquet(self.spark, self.types, *folders[:1]).where(where)
         if len(folders) < 2:
             return base
-        return self._apply(base, self._newest_changes(folders[1:]))
+        return self._apply(base, self._newest_changes(folders[1:], where))
 
     def written_by(self, number: int) -> DataFrame:
         """The rows that a batch inserted or replaced, or all rows if it stored the whole table."""
@@ -95,7 +111,7 @@ class KeyedTable:
         else:
             kind, rows = DELTA, delta
         with self.versions.publish(number, kind) as folder:
-            files.write_parquet(rows, folder)
+            write_clustered(rows, folder, self.cluster_by)
 
     def replace(self, number: int, wanted: DataFrame) -> None:
         """Make the table equal to `wanted`, writing only the rows that differ."""
@@ -114,8 +130,8 @@ class KeyedTable:
         base, *deltas = (files.size_in_bytes(self.spark, folder) for folder in folders)
         return sum(deltas) >= self.REWRITE_SHARE * base
 
-    def _newest_changes(self, folders: Sequence[str]) -> DataFrame:
-        deltas = files.read_parquet(self.spark, self._delta_types, *folders)
+    def _newest_changes(self, folders: Sequence[str], where: str) -> DataFrame:
+        deltas = files.read_parquet(self.spark, self._delta_types, *folders).where(where)
         if len(folders) == 1:
             return deltas
         newest = f"max_by(struct({self._values}, is_removed), version) AS newest"

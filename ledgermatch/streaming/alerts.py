@@ -8,6 +8,7 @@ from ledgermatch.distributed.ordered import with_row_number
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, lookup, with_salt
 from ledgermatch.functions.expressions import aggregate, over, union_all
 from ledgermatch.operators.corrections import RECORD_KEY
+from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.ledgers import received_before
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.workspace import materialize, stage
@@ -101,8 +102,11 @@ class DuplicateAlerts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self.postings = AppendTable(spark, f"{folder}/postings", self.POSTING)
-        self.alerts = KeyedTable(spark, f"{folder}/alerts", self.ALERT, RECORD_KEY)
+        order = ["utr", "received_at"]
+        self.postings = AppendTable(spark, f"{folder}/postings", self.POSTING, order)
+        self.alerts = KeyedTable(
+            spark, f"{folder}/alerts", self.ALERT, RECORD_KEY, cluster_by=order
+        )
 
     def stream(self) -> DataFrame:
         return super().stream().where("utr IS NOT NULL").selectExpr(*self.POSTING)
@@ -110,23 +114,18 @@ class DuplicateAlerts(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.postings.append(number, batch)
         horizon = arrived.selectExpr(f"date(min(received_at) - {self._DAY})").first()[0]
-        earlier = self.postings.read(through=number - 1)
-        postings = union_all(
-            earlier.where(f"NOT {received_before(horizon or date.max)}"),
-            arrived.selectExpr("*", "received_at AS arrived_at"),
-        )
-        references = aggregate(
-            postings, self._REFERENCE, "count(*) AS copies", "min(arrived_at) AS first_new_at"
-        ).where("copies > 1 AND first_new_at IS NOT NULL")
-        repeated = lookup(postings, references, self._REFERENCE)
-        stored = self.alerts.read(through=number - 1).selectExpr(
+        ranges = f"{covering(arrived, 'utr')} AND NOT {received_before(horizon or date.max)}"
+        horizons = aggregate(arrived, self._REFERENCE, f"min(received_at) - {self._DAY} AS horizon")
+        earlier = lookup(self.postings.read(number - 1).where(ranges), horizons, self._REFERENCE)
+        postings = stage(
+            earlier.where("received_at >= horizon").select(*self.POSTING)
+        ).union(arrived)
+        references = aggregate(postings, self._REFERENCE, "count(*) AS copies").where("copies > 1")
+        stored = self.alerts.read(number - 1, ranges).selectExpr(
             *RECORD_KEY, "struct(first_record_id, copy_no) AS stored"
         )
-        recent = (
-            repeated.where(f"received_at >= first_new_at - {self._DAY}")
-            .selectExpr(*self.POSTING)
-            .join(stored, RECORD_KEY, "left")
-        )
+        repeated = lookup(postings, references, self._REFERENCE).selectExpr(*self.POSTING)
+        recent = repeated.join(stored, RECORD_KEY, "left")
         alerts = self._place_in_bursts(recent).where("copy_no > 1")
         self.alerts.merge(number, alerts.where("NOT stored <=> (first_record_id, copy_no)"))
 

@@ -4,13 +4,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.distributed.skew import tiled_join
-from ledgermatch.functions.expressions import one_of
+from ledgermatch.distributed.skew import lookup, tiled_join
 from ledgermatch.operators import classify
 from ledgermatch.operators.exact import MATCHING_COLUMNS, exact_pass
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
 from ledgermatch.plans.incremental import OpenItems
 from ledgermatch.schema import ARRIVING_LEDGER
+from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.tables import AppendTable
 from ledgermatch.sources.workspace import stage
 from ledgermatch.streaming.job import StreamJob
@@ -20,8 +20,8 @@ class ProvisionalMatches(StreamJob):
     """Confirms each switch and bank row that agree and arrive within `WINDOW_HOURS` of each other.
 
     A stream-to-stream join would have to keep all rows in its state to lose none to lateness, with
-    each key's rows in one task. Here a batch is joined to the stored rows of its own settlement
-    dates, and a much-repeated payment is cut into tiles.
+    each key's rows in one task. Here a batch is joined to the stored rows of its own payments,
+    and a much-repeated payment is cut into tiles.
     """
 
     WINDOW_HOURS = 72
@@ -40,7 +40,7 @@ class ProvisionalMatches(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, **options):
         super().__init__(spark, folder, **options)
-        self.arrivals = AppendTable(spark, f"{folder}/arrivals", self.ARRIVAL)
+        self.arrivals = AppendTable(spark, f"{folder}/arrivals", self.ARRIVAL, ["utr"])
         self.matches = AppendTable(spark, f"{folder}/matches", self.TYPES)
 
     def stream(self) -> DataFrame:
@@ -48,9 +48,10 @@ class ProvisionalMatches(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         arrived = self.arrivals.append(number, batch)
-        # At most one value per calendar day, which lets the scan skip the files of other days.
-        days = [day for (day,) in arrived.selectExpr("settlement_date").distinct().collect()]
-        earlier = self.arrivals.read(through=number - 1).where(one_of("settlement_date", days))
+        ranges = f"{covering(arrived, 'utr')} AND {covering(arrived, 'settlement_date')}"
+        history = self.arrivals.read(through=number - 1).where(ranges)
+        earlier = lookup(history, arrived.select(*self.PAYMENT).distinct(), self.PAYMENT)
+        earlier = stage(earlier.select(*self.ARRIVAL))
         # New rows meet all earlier ones. Within the batch, only the switch row looks for the other.
         partners = earlier.union(arrived.where("side = 'BANK'")).selectExpr(
             *self.PAYMENT,

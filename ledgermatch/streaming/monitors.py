@@ -10,6 +10,7 @@ from ledgermatch.operators.corrections import RECORD_KEY
 from ledgermatch.operators.exact import REFERENCE_HASH, REFERENCE_KEY
 from ledgermatch.plans.stores import LedgerStore
 from ledgermatch.schema import ARRIVING_LEDGER, CORRECTION, SIDES
+from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.tables import KeyedTable
 from ledgermatch.streaming.job import StreamJob
 
@@ -128,11 +129,16 @@ class DailyTotals(StreamJob):
         self.totals.merge(0, aggregate(self.ledgers.records(0), list(self.KEY), *side_totals()))
 
     def stream(self) -> DataFrame:
+        if not self.totals.versions.find(0):
+            raise FileNotFoundError(
+                f"{self.folder} has no ledgers to correct yet; create them first"
+            )
         return self.read("corrections")
 
     def store(self, batch: DataFrame, number: int) -> None:
         effective = self.ledgers.merge(number, batch)
-        replaced = self.ledgers.records(number - 1).join(effective, RECORD_KEY, "left_semi")
+        stored = self.ledgers.records(number - 1, covering(effective, "record_id"))
+        replaced = stored.join(effective, RECORD_KEY, "left_semi")
         movements = union_all(
             effective.where("NOT is_delete").selectExpr("*", "1 AS direction"),
             replaced.selectExpr("*", "-1 AS direction"),

@@ -11,9 +11,12 @@ from ledgermatch import current_run, inject_job, publish_run, run_job, verify_jo
 from ledgermatch.cli import main
 from ledgermatch.operators import verification
 from ledgermatch.plans import jobs
+from ledgermatch.queries.streams_sql import DAILY_TOTALS
 from ledgermatch.schema import DEFECT_CLASSES, EXCEPTION, MATCH
+from ledgermatch.sources import files
 from ledgermatch.sources.ledgers import BANK_FILE, MANIFEST_FILE, SWITCH_FILE
-from tests.support import DAY, distinct_payments, frame, ledgers, record, tuples
+from ledgermatch.streaming.monitors import DailyTotals
+from tests.support import DAY, assert_equals_sql, distinct_payments, frame, ledgers, record, tuples
 
 AGREEING = [record("S-1", "A"), record("B-1", "A")]
 UNSETTLED = [record("S-2", "B", txn_id=2), record("S-3", "C"), record("S-4", "C")]
@@ -29,7 +32,7 @@ def write_inputs(spark, folder, rows, labels=()):
 
 
 def parts(path):
-    return [pq.ParquetFile(part) for part in sorted(Path(path).glob("*.parquet"))]
+    return [pq.ParquetFile(part) for part in sorted(Path(path).rglob("*.parquet"))]
 
 
 def test_run_saves_plain_zstd_tables_and_a_json_summary(spark, tmp_path):
@@ -49,10 +52,12 @@ def test_run_saves_plain_zstd_tables_and_a_json_summary(spark, tmp_path):
         "match_rate": 0.25,
         "file_level_alarm": None,
     }
+    outputs = {jobs.MATCHES_FILE, jobs.EXCEPTIONS_FILE, jobs.SUMMARY_FILE}
+    assert {path.name for path in folder.glob("[!.]*")} == outputs
     for name, types in ((jobs.MATCHES_FILE, MATCH), (jobs.EXCEPTIONS_FILE, EXCEPTION)):
-        files = parts(folder / name)
-        assert {tuple(part.schema_arrow.names) for part in files} == {tuple(types)}
-        filled = (part.metadata for part in files if part.metadata.num_rows)
+        plain = spark.read.parquet(str(folder / name))
+        assert (dict(plain.dtypes), plain.count()) == (types, 1 if types is MATCH else 2)
+        filled = (part.metadata for part in parts(folder / name) if part.metadata.num_rows)
         assert {part.row_group(0).column(0).compression for part in filled} == {"ZSTD"}
 
 
@@ -70,7 +75,7 @@ def test_run_finishes_with_an_empty_side(spark, tmp_path, rows, alarm, classes):
     assert (summary["file_level_alarm"], summary["per_class_counts"]) == (alarm, classes)
     assert summary["match_rate"] == 0
     saved = pq.read_table(f"{current_run(spark, str(tmp_path)).folder}/{jobs.MATCHES_FILE}")
-    assert (saved.num_rows, saved.column_names) == (0, list(MATCH))
+    assert (saved.num_rows, sorted(saved.column_names)) == (0, sorted(MATCH))
 
 
 def test_absent_input_fails_before_any_output(spark, tmp_path):
@@ -120,19 +125,52 @@ def test_report_stays_with_its_run_if_another_finishes_meanwhile(spark, tmp_path
     assert verified.verifications.latest() and not current_run(spark, root).verifications.latest()
 
 
-def test_injected_files_are_ordered_and_never_replaced(spark, tmp_path):
+def test_injected_files_are_ordered(spark, tmp_path):
     payments = distinct_payments(spark, 2000).repartition(5)
     counts = inject_job(payments, str(tmp_path), seed=5, rates={"DUPLICATE": 0})
     assert counts == {**dict.fromkeys(DEFECT_CLASSES, 10), "DUPLICATE": 0}
+    inputs, labels = jobs.dataset_folders(spark, str(tmp_path))
     for path, column in (
-        (f"{jobs.INPUT_FOLDER}/{SWITCH_FILE}", "record_id"),
-        (f"{jobs.INPUT_FOLDER}/{BANK_FILE}", "record_id"),
-        (f"{jobs.LABEL_FOLDER}/{MANIFEST_FILE}", "txn_id"),
+        (f"{inputs}/{SWITCH_FILE}", "record_id"),
+        (f"{inputs}/{BANK_FILE}", "record_id"),
+        (f"{labels}/{MANIFEST_FILE}", "txn_id"),
     ):
-        values = [v for part in parts(tmp_path / path) for v in part.read()[column].to_pylist()]
+        values = [v for part in parts(path) for v in part.read()[column].to_pylist()]
         assert values and values == sorted(values)
+
+
+def test_injection_never_stands_in_for_a_roots_own_ledgers(spark, tmp_path):
+    write_inputs(spark, tmp_path / jobs.INPUT_FOLDER, AGREEING)
     with pytest.raises(FileExistsError):
-        inject_job(payments, str(tmp_path), seed=6)
+        inject_job(distinct_payments(spark, 400), str(tmp_path), seed=6)
+
+
+def test_stopped_injection_leaves_no_dataset_and_finishes_on_a_rerun(spark, tmp_path, monkeypatch):
+    root, payments, write = str(tmp_path), distinct_payments(spark, 400), files.write_ordered
+
+    def write_one_table(rows, path, order):
+        if not path.endswith(SWITCH_FILE):
+            raise InterruptedError
+        write(rows, path, order)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_ordered", write_one_table)
+        inject_job(payments, root, seed=5)
+    with pytest.raises(FileNotFoundError):
+        run_job(spark, root)
+    inject_job(payments, root, seed=5)
+    counts = inject_job(payments, root, seed=6, rates={"DUPLICATE": 0.1})
+    assert run_job(spark, root)["per_class_counts"] == counts and counts["DUPLICATE"] == 40
+
+
+def test_totals_command_needs_its_ledgers_and_then_equals_the_query(spark, small_book, tmp_path):
+    folder, inbox = f"{tmp_path}/totals", f"{tmp_path}/inbox"
+    spark.read.parquet(f"{small_book}/ledger_corrections.parquet").write.parquet(inbox)
+    command = ["stream", "monitors.DailyTotals", folder, f"--inbox=corrections={inbox}"]
+    with pytest.raises(FileNotFoundError, match="no ledgers"):
+        main(command)
+    assert main([*command, "--ledgers", small_book]) == main(command) == 0
+    assert assert_equals_sql(DailyTotals(spark, folder).result(), DAILY_TOTALS, small_book) > 0
 
 
 def test_commands_inject_run_and_verify(spark, tmp_path, capsys):
