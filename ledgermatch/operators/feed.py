@@ -27,6 +27,16 @@ def valid_messages(feed: DataFrame) -> DataFrame:
     return feed.where(f"NOT {IS_INVALID}").selectExpr(*typed)
 
 
+def without_unreadable_values(feed: DataFrame) -> DataFrame:
+    """Every delivery, with null for each unreadable value, and `faults` naming its bad fields."""
+    faults = ", ".join(f"if({fault}, '{name}', NULL)" for name, fault in FAULTS.items())
+    readable = {name: f"if({FAULTS[name]}, NULL, {name})" for name in _PARSED}
+    return feed.selectExpr(
+        *(f"{readable.get(name, name)} AS {name}" for name in FEED_MESSAGE),
+        f"nullif(array_join(sort_array(array({faults})), ','), '') AS faults",
+    )
+
+
 def invalid_messages(feed: DataFrame) -> DataFrame:
     """Each message with a fault, once and unchanged."""
     return feed.where(IS_INVALID).selectExpr(*FEED_MESSAGE).dropDuplicates(["message_id"])

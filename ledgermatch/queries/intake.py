@@ -21,9 +21,9 @@ def scan_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every faultless delivery of the text feed, cast to the ledger's columns."""
-    deliveries = read_table(spark, data_dir, "ledger_feed").where(f"NOT {feed.IS_INVALID}")
-    return ledgers.normalize_ledger(deliveries, {"side": "string", **LEDGER})
+    """Every delivery of the text feed, cast to the ledger's columns, with its faults named."""
+    deliveries = feed.without_unreadable_values(read_table(spark, data_dir, "ledger_feed"))
+    return ledgers.normalize_ledger(deliveries, {"side": "string", **LEDGER, "faults": "string"})
 
 
 def normalize_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,12 @@ accepted AS (
 
 VALID_MESSAGES = f"{_CHECKED} SELECT * FROM accepted"
 
-VALID_DELIVERIES = f"""{_CHECKED}
-SELECT side, {LEDGER_COLUMNS}
-FROM accepted JOIN (SELECT message_id FROM ledger_feed) USING (message_id)
+TYPED_DELIVERIES = f"""{_CHECKED}
+SELECT side, record_id, typed_id AS txn_id, utr, typed_amount AS amount_minor, currency, status,
+    counterparty, typed_time AS txn_time, typed_date AS settlement_date,
+    (SELECT string_agg(field, ',' ORDER BY field) FROM faults f WHERE f.message_id = p.message_id)
+        AS faults
+FROM parsed p JOIN (SELECT message_id FROM ledger_feed) USING (message_id)
 """
 
 CURRENT_FEED_RECORDS = f"""{_CHECKED}

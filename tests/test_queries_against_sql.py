@@ -78,7 +78,7 @@ STATED_QUERIES = {
     matching.missing_in_bank: matching_sql.MISSING_IN_BANK,
     matching.missing_in_switch: matching_sql.MISSING_IN_SWITCH,
     intake.scan_ledger: intake_sql.LEDGER_ROWS,
-    intake.normalize_ledger: intake_sql.VALID_DELIVERIES,
+    intake.normalize_ledger: intake_sql.TYPED_DELIVERIES,
     intake.normalize_feed: intake_sql.CURRENT_FEED_RECORDS,
     intake.feed_rejects: intake_sql.FEED_REJECTS,
     intake.reconcile_raw_feed: intake_sql.FEED_OUTCOMES,
