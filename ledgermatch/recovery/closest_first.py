@@ -3,8 +3,10 @@
 The result is that of going through all candidate couples in order, but no couple is ever listed.
 Each cell is a queue in id order. On the same day the two queues pair off place by place, which
 leaves spare records on one side only. Adjacent days whose spare records are of opposite sides form
-a chain, and only there does one choice affect the next. A chain is settled on run lengths rather
-than records, and the stretches that come of it are expanded and joined back in parallel.
+a chain. In a chain of up to three days, every record is a candidate of all on the other side, so
+the two sides pair off by rank too. Only in a longer chain does one choice affect the next. It is
+settled on run lengths rather than records, and the stretches are expanded and joined back in
+parallel.
 """
 
 from pyspark.sql import DataFrame
@@ -54,7 +56,12 @@ def closest_first_pairing(
     bank = queued.where("side = 'BANK'").selectExpr(
         *BLOCK, "day AS bank_day", "place AS bank_place", "record_id AS bank_record_id"
     )
-    moves = _expand(_settle_chains(_spare_runs(queued), runs_per_wave))
+    spare = queued.where("chain IS NOT NULL AND place > same_day_pairs")
+    spare = with_row_number(spare, [*_CHAIN, "side"], ["record_id"], "position")
+    moves = union_all(
+        _pair_by_rank(spare.where("is_short_chain")),
+        _expand(_settle_chains(_runs(spare.where("NOT is_short_chain")), runs_per_wave)),
+    )
     return (
         switch.join(moves, [*BLOCK, "switch_day", "switch_place"], "left")
         .selectExpr(
@@ -93,21 +100,39 @@ def _queue_up(residuals: DataFrame, rule: FuzzyRule) -> DataFrame:
             "least(switch_rows, bank_rows) AS same_day_pairs",
             f"if(follows OR precedes, max(if(follows, NULL, day)) {by_day}, NULL) AS chain",
         )
+        .selectExpr("*", f"count(*) {over(_CHAIN)} <= 3 AS is_short_chain")
     )
     contenders = (
         join_salted(rows, cells, CELL)
         .where(f"{own_side('candidates')} > 0")
-        .selectExpr(*CELL, "side", "record_id", "switch_is_matched", "same_day_pairs", "chain")
+        .select(
+            *CELL,
+            "side",
+            "record_id",
+            "switch_is_matched",
+            "same_day_pairs",
+            "chain",
+            "is_short_chain",
+        )
     )
     return with_row_number(contenders, [*CELL, "side"], ["record_id"], "place")
 
 
-def _spare_runs(queued: DataFrame) -> DataFrame:
+def _pair_by_rank(spare: DataFrame) -> DataFrame:
+    """The couples of spare records that have the same `position` on their sides of a chain."""
+    switch, bank = (
+        spare.where(f"side = '{side.upper()}'").selectExpr(
+            *_CHAIN, "position", f"day AS {side}_day", f"place AS {side}_place"
+        )
+        for side in ("switch", "bank")
+    )
+    return switch.join(bank, [*_CHAIN, "position"]).drop("chain", "position")
+
+
+def _runs(spare: DataFrame) -> DataFrame:
     """The chains' spare records, as runs of ids that no other day's record interrupts."""
-    spare = queued.where("chain IS NOT NULL AND place > same_day_pairs")
-    ordered = with_row_number(spare, [*_CHAIN, "side"], ["record_id"], "position")
     return aggregate(
-        ordered,
+        spare,
         [*_CHAIN, "side", "day", "position - place AS run"],
         "min(position) AS position",
         "min(place) AS place",
@@ -129,7 +154,10 @@ def _settle_chains(runs: DataFrame, runs_per_wave: int) -> DataFrame:
         runs = stage(with_row_number(runs, CELL, ["place"], "run_no"))
     waves = [_serve_wave(runs.selectExpr("*", "1 AS next_run", "0 AS next_place"), runs_per_wave)]
     while not (cursors := waves[-1].selectExpr(*BLOCK, "inline(served.cursors)")).isEmpty():
-        waves.append(_serve_wave(lookup(runs, cursors, CELL), runs_per_wave))
+        # The runs are stored in order, so the scan skips those that no cursor is near.
+        first, last = cursors.selectExpr("min(next_run)", "max(next_run)").first()
+        ahead = runs.where(f"run_no >= {first} AND run_no < {last + runs_per_wave}")
+        waves.append(_serve_wave(lookup(ahead, cursors, CELL), runs_per_wave))
     return union_all(*(wave.selectExpr(*BLOCK, "inline(served.stretches)") for wave in waves))
 
 

@@ -10,7 +10,7 @@ from ledgermatch.functions.rules import payee, side_totals
 from ledgermatch.operators.duplicates import with_reference_facts
 from ledgermatch.operators.exact import REFERENCE_KEY
 from ledgermatch.operators.reconciliation import Reconciliation
-from ledgermatch.schema import MATCH_REASONS
+from ledgermatch.schema import MATCH_REASONS, SIDES
 from ledgermatch.sources.workspace import materialize
 
 _TOTALS = ("switch_rows", "bank_rows", "switch_amount_minor", "bank_amount_minor")
@@ -23,11 +23,23 @@ class BalanceError(RuntimeError):
 def with_outcomes(result: Reconciliation, columns: Sequence[str]) -> DataFrame:
     """Every record with the named ledger columns and the `outcome` of its reference.
 
-    Whatever is not contested is an exact match, so the matches themselves are never read.
+    An item holds its own records, unless its reference is repeated. Only those rows are read again.
     """
-    records = result.records.selectExpr("side", "record_id", "utr", *columns)
-    outcomes = result.contested.selectExpr(*REFERENCE_KEY, "outcome")
-    return with_reference_facts(records, outcomes, "left").fillna({"outcome": "EXACT_MATCH"})
+    columns = ["record_id", *columns]
+    ends = (
+        f"'{side}', " + ", ".join(f"{side.lower()}_{name}" for name in ("rows", *columns))
+        for side in SIDES
+    )
+    own = f"stack(2, {', '.join(ends)}) AS (side, own_rows, {', '.join(columns)})"
+    unrepeated = result.items.where("outcome <> 'DUPLICATE'").selectExpr("outcome", own)
+    return union_all(unrepeated.where("own_rows = 1").drop("own_rows"), _withheld(result, columns))
+
+
+def _withheld(result: Reconciliation, columns: Sequence[str]) -> DataFrame:
+    repeated = result.contested.where("outcome = 'DUPLICATE'").selectExpr(*REFERENCE_KEY, "outcome")
+    return with_reference_facts(
+        result.records.select("side", "utr", *columns), repeated
+    ).drop("utr")
 
 
 def dispositions(result: Reconciliation) -> DataFrame:
@@ -53,11 +65,7 @@ def dispositions(result: Reconciliation) -> DataFrame:
             "if(outcome = 'AMBIGUOUS', NULL, other_id) AS partner_record_id",
         )
     )
-    withheld = with_reference_facts(
-        result.records.selectExpr("side", "record_id", "utr"),
-        result.contested.where("outcome = 'DUPLICATE'").selectExpr(*REFERENCE_KEY, "outcome"),
-    )
-    return union_all(unrepeated, withheld.drop("utr"))
+    return union_all(unrepeated, _withheld(result, ["record_id"]))
 
 
 def balance_proof(result: Reconciliation) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from ledgermatch import current_run, publish_run, read_ledgers, reconcile
 from ledgermatch.distributed import skew
@@ -14,7 +15,7 @@ from ledgermatch.recovery.cases import ambiguity_shortfall
 from ledgermatch.recovery.closest_first import closest_first_pairing
 from ledgermatch.reports.accounting import with_outcomes
 from ledgermatch.session import default_settings
-from tests.support import assert_equals_sql, tuples
+from tests.support import CLUSTER_JOINS, assert_equals_sql, tuples
 
 LOOK_ALIKES = 20_000
 
@@ -30,12 +31,7 @@ def plan_of(capsys):
 
 @pytest.fixture
 def cluster_joins(spark):
-    """Joins as they run when nothing is small: shuffled, and with no partitions merged."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with default_settings(spark, settings):
+    with default_settings(spark, CLUSTER_JOINS):
         yield
 
 
@@ -116,6 +112,25 @@ def test_identical_copies_are_spread_when_outcomes_are_joined_back(
     assert largest_task_share(with_outcomes(result, ["settlement_date"])) < 0.25
 
 
+def test_a_large_inner_lookup_shuffles_few_rows_without_a_partner(spark, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "tiled_join", lambda rows, *_: shuffled.append(rows.count()))
+    skew.lookup(spark.range(300_000), spark.range(0, 300_000, 100), ["id"])
+    assert 3000 <= shuffled[0] < 4500
+
+
+@pytest.mark.parametrize("bank_days", ["1", "1 - 2 * (txn_id % 2)"], ids=["two days", "three days"])
+def test_hot_chain_with_interleaved_ids_is_paired_by_many_tasks(spark, cluster_joins, bank_days):
+    moved = F.expr(f"date_add(settlement_date, if(side = 'BANK', int({bank_days}), 0))")
+    paired = closest_first_pairing(
+        hot_cell(spark).withColumn("settlement_date", moved), runs_per_wave=1
+    )
+    same_number = "substring(switch_record_id, 8) = substring(bank_record_id, 6)"
+    assert tuples(paired, same_number, "date_distance") == {(True, 1): LOOK_ALIKES}
+    assert largest_task_share(paired) < 0.25
+
+
 def test_hot_cell_gives_one_ambiguity_per_switch_record(spark):
     result = reconcile(look_alikes(spark, "SWITCH"), look_alikes(spark, "BANK"))
     queue = tuples(result.exceptions(), "exception_class", "bank_record_id")
