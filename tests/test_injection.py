@@ -1,11 +1,12 @@
 """Defect injection, and the verification that scores a run against its labels."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from ledgermatch import DefectPlan, FuzzyRule, inject_defects, reconcile, verify
+from ledgermatch.operators import verification
 from ledgermatch.plans import trials
 from ledgermatch.queries import injection
 from ledgermatch.queries.injection_sql import UNFIT_PAYMENTS
@@ -70,13 +71,24 @@ def test_labels_name_the_damaged_payments(spark, odd_book, assigned):
     assert labels == Counter((r["txn_id"], r["defect_class"], r["defect_side"]) for r in damaged)
 
 
-def test_overview_counts_the_saved_rows_of_each_payment(spark, odd_book, assigned):
-    saved = Counter((row[0], row[2]) for row in damaged_by_hand(assigned, DEFECT_CLASSES))
-    overview = injection.inject_defects(spark, odd_book)
-    assert tuples(overview, "txn_id", "defect_class", "switch_rows", "bank_rows") == Counter(
-        (txn_id, defect_class, saved["SWITCH", txn_id], saved["BANK", txn_id])
-        for txn_id, defect_class in ((row["txn_id"], row["defect_class"]) for row in assigned)
-    )
+def test_overview_shows_each_payment_beside_its_saved_rows(spark, odd_book, assigned):
+    saved = defaultdict(list)
+    for row in sorted(damaged_by_hand(assigned, DEFECT_CLASSES)):
+        saved[row[0], row[2]].append(dict(zip(RECORD, row)))
+    shown = {
+        "SWITCH": ("record_id", "status"),
+        "BANK": ("record_id", "utr", "amount_minor", "settlement_date"),
+    }
+    expected = {}
+    for payment in assigned:
+        own = ("txn_id", "utr", "amount_minor", "status", "settlement_date", "defect_class")
+        line = expected[payment["txn_id"]] = {name: payment[name] for name in own}
+        for side, names in shown.items():
+            rows = saved[side, payment["txn_id"]]
+            line[f"{side.lower()}_rows"] = len(rows)
+            line |= {f"{side.lower()}_{name}": rows[-1][name] if rows else None for name in names}
+    overview = dicts(injection.inject_defects(spark, odd_book))
+    assert len(overview) == len(expected) and {row["txn_id"]: row for row in overview} == expected
 
 
 def test_manifest_is_numbered_within_each_class(spark, odd_book, assigned):
@@ -87,9 +99,15 @@ def test_manifest_is_numbered_within_each_class(spark, odd_book, assigned):
         quota = int(len(assigned) * rate)
         numbers = [(r["label_no"], r["class_labels"]) for r in labels if r["defect_class"] == name]
         assert numbers == [(number + 1, quota) for number in range(quota)]
-    assert {(r["side"], r["detail"]) for r in labels if r["defect_class"] == "DUPLICATE"} == {
-        ("SWITCH", "duplicate row on switch side"),
-        ("BANK", "duplicate row on bank side"),
+    assert {(r["defect_class"], r["side"], r["detail"]) for r in labels} == {
+        ("MISSING_IN_BANK", "BANK", "bank row removed"),
+        ("MISSING_IN_SWITCH", "SWITCH", "switch row removed"),
+        ("DUPLICATE", "SWITCH", "duplicate row on switch side"),
+        ("DUPLICATE", "BANK", "duplicate row on bank side"),
+        ("AMOUNT_MISMATCH", "BANK", "bank amount increased by 1"),
+        ("STATUS_MISMATCH", "SWITCH", "switch status changed to FAILED"),
+        ("LATE_SETTLEMENT", "BANK", "bank settlement date shifted +1 day"),
+        ("REFERENCE_MANGLED", "BANK", "bank UTR case-shifted or truncated"),
     }
 
 
@@ -142,7 +160,16 @@ def test_too_loose_a_rule_fails_the_regression_suite(spark):
         trials.require_passing(trials.regression_suite(distinct_payments(spark, 3000), cases, rule))
 
 
-def test_only_fuzzy_classes_suffer_as_rates_rise(spark, odd_book, assigned):
+def test_only_fuzzy_classes_suffer_as_rates_rise(spark, odd_book, assigned, monkeypatch):
+    compared, verdicts = [], verification.verdicts
+
+    def note_and_compare(labels, detections, scope):
+        compared.extend(
+            tuples(rows, *scope, "defect_class", "txn_id") for rows in (labels, detections)
+        )
+        return verdicts(labels, detections, scope)
+
+    monkeypatch.setattr(verification, "verdicts", note_and_compare)
     unfit = run_sql(UNFIT_PAYMENTS, odd_book).drop_columns(["txn_id", "has_lookalike"]).to_pylist()
     payments = len(assigned) - sum(any(flags.values()) for flags in unfit)
     lines = dicts(injection.defect_rate_sweep(spark, odd_book))
@@ -155,6 +182,12 @@ def test_only_fuzzy_classes_suffer_as_rates_rise(spark, odd_book, assigned):
             assert by_class[name]["actual"] == by_class[name]["true_positives"] == quota
         fuzzy = ("MISSING_IN_BANK", "REFERENCE_MANGLED", "AMBIGUOUS")
         assert sum(by_class[name]["actual"] for name in fuzzy) == 2 * quota
+        for name in ("MISSING_IN_BANK", "MISSING_IN_SWITCH"):
+            assert by_class[name]["false_positives"] == 0
+
+    mistaken = {txn_id for *_, txn_id in compared[0].keys() ^ compared[1].keys()}
+    flagged = run_sql(UNFIT_PAYMENTS, odd_book).to_pylist()
+    assert mistaken and mistaken <= {row["txn_id"] for row in flagged if row["has_lookalike"]}
 
 
 def report_on(spark, labels, detections):
