@@ -50,8 +50,8 @@ class Windows:
 class AttentionModel:
     """All parameters are rows of `weights`: tree slots, tokens, positions, Q and V, in that order.
 
-    `energy` is each row's summed squared gradient, by which Adagrad scales its steps. The last token
-    ends a document, and also stands before its first token.
+    `energy` is each row's summed squared gradient, by which Adagrad scales its steps. The last
+    token ends a document, and also stands before its first token.
     """
 
     shape: Architecture
@@ -90,7 +90,7 @@ class AttentionModel:
             self.weights[rows] = self.weights.take(rows, axis=0) - gradient
 
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct rows that the batch's negative log probability depends on, and its gradient."""
+        """The distinct rows that the batch's log loss depends on, and its gradient in them."""
         slots, tokens, _, query, value = self._parts
         x, queries, attention, context, states = self._attend(batch.inputs)
         stacked = (*batch.inputs.shape, -1)
@@ -121,7 +121,7 @@ class AttentionModel:
         return rows, np.concatenate([of_slots, of_tokens, *of_dense])
 
     def windows(self, documents: Ragged, overlap: int, shuffle: bool = False) -> Iterator[Windows]:
-        """Cut each document into windows, all but the first of which start with `overlap` old tokens.
+        """Cut each document into windows, all but the first starting with `overlap` old tokens.
 
         A document's last window is filled up with tokens that are neither attended to nor scored.
         """
@@ -132,11 +132,15 @@ class AttentionModel:
         starts, old = documents.offsets[owners] + skipped, np.minimum(skipped, 1) * overlap
         new = np.minimum(documents.lengths[owners] - skipped, size) - old
 
-        previous = np.full(len(documents.values) + size, len(self.tree.leaves) - 1, self.tree.leaves.dtype)
+        previous = np.full(
+            len(documents.values) + size, len(self.tree.leaves) - 1, self.tree.leaves.dtype
+        )
         previous[1 : len(documents.values) + 1] = documents.values
         previous[documents.offsets] = len(self.tree.leaves) - 1
         inputs = np.lib.stride_tricks.sliding_window_view(previous, size)
-        order = np.random.RandomState(0).permutation(len(starts)) if shuffle else np.arange(len(starts))
+        order = np.random.RandomState(0).permutation(len(starts)) if shuffle else np.arange(
+            len(starts)
+        )
         for first in range(0, len(order), self.shape.windows_per_step):
             batch = order[first : first + self.shape.windows_per_step]
             targets = documents.values.take(spans(starts[batch] + old[batch], new[batch]))
@@ -148,11 +152,13 @@ class AttentionModel:
 
     @cached_property
     def _parts(self) -> list[np.ndarray]:
-        sizes = [len(self.tree.log_priors), len(self.tree.leaves), self.shape.window, self.shape.width]
+        sizes = [
+            len(self.tree.log_priors), len(self.tree.leaves), self.shape.window, self.shape.width
+        ]
         return np.split(self.weights, np.cumsum(sizes))
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The forward pass over a batch of windows; all results but the attention have a row per token."""
+        """The forward pass over windows; all results but the attention have a row per token."""
         _, tokens, positions, query, value = self._parts
         stacked = tokens.take(inputs, axis=0)
         stacked += positions

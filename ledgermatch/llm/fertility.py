@@ -8,7 +8,7 @@ show this:
 - `fallback_share`: the share of tokens that are raw bytes;
 - `token_entropy`: the tokens' Shannon entropy, as a share of what varied text of that length has.
 
-Each must lie in a wide band for the text's script, and near the median of its language in the corpus.
+Each must lie in a wide band for the text's script, and near the corpus's median for its language.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,9 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.skew import lookup
-from ledgermatch.functions.expressions import aggregate
+from ledgermatch.functions.expressions import aggregate, quoted
 from ledgermatch.llm import text_statistics
-from ledgermatch.llm.rows import packed, quoted, unpacked
+from ledgermatch.llm.rows import packed, unpacked
 from ledgermatch.llm.vocabularies import Vocabulary, load_vocabulary
 from ledgermatch.llm.words import Words, tally
 from ledgermatch.llm.workers import over_texts
@@ -70,7 +70,8 @@ class QualityRules:
     """The base limits, the bands by script, and how far a text may fall behind its language.
 
     `chars_shortfall` and `entropy_shortfall` are shares of the language's median; `fallback_excess`
-    is added to it. A short text varies more by chance, so each gains `chance` / sqrt(words) of itself.
+    is added to it. A short text varies more by chance, so each gains `chance` / sqrt(words) of
+    itself.
     """
 
     min_words: int = 10
@@ -90,15 +91,16 @@ def check_quality(
     language: str | None = "lang",
     keep: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
-    """The columns `keep`, then `MEASURES`, `base_failed`, `reason` (the first rule broken) and `kept`.
+    """The columns `keep`, `MEASURES`, `base_failed`, `reason` (the first rule broken) and `kept`.
 
     Medians are exact to three decimals and cover all texts of a language and script that pass the
     base limits. A median stays among the ordinary texts even if a third are copies of an odd one.
     Texts with a null language, or all texts if `language` is None, are grouped by script alone.
 
     A null or empty text has no words and null fertility, and fails the base limits. Long texts are
-    measured whole. Every row gets a verdict, repeated ones too; a measure exactly on a limit passes.
-    An empty table gives an empty result. A column of `keep` that has an output's name is replaced.
+    measured whole. Every row gets a verdict, repeated ones too; a measure exactly on a limit
+    passes. An empty table gives an empty result. A column of `keep` that has an output's name is
+    replaced.
     """
     kernel = over_texts(docs, text, partial(measure_texts, vocabularies), ddl(MEASURES))
     measured = packed(docs, measures=kernel, language=quoted(language) if language else "''")
@@ -151,7 +153,8 @@ def _reason(rules: QualityRules) -> str:
     leeway = f"(1 + {rules.chance} / sqrt(greatest(n_words, 1)))"
 
     def floor(measure: str, shortfall: float) -> str:
-        return f"greatest({limit(f'min_{measure}')}, usual_{measure} * (1 - {shortfall} * {leeway}))"
+        usual = f"usual_{measure} * (1 - {shortfall} * {leeway})"
+        return f"greatest({limit(f'min_{measure}')}, {usual})"
 
     usual_fallback = f"usual_fallback_share + {rules.fallback_excess} * {leeway}"
     return f"""CASE

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.skew import lookup
-from ledgermatch.functions.expressions import aggregate
+from ledgermatch.functions.expressions import aggregate, quoted, row_hash
 from ledgermatch.llm.linking import link_classes
-from ledgermatch.llm.rows import packed, quoted, row_hash, unpacked
+from ledgermatch.llm.rows import packed, unpacked
 from ledgermatch.llm.words import Ragged, Words, mixed, spans, tally, window_hashes
 from ledgermatch.llm.workers import over_texts
 
@@ -73,12 +73,16 @@ class Jaccard:
         """The low 16 bits of each MinHash value of each text; none for a text without words."""
         words = Words.of_texts(texts)
         shingles = self._shingles(Ragged(words.codes.offsets, words.hashes()))
-        hashes, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1][shingles.lengths > 0]
+        hashes, starts = shingles.values.astype(np.uint32), shingles.offsets[:-1][
+            shingles.lengths > 0
+        ]
         seeds = np.arange(1, self.bands * self.band_size + 1, dtype=np.uint64)
         least, permuted = np.empty((len(seeds), len(starts)), np.uint16), np.empty_like(hashes)
         for row, multiplier in enumerate(mixed(seeds).astype(np.uint32) | 1):
             least[row] = np.minimum.reduceat(np.multiply(hashes, multiplier, permuted), starts)
-        return Ragged.of_lengths((shingles.lengths > 0) * len(seeds), least.T.ravel()).to_bytes("<u2")
+        return Ragged.of_lengths(
+            (shingles.lengths > 0) * len(seeds), least.T.ravel()
+        ).to_bytes("<u2")
 
     def may_link(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         values, done = sketches.view("<u2"), 0
@@ -126,8 +130,8 @@ def jaccard_classes(docs: DataFrame, jaccard: Jaccard = Jaccard(), text: str = "
     `class_id` is the least id that links lead to, the row's own included. A text with fewer words
     than a shingle is one shingle; one that is null or has no words links with nothing. Long texts
     are compared whole, and a similarity exactly at the threshold links. A repeated row is a copy
-    like any other. A row with a null id is linked as usual, but names no class. An empty table gives
-    an empty result. Other columns are dropped.
+    like any other. A row with a null id is linked as usual, but names no class. An empty table
+    gives an empty result. Other columns are dropped.
     """
     rows = docs.selectExpr("doc_id", f"{_fingerprint(text)} AS fingerprint")
     return lookup(rows, _classes(docs, jaccard, text), ["fingerprint"], "left").selectExpr(
@@ -135,13 +139,15 @@ def jaccard_classes(docs: DataFrame, jaccard: Jaccard = Jaccard(), text: str = "
     )
 
 
-def drop_near_copies(docs: DataFrame, jaccard: Jaccard = Jaccard(), text: str = "text") -> DataFrame:
-    """Keep, with all its columns, one row of each class of `jaccard_classes`: one with its least id."""
-    rows = packed(docs, id="doc_id", fingerprint=_fingerprint(text), row_hash=row_hash(docs))
+def drop_near_copies(
+    docs: DataFrame, jaccard: Jaccard = Jaccard(), text: str = "text"
+) -> DataFrame:
+    """Keep one whole row of each class of `jaccard_classes`: one that has its least id."""
+    rows = packed(docs, id="doc_id", fingerprint=_fingerprint(text), tie=row_hash(docs))
     classes = _classes(docs, jaccard, text).drop("n_links")
     classed = lookup(rows, classes, ["fingerprint"], "left")
     firsts = classed.where("root IS NOT NULL AND id <=> class_id")
-    chosen = aggregate(firsts, ["root"], "min_by(row, row_hash) AS row")
+    chosen = aggregate(firsts, ["root"], "min_by(row, tie) AS row")
     return unpacked(classed.where("root IS NULL")).union(unpacked(chosen))
 
 
@@ -149,7 +155,9 @@ def _classes(docs: DataFrame, jaccard: Jaccard, text: str) -> DataFrame:
     contents = docs.selectExpr(
         "doc_id AS id", f"{_fingerprint(text)} AS fingerprint", f"{quoted(text)} AS content"
     ).where(r"content RLIKE '[^\\x20\\x09-\\x0D]'")
-    signed = contents.withColumn("sketch", over_texts(contents, "content", jaccard.signatures, "binary"))
+    signed = contents.withColumn(
+        "sketch", over_texts(contents, "content", jaccard.signatures, "binary")
+    )
     items = signed.selectExpr("id", "fingerprint", "sketch", "octet_length(content) AS bytes")
     return link_classes(items, contents, jaccard)
 

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by E8 lattice hashing.
 
 Each table projects the unit vectors at random and decodes every eight coordinates to the nearest
-point of the E8 lattice, whose cells are rounder than cubes (Jégou et al., "Query-Adaptative Locality
-Sensitive Hashing", 2008). A vector lives in its own cell and probes the nearest neighbouring cells.
-Those that meet are screened by sign bits and verified by their cosine in double precision.
+point of the E8 lattice, whose cells are rounder than cubes (Jégou et al., "Query-Adaptative
+Locality Sensitive Hashing", 2008). A vector lives in its own cell and probes the nearest
+neighbouring cells. Those that meet are screened by sign bits and verified by their cosine in double
+precision.
 """
 
 from dataclasses import dataclass, replace
@@ -17,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.distributed.skew import lookup
+from ledgermatch.functions.expressions import quoted
 from ledgermatch.llm.linking import link_classes
-from ledgermatch.llm.rows import quoted
 from ledgermatch.llm.words import Ragged, mixed, spans
 from ledgermatch.llm.workers import prepare_workers
 
@@ -33,7 +34,7 @@ VECTORS_PER_STEP = 1024
 
 @cache
 def e8_roots() -> np.ndarray:
-    """The 240 shortest vectors of E8: the steps from a cell to the cells that share a face with it."""
+    """The 240 shortest vectors of E8: the steps to the cells that share a face with a cell."""
     whole, halves = product((-1, 0, 1), repeat=8), product((-0.5, 0.5), repeat=8)
     points = np.array([*whole, *halves])
     return points[((points**2).sum(axis=1) == 2) & (points.sum(axis=1) % 2 == 0)]
@@ -65,7 +66,9 @@ class LatticeHash:
     probes: int = 3
     seed: int = 0
 
-    buckets = "concat(transform(homes, cell -> (cell, true)), transform(probed, cell -> (cell, false)))"
+    buckets = (
+        "concat(transform(homes, cell -> (cell, true)), transform(probed, cell -> (cell, false)))"
+    )
 
     @classmethod
     def tuned(cls, vectors: int, threshold: float, recall: float) -> "LatticeHash":
@@ -88,7 +91,7 @@ class LatticeHash:
         return cos(acos(self.threshold) / 2) + 1e-12
 
     def index(self, vectors: pa.ListArray) -> pa.StructArray:
-        """Each vector's sign bits as `sketch`, its cell in each table, and the cells that it probes."""
+        """Each vector's sign bits as `sketch`, its cell in each table, and those it probes."""
         ragged, count = Ragged.of_lists(vectors), len(vectors)
         signs = np.empty((count, SIGN_BITS // 8), np.uint8)
         cells = np.empty((count, self.tables, 1 + self.probes), np.int64)

@@ -37,7 +37,7 @@ class Similarity(Protocol):
     threshold: float
     #: The similarity at half the distance of `threshold`, or a little above it.
     halfway: float
-    #: SQL over an item's columns for an array of (bucket, is_resident). Visitors meet residents only.
+    #: SQL for an item's array of (bucket, is_resident). Visitors meet residents only.
     buckets: str
 
     def may_link(self, sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -60,7 +60,8 @@ def link_classes(items: DataFrame, contents: DataFrame, similarity: Similarity)
         members,
         ["bucket"],
         "count(*) > 1 AND bool_or(is_resident) AS is_shared",
-        f"if(count_if(is_resident) > {CROWDED_BUCKET}, min(if(is_resident, node, NULL)), NULL) anchor",
+        f"""if(count_if(is_resident) > {CROWDED_BUCKET}, min(node) FILTER (WHERE is_resident), NULL)
+            AS anchor""",
     )
     shared = stage(lookup(members, buckets.where("is_shared").drop("is_shared"), ["bucket"]))
     verify = partial(_verify, nodes, contents, similarity)
@@ -91,7 +92,7 @@ def link_classes(items: DataFrame, contents: DataFrame, similarity: Similarity)
 
 
 def _distinct_nodes(items: DataFrame) -> DataFrame:
-    """One row per fingerprint. Its `node` is a hash of it, whose last byte tells collisions apart."""
+    """One row per fingerprint. Its `node` is a hash of it, with a last byte to part collisions."""
     columns = [name for name in items.columns if name not in ("id", "fingerprint")]
     distinct = aggregate(
         items,
@@ -127,7 +128,9 @@ def _seats_beside_cliques(shared: DataFrame, cliques: DataFrame) -> DataFrame:
     members = lookup(shared, cliques, ["node"], "left")
     present = aggregate(members.where("is_resident"), ["bucket", "clique"], "count(clique) AS size")
     crowds = aggregate(
-        present.where(f"size > {CROWDED_BUCKET}"), ["bucket"], "max(struct(size, clique)).clique crowd"
+        present.where(
+            f"size > {CROWDED_BUCKET}"
+        ), ["bucket"], "max(struct(size, clique)).clique crowd"
     )
     return lookup(members, crowds, ["bucket"], "left").selectExpr(
         "node", "bucket", "if(crowd IS NULL, is_resident, NOT clique <=> crowd) is_active", "clique"
@@ -135,7 +138,7 @@ def _seats_beside_cliques(shared: DataFrame, cliques: DataFrame) -> DataFrame:
 
 
 def _screen(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each node that may have links, with the least node, or `hub`, that it reaches in each tile."""
+    """Each node that may have links, with the least node, or `hub`, it reaches in a tile."""
 
     def screen(tiles: Tiles) -> pa.RecordBatch:
         rows = tiles.rows
@@ -150,7 +153,9 @@ def _screen(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
             labels = _merged(labels, left[passed], right[passed])
         return _with_hubs(rows.select(["node", "clique"]), labels)
 
-    tiled = lay_tiles(seats.selectExpr("*", "true AS mingles"), ["bucket"], f"1 / {SKETCHES_PER_LINE}")
+    tiled = lay_tiles(
+        seats.selectExpr("*", "true AS mingles"), ["bucket"], f"1 / {SKETCHES_PER_LINE}"
+    )
     sketched = tiled.join(nodes.select("node", "sketch"), "node")
     stars = map_tiles(sketched, ["bucket"], screen, "node bigint, clique bigint, hub bigint")
     return stars.distinct()
@@ -184,7 +189,9 @@ def _verify(
         rows, content = tiles.rows, tiles.rows["content"].combine_chunks()
         weights, teams = rows["weight"].to_numpy(), _teams(rows)
         linked, labels = np.zeros(rows.num_rows, np.int64), np.arange(rows.num_rows)
-        for start, middle, end, mingles in zip(tiles.starts, tiles.middles, tiles.ends, tiles.mingles):
+        for start, middle, end, mingles in zip(
+            tiles.starts, tiles.middles, tiles.ends, tiles.mingles
+        ):
             tile, left = slice(start, end), slice(0, middle - start)
             right = slice(0 if mingles else left.stop, end - start)
             links = similarity.reach(content[tile], left, right, threshold)
@@ -199,7 +206,9 @@ def _verify(
 
     requests = stage(requests.join(nodes.select("node", "fingerprint", "weight", "bytes"), "node"))
     wanted = requests.select("fingerprint", "node").distinct()
-    fetched = aggregate(lookup(contents, wanted, ["fingerprint"]), ["node"], "first(content) content")
+    fetched = aggregate(
+        lookup(contents, wanted, ["fingerprint"]), ["node"], "first(content) content"
+    )
     load = f"least(greatest(1 / {CONTENTS_PER_LINE}, bytes / {CONTENT_BYTES_PER_LINE}), 1)"
     tiled = lay_tiles(requests.drop("fingerprint"), ["low", "high"], load).join(fetched, "node")
     schema = "node bigint, low bigint, is_active boolean, linked bigint, hub bigint"

@@ -14,10 +14,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import aggregate, union_all
+from ledgermatch.functions.expressions import aggregate, quoted, union_all
 from ledgermatch.llm import unigram
 from ledgermatch.llm.attention import Architecture, AttentionModel
-from ledgermatch.llm.rows import quoted
 from ledgermatch.llm.vocabularies import WORD_BPE, load_wordwise, vocabulary_path
 from ledgermatch.llm.words import Ragged
 from ledgermatch.llm.workers import prepare_workers
@@ -42,8 +41,8 @@ def score_documents(
     baseline is exact; the trained model varies a little with how the input is split into tasks.
 
     A null or empty text is just an end. Long texts are scored whole. Each row is scored, and counts
-    in training, even if it is repeated or its id is null. Without training rows, all ids are equally
-    likely. An empty table gives an empty result. Other columns are dropped.
+    in training, even if it is repeated or its id is null. Without training rows, all ids are
+    equally likely. An empty table gives an empty result. Other columns are dropped.
     """
     spark, vocabulary = docs.sparkSession, vocabulary or vocabulary_path(WORD_BPE)
     prepare_workers(spark)
@@ -63,7 +62,9 @@ def score_documents(
         model = train_phase(model, encoded.where(f"phase = {phase}"))
 
     scored = encoded.drop("rare_words", "phase")
-    schema = scored.selectExpr("* EXCEPT (ids)", "double(n_tokens) score", "n_tokens n_subwords").schema
+    schema = scored.selectExpr(
+        "* EXCEPT (ids)", "double(n_tokens) score", "n_tokens n_subwords"
+    ).schema
     scored = scored.mapInArrow(partial(_score, spark.sparkContext.broadcast(model)), schema)
     totals = aggregate(
         union_all(scored, counts.of_rare_words(encoded, "row_no")),
@@ -86,7 +87,7 @@ def score_documents(
 def train_phase(model: AttentionModel, documents: DataFrame) -> AttentionModel:
     """The model after one pass over the documents' packed `ids`.
 
-    Each row of weights moves by the mean change among the tasks that used it, weighted by their tokens.
+    Each row of weights moves by the mean change among the tasks that used it, weighted by tokens.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     names = [f"change_{column}" for column in range(model.shape.width + 1)]
@@ -115,7 +116,7 @@ def train_phase(model: AttentionModel, documents: DataFrame) -> AttentionModel:
 def _encode(
     texts: DataFrame, vocabulary: str, frequent: Broadcast, phase_shares: Sequence[int]
 ) -> DataFrame:
-    """Store each row's ids and baseline lookups, with a `row_no` and its `phase`, -1 if held out."""
+    """Store each row's ids and baseline lookups, with a `row_no` and `phase`, -1 if held out."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +137,9 @@ def _encode(
         encode, f"doc_id bigint, held_out boolean, ids binary, {unigram.LOOKED_UP}"
     ).selectExpr("*", "monotonically_increasing_id() AS row_no", f"if(held_out, -1, {phase}) phase")
     folder = work_folder(texts.sparkSession, "encoded")
-    parquet_writer(encoded).option("parquet.enable.dictionary", False).partitionBy("phase").parquet(folder)
+    parquet_writer(encoded).option(
+        "parquet.enable.dictionary", False
+    ).partitionBy("phase").parquet(folder)
     return texts.sparkSession.read.schema(encoded.schema).parquet(folder)
 
 

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.functions.expressions import aggregate
-from ledgermatch.llm.rows import packed, quoted, row_hash, unpacked
+from ledgermatch.functions.expressions import aggregate, quoted, row_hash
+from ledgermatch.llm.rows import packed, unpacked
 from ledgermatch.llm.vocabularies import load_wordwise
 from ledgermatch.llm.words import Ragged, Words, spans
 from ledgermatch.llm.workers import prepare_workers
@@ -81,7 +81,9 @@ def place(pieces: DataFrame, bins: Bins = Bins(), pieces_per_task: int = 16_384)
     listed = stage(packed(pieces, shortness="-bigint(length)", row_hash=row_hash(pieces)))
     lots = max(ceil(listed.count() / pieces_per_task), 1)
     order = ["shortness", "row_hash", "origin"]
-    ranked = with_row_number(listed.selectExpr("*", "spark_partition_id() AS origin"), [], order, "rank")
+    ranked = with_row_number(
+        listed.selectExpr("*", "spark_partition_id() AS origin"), [], order, "rank"
+    )
     dealt = ranked.selectExpr("row", "-shortness AS length", "rank", f"rank % {lots} AS lot")
 
     def pack_lot(lot: pa.Table) -> pa.Table:

@@ -75,7 +75,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's word counts and tokeniser fertility, and whether the quality rules keep it."""
+    """Each document's word counts and tokeniser fertility, and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents")
     return fertility.check_quality(docs, fertility_vocabularies())
 

@@ -5,14 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def quoted(name: str) -> str:
-    """A column name as SQL text, even if it holds dots, spaces or backticks."""
-    return "`" + name.replace("`", "``") + "`"
+from ledgermatch.functions.expressions import quoted
 
 
 def packed(frame: DataFrame, **working: str | Column) -> DataFrame:
-    """The frame's columns as one struct `row`, beside working columns that cannot clash with them."""
+    """The frame's columns as one struct `row`, beside working columns that cannot clash."""
     columns = (
         (F.expr(value) if isinstance(value, str) else value).alias(name)
         for name, value in working.items()
@@ -26,15 +23,6 @@ def unpacked(frame: DataFrame, *outputs: str) -> DataFrame:
     return frame.selectExpr(*(f"row.{quoted(name)} AS {quoted(name)}" for name in own), *outputs)
 
 
-def row_hash(frame: DataFrame) -> str:
-    """SQL for a hash of all columns. Spark does not hash maps and variants, so they go as text."""
-    columns = (
-        f"cast({quoted(name)} AS string)" if "map<" in kind or "variant" in kind else quoted(name)
-        for name, kind in frame.dtypes
-    )
-    return f"xxhash64({', '.join(columns)})"
-
-
 def long_array(values: Iterable[int]) -> str:
     """SQL for a long constant array, as one string that the optimizer folds into an array once."""
     return f"cast(split('{','.join(map(str, values))}', ',') AS array<bigint>)"

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import literal, one_of
-from ledgermatch.llm.rows import packed, quoted, unpacked
+from ledgermatch.functions.expressions import literal, one_of, quoted
+from ledgermatch.llm.rows import packed, unpacked
 
 
 class Pattern(NamedTuple):
@@ -92,7 +92,7 @@ def scan_secrets(
     is_news = f"span.rank < {len(rules.patterns)} OR span.byte_end > reach[i]"
     scanned = (
         packed(docs, text=quoted(text))
-        .selectExpr("*", f"{_or_empty(f'sort_array(concat({", ".join(found)}))')} AS spans")
+        .selectExpr("*", f"coalesce(sort_array(concat({', '.join(found)})), array()) AS spans")
         .selectExpr("*", f"{reach} AS reach")
     )
     reported = _let("reach", "reach", f"filter(spans, (span, i) -> {is_news})")
@@ -129,7 +129,8 @@ def peak_entropy(candidate: str, kind: CharacterClass) -> str:
         WHEN move.leaves < 0 THEN {gain("state.counts[move.enters]")}
         ELSE {gain("state.counts[move.enters]")} - {gain("state.counts[move.leaves] - 1")} END"""
     new_state = """struct(
-        transform(state.counts, (n, s) -> n + int(s = move.enters) - int(s = move.leaves)) AS counts,
+        transform(state.counts, (n, s) -> n + int(s = move.enters) - int(s = move.leaves))
+            AS counts,
         total AS total,
         if(move.is_full, least(state.lowest, total), state.lowest) AS lowest)"""
     start = f"""struct(
@@ -141,7 +142,9 @@ def peak_entropy(candidate: str, kind: CharacterClass) -> str:
 
 def _pattern_spans(pattern: Pattern, rank: int) -> str:
     is_long = f"length(found.value) >= {pattern.min_length}"
-    return _spans(pattern.regex, pattern.group, rank, f"if({is_long}, {literal(pattern.kind)}, NULL)")
+    return _spans(
+        pattern.regex, pattern.group, rank, f"if({is_long}, {literal(pattern.kind)}, NULL)"
+    )
 
 
 def _entropy_spans(rules: SecretRules, rank: int) -> str:
@@ -159,7 +162,7 @@ def _entropy_spans(rules: SecretRules, rank: int) -> str:
 
 
 def _spans(regex: str, group: int, rank: int, kind: str) -> str:
-    """SQL for the matches of a regex in `text` to which `kind`, SQL over `found.value`, gives a name.
+    """SQL for the matches in `text` to which `kind`, SQL over `found.value`, gives a name.
 
     Spark has no function for the positions of all matches. They follow from the running lengths of
     the matches and the gaps between them, which are only cut out of texts that have a finding.
@@ -204,9 +207,5 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
-def _or_empty(array: str) -> str:
-    return f"coalesce({array}, array())"
-
-
 def _any_of(alphabet: str) -> str:
     return "[" + "".join(f"\\x{code:02x}" for code in sorted(set(alphabet.encode("ascii")))) + "]"

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.llm.rows import long_array, packed, quoted, row_hash, unpacked
+from ledgermatch.functions.expressions import quoted, row_hash
+from ledgermatch.llm.rows import long_array, packed, unpacked
 
 MAX_RING_NODES = 1 << 20
 
@@ -42,7 +43,7 @@ class Admission(NamedTuple):
 
 @dataclass(frozen=True)
 class Ring:
-    """`slack` is the share by which a shard may exceed the mean load. More slack moves fewer keys."""
+    """`slack` is the share by which a shard may exceed the mean load; more moves fewer keys."""
 
     shards: int
     virtual_nodes: int = 256

@@ -62,7 +62,7 @@ def count_repeated_words(codes: Ragged) -> np.ndarray:
 
 
 def dominant_scripts(texts: pa.StringArray, characters: np.ndarray) -> pa.StringArray:
-    """Each text's most frequent other script if it has a third of the `characters`, else "latin"."""
+    """Each text's commonest other script if that has a third of the `characters`, else latin."""
     data = Ragged.of_bytes(texts, "u1")
     leads = np.flatnonzero(data.values >= 0xCD)
     leads = leads[data.values[leads] < 0xF0]

@@ -58,7 +58,9 @@ def lay_tiles(rows: DataFrame, place: Sequence[str], load: str) -> DataFrame:
         WHEN least(active_lines, passive_lines) = 0 THEN NULL
         WHEN is_active THEN sequence(active_lines, active_lines + passive_lines - 1)
         ELSE sequence(0, active_lines - 1) END"""
-    copies = gridded.selectExpr(*rows.columns, f"{own_line} AS own", f"explode({other_lines}) AS other")
+    copies = gridded.selectExpr(
+        *rows.columns, f"{own_line} AS own", f"explode({other_lines}) AS other"
+    )
     return copies.selectExpr(
         "* EXCEPT (own, other, is_active, mingles)",
         "shiftleft(bigint(least(own, other)), 32) + greatest(own, other) AS tile",

@@ -1,7 +1,7 @@
 """A softmax over a large vocabulary, as a few small ones along the paths of a wide Huffman tree.
 
 A token's probability is the product of the choices that lead to its leaf (Morin and Bengio, 2005).
-The probabilities sum to one, and a token costs a few dozen logits instead of one per token there is.
+The probabilities sum to one, and a token costs a few dozen logits instead of the whole vocabulary.
 """
 
 import heapq
@@ -61,7 +61,7 @@ class TokenTree:
     def log_probabilities(
         self, weights: np.ndarray, states: np.ndarray, leaves: np.ndarray
     ) -> np.ndarray:
-        """The natural log probability of each leaf, in ascending order, given the state before it."""
+        """The natural log probability of each of the sorted leaves, given its state."""
         total = np.zeros(len(leaves))
         for first, _, odds, chosen in self._choices(weights, states, leaves):
             total[first:] += np.log(odds.ravel().take(chosen) / row_sums(odds))
@@ -86,7 +86,7 @@ class TokenTree:
         return of_states, used, np.concatenate(of_nodes)
 
     def _choices(self, weights: np.ndarray, states: np.ndarray, leaves: np.ndarray):
-        """For each level: its first token, each node's run of tokens, their odds and their choices."""
+        """Per level: its first token, each node's run of tokens, their odds and their choices."""
         by_node = weights.reshape(-1, BRANCHES, weights.shape[1]).transpose(0, 2, 1)
         for level, first in enumerate(np.searchsorted(leaves, self.first_leaves).tolist()):
             if first == len(leaves):

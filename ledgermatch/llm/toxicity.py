@@ -1,10 +1,10 @@
 """A toxicity classifier that is penalised for treating one group's name unlike another's.
 
 The model is a sparse logistic regression on the words and word stems that a text holds. Abuse often
-names a group, so a plain model learns to flag the name itself. Counterfactual logit pairing (Garg et
-al., "Counterfactual Fairness in Text Classification through Robustness", 2019) prevents that: each
-labelled sentence with an identity term is paired with copies in which the term is swapped, and the
-squared change of the logit is added to the loss.
+names a group, so a plain model learns to flag the name itself. Counterfactual logit pairing (Garg
+et al., "Counterfactual Fairness in Text Classification through Robustness", 2019) prevents that:
+each labelled sentence with an identity term is paired with copies in which the term is swapped, and
+the squared change of the logit is added to the loss.
 """
 
 import re
@@ -20,8 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.expressions import aggregate
-from ledgermatch.llm.rows import quoted
+from ledgermatch.functions.expressions import aggregate, quoted
 from ledgermatch.llm.words import Ragged, Words, tally
 from ledgermatch.llm.workers import over_texts, prepare_workers
 
@@ -50,10 +49,10 @@ _SENTENCE = re.compile(r"[^.!?\n]+")
 class Training:
     """How to fit the classifier.
 
-    It learns from at most `max_examples` labelled documents, chosen by a hash of their id, and keeps
-    the `max_features` words and stems that tell most about the label. Together the two bound what
-    is gathered in one place: one bit per example and feature. `pairing` weighs the counterfactual
-    penalty of one sentence against the log loss of one document.
+    It learns from at most `max_examples` labelled documents, chosen by a hash of their id, and
+    keeps the `max_features` words and stems that tell most about the label. Together the two bound
+    what is gathered in one place: one bit per example and feature. `pairing` weighs the
+    counterfactual penalty of one sentence against the log loss of one document.
     """
 
     max_examples: int = 100_000
@@ -66,7 +65,7 @@ class Training:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The logit of a text is `bias` plus the weights of the features that it holds at least once."""
+    """A text's logit is `bias` plus the weights of the features that it holds at least once."""
 
     features: Sequence[str]
     weights: Sequence[float]
@@ -107,7 +106,9 @@ def train_toxicity(
     terms = pa.array([term for group in training.identity_terms for term in group], pa.string())
     identities = _features(terms)[1].to_pylist()
     features = list(dict.fromkeys(identities + _telling_features(examples, training.max_features)))
-    bitmaps = examples.withColumn("bits", over_texts(examples, "text", partial(_bitmaps, features), "binary"))
+    bitmaps = examples.withColumn(
+        "bits", over_texts(examples, "text", partial(_bitmaps, features), "binary")
+    )
     table = aggregate(bitmaps, ["doc_id", "toxic"], "max(bits) AS bits").toArrow().sort_by("doc_id")
     penalty = training.pairing * _swap_penalty(examples, training.identity_terms, identities)
 
@@ -120,7 +121,7 @@ def train_toxicity(
 
 
 def counterfactuals(text: str, groups: Sequence[Sequence[str]]) -> Iterator[tuple[str, str, float]]:
-    """Each sentence that names a group, the same with another name, and that swap's share of all."""
+    """Each sentence that names a group, the same with another name, and that swap's weight."""
     peers = {term: group for group in groups for term in group}
     for sentence in _SENTENCE.findall(text.lower()):
         words = _TERM.findall(sentence)

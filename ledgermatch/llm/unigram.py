@@ -25,7 +25,7 @@ LOOKED_UP = "n_tokens bigint, n_known bigint, log_counts double, rare_words arra
 
 @dataclass(frozen=True)
 class WordCounts:
-    """`table` has each `word` with its count among all (`seen`) and among training tokens (`trained`)."""
+    """`table` has how often each `word` is `seen` at all, and how often it is `trained` on."""
 
     table: DataFrame
     train_tokens: int
@@ -36,7 +36,9 @@ class WordCounts:
         """Count the tokens of `text`, each batch in its task, apart by `held_out`."""
         counted = texts.mapInArrow(_count, "word string, seen bigint, trained bigint")
         table = stage(aggregate(counted, ["word"], "sum(seen) AS seen", "sum(trained) AS trained"))
-        return cls(table, *table.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)").first())
+        return cls(
+            table, *table.selectExpr("coalesce(sum(trained), 0)", "count_if(trained > 0)").first()
+        )
 
     def frequent(self, limit: int) -> pa.Table:
         """The training counts of at most `limit` short words, those seen most often."""
@@ -88,7 +90,9 @@ def look_up(tokens: Words, frequent: pa.Table) -> dict[str, pa.Array | np.ndarra
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tokens = tokens_of(batch["text"])
-        is_held_out = np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), tokens.codes.lengths)
+        is_held_out = np.repeat(
+            batch["held_out"].to_numpy(zero_copy_only=False), tokens.codes.lengths
+        )
         seen = np.bincount(tokens.codes.values, minlength=len(tokens.distinct))
         unseen = np.bincount(tokens.codes.values[is_held_out], minlength=len(seen))
         yield pa.record_batch({"word": tokens.distinct, "seen": seen, "trained": seen - unseen})

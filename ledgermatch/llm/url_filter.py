@@ -10,9 +10,9 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
-from ledgermatch.functions.expressions import array_of, literal, one_of
+from ledgermatch.functions.expressions import array_of, literal, one_of, quoted
 from ledgermatch.llm.bloom_cascade import build_cascade
-from ledgermatch.llm.rows import packed, quoted, unpacked
+from ledgermatch.llm.rows import packed, unpacked
 
 # In order of precedence, for a host and path that are listed with both.
 VERDICTS = ("block", "allow")

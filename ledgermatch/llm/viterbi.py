@@ -5,9 +5,9 @@ at most the longest piece's length. As soon as their best paths all pass through
 ids before it are final and are emitted (Šrámek et al., "On-line Viterbi Algorithm", 2007).
 
 The ids are the most probable segmentation under the model's piece scores. A unigram model stores
-log probabilities. A BPE model stores merge ranks, which are read as probabilities by Zipf's law: its
-ids are valid for the model and decode alike, but need not be those that merging would give. Text is
-never normalised, so with byte fallback every text comes back exactly.
+log probabilities. A BPE model stores merge ranks, which are read as probabilities by Zipf's law:
+its ids are valid for the model and decode alike, but need not be those that merging would give.
+Text is never normalised, so with byte fallback every text comes back exactly.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -21,7 +21,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.llm.rows import quoted
+from ledgermatch.functions.expressions import quoted
 from ledgermatch.llm.vocabularies import WordMemo
 from ledgermatch.llm.words import Ragged, Words
 from ledgermatch.llm.workers import over_texts, prepare_workers
@@ -81,7 +81,7 @@ class Boundary:
 
 
 class PieceModel:
-    """The pieces of a SentencePiece model file, with `scores` as log probabilities by piece text."""
+    """The pieces of a SentencePiece model file; `scores` has the log probability of each."""
 
     def __init__(self, path: str) -> None:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
@@ -147,7 +147,9 @@ class PieceModel:
         marked = pc.binary_join_element_wise(self._prefix, texts, "")
         data = Ragged.of_bytes(pc.if_else(pc.equal(texts, ""), texts, marked), "u1")
         is_cut = np.ones(len(data.values) + 1, bool)
-        is_cut[1:-1] = ~self._may_join.take(data.values[:-1].astype(np.uint16) << 8 | data.values[1:])
+        is_cut[1:-1] = ~self._may_join.take(
+            data.values[:-1].astype(np.uint16) << 8 | data.values[1:]
+        )
         is_cut[data.offsets] = True
         cuts = np.flatnonzero(is_cut)
         parts = Ragged(cuts, data.values).to_bytes("u1").view(pa.string())
@@ -202,7 +204,7 @@ def _encode_batch(model: str, texts: pa.StringArray) -> pa.ListArray:
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:
-    """Scores as log probabilities, on a grid so coarse that sums are exact and ties are true ties."""
+    """Scores as log probabilities, on a grid so coarse that their sums and ties are exact."""
     if (scores == np.rint(scores)).all():
         weights = 1 / (1 + np.argsort(np.argsort(-scores, kind="stable")))
         scores = np.log(weights / weights.sum())

@@ -100,7 +100,9 @@ class Words:
     def of_lists(cls, lists: pa.ListArray) -> "Words":
         """From lists of strings, leaving out the empty ones."""
         encoded = lists.flatten().dictionary_encode()
-        codes = Ragged.of_lengths(pc.list_value_length(lists).to_numpy(), encoded.indices.to_numpy())
+        codes = Ragged.of_lengths(
+            pc.list_value_length(lists).to_numpy(), encoded.indices.to_numpy()
+        )
         if (empty := pc.index(encoded.dictionary, "").as_py()) >= 0:
             is_word = codes.values != empty
             codes = Ragged.of_lengths(codes.sums(is_word), codes.values[is_word])
