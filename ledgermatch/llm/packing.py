@@ -18,12 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.functions.expressions import aggregate, quoted, row_hash
-from ledgermatch.llm.rows import packed, unpacked
+from ledgermatch.functions.expressions import aggregate, quoted
+from ledgermatch.llm.rows import set_aside, unpacked
 from ledgermatch.llm.vocabularies import load_wordwise
 from ledgermatch.llm.words import Ragged, Words, spans
 from ledgermatch.llm.workers import prepare_workers
-from ledgermatch.sources.workspace import stage
 
 PIECE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
@@ -78,22 +77,19 @@ def place(pieces: DataFrame, bins: Bins = Bins(), pieces_per_task: int = 16_384)
     empty table gives an empty result. Other columns are kept, unless they have an output's name.
     """
     prepare_workers(pieces.sparkSession)
-    listed = stage(packed(pieces, shortness="-bigint(length)", row_hash=row_hash(pieces)))
+    listed = set_aside(pieces, shortness="-bigint(length)")
     lots = max(ceil(listed.count() / pieces_per_task), 1)
-    order = ["shortness", "row_hash", "origin"]
-    ranked = with_row_number(
-        listed.selectExpr("*", "spark_partition_id() AS origin"), [], order, "rank"
-    )
-    dealt = ranked.selectExpr("row", "-shortness AS length", "rank", f"rank % {lots} AS lot")
+    ranked = with_row_number(listed.drop("row"), [], ["shortness", "tie", "row_no"], "rank")
+    dealt = ranked.selectExpr("row_no", "-shortness AS length", "rank", f"rank % {lots} AS lot")
 
     def pack_lot(lot: pa.Table) -> pa.Table:
         lot = lot.sort_by("rank")
         chosen, offsets = best_fit(lot["length"].to_numpy(), bins)
         sequence_ids = chosen * lots + lot["lot"].to_numpy()
-        return pa.table({"row": lot["row"], "sequence_id": sequence_ids, "offset": offsets})
+        return pa.table({"row_no": lot["row_no"], "sequence_id": sequence_ids, "offset": offsets})
 
-    schema = dealt.selectExpr("row", "length AS sequence_id", "length AS offset").schema
-    return unpacked(dealt.groupBy("lot").applyInArrow(pack_lot, schema), "sequence_id", "offset")
+    plan = dealt.groupBy("lot").applyInArrow(pack_lot, "row_no long, sequence_id long, offset long")
+    return unpacked(listed.join(plan, "row_no"), "sequence_id", "offset")
 
 
 def assemble(placed: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermatch.functions.expressions import quoted
+from ledgermatch.functions.expressions import quoted, row_hash
+from ledgermatch.sources.workspace import stage
 
 
 def packed(frame: DataFrame, **working: str | Column) -> DataFrame:
@@ -17,6 +18,15 @@ def packed(frame: DataFrame, **working: str | Column) -> DataFrame:
     return frame.select(F.struct("*").alias("row"), *columns)
 
 
+def set_aside(frame: DataFrame, **working: str | Column) -> DataFrame:
+    """Store the `packed` rows, so that they can be planned on narrow columns and their `row_no`.
+
+    `tie` orders rows by their content; together with `row_no` it also parts repeated ones.
+    """
+    identity = {"tie": row_hash(frame), "row_no": "monotonically_increasing_id()"}
+    return stage(packed(frame, **working, **identity))
+
+
 def unpacked(frame: DataFrame, *outputs: str) -> DataFrame:
     """The columns of `row` and then the outputs, which replace any column of the same name."""
     own = (name for name in frame.schema["row"].dataType.names if name.lower() not in outputs)

@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermatch.distributed.ordered import with_row_number
-from ledgermatch.functions.expressions import quoted, row_hash
-from ledgermatch.llm.rows import long_array, packed, unpacked
+from ledgermatch.functions.expressions import quoted
+from ledgermatch.llm.rows import long_array, set_aside, unpacked
 
 MAX_RING_NODES = 1 << 20
 
@@ -80,24 +80,19 @@ def assign_shards(rows: DataFrame, ring: Ring, key: str = "doc_id") -> DataFrame
     empty result. Other columns are kept, unless they have the name of an output.
     """
     nodes = ring.nodes(rows.sparkSession)
-    hashed = packed(
-        rows,
-        position=f"xxhash64({quoted(key)})",
-        row_hash=row_hash(rows),
-        origin="spark_partition_id()",
-    )
-    on_ring = hashed.selectExpr("*", f"{_arc_of('position', nodes)} AS arc")
+    position = f"xxhash64({quoted(key)})"
+    on_ring = set_aside(rows, position=position, arc=_arc_of(position, nodes))
     arc_rows = dict(on_ring.groupBy("arc").count().collect())
     admissions = list(admit(arc_rows, nodes, ring.capacities(sum(arc_rows.values()))))
 
     # Numbering cuts the rows into even ranges, so a hot key spreads over many tasks.
-    numbered = with_row_number(on_ring, ["arc"], ["position", "row_hash", "origin"], "place")
+    numbered = with_row_number(on_ring.drop("row"), ["arc"], ["position", "tie", "row_no"], "place")
     plan = F.broadcast(_as_frame(rows.sparkSession, admissions))
     admitted = numbered.join(plan, "arc").where("place > skipped AND place <= skipped + size")
     placed = admitted.selectExpr(
-        "row", "int(shard) AS shard", "first_slot + place - skipped - 1 AS slot", "hops"
+        "row_no", "int(shard) AS shard", "first_slot + place - skipped - 1 AS slot", "hops"
     )
-    return unpacked(placed, "shard", "slot", "hops")
+    return unpacked(on_ring.join(placed, "row_no"), "shard", "slot", "hops")
 
 
 def admit(

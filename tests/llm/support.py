@@ -15,6 +15,7 @@ DOCUMENT = {
     "n_chars": "bigint",
 }
 
+# Made up for the tests: absent, blank, tiny, oddly encoded and repetitive texts.
 ODD_TEXTS = [
     None,
     "",

@@ -68,6 +68,7 @@ def test_prose_in_any_script_stays_and_noise_goes(spark):
     def noise(alphabet):
         return " ".join("".join(random.choices(alphabet, k=8)) for _ in range(40))
 
+    # Junk of each kind, made up for the test.
     rejected = {
         "byte_fallback": noise("🦀🦑🦜🧿🪐"),
         "short_tokens": noise(ascii_letters + 5 * digits),
@@ -85,11 +86,8 @@ def test_prose_in_any_script_stays_and_noise_goes(spark):
 
 def test_copies_of_one_text_do_not_push_the_ordinary_ones_out(spark):
     texts = [prose(seed) for seed in range(60)] + [SENTENCES["latin"]] * 30
-    assert tuples(
-        check_quality(documents(spark, texts), queries.fertility_vocabularies()), "kept"
-    ) == {
-        (True,): 90
-    }
+    judged = check_quality(documents(spark, texts), queries.fertility_vocabularies())
+    assert tuples(judged, "kept") == {(True,): 90}
 
 
 def test_odd_rows_all_get_a_verdict(spark):

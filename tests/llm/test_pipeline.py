@@ -11,13 +11,10 @@ from tests.support import dicts, tuples
 def test_each_stage_acts_on_its_planted_case_and_on_no_clean_document(spark, small_book):
     labels = stored_rows(small_book, "labels")
     good = {label["doc_id"] for label in labels if (label["quality"], label["toxic"]) == (1, 0)}
-    texts = [
-        doc["text"]
-        for doc in stored_rows(small_book) if doc["doc_id"] in good and doc["lang"] == "en"
-    ]
-    first, second, third, fourth, fifth = [
-        text for text in dict.fromkeys(texts) if len(text) > 1500
-    ][:5]
+    clean = (doc for doc in stored_rows(small_book) if doc["doc_id"] in good)
+    texts = (doc["text"] for doc in clean if doc["lang"] == "en" and doc["n_chars"] > 1500)
+    first, second, third, fourth, fifth, *_ = dict.fromkeys(texts)
+    # The junk, the insults and the password are made up for the test.
     planted = {
         100: first,
         101: second,
