@@ -9,8 +9,9 @@ does. Of repeated rows, one survives the near-copy stage. An empty table stays e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermatch.llm import fertility, jaccard, queries, secret_scan, toxicity
+from ledgermatch.llm import fertility, jaccard, packing, queries, secret_scan, toxicity
 from ledgermatch.llm.rows import packed, unpacked
+from ledgermatch.llm.vocabularies import WORD_BPE, vocabulary_path
 from ledgermatch.sources.ledgers import read_table
 from ledgermatch.sources.workspace import stage
 
@@ -43,8 +44,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of at most 2048 tokens."""
-    return queries.pack_digests(docs)
+    """Each piece of each document, with its ids and its place in a sequence of 2048 tokens."""
+    pieces = packing.cut_pieces(docs, vocabulary_path(WORD_BPE))
+    return packing.place(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
