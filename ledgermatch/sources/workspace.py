@@ -56,9 +56,8 @@ def stage(frame: DataFrame, spark: SparkSession | None = None) -> DataFrame:
 
 def stage_apart(frame: DataFrame, condition: str) -> tuple[DataFrame, DataFrame]:
     """Compute a frame once, as two tables: the rows that satisfy the condition, and the rest."""
-    spark, flagged = frame.sparkSession, frame.selectExpr(
-        "*", f"int(({condition}) IS TRUE) AS part"
-    )
+    spark = frame.sparkSession
+    flagged = frame.selectExpr("*", f"int(({condition}) IS TRUE) AS part")
     folder = work_folder(spark, "stage")
     write_partitioned(flagged, folder, "part")
     stored = spark.read.schema(flagged.schema).parquet(folder)

@@ -1,5 +1,6 @@
 """Builders of small ledgers, and comparisons of results."""
 
+import json
 from collections import Counter
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -77,6 +78,29 @@ def tuples(result, *columns):
     return Counter(tuple(row.values()) for row in dicts(result.selectExpr(*columns or "*")))
 
 
+def rows_moved(spark, folder, action):
+    """The rows that an action reads and those it shuffles, by an event log in a new folder."""
+    folder.mkdir()
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf().set("spark.eventLog.compress", "false")
+    log = getattr(jvm, "org.apache.spark.scheduler.EventLoggingListener")(
+        "test", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty()
+    log.start()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = (json.loads(line) for path in folder.rglob("events_*") for line in path.open())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+    return read, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def run_sql(statement, folder):
     """The result of DuckDB SQL over the Parquet tables of a folder, as an Arrow table."""
     with duckdb.connect() as database:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from ledgermatch import current_run, publish_run, read_ledgers, reconcile
 from ledgermatch.distributed import skew
 from ledgermatch.operators import exact, fuzzy
-from ledgermatch.queries import book, matching
+from ledgermatch.queries import book, matching, reporting
 from ledgermatch.queries.runs_sql import EXCEPTIONS
 from ledgermatch.recovery.cases import ambiguity_shortfall
 from ledgermatch.recovery.closest_first import closest_first_pairing
 from ledgermatch.reports.accounting import with_outcomes
 from ledgermatch.session import default_settings
-from tests.support import CLUSTER_JOINS, assert_equals_sql, tuples
+from tests.support import CLUSTER_JOINS, assert_equals_sql, rows_moved, tuples
 
 LOOK_ALIKES = 20_000
 
@@ -112,6 +112,16 @@ def test_identical_copies_are_spread_when_outcomes_are_joined_back(
     assert largest_task_share(with_outcomes(result, ["settlement_date"])) < 0.25
 
 
+def test_balance_proof_shuffles_the_exact_matches_once(
+    spark, large_book, tmp_path, cluster_joins, monkeypatch
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
+    _, shuffled = rows_moved(
+        spark, tmp_path / "events", lambda: reporting.balance_proof(spark, large_book).collect()
+    )
+    assert shuffled < 1.5 * book.records(spark, large_book).count()
+
+
 def test_a_large_inner_lookup_shuffles_few_rows_without_a_partner(spark, monkeypatch):
     shuffled = []
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", 0)
