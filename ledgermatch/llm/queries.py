@@ -46,12 +46,6 @@ def fertility_vocabularies() -> list[str]:
     return [vocabulary_path(PIECE_BPE), vocabulary_path(BYTE_BPE)]
 
 
-def pack_digests(docs: DataFrame) -> DataFrame:
-    """The documents' pieces, placed in sequences, with a checksum instead of each one's ids."""
-    pieces = packing.cut_pieces(docs, vocabulary_path(WORD_BPE))
-    return packing.place(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
-
-
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's links at a cosine of 0.9 or more, its component, and whether it is kept."""
     return lattice.embedding_components(read_table(spark, data_dir, "embeddings"))
@@ -77,18 +71,16 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word counts and tokeniser fertility, and whether the rules keep it."""
     docs = read_table(spark, data_dir, "documents")
-    return fertility.check_quality(docs, fertility_vocabularies())
+    return fertility.check_quality(docs, fertility_vocabularies()).select(
+        "doc_id", *fertility.COUNTS, "base_failed", "kept", "reason", "script", *fertility.FERTILITY
+    )
 
 
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back exactly."""
-    model = vocabulary_path(PIECE_BPE)
-    encoded = viterbi.encode(read_table(spark, data_dir, "documents"), model)
-    return viterbi.decode(encoded, model).selectExpr(
-        "doc_id",
-        "ids",
-        "bigint(coalesce(array_size(ids), 0)) AS n_tokens",
-        "decoded <=> text AS round_trip",
+    docs = read_table(spark, data_dir, "documents")
+    return viterbi.encode(docs, vocabulary_path(PIECE_BPE), verify=True).selectExpr(
+        "doc_id", "ids", "bigint(coalesce(array_size(ids), 0)) AS n_tokens", "round_trip"
     )
 
 
@@ -106,7 +98,8 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each piece of each document, with its place in a sequence of at most 2048 tokens."""
-    return pack_digests(read_table(spark, data_dir, "documents"))
+    pieces = packing.cut_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(WORD_BPE))
+    return packing.place(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

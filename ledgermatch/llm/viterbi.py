@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.expressions import quoted
-from ledgermatch.llm.vocabularies import WordMemo
+from ledgermatch.llm.rows import packed, unpacked
+from ledgermatch.llm.vocabularies import WordMemo, in_calls
 from ledgermatch.llm.words import Ragged, Words
 from ledgermatch.llm.workers import over_texts, prepare_workers
 
@@ -31,16 +32,22 @@ REPLACEMENT = "�".encode()
 FALLBACK_PENALTY = 10.0
 
 
-def encode(docs: DataFrame, model: str, text: str = "text") -> DataFrame:
+def encode(docs: DataFrame, model: str, text: str = "text", verify: bool = False) -> DataFrame:
     """Add `ids`, the text's pieces under the SentencePiece model in that file.
 
+    With `verify`, the same pass decodes the ids again, and `round_trip` says if that gave the text.
+
     A null text gives null and an empty one no ids. Long texts are encoded whole. Of two equally
     probable paths, the one with the longer last piece wins. A character that is no piece becomes
     its UTF-8 bytes, or the unknown id if the model has no byte pieces. Every row is kept, repeated
-    ones too, and an empty table gives an empty result. A column named `ids` is replaced.
+    ones too, and an empty table gives an empty result. A column with an output's name is replaced.
     """
-    ids = over_texts(docs, text, partial(_encode_batch, model), "array<int>")
-    return docs.withColumn("ids", F.when(F.col(quoted(text)).isNotNull(), ids))
+    kernel = partial(_encode_batch, model, verify)
+    coded = over_texts(docs, text, kernel, "ids array<int>, round_trip boolean")
+    result = packed(docs, coded=coded, is_text=f"{quoted(text)} IS NOT NULL").selectExpr(
+        "row", "if(is_text, coded.ids, NULL) AS ids", "coded.round_trip"
+    )
+    return unpacked(result, "ids", "round_trip") if verify else unpacked(result, "ids")
 
 
 def decode(docs: DataFrame, model: str, ids: str = "ids") -> DataFrame:
@@ -105,7 +112,7 @@ class PieceModel:
         self._spellings = Ragged.of_bytes(pa.array(spellings), "u1")
         self._trie = self._build_trie()
         self._may_join = self._joining_bytes()
-        self._memo = WordMemo(lambda parts: [list(self.stream(part)) for part in parts])
+        self._memo = WordMemo(in_calls(lambda parts: [list(self.stream(part)) for part in parts]))
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """The ids of the best segmentation, each as soon as no later character can change it."""
@@ -199,8 +206,12 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def _encode_batch(model: str, texts: pa.StringArray) -> pa.ListArray:
-    return load_model(model).encode(texts).to_lists()
+def _encode_batch(path: str, verify: bool, texts: pa.StringArray) -> pa.StructArray:
+    model, is_exact = load_model(path), pa.nulls(len(texts), pa.bool_())
+    ids = model.encode(texts).to_lists()
+    if verify:
+        is_exact = pc.equal(model.decode(ids), texts.cast(pa.binary()))
+    return pa.StructArray.from_arrays([ids, is_exact], ["ids", "round_trip"])
 
 
 def _log_probabilities(scores: np.ndarray) -> np.ndarray:

@@ -1,14 +1,17 @@
-"""Public subword vocabularies, applied once to each distinct word instead of to every occurrence."""
+"""Public subword vocabularies, applied once to each distinct word and not to each occurrence."""
 
 import base64
 import os
+import re
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 from itertools import batched, chain
 from pathlib import Path
+from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
@@ -20,10 +23,17 @@ PIECE_BPE = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
 
 # How text is split before byte-level merges, for the vocabularies in rank files.
-RANK_FILE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+RANK_FILE_PATTERN = (
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+)
 
-MEMO_BYTES = 40 << 20
-WORDS_PER_CALL = 4096
+MEMO_BYTES = 64 << 20
+WORDS_PER_CALL = 512
+
+# A plain word is Latin letters, and any punctuation that follows them.
+_LETTERS, _PUNCTUATION = "[A-Za-zÀ-ÖØ-öø-ÿ]+", ".,;:!?#$%&*)"
+
+Encoder = Callable[[pa.StringArray], pa.ListArray]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -32,34 +42,38 @@ def vocabulary_path(name: str, folder: str | None = None) -> str:
 
 
 class WordMemo:
-    """Remembers the ids of the words that a worker has met, in about `MEMO_BYTES` of flat arrays.
+    """Remembers the ids of the words that a worker has met, in flat arrays.
 
-    A full memo starts afresh. It only saves time: results never depend on what it holds.
+    When all memos of a process together exceed `MEMO_BYTES`, the longest unused starts afresh.
+    They only save time: results never depend on what they hold.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> None:
+    _by_last_use: ClassVar[dict["WordMemo", None]] = {}
+
+    def __init__(self, encode: Encoder) -> None:
         self._encode = encode
         self._forget()
 
+    def _bytes(self) -> int:
+        return self._words.nbytes + self._ids.nbytes
+
     def _forget(self) -> None:
+        self._by_last_use.pop(self, None)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, words: Words) -> Ragged:
         """The ids of each text: those of its words, one after the other."""
-        if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
-            self._forget()
+        while sum(map(WordMemo._bytes, self._by_last_use)) > MEMO_BYTES:
+            next(iter(self._by_last_use))._forget()
+        self._by_last_use[self] = self._by_last_use.pop(self, None)
         entries = words.find_in(self._words)
         unknown = np.flatnonzero(entries < 0)
         entries[unknown] = len(self._words) + np.arange(len(unknown))
 
         new_words = words.distinct.take(unknown)
-        calls = batched(new_words.to_numpy(zero_copy_only=False), WORDS_PER_CALL)
-        new_ids = [_as_lists(self._encode(list(call))) for call in calls]
-        self._words, self._ids = (
-            pa.concat_arrays([self._words, new_words]),
-            pa.concat_arrays([self._ids, *new_ids]),
-        )
+        self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
+        self._words = pa.concat_arrays([self._words, new_words])
         return words.codes.expand(Ragged.of_lists(self._ids.take(entries)))
 
 
@@ -85,13 +99,13 @@ class Vocabulary:
 
         whole, *parts = encode([" One\ttwo,\n\n3 ", "One", "two,", "3"])
         self.is_wordwise = whole == list(chain(*parts))
-        return encode, np.zeros(tokenizer.get_vocab_size(), bool)
+        return _with_plain_words(tokenizer, encode), np.zeros(tokenizer.get_vocab_size(), bool)
 
     def _pieces(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         ids = list(range(len(model)))
         is_fallback = np.array(model.is_byte(ids)) | np.array(model.is_unknown(ids))
-        return lambda words: model.encode(words, num_threads=1), is_fallback
+        return in_calls(partial(model.encode, num_threads=1)), is_fallback
 
     def _ranks(self, path: str):
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
@@ -102,7 +116,7 @@ class Vocabulary:
         is_fallback = np.zeros(model.n_vocab, bool)
         for token, rank in ranks.items():
             is_fallback[rank] = token.decode(errors="ignore").encode() != token
-        return lambda words: [model.encode_ordinary(" " + word) for word in words], is_fallback
+        return in_calls(lambda words: [model.encode_ordinary(" " + w) for w in words]), is_fallback
 
 
 @cache
@@ -118,5 +132,44 @@ def load_wordwise(path: str) -> Vocabulary:
     return vocabulary
 
 
-def _as_lists(rows: Sequence[Sequence[int]]) -> pa.ListArray:
-    return pa.array(rows, pa.list_(pa.int32()))
+def in_calls(encode: Callable[[list[str]], Sequence[Sequence[int]]]) -> Encoder:
+    """Apply a function from strings to their ids, to `WORDS_PER_CALL` words at a time."""
+
+    def encode_all(words: pa.StringArray) -> pa.ListArray:
+        calls = map(list, batched(words.to_numpy(zero_copy_only=False), WORDS_PER_CALL))
+        return pa.chunked_array(map(encode, calls), pa.list_(pa.int32())).combine_chunks()
+
+    return encode_all
+
+
+def _with_plain_words(tokenizer: Tokenizer, encode: Callable) -> Encoder:
+    """`encode`, with a short cut for plain words if the tokenizer is seen to give the same ids.
+
+    Normalising and splitting cost several times as much as the merges, and all that they do to a
+    plain word is respell its letters and part them from its punctuation. So these parts go straight
+    to the tokenizer's model, each once, whatever case and punctuation they come with.
+    """
+    if not (tokenizer.normalizer and tokenizer.pre_tokenizer):
+        return in_calls(encode)
+    is_letters, merge = re.compile(_LETTERS).fullmatch, tokenizer.model.tokenize
+    split, normalize = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.normalizer.normalize_str
+    letters = list(filter(is_letters, map(chr, range(256))))
+    spelling = {ord(c): "".join(part for part, _ in split(normalize(c))) for c in letters}
+
+    def encode_part(part: str) -> list[int]:
+        if is_letters(part):
+            return [token.id for token in merge(part.translate(spelling))]
+        return encode([part])[0]
+
+    parts = WordMemo(in_calls(lambda strings: list(map(encode_part, strings))))
+
+    def encode_words(words: pa.StringArray) -> pa.ListArray:
+        is_plain = pc.match_substring_regex(words, f"^{_LETTERS}[{_PUNCTUATION}]*$")
+        parted = pc.replace_substring_regex(pc.utf8_lower(words), f"[{_PUNCTUATION}]+", r" \0")
+        return parts.encode(Words.of_texts(pc.if_else(is_plain, parted, words))).to_lists()
+
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    middles = [*letters, *_PUNCTUATION, *added]
+    probes = [f"Over{middle}{end}" for middle in middles for end in ("", "ing", "?!")]
+    agrees = encode_words(pa.array(probes)).to_pylist() == encode(probes)
+    return encode_words if agrees else in_calls(encode)

@@ -35,7 +35,8 @@ class Ragged:
         """From an Arrow array of packed numbers, without copying them."""
         offsets = np.frombuffer(blobs.buffers()[1], np.int32, len(blobs) + 1, 4 * blobs.offset)
         values = np.frombuffer(blobs.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        return cls((offsets - offsets[0]) // np.dtype(dtype).itemsize, values.view(dtype))
+        offsets = (offsets - offsets[0]) // np.dtype(dtype).itemsize
+        return cls(offsets.astype(np.int64), values.view(dtype))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
@@ -58,11 +59,7 @@ class Ragged:
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """These rows, in this order."""
-        return Ragged.of_lengths(self.lengths[rows], self.values[self.positions(rows)])
-
-    def positions(self, rows: np.ndarray) -> np.ndarray:
-        """Where the values of these rows lie, one row after the other."""
-        return spans(self.offsets[rows], self.lengths[rows])
+        return Ragged.of_bytes(self.to_bytes(self.values.dtype).take(rows), self.values.dtype)
 
     def expand(self, table: "Ragged") -> "Ragged":
         """Replace each value by the row of `table` that it numbers."""
