@@ -7,14 +7,15 @@
 With a single head, the key matrix folds into Q and the output matrix into V.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
 from math import log
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from ledgermatch.llm.token_tree import TokenTree, bounded_exp, row_sums
+from ledgermatch.llm.token_tree import TokenTree, bounded_exp, rough_exp, row_sums
 from ledgermatch.llm.words import Ragged, spans
 
 
@@ -35,20 +36,25 @@ class Architecture:
 
 @dataclass(frozen=True)
 class Windows:
-    """A batch of windows: their `inputs`, and the flat `positions` that predict a document's token.
+    """A batch of windows of the documents `owners`, whose first `old` inputs are only context.
 
-    Positions are sorted by the leaf of the token that they predict; `owners` are their documents.
+    `positions` numbers the other places of all windows, sorted by the `leaves` that they predict.
+    Those beyond their document's end come last, and have no leaf.
     """
 
+    owners: np.ndarray
     inputs: np.ndarray
+    old: int
     positions: np.ndarray
     leaves: np.ndarray
-    owners: np.ndarray
+
+    def in_leaf_order(self, states: np.ndarray) -> np.ndarray:
+        return states.take(self.positions[: len(self.leaves)], axis=0)
 
 
 @dataclass(frozen=True)
 class AttentionModel:
-    """All parameters are rows of `weights`: tree slots, tokens, positions, Q and V, in that order.
+    """All parameters are rows of `weights`: tree slots, then tokens by leaf, positions, Q and V.
 
     `energy` is each row's summed squared gradient, by which Adagrad scales its steps. The last
     token ends a document, and also stands before its first token.
@@ -63,7 +69,7 @@ class AttentionModel:
     def untrained(cls, shape: Architecture, counts: np.ndarray) -> "AttentionModel":
         """The model that predicts each token by its smoothed count alone."""
         tree = TokenTree.of_counts(counts + 0.1)
-        rows = len(tree.log_priors) + len(counts) + shape.window + 2 * shape.width
+        rows = len(tree.log_priors) + tree.slots.shape[1] + shape.window + 2 * shape.width
         weights = 0.1 * np.random.RandomState(0).standard_normal((rows, shape.width))
         weights[: len(tree.log_priors)] = 0
         weights[: len(tree.log_priors), -1] = tree.log_priors
@@ -76,9 +82,10 @@ class AttentionModel:
         """The log10 probability of each document's tokens, each of which is scored exactly once."""
         totals = np.zeros(len(documents))
         for batch in self.windows(documents, self.shape.overlap):
-            states = self._attend(batch.inputs)[-1].take(batch.positions, axis=0)
+            states = batch.in_leaf_order(self._attend(batch, bounded_exp)[-1])
             scores = self.tree.log_probabilities(self._parts[0], states, batch.leaves)
-            totals += np.bincount(batch.owners, scores, len(documents))
+            by_place = np.bincount(batch.positions[: len(scores)], scores, len(batch.positions))
+            np.add.at(totals, batch.owners, row_sums(by_place.reshape(len(batch.owners), -1)))
         return totals / log(10)
 
     def learn(self, documents: Ragged) -> None:
@@ -92,14 +99,15 @@ class AttentionModel:
     def gradient(self, batch: Windows) -> tuple[np.ndarray, np.ndarray]:
         """The distinct rows that the batch's log loss depends on, and its gradient in them."""
         slots, tokens, _, query, value = self._parts
-        x, queries, attention, context, states = self._attend(batch.inputs)
+        x, queries, attention, context, states = self._attend(batch, rough_exp)
         stacked = (*batch.inputs.shape, -1)
         of_scored, used_slots, of_slots = self.tree.gradients(
-            slots, states.take(batch.positions, axis=0), batch.leaves
+            slots, batch.in_leaf_order(states), batch.leaves
         )
-        of_states = np.zeros_like(states)
-        of_states[batch.positions] = of_scored
-        of_states[:, -1] = 0
+        ranks = np.empty_like(batch.positions)
+        ranks[batch.positions] = np.arange(len(ranks))
+        of_states = of_scored.take(ranks, axis=0, mode="clip")
+        of_states[batch.positions[len(of_scored) :]] = of_states[:, -1] = 0
 
         of_context = (of_states @ value.T).reshape(stacked)
         of_logits = of_context @ x.reshape(stacked).swapaxes(1, 2)
@@ -125,49 +133,49 @@ class AttentionModel:
 
         A document's last window is filled up with tokens that are neither attended to nor scored.
         """
-        size, stride = self.shape.window, self.shape.window - overlap
-        counts = np.maximum(-((overlap - documents.lengths) // stride), documents.lengths > 0)
-        owners = np.repeat(np.arange(len(documents)), counts)
-        skipped = stride * spans(np.zeros_like(counts), counts)
-        starts, old = documents.offsets[owners] + skipped, np.minimum(skipped, 1) * overlap
-        new = np.minimum(documents.lengths[owners] - skipped, size) - old
-
-        previous = np.full(
-            len(documents.values) + size, len(self.tree.leaves) - 1, self.tree.leaves.dtype
-        )
-        previous[1 : len(documents.values) + 1] = documents.values
-        previous[documents.offsets] = len(self.tree.leaves) - 1
-        inputs = np.lib.stride_tricks.sliding_window_view(previous, size)
-        order = np.random.RandomState(0).permutation(len(starts)) if shuffle else np.arange(
-            len(starts)
+        size, beyond = self.shape.window, np.iinfo(self.tree.leaves.dtype).max
+        leaves = np.pad(self.tree.leaves.take(documents.values), (0, size))
+        previous = np.roll(leaves, 1)
+        previous[documents.offsets] = self.tree.leaves[-1]
+        inputs, targets = (sliding_window_view(ids, size) for ids in (previous, leaves))
+
+        counts = np.maximum(
+            -((overlap - documents.lengths) // (size - overlap)), documents.lengths > 0
         )
-        for first in range(0, len(order), self.shape.windows_per_step):
-            batch = order[first : first + self.shape.windows_per_step]
-            targets = documents.values.take(spans(starts[batch] + old[batch], new[batch]))
-            leaves = self.tree.leaves.take(targets)
-            by_leaf = np.argsort(leaves, kind="stable")
-            positions = spans(size * np.arange(len(batch)) + old[batch], new[batch])
-            scored = (positions, leaves, np.repeat(owners[batch], new[batch]))
-            yield Windows(inputs[starts[batch]], *(part.take(by_leaf) for part in scored))
+        owners = np.repeat(np.arange(len(documents)), counts)
+        skipped = (size - overlap) * spans(np.zeros_like(counts), counts)
+        starts, left = documents.offsets[owners] + skipped, documents.lengths[owners] - skipped
+        for old in sorted({0, overlap}):
+            order = np.flatnonzero(np.minimum(skipped, 1) * overlap == old)
+            order = np.random.RandomState(0).permutation(order) if shuffle else order
+            for first in range(0, len(order), self.shape.windows_per_step):
+                batch = order[first : first + self.shape.windows_per_step]
+                wanted, last = targets[starts[batch], old:], np.flatnonzero(left[batch] < size)
+                is_beyond = np.arange(old, size) >= left[batch[last], None]
+                wanted[last] = np.where(is_beyond, beyond, wanted[last])
+                positions = np.argsort(wanted, axis=None, kind="stable")
+                in_order = wanted.take(positions[: wanted.size - is_beyond.sum()])
+                yield Windows(owners[batch], inputs[starts[batch]], old, positions, in_order)
 
     @cached_property
     def _parts(self) -> list[np.ndarray]:
-        sizes = [
-            len(self.tree.log_priors), len(self.tree.leaves), self.shape.window, self.shape.width
-        ]
-        return np.split(self.weights, np.cumsum(sizes))
+        slots, leaves = len(self.tree.log_priors), self.tree.slots.shape[1]
+        return np.split(
+            self.weights, np.cumsum([slots, leaves, self.shape.window, self.shape.width])
+        )
 
-    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The forward pass over windows; all results but the attention have a row per token."""
+    def _attend(self, batch: Windows, exp: Callable) -> tuple[np.ndarray, ...]:
+        """The forward pass. All results but the attention have a row for each place that is new."""
         _, tokens, positions, query, value = self._parts
-        stacked = tokens.take(inputs, axis=0)
-        stacked += positions
-        x = stacked.reshape(inputs.size, -1)
+        seen = tokens.take(batch.inputs, axis=0)
+        seen += positions
+        new = seen[:, batch.old :]
+        x = new.reshape(-1, self.shape.width)
         queries = x @ query
-        attention = bounded_exp(queries.reshape(stacked.shape) @ stacked.swapaxes(1, 2))
-        attention *= np.tri(self.shape.window, dtype=x.dtype)
+        attention = exp(queries.reshape(new.shape) @ seen.swapaxes(1, 2))
+        attention *= np.tri(self.shape.window, dtype=x.dtype)[batch.old :]
         attention *= (1 / row_sums(attention))[:, :, None]
-        context = (attention @ stacked).reshape(x.shape)
+        context = (attention @ seen).reshape(x.shape)
         states = context @ value
         states += x
         # The last coordinate is constant, which makes the tree's last weights its biases.

@@ -5,7 +5,9 @@ The probabilities sum to one, and a token costs a few dozen logits instead of th
 """
 
 import heapq
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 import numpy as np
@@ -63,7 +65,7 @@ class TokenTree:
     ) -> np.ndarray:
         """The natural log probability of each of the sorted leaves, given its state."""
         total = np.zeros(len(leaves))
-        for first, _, odds, chosen in self._choices(weights, states, leaves):
+        for first, _, odds, chosen in self._choices(weights, states, leaves, bounded_exp):
             total[first:] += np.log(odds.ravel().take(chosen) / row_sums(odds))
         return total
 
@@ -73,33 +75,45 @@ class TokenTree:
         """Of the negative log probability: the states' gradient, and the slots used with theirs."""
         by_node = weights.reshape(-1, BRANCHES, weights.shape[1])
         of_states, scratch, nodes, of_nodes = np.zeros_like(states), np.empty_like(states), [], []
-        for first, runs, errors, chosen in self._choices(weights, states, leaves):
+        for first, runs, errors, chosen in self._choices(weights, states, leaves, rough_exp):
             errors *= (1 / row_sums(errors))[:, None]
             errors.ravel()[chosen] -= 1
             passing = states[first:]
             for node, run in runs:
-                np.dot(errors[run], by_node[node], out=scratch[run])
+                (own := errors[run]).dot(by_node[node], scratch[run])
                 nodes.append(node)
-                of_nodes.append(np.dot(errors[run].T, passing[run]))
+                of_nodes.append(own.T.dot(passing[run]))
             of_states[first:] += scratch[: len(passing)]
         used = (BRANCHES * np.array(nodes)[:, None] + np.arange(BRANCHES)).ravel()
         return of_states, used, np.concatenate(of_nodes)
 
-    def _choices(self, weights: np.ndarray, states: np.ndarray, leaves: np.ndarray):
+    @cached_property
+    def _levels(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Per level: its first node, the first leaf under each node, and each leaf's branch."""
+        levels = []
+        for slots, first in zip(self.slots, self.first_leaves):
+            nodes, starts = np.unique(slots[first:] // BRANCHES, return_index=True)
+            levels.append((int(nodes[0]), first + starts, slots.astype(np.intp) % BRANCHES))
+        return levels
+
+    def _choices(self, weights: np.ndarray, states: np.ndarray, leaves: np.ndarray, exp: Callable):
         """Per level: its first token, each node's run of tokens, their odds and their choices."""
         by_node = weights.reshape(-1, BRANCHES, weights.shape[1]).transpose(0, 2, 1)
-        for level, first in enumerate(np.searchsorted(leaves, self.first_leaves).tolist()):
-            if first == len(leaves):
+        leaves, row_starts = leaves.astype(np.intp), np.arange(0, BRANCHES * len(leaves), BRANCHES)
+        for first_node, first_leaves, branches in self._levels:
+            if leaves[-1] < first_leaves[0]:
                 return
-            slots, passing = self.slots[level].take(leaves[first:]), states[first:]
-            nodes = slots // BRANCHES
-            starts = [0, *(np.flatnonzero(nodes[1:] != nodes[:-1]) + 1).tolist()]
-            runs = list(zip(nodes[starts].tolist(), map(slice, starts, [*starts[1:], len(nodes)])))
-            odds = np.empty((len(nodes), BRANCHES), states.dtype)
+            borders = np.append(np.searchsorted(leaves, first_leaves), len(leaves))
+            first, used = int(borders[0]), np.flatnonzero(borders[1:] > borders[:-1])
+            starts, ends = ((borders[used + side] - first).tolist() for side in (0, 1))
+            runs = list(zip((first_node + used).tolist(), map(slice, starts, ends)))
+            passing = states[first:]
+            odds = np.empty((len(passing), BRANCHES), states.dtype)
             for node, run in runs:
-                np.dot(passing[run], by_node[node], out=odds[run])
-            chosen = np.arange(0, odds.size, BRANCHES) + (slots - BRANCHES * nodes)
-            yield first, runs, bounded_exp(odds), chosen
+                passing[run].dot(by_node[node], odds[run])
+            chosen = branches.take(leaves[first:])
+            chosen += row_starts[: len(chosen)]
+            yield first, runs, exp(odds), chosen
 
 
 def bounded_exp(logits: np.ndarray) -> np.ndarray:
@@ -107,6 +121,19 @@ def bounded_exp(logits: np.ndarray) -> np.ndarray:
     return np.exp(logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits), out=logits)
 
 
+def rough_exp(logits: np.ndarray) -> np.ndarray:
+    """For gradients: `bounded_exp` to within 7% in single precision, several times as fast.
+
+    It writes each logit straight into the exponent bits of a float (Schraudolph, 1999).
+    """
+    if logits.dtype != np.float32:
+        return bounded_exp(logits)
+    logits.clip(-MAX_LOGIT, MAX_LOGIT, out=logits)
+    logits *= np.float32(2**23 / np.log(2))
+    logits += 127 << 23
+    return logits.astype(np.int32).view(np.float32)
+
+
 def row_sums(matrix: np.ndarray) -> np.ndarray:
     """Sums over a short last axis, which a matrix product does far faster than `sum`."""
     width = matrix.shape[-1]

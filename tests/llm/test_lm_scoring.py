@@ -11,7 +11,7 @@ import pytest
 from ledgermatch.llm import queries
 from ledgermatch.llm.attention import Architecture, AttentionModel
 from ledgermatch.llm.lm_scoring import score_documents
-from ledgermatch.llm.token_tree import BRANCHES
+from ledgermatch.llm.token_tree import BRANCHES, rough_exp
 from ledgermatch.llm.words import Ragged
 from tests.llm.support import documents, odd_documents, odd_rows, stored_rows, words_of
 from tests.support import dicts
@@ -34,7 +34,7 @@ def model():
 def next_token_score(model, context, token):
     """The log10 probability of one token, computed without batches, masks or sorting."""
     slots, tokens, positions, query, value = model._parts
-    x = tokens[context] + positions[: len(context)]
+    x = tokens[model.tree.leaves[context]] + positions[: len(context)]
     attention = np.exp(x @ (x[-1] @ query))
     state = np.append((x[-1] + attention / attention.sum() @ x @ value)[:-1], 1)
     leaf, odds = model.tree.leaves[token], np.exp(slots @ state).reshape(-1, BRANCHES)
@@ -94,6 +94,11 @@ def test_gradient_equals_finite_differences(model):
         assert (down - up) * log(10) / 2 == pytest.approx(slope @ step[row], rel=1e-4, abs=1e-11)
 
 
+def test_the_exponential_for_gradients_is_close():
+    logits = np.linspace(-40, 40, 10_001, dtype=np.float32)
+    assert rough_exp(logits.copy()) / np.exp(logits) == pytest.approx(1.03, abs=0.035)
+
+
 def test_attention_learns_what_the_last_token_cannot_tell():
     """Each made-up document repeats two random tokens, so the one before last gives the next."""
     random = np.random.default_rng(3)
