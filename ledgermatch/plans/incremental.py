@@ -94,7 +94,7 @@ class OpenItems:
         )
         dates = moves.select("settlement_date").distinct().selectExpr("*", steps)
         dates = dates.selectExpr("date_add(settlement_date, step) AS settlement_date")
-        dates = dates.where("year(settlement_date) BETWEEN 1 AND 9999")
+        dates = dates.where("(year(settlement_date) BETWEEN 1 AND 9999) IS NOT FALSE")
         ranges = f"{covering(moves, 'amount_minor')} AND {covering(dates, 'settlement_date')}"
         residuals = self.residuals.read(number, ranges)
         nearby = lookup(with_cell(residuals, self.rule), surroundings, CELL)

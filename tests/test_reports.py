@@ -43,9 +43,8 @@ def test_exposure(spark, odd_book, sides, queue):
         rate = 1 if own["currency"] == "INR" else max(in_force, default=[None])[-1]
         value = None if None in (amount, rate) else abs(amount) * rate
         values[item["exception_class"], item["aging_bucket"]].append(value)
-    assert {
-        line[:2]: line[2:] for line in tuples(reporting.exception_exposure(spark, odd_book))
-    } == {
+    lines = tuples(reporting.exception_exposure(spark, odd_book))
+    assert {line[:2]: line[2:] for line in lines} == {
         key: pytest.approx((len(own), own.count(None), sum(filter(None, own))))
         for key, own in values.items()
     }
