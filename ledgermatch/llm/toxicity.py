@@ -115,7 +115,8 @@ def train_toxicity(
     rows = Ragged.of_bytes(table["bits"].combine_chunks(), "u1").values
     by_byte = rows.reshape(table.num_rows, -(-len(features) // 8)).T.copy()
     holders = [np.flatnonzero(by_byte[i // 8] & 128 >> i % 8) for i in range(len(features))]
-    weights, bias = _fit(holders, table["toxic"].to_numpy(), penalty, training)
+    lassos = [training.lasso * _breadth(feature) for feature in features]
+    weights, bias = _fit(holders, table["toxic"].to_numpy(), penalty, lassos, training.ridge)
     used = np.flatnonzero(weights)
     return ToxicityModel([features[i] for i in used], weights[used].tolist(), bias)
 
@@ -187,7 +188,12 @@ def _telling_features(examples: DataFrame, limit: int) -> list[str]:
     term = "{0} * ln(greatest({0}, 1) / ((toxic + clean) * {1!r}D))".format
     evidence = F.expr(f"{term('toxic', share)} + {term('clean', 1 - share)}")
     telling = counts.where("toxic + clean > 1").orderBy(evidence.desc(), "feature").limit(limit)
-    return [row.feature for row in telling.collect()]
+    return sorted((row.feature for row in telling.collect()), key=_breadth)
+
+
+def _breadth(feature: str) -> float:
+    """A stem also fits words that were never seen, so it has to earn more than a word does."""
+    return 1 + 2 / len(feature) if feature.endswith("*") else 1.0
 
 
 def _swap_penalty(
@@ -219,7 +225,11 @@ def _swap_penalty(
 
 
 def _fit(
-    holders: Sequence[np.ndarray], toxic: np.ndarray, penalty: np.ndarray, training: Training
+    holders: Sequence[np.ndarray],
+    toxic: np.ndarray,
+    penalty: np.ndarray,
+    lassos: Sequence[float],
+    ridge: float,
 ) -> tuple[np.ndarray, float]:
     """Minimise log loss + w'Pw + the elastic net, by Newton steps on one weight at a time.
 
@@ -230,22 +240,22 @@ def _fit(
         # The bias also sees one imagined example, a quarter toxic, which keeps it finite.
         scores = _sigmoid(np.append(logits, 0) + bias)
         slope, curvature = scores.sum() - toxic.sum() - 0.25, scores @ (1 - scores)
-        bias -= (largest := float(np.clip(slope / curvature, -1, 1)))
-        is_full = sweep % 10 == 0
+        step = float(np.clip(slope / curvature, -1, 1))
+        bias, largest, is_full = bias - step, abs(step), sweep % 10 == 0
         for index in range(len(holders)) if is_full else np.flatnonzero(weights):
             rows, weight = holders[index], weights[index]
             scores = _sigmoid(logits[rows] + bias)
-            slope = (scores - toxic[rows]).sum() + training.ridge * weight
-            curvature = scores @ (1 - scores) + training.ridge
+            slope = (scores - toxic[rows]).sum() + ridge * weight
+            curvature = scores @ (1 - scores) + ridge
             if index < len(penalty):
                 slope += 2 * penalty[index] @ weights[: len(penalty)]
                 curvature += 2 * penalty[index, index]
             free = weight - slope / curvature
-            shrunk = np.sign(free) * max(abs(free) - training.lasso / curvature, 0)
+            shrunk = np.sign(free) * max(abs(free) - lassos[index] / curvature, 0)
             weights[index] = np.clip(shrunk, weight - 1, weight + 1)
             logits[rows] += weights[index] - weight
-            largest = max(abs(largest), abs(weights[index] - weight))
-        if is_full and abs(largest) < 1e-3:
+            largest = max(largest, abs(weights[index] - weight))
+        if is_full and largest < 1e-3:
             break
     return weights, bias
 

@@ -50,6 +50,7 @@ def test_odd_rows_and_labels(spark):
     pairs = [(number, int(number % 3 == 0)) for number in range(90)]
     labels = labels_of(spark, [*pairs, *pairs[:5], (None, 1), (1, None), (2, 7), (999, 1)])
     model = train_toxicity(documents(spark, [*texts, None], [*range(90), 4]), labels)
+    assert model.scores(pa.array(["A blizzard blighted the blinds."]))[0].as_py() < 0.5
 
     docs = odd_documents(spark)
     scored = score_toxicity(docs.selectExpr("*", "'own' AS score"), model)
