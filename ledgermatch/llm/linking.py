@@ -127,11 +127,8 @@ def _seats_beside_cliques(shared: DataFrame, cliques: DataFrame) -> DataFrame:
     """Where a clique crowds a bucket, its members are passive and all others are active."""
     members = lookup(shared, cliques, ["node"], "left")
     present = aggregate(members.where("is_resident"), ["bucket", "clique"], "count(clique) AS size")
-    crowds = aggregate(
-        present.where(
-            f"size > {CROWDED_BUCKET}"
-        ), ["bucket"], "max(struct(size, clique)).clique crowd"
-    )
+    crowding = present.where(f"size > {CROWDED_BUCKET}")
+    crowds = aggregate(crowding, ["bucket"], "max(struct(size, clique)).clique AS crowd")
     return lookup(members, crowds, ["bucket"], "left").selectExpr(
         "node", "bucket", "if(crowd IS NULL, is_resident, NOT clique <=> crowd) is_active", "clique"
     )
@@ -206,9 +203,8 @@ def _verify(
 
     requests = stage(requests.join(nodes.select("node", "fingerprint", "weight", "bytes"), "node"))
     wanted = requests.select("fingerprint", "node").distinct()
-    fetched = aggregate(
-        lookup(contents, wanted, ["fingerprint"]), ["node"], "first(content) content"
-    )
+    copies = lookup(contents, wanted, ["fingerprint"])
+    fetched = aggregate(copies, ["node"], "first(content) AS content")
     load = f"least(greatest(1 / {CONTENTS_PER_LINE}, bytes / {CONTENT_BYTES_PER_LINE}), 1)"
     tiled = lay_tiles(requests.drop("fingerprint"), ["low", "high"], load).join(fetched, "node")
     schema = "node bigint, low bigint, is_active boolean, linked bigint, hub bigint"

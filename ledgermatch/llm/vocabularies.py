@@ -22,9 +22,10 @@ WORD_BPE = "word_bpe_49k.json"
 PIECE_BPE = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_multi_50k.tiktoken"
 
-# How text is split before byte-level merges, for the vocabularies in rank files.
+# How text is split before byte-level merges, for the vocabularies in rank files. The look-ahead
+# is bounded because a million blanks in a row would overflow the matcher's stack.
 RANK_FILE_PATTERN = (
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s{1,4096}(?!\S)|\s+"""
 )
 
 MEMO_BYTES = 64 << 20

@@ -62,6 +62,11 @@ def test_fertility_equals_that_of_the_tokeniser_itself():
         assert tuple(map(row.get, FERTILITY)) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("character", ["x", "\xa0"])
+def test_a_word_of_a_million_characters(character):
+    assert measured([character * 1_100_000 + "a"])[0]["word_chars"] == 1_100_001
+
+
 def test_prose_in_any_script_stays_and_noise_goes(spark):
     random = Random(1)
 
