@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.skew import SALTS_IN_USE, join_salted, with_group_totals, with_salt
 from ledgermatch.functions.expressions import aggregate
-from ledgermatch.sources.workspace import materialize, stage
+from ledgermatch.sources.workspace import stage
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "stack(2, high, low, low, high) AS (node, neighbour)"
         )
         arcs = with_salt(both_ways, "neighbour")
-        nodes = materialize(
+        nodes = stage(
             aggregate(
                 arcs,
                 ["node"],
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if nodes.where("root < node AND degree > 1").isEmpty():
             return nodes.selectExpr("node", "root")
         upward = join_salted(arcs.where("neighbour > node"), nodes, ["node"])
-        links = _small_star(materialize(upward.selectExpr("neighbour AS high", "root AS low")))
+        links = _small_star(stage(upward.selectExpr("neighbour AS high", "root AS low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgermatch.functions.expressions import aggregate, join_null_safe, row_hash
-from ledgermatch.sources.workspace import materialize
+from ledgermatch.sources.workspace import stage
 
 SALTS = 1024
 SALTS_IN_USE = "collect_set(salt) AS salts"
@@ -62,7 +62,7 @@ def tiled_join(
     """
     key_hash = f"{_key_hash(left, keys)} AS key_hash"
     left, right = (x.selectExpr("*", key_hash, f"{row_hash(x)} AS row_hash") for x in (left, right))
-    grids = materialize(_grid_sizes(left, right))
+    grids = stage(_grid_sizes(left, right))
     # Grids that are too many to broadcast are joined by salt; each stands for more rows than salts.
     salts = 1 if grids.count() <= MAX_BROADCAST_GRIDS else SALTS
     grids = grids.selectExpr("*", f"explode(sequence(0L, {salts - 1})) AS grid_salt")
@@ -106,7 +106,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     rows stay where they are. A larger one is joined in tiles; for an inner join, a sieve of its
     keys first keeps most rows without a partner out of the shuffle.
     """
-    table = materialize(table)
+    table = stage(table)
     texts = (name for name, kind in table.dtypes if kind in ("string", "binary"))
     lengths = (f"coalesce(octet_length({name}), 0)" for name in texts)
     row_bytes = " + ".join([f"{16 * len(table.columns)}L", *lengths])
