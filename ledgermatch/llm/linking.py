@@ -109,11 +109,12 @@ def _distinct_nodes(items: DataFrame) -> DataFrame:
 def _cliques(shared: DataFrame, verify) -> DataFrame:
     """The nodes that are close to the least anchor of their buckets, with that one as `clique`."""
     crowded = shared.where("anchor IS NOT NULL AND is_resident")
-    anchored = stage(aggregate(crowded, ["node"], "min(anchor) AS anchor"))
-    request = ("anchor AS low", "anchor AS high", "false AS mingles", "bigint(NULL) AS clique")
-    requests = union_all(
-        anchored.selectExpr("anchor AS node", "true AS is_active", *request).distinct(),
-        anchored.selectExpr("node", "false AS is_active", *request),
+    roles = aggregate(crowded, ["node"], "min(anchor) AS anchor").selectExpr(
+        "anchor", "stack(2, anchor, true, node, false) AS (node, is_active)"
+    )
+    meeting = "struct(anchor AS low, anchor AS high, is_active, false AS mingles)"
+    requests = aggregate(
+        roles, ["node"], "bigint(NULL) AS clique", f"collect_set({meeting}) AS meetings"
     )
     return stage(verify(requests).where("NOT is_active").selectExpr("node", "low AS clique"))
 
@@ -154,23 +155,21 @@ def _screen(seats: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataF
         seats.selectExpr("*", "true AS mingles"), ["bucket"], f"1 / {SKETCHES_PER_LINE}"
     )
     sketched = tiled.join(nodes.select("node", "sketch"), "node")
-    stars = map_tiles(sketched, ["bucket"], screen, "node bigint, clique bigint, hub bigint")
-    return stars.distinct()
+    return map_tiles(sketched, ["bucket"], screen, "node bigint, clique bigint, hub bigint")
 
 
 def _requests(stars: DataFrame) -> DataFrame:
-    """Each node once for every leader whose followers it has to be compared with."""
-    followers = stage(stars.selectExpr("*", f"min(hub) {over(['node'])} AS leader"))
-    leaders = followers.selectExpr("hub", "leader AS other").distinct()
-    requests = tiled_join(followers, leaders, ["hub"]).selectExpr(
-        "node",
-        "clique",
-        "least(leader, other) AS low",
-        "greatest(leader, other) AS high",
-        "leader <= other AS is_active",
-        "leader = other AS mingles",
+    """Each node's `meetings`: one for every leader whose followers it has to be compared with."""
+    by_node = aggregate(stars, ["node"], "max(clique) AS clique", "collect_set(hub) AS hubs")
+    followers = stage(by_node).selectExpr(
+        "node", "clique", "array_min(hubs) AS leader", "explode(hubs) AS hub"
     )
-    return requests.distinct()
+    leaders = followers.selectExpr("hub", "leader AS other").distinct()
+    meetings = """collect_set(struct(
+        least(leader, other) AS low, greatest(leader, other) AS high,
+        leader <= other AS is_active, leader = other AS mingles)) AS meetings"""
+    met = tiled_join(followers, leaders, ["hub"])
+    return aggregate(met, ["node"], "max(clique) AS clique", meetings)
 
 
 def _verify(
@@ -202,11 +201,11 @@ def _verify(
         return _with_hubs(counted, labels)
 
     requests = stage(requests.join(nodes.select("node", "fingerprint", "weight", "bytes"), "node"))
-    wanted = requests.select("fingerprint", "node").distinct()
-    copies = lookup(contents, wanted, ["fingerprint"])
+    seats = requests.selectExpr("node", "clique", "weight", "bytes", "inline(meetings)")
+    copies = lookup(contents, requests.select("fingerprint", "node"), ["fingerprint"])
     fetched = aggregate(copies, ["node"], "first(content) AS content")
     load = f"least(greatest(1 / {CONTENTS_PER_LINE}, bytes / {CONTENT_BYTES_PER_LINE}), 1)"
-    tiled = lay_tiles(requests.drop("fingerprint"), ["low", "high"], load).join(fetched, "node")
+    tiled = lay_tiles(seats, ["low", "high"], load).join(fetched, "node")
     schema = "node bigint, low bigint, is_active boolean, linked bigint, hub bigint"
     return map_tiles(tiled, ["low", "high"], compare, schema)
 
