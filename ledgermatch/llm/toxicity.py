@@ -106,17 +106,10 @@ def train_toxicity(
     terms = pa.array([term for group in training.identity_terms for term in group], pa.string())
     identities = _features(terms)[1].to_pylist()
     features = list(dict.fromkeys(identities + _telling_features(examples, training.max_features)))
-    bitmaps = examples.withColumn(
-        "bits", over_texts(examples, "text", partial(_bitmaps, features), "binary")
-    )
-    table = aggregate(bitmaps, ["doc_id", "toxic"], "max(bits) AS bits").toArrow().sort_by("doc_id")
     penalty = training.pairing * _swap_penalty(examples, training.identity_terms, identities)
-
-    rows = Ragged.of_bytes(table["bits"].combine_chunks(), "u1").values
-    by_byte = rows.reshape(table.num_rows, -(-len(features) // 8)).T.copy()
-    holders = [np.flatnonzero(by_byte[i // 8] & 128 >> i % 8) for i in range(len(features))]
     lassos = [training.lasso * _breadth(feature) for feature in features]
-    weights, bias = _fit(holders, table["toxic"].to_numpy(), penalty, lassos, training.ridge)
+    weights, bias = _fit(*_gather(examples, features), penalty, lassos, training.ridge)
+    pa.default_memory_pool().release_unused()
     used = np.flatnonzero(weights)
     return ToxicityModel([features[i] for i in used], weights[used].tolist(), bias)
 
@@ -170,6 +163,21 @@ def _bitmaps(features: Sequence[str], texts: pa.StringArray) -> pa.BinaryArray:
     return pa.array(map(bytes, np.packbits(_matrix(texts, features), axis=1)), pa.binary())
 
 
+def _gather(examples: DataFrame, features: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For each feature, the examples that hold it; and the examples' labels, in id order."""
+    bits = over_texts(examples, "text", partial(_bitmaps, features), "binary")
+    table = aggregate(examples.withColumn("bits", bits), ["doc_id", "toxic"], "max(bits)").toArrow()
+    ids, toxic, bitmaps = (column.combine_chunks() for column in table.columns)
+    rows = Ragged.of_bytes(bitmaps, "u1").values.reshape(len(ids), -(-len(features) // 8))
+    order = np.argsort(ids.to_numpy())
+    holders = [
+        np.flatnonzero(has_feature).astype(np.int32)
+        for byte in rows.T
+        for has_feature in np.unpackbits(byte[order][None], axis=0)
+    ]
+    return holders[: len(features)], toxic.to_numpy()[order]
+
+
 def _telling_features(examples: DataFrame, limit: int) -> list[str]:
     """The features whose presence departs most from the share of toxic examples, by a G-test."""
 
