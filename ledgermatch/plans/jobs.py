@@ -22,7 +22,7 @@ from ledgermatch.operators import classify, exact, injection, verification
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
 from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.operators.summary import summarize
-from ledgermatch.schema import EXCEPTION, MANIFEST, MATCH, MATCH_REASONS, ddl
+from ledgermatch.schema import EXCEPTION, MANIFEST, MATCH, ddl
 from ledgermatch.session import run_together
 from ledgermatch.sources import files
 from ledgermatch.sources.ledgers import (
@@ -76,7 +76,7 @@ class SavedRun:
         return VersionedFolder(self.spark, f"{self.folder}/verification")
 
     def matches(self) -> DataFrame:
-        """The saved matches, which are stored in one folder per `match_reason`."""
+        """The saved matches, which are stored by `pass`: 1 for exact ones, 2 for fuzzy ones."""
         return files.read_parquet(self.spark, MATCH, f"{self.folder}/{MATCHES_FILE}").select(*MATCH)
 
     def exceptions(self) -> DataFrame:
@@ -136,24 +136,13 @@ def publish_run(
     spark, started, as_of = switch.sparkSession, time.monotonic(), as_of or date.today()
     items = exact.exact_pass(exact.both_sides(switch, bank, exact.MATCHING_COLUMNS))
     with VersionedFolder(spark, f"{root}/{OUTPUT_FOLDER}").publish() as folder:
-        # The exact pass writes its matches where they stay, so the bulk of the data is shuffled and
-        # written once. The other items have no reason, and lie beside them until they are decided.
         table = f"{folder}/{MATCHES_FILE}"
-        by_reason = partial(files.partition_folder, table, "match_reason")
-        files.write_partitioned(classify.to_match_layout(items), table, "match_reason")
-        written = files.read_parquet(spark, MATCH, table).select(*MATCH)
-        unmatched = classify.from_match_layout(written.where("match_reason IS NULL"))
-        contested = materialize(decide_residuals(unmatched, rule))
-        filesystem, own_scratch = files.locate(spark, by_reason(None))
-        filesystem.delete(own_scratch, True)
-
-        agreed, rescued = written.where("match_reason IS NOT NULL"), classify.match_rows(contested)
+        agreed, contested = _save_exact_matches(items, table, rule)
+        rescued = classify.match_rows(contested)
         exceptions = classify.grade_exceptions(classify.exception_rows(contested), as_of)
 
         def save_the_rest() -> None:
-            files.write_parquet(
-                rescued.drop("match_reason"), by_reason(MATCH_REASONS["FUZZY_MATCH"])
-            )
+            files.write_parquet(rescued, files.partition_folder(table, "pass", "2"))
             on_saved(MATCHES_FILE)
             files.write_parquet(exceptions, f"{folder}/{EXCEPTIONS_FILE}")
             on_saved(EXCEPTIONS_FILE)
@@ -168,6 +157,25 @@ def publish_run(
     return summary
 
 
+def _save_exact_matches(
+    items: DataFrame, table: str, rule: FuzzyRule
+) -> tuple[DataFrame, DataFrame]:
+    """Start a new match table. Returns the exact matches in it, and all other items, decided.
+
+    The pass that finds the exact matches writes them where they stay, so the bulk of the data is
+    shuffled once and written once. The other items lie beside them only until they are decided.
+    """
+    spark, rows = items.sparkSession, classify.to_match_layout(items)
+    flagged = rows.selectExpr("*", "if(match_reason IS NULL, NULL, 1) AS pass")
+    files.write_partitioned(flagged, table, "pass")
+    written = files.read_parquet(spark, {**MATCH, "pass": "int"}, table)
+    unmatched = classify.from_match_layout(written.where("pass IS NULL"))
+    contested = materialize(decide_residuals(unmatched, rule))
+    filesystem, own_scratch = files.locate(spark, files.partition_folder(table, "pass", None))
+    filesystem.delete(own_scratch, True)
+    return written.where("pass = 1").drop("pass"), contested
+
+
 def scan_results(run: SavedRun, label_folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The labels, and the run's matches and exceptions. All three must exist."""
     manifest = f"{label_folder}/{MANIFEST_FILE}"

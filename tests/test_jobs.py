@@ -55,8 +55,8 @@ def test_run_saves_plain_zstd_tables_and_a_json_summary(spark, tmp_path):
     outputs = {jobs.MATCHES_FILE, jobs.EXCEPTIONS_FILE, jobs.SUMMARY_FILE}
     assert {path.name for path in folder.glob("[!.]*")} == outputs
     for name, types in ((jobs.MATCHES_FILE, MATCH), (jobs.EXCEPTIONS_FILE, EXCEPTION)):
-        plain = spark.read.parquet(str(folder / name))
-        assert (dict(plain.dtypes), plain.count()) == (types, 1 if types is MATCH else 2)
+        assert spark.read.parquet(str(folder / name)).count() == (1 if types is MATCH else 2)
+        assert {tuple(part.schema_arrow.names) for part in parts(folder / name)} == {tuple(types)}
         filled = (part.metadata for part in parts(folder / name) if part.metadata.num_rows)
         assert {part.row_group(0).column(0).compression for part in filled} == {"ZSTD"}
 
@@ -75,7 +75,7 @@ def test_run_finishes_with_an_empty_side(spark, tmp_path, rows, alarm, classes):
     assert (summary["file_level_alarm"], summary["per_class_counts"]) == (alarm, classes)
     assert summary["match_rate"] == 0
     saved = pq.read_table(f"{current_run(spark, str(tmp_path)).folder}/{jobs.MATCHES_FILE}")
-    assert (saved.num_rows, sorted(saved.column_names)) == (0, sorted(MATCH))
+    assert (saved.num_rows, saved.column_names) == (0, [*MATCH, "pass"])
 
 
 def test_absent_input_fails_before_any_output(spark, tmp_path):
