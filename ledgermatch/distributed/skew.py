@@ -5,6 +5,7 @@ Ledgers are full of such keys: placeholder references, null ones, and one large
 - `join_salted` gives rows the aggregates of their own groups. It is lazy and needs no extra pass.
 - `lookup` joins rows to a table that is usually small but may be of any size.
 - `tiled_join` joins two large frames, in either of which a key may be hot.
+- `sift` sets aside the rows that cannot have a partner, so that a join need not shuffle them.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ CENSUS_STRIDE = 64
 
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_SIEVE_WORDS = 2 << 20
+SIFTED_KEYS_PER_WORD = 8
 
 
 def with_salt(rows: DataFrame, identity: str) -> DataFrame:
@@ -114,20 +116,31 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if size <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(table), keys, how)
     if how == "inner" and entries < 32 * MAX_SIEVE_WORDS:
-        rows = _sieved(rows, table, keys, words=min(entries // 2 + 1, MAX_SIEVE_WORDS))
+        rows, _ = _sieved(rows, table, keys, words=min(entries // 2 + 1, MAX_SIEVE_WORDS))
     return tiled_join(rows, table, keys, how)
 
 
-def _sieved(rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int) -> DataFrame:
-    """The rows whose key may be in the table, by a Bloom filter with three bits in one word."""
+def sift(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in a stored table, and those whose key is certainly not.
+
+    No row moves and no key is broadcast, only a byte for each, up to `MAX_SIEVE_WORDS` words.
+    """
+    words = min(table.count() // SIFTED_KEYS_PER_WORD + 1, MAX_SIEVE_WORDS)
+    return _sieved(rows, table, keys, words)
+
+
+def _sieved(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a Bloom filter with three bits in one word for each key, and the rest."""
     key_hash = _key_hash(rows, keys)
     word = f"pmod({key_hash} >> 18, {words}) AS sieve_word"
     bits = " | ".join(f"shiftleft(1L, int(({key_hash} >> {shift}) & 63))" for shift in (0, 6, 12))
     sieve = F.broadcast(aggregate(table, [word], f"bit_or({bits}) AS sieve_bits"))
-    passed = rows.selectExpr("*", word).join(sieve, "sieve_word").where(
-        f"({bits}) & ~sieve_bits = 0"
-    )
-    return passed.drop("sieve_word", "sieve_bits")
+    tested = rows.selectExpr("*", word).join(sieve, "sieve_word", "left")
+    passes = f"({bits}) & ~sieve_bits = 0"
+    parts = (tested.where(passes), tested.where(f"({passes}) IS NOT TRUE"))
+    return tuple(part.drop("sieve_word", "sieve_bits") for part in parts)
 
 
 def _key_hash(rows: DataFrame, keys: Sequence[str]) -> str:

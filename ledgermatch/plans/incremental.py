@@ -5,9 +5,11 @@ candidates' candidates, came or went. Only those are decided again, and only cha
 State is stored in lookup order, so a load reads only the pages that hold its own keys.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.distributed.skew import lookup
+from ledgermatch.distributed.skew import lookup, sift
 from ledgermatch.functions.expressions import aggregate, join_null_safe, literal, union_all
 from ledgermatch.operators import classify, exact
 from ledgermatch.operators.exact import (
@@ -18,7 +20,6 @@ from ledgermatch.operators.exact import (
 )
 from ledgermatch.operators.fuzzy import (
     BLOCK,
-    CELL,
     DEFAULT_RULE,
     FuzzyRule,
     fuzzy_items,
@@ -43,6 +44,22 @@ _ITEM = {
     **{f"{side}_{name}": LEDGER[name] for side in ("switch", "bank") for name in MATCHING_COLUMNS},
 }
 
+# A block's days are kept as bit sets, one for each span of 64 days. Null is a span of its own.
+_SPAN = "day >> 6 AS span"
+_DAY_BIT = "shiftleft(1L, coalesce(day, 0) & 63)"
+
+
+def _join_by_reference(rows: DataFrame, references: DataFrame) -> DataFrame:
+    """Spark sizes a load by its compressed files, and left alone would broadcast far too much."""
+    return join_null_safe(rows, references.hint("merge"), REFERENCE_KEY)
+
+
+def _among(history: DataFrame, references: DataFrame) -> DataFrame:
+    """The rows of a long history that have one of some distinct references."""
+    likely, _ = sift(history, references, REFERENCE_KEY)
+    # Spark would move a semi join ahead of the sieve, and so shuffle the whole history.
+    return _join_by_reference(likely, references.selectExpr(*REFERENCE_KEY))
+
 
 class OpenItems:
     """The item of every reference that is not an exact match, carried from load to load.
@@ -70,12 +87,14 @@ class OpenItems:
             self.residuals.merge(number, moves)
             changes = decide_residuals(touched, self.rule)
         else:
-            stored = self.table.read(number - 1, ranges or covering(touched, "utr"))
-            outdated = stage(join_null_safe(stored, touched, REFERENCE_KEY, "left_semi"))
+            outcomes = touched.selectExpr(*REFERENCE_KEY, "outcome AS new_outcome")
+            pick = partial(_join_by_reference, references=outcomes)
+            ranges = ranges or covering(touched, "utr")
+            outdated = stage(self.table.read_part(pick, number - 1, ranges))
             moves = moves.unionByName(exact.residuals(outdated).selectExpr("*", "true AS is_gone"))
             self.residuals.merge(number, moves, remove_where="is_gone")
             changes = union_all(
-                join_null_safe(touched.where(IS_EXACT_MATCH), outdated, REFERENCE_KEY, "left_semi"),
+                outdated.selectExpr(*REFERENCE_KEY, "new_outcome AS outcome").where(IS_EXACT_MATCH),
                 touched.where(f"NOT {IS_EXACT_MATCH} AND NOT {IS_RESIDUAL}"),
                 self._decide_around(number, moves),
             )
@@ -84,21 +103,30 @@ class OpenItems:
     def _decide_around(self, number: int, moves: DataFrame) -> DataFrame:
         """The items of the residuals within two candidate steps of one that came or went."""
         reach = 2 * self.rule.max_days
-        moved_cells = with_cell(moves, self.rule).selectExpr(*CELL)
         # Deciding the residuals in reach takes their own surroundings as well.
         steps = f"explode(sequence({-2 * reach}, {2 * reach})) AS step"
+        cells = with_cell(moves, self.rule).selectExpr(*BLOCK, "day", steps)
         surroundings = aggregate(
-            moved_cells.selectExpr("*", steps),
-            [*BLOCK, "day + step AS day"],
-            f"min(abs(step)) <= {reach} AS is_affected",
+            cells.selectExpr(*BLOCK, "day + step AS day", "step"),
+            [*BLOCK, _SPAN],
+            f"bit_or({_DAY_BIT}) AS nearby_days",
+            f"bit_or(if(abs(step) <= {reach}, {_DAY_BIT}, 0)) AS affected_days",
         )
+
+        def pick(residuals: DataFrame) -> DataFrame:
+            placed = with_cell(residuals, self.rule).selectExpr("*", _SPAN)
+            return (
+                lookup(placed, surroundings, [*BLOCK, "span"])
+                .where(f"nearby_days & {_DAY_BIT} <> 0")
+                .selectExpr(*residuals.columns, f"affected_days & {_DAY_BIT} <> 0 AS is_affected")
+            )
+
         dates = moves.select("settlement_date").distinct().selectExpr("*", steps)
         dates = dates.selectExpr("date_add(settlement_date, step) AS settlement_date")
         dates = dates.where("(year(settlement_date) BETWEEN 1 AND 9999) IS NOT FALSE")
         ranges = f"{covering(moves, 'amount_minor')} AND {covering(dates, 'settlement_date')}"
-        residuals = self.residuals.read(number, ranges)
-        nearby = lookup(with_cell(residuals, self.rule), surroundings, CELL)
-        decided = fuzzy_pass(materialize(nearby.drop("payee", "day")), self.rule)
+        nearby = self.residuals.read_part(pick, number, ranges)
+        decided = fuzzy_pass(materialize(nearby).hint("merge"), self.rule)
         return fuzzy_items(decided.where("is_affected"))
 
 
@@ -143,14 +171,14 @@ class IncrementalMatches:
         if number == 1:
             return exact.classify_references(arrived)
         history = self.references.read(through=number - 1).where(ranges)
-        earlier = join_null_safe(history, arrived, REFERENCE_KEY, "left_semi")
+        earlier = _among(history, arrived)
         return stage(exact.classify_references(exact.merge_summaries(earlier.union(arrived))))
 
     def _changes(self, number: int, items: DataFrame, standing: DataFrame) -> DataFrame:
         """The matches of the revised items that begin, end or return with this load."""
         revised = items.selectExpr(*REFERENCE_KEY)
-        stored = self.table.read(where=covering(revised, "utr"))
-        stored = join_null_safe(stored, revised, REFERENCE_KEY, "left_semi")
+        pick = partial(_among, references=revised)
+        stored = self.table.read_part(pick, where=covering(revised, "utr"))
         versions = union_all(
             stored.selectExpr("*", "withdrawn_in IS NULL AS stood", "false AS stands"),
             standing.selectExpr("*", "false AS stood", "true AS stands"),

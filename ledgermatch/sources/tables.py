@@ -9,12 +9,19 @@ condition on those columns then costs what the matching rows cost, and not what
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.functions.expressions import aggregate, join_null_safe, literal, one_of, union_all
+from ledgermatch.functions.expressions import (
+    aggregate,
+    join_null_safe,
+    literal,
+    one_of,
+    over,
+    union_all,
+)
 from ledgermatch.schema import ddl
 from ledgermatch.sources import files
 from ledgermatch.sources.clustering import write_clustered
@@ -88,6 +95,33 @@ class KeyedTable:
             return base
         return self._apply(base, self._newest_changes(folders[1:], where))
 
+    def read_part(
+        self,
+        pick: Callable[[DataFrame], DataFrame],
+        through: int | None = None,
+        where: str = "true",
+    ) -> DataFrame:
+        """The rows of `read` that `pick` keeps, with any columns that it adds.
+
+        Only the picked rows are merged, so `pick` too must treat a key's versions alike.
+        """
+        versions = self.versions.in_force(through)
+        if len(versions) < 2:
+            return pick(self.read(through, where))
+        base, *deltas = versions
+        rows = union_all(
+            files.read_parquet(self.spark, self.types, base.folder).selectExpr(
+                "*", "false AS is_removed", f"{literal(base.number)} AS version"
+            ),
+            files.read_parquet(self.spark, self._delta_types, *(delta.folder for delta in deltas)),
+        )
+        return (
+            pick(rows.where(where))
+            .selectExpr("*", f"max(version) {over(self.keys)} AS newest_version")
+            .where("version = newest_version AND NOT is_removed")
+            .drop("version", "newest_version", "is_removed")
+        )
+
     def written_by(self, number: int) -> DataFrame:
         """The rows that a batch inserted or replaced, or all rows if it stored the whole table."""
         version = self.versions.find(number)

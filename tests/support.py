@@ -78,8 +78,8 @@ def tuples(result, *columns):
     return Counter(tuple(row.values()) for row in dicts(result.selectExpr(*columns or "*")))
 
 
-def rows_moved(spark, folder, action):
-    """The rows that an action reads and those it shuffles, by an event log in a new folder."""
+def task_metrics(spark, folder, action):
+    """The metrics of each task that an action runs, by an event log in a new folder."""
     folder.mkdir()
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     settings = context.getConf().set("spark.eventLog.compress", "false")
@@ -96,7 +96,12 @@ def rows_moved(spark, folder, action):
         context.removeSparkListener(log)
         log.stop()
     events = (json.loads(line) for path in folder.rglob("events_*") for line in path.open())
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
+def rows_moved(spark, folder, action):
+    """The rows that an action reads and those it shuffles."""
+    tasks = task_metrics(spark, folder, action)
     read = sum(task["Input Metrics"]["Records Read"] for task in tasks)
     return read, sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
 

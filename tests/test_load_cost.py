@@ -7,7 +7,7 @@ from ledgermatch.sources.clustering import covering
 from ledgermatch.streaming.alerts import DuplicateAlerts
 from ledgermatch.streaming.matching import ProvisionalMatches
 from ledgermatch.streaming.monitors import DailyTotals
-from tests.support import rows_moved
+from tests.support import rows_moved, task_metrics, tuples
 
 
 def postings(spark, side, ids, copy=""):
@@ -79,3 +79,23 @@ def test_ranges_cover_every_value_and_few_values_exactly(spark, value, rows):
     wanted = f"id % 5 = 0 AND id < {5 * rows}"
     found = table.where(covering(table.where(wanted), "key"))
     assert found.where(wanted).count() == rows and (rows > 64 or found.count() == rows)
+
+
+def test_references_of_a_load_are_not_collected(spark, tmp_path):
+    payments = 40_000
+    switch, bank = (postings(spark, side, range(payments)) for side in ("SWITCH", "BANK"))
+    matches = IncrementalMatches(spark, f"{tmp_path}/matches")
+    matches.load(1, switch, bank.limit(0))
+    tasks = task_metrics(spark, tmp_path / "events", lambda: matches.load(2, switch.limit(0), bank))
+    status_bytes = 15_000
+    assert sum(max(task["Result Size"] - status_bytes, 0) for task in tasks) < 80 * payments
+    assert tuples(matches.history(), "first_load", "still_matched") == {(2, True): 36_000}
+
+
+def test_scattered_load_shuffles_little_of_the_history(spark, tmp_path):
+    payments = 100_000
+    history = (postings(spark, side, range(payments)) for side in ("SWITCH", "BANK"))
+    late = postings(spark, "BANK", range(0, payments, 199), copy="late")
+    load = increments(spark, f"{tmp_path}/matches", *history, late)
+    _, shuffled = rows_moved(spark, tmp_path / "events", load)
+    assert shuffled < payments / 2

@@ -121,3 +121,16 @@ def test_batch_older_than_the_table_is_refused(spark, tmp_path):
     table.append(5, rows)
     with pytest.raises(ValueError, match="already at version 5"):
         table.append(4, rows)
+
+
+def test_part_of_a_keyed_table_has_the_newest_version_of_each_picked_key(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), STOCK, ["item"])
+    batches = [{"a": 1, "b": 1, "c": 1, None: 1}, {"a": 2, "b": 0, "c": 2}, {None: 0, "b": None}]
+    for number, batch in enumerate(batches, start=1):
+        table.merge(number, stock(spark, *batch.items()), remove_where="units = 0")
+
+    def pick(rows):
+        return rows.where("NOT item <=> 'c'").selectExpr("*", "upper(item) AS label")
+
+    for number in range(4):
+        assert tuples(table.read_part(pick, number)) == tuples(pick(table.read(number)))
