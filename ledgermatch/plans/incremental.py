@@ -82,10 +82,12 @@ class OpenItems:
         `touched` holds the stored items of the exact pass for the load's references, each over all
         of that reference's rows so far. `ranges` is their `covering`, if the caller has it.
         """
-        moves = exact.residuals(touched).selectExpr("*", "false AS is_gone")
+        # Most items are exact matches, and the steps below would each read past them again.
+        unmatched = stage(touched.where(f"NOT {IS_EXACT_MATCH}"))
+        moves = exact.residuals(unmatched).selectExpr("*", "false AS is_gone")
         if number == 1:
             self.residuals.merge(number, moves)
-            changes = decide_residuals(touched, self.rule)
+            changes = decide_residuals(unmatched, self.rule)
         else:
             outcomes = touched.selectExpr(*REFERENCE_KEY, "outcome AS new_outcome")
             pick = partial(_join_by_reference, references=outcomes)
@@ -95,7 +97,7 @@ class OpenItems:
             self.residuals.merge(number, moves, remove_where="is_gone")
             changes = union_all(
                 outdated.selectExpr(*REFERENCE_KEY, "new_outcome AS outcome").where(IS_EXACT_MATCH),
-                touched.where(f"NOT {IS_EXACT_MATCH} AND NOT {IS_RESIDUAL}"),
+                unmatched.where(f"NOT {IS_RESIDUAL}"),
                 self._decide_around(number, moves),
             )
         self.table.merge(number, stage(changes), remove_where=IS_EXACT_MATCH)

@@ -4,6 +4,7 @@ Parquet keeps the least and greatest value of every page. If the rows are sorted
 on a few ranges of that key reads a few pages, however large the table is.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,18 +33,26 @@ def covering(rows: DataFrame, column: str) -> str:
 
     There is one range for each prefix, of the greatest length at which the prefixes are so few.
     """
-    cut = rows.selectExpr(f"{column} AS key", f"explode(array{PREFIX_LENGTHS}) AS length")
-    cut = cut.selectExpr("*", "left(string(key), length) AS prefix")
-    counts = aggregate(cut, ["length"], "count(DISTINCT prefix)").collect()
-    length = max((length for length, prefixes in counts if prefixes <= MAX_RANGES), default=0)
-    groups = aggregate(
-        cut.where(f"length = {length}"), ["prefix"], "min(key)", "max(key)"
-    ).collect()
-    ranges = sorted((low, high) for prefix, low, high in groups if prefix is not None)
-    nulls = f"{column} IS NULL" if len(ranges) < len(groups) else "false"
+    prefixes = [f"left(string({column}), {length})" for length in PREFIX_LENGTHS]
+    # Exact counts would shuffle every key. Estimates only rule out the lengths with far too many.
+    estimates = rows.selectExpr(*(f"approx_count_distinct({x}, 0.1)" for x in prefixes)).first()
+    few = [prefix for prefix, count in zip(prefixes, estimates) if count <= 2 * MAX_RANGES]
+    groups = aggregate(rows, few[-1:], f"min({column})", f"max({column})").collect()
+    filled = [group for group in groups if group[0] is not None]
+    options = (_ranges(filled, length) for length in reversed(PREFIX_LENGTHS))
+    ranges = next(option for option in options if len(option) <= MAX_RANGES)
+    nulls = f"{column} IS NULL" if len(filled) < len(groups) else "false"
     return f"({nulls} OR {_within(column, ranges)})"
 
 
+def _ranges(groups: Sequence[tuple], length: int) -> list[tuple]:
+    """The least and greatest key of the groups that share a prefix of that length, in order."""
+    bounds = defaultdict(list)
+    for prefix, low, high in groups:
+        bounds[prefix[:length]] += [low, high]
+    return sorted((min(keys), max(keys)) for keys in bounds.values())
+
+
 def _within(column: str, ranges: Sequence[tuple]) -> str:
     """Nested like a search tree, so that a row is tested against few of the ranges."""
     if not ranges:

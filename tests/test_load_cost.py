@@ -2,8 +2,10 @@
 
 import pytest
 
-from ledgermatch.plans.incremental import IncrementalMatches
+from ledgermatch.operators.exact import MATCHING_COLUMNS, both_sides, exact_pass
+from ledgermatch.plans.incremental import IncrementalMatches, OpenItems
 from ledgermatch.sources.clustering import covering
+from ledgermatch.sources.workspace import stage
 from ledgermatch.streaming.alerts import DuplicateAlerts
 from ledgermatch.streaming.matching import ProvisionalMatches
 from ledgermatch.streaming.monitors import DailyTotals
@@ -99,3 +101,19 @@ def test_scattered_load_shuffles_little_of_the_history(spark, tmp_path):
     load = increments(spark, f"{tmp_path}/matches", *history, late)
     _, shuffled = rows_moved(spark, tmp_path / "events", load)
     assert shuffled < payments / 2
+
+
+def test_ranges_are_found_without_shuffling_the_keys(spark, tmp_path):
+    rows = postings(spark, "SWITCH", range(100_000))
+    _, shuffled = rows_moved(spark, tmp_path / "events", lambda: covering(rows, "utr"))
+    assert shuffled < 1000
+
+
+def test_open_items_write_no_copy_of_the_exact_matches(spark, tmp_path):
+    payments = 20_000
+    sides = (postings(spark, side, range(payments)) for side in ("SWITCH", "BANK"))
+    touched = stage(exact_pass(both_sides(*sides, MATCHING_COLUMNS)))
+    items = OpenItems(spark, f"{tmp_path}/items")
+    tasks = task_metrics(spark, tmp_path / "events", lambda: items.revise(1, touched))
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) < payments / 2
+    assert tuples(items.table.read(), "outcome") == {("MISSING_IN_BANK",): payments // 10}
