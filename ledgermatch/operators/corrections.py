@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.ordered import Running, with_running
+from ledgermatch.distributed.skew import sift
 from ledgermatch.functions.expressions import aggregate, one_of, union_all
 from ledgermatch.schema import LEDGER, SIDES
 
@@ -22,13 +23,20 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
 def corrected_ledgers(
     switch: DataFrame, bank: DataFrame, corrections: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
-    """Both ledgers as they stand once the corrections have replaced, added and deleted records."""
+    """Both ledgers as they stand once the corrections have replaced, added and deleted records.
+
+    Only records that may have a correction are joined, so the bulk of a ledger is not shuffled.
+    """
 
     def corrected(ledger: DataFrame, side: str) -> DataFrame:
-        deciding = deciding_corrections(corrections.where(f"side = '{side}'"))
-        untouched = ledger.join(deciding.selectExpr("record_id"), "record_id", "left_anti")
+        own = corrections.where(f"side = '{side}'")
+        deciding = deciding_corrections(own)
+        likely, untouched = sift(ledger.selectExpr(*LEDGER), own, ["record_id"])
+        # Spark would move an anti join ahead of the sieve, and so shuffle the whole ledger.
+        marks = deciding.selectExpr("record_id", "true AS has_correction")
+        spared = likely.join(marks, "record_id", "left").where("has_correction IS NULL")
         replacements = deciding.where("NOT is_delete")
-        return untouched.selectExpr(*LEDGER).union(replacements.selectExpr(*LEDGER))
+        return union_all(*(part.selectExpr(*LEDGER) for part in (untouched, spared, replacements)))
 
     return tuple(map(corrected, (switch, bank), SIDES))
 

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ledgermatch.functions.expressions import aggregate, union_all
 from ledgermatch.operators import classify, exact
@@ -12,6 +13,14 @@ from ledgermatch.operators.exact import IS_EXACT_MATCH, IS_RESIDUAL
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule, fuzzy_items, fuzzy_pass
 from ledgermatch.sources.workspace import materialize, stage_apart
 
+# The columns of an exact match that follow from its others.
+_IMPLIED = {
+    "reference_hash": "xxhash64(utr)",
+    "switch_utr": "utr",
+    "bank_utr": "utr",
+    **{f"bank_{name}": f"switch_{name}" for name in ("amount_minor", "status", "settlement_date")},
+}
+
 
 @dataclass(frozen=True)
 class Reconciliation:
@@ -91,7 +100,7 @@ def reconcile(
     records = exact.both_sides(switch, bank, [*scope, *exact.MATCHING_COLUMNS, *carry])
     items = exact.exact_pass(records, scope)
     if store_matches:
-        agreed, unmatched = stage_apart(items, IS_EXACT_MATCH)
+        agreed, unmatched = _stage_items(items)
         contested = materialize(decide_residuals(unmatched, rule, scope))
     else:
         agreed = items.where(IS_EXACT_MATCH)
@@ -100,6 +109,13 @@ def reconcile(
     return Reconciliation(records, agreed, contested, as_of or date.today(), scope)
 
 
+def _stage_items(items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store the exact matches, without their implied columns, apart from the other items."""
+    blanked = {name: F.expr(f"if({IS_EXACT_MATCH}, NULL, {name})") for name in _IMPLIED}
+    agreed, unmatched = stage_apart(items.withColumns(blanked), IS_EXACT_MATCH)
+    return agreed.withColumns({name: F.expr(value) for name, value in _IMPLIED.items()}), unmatched
+
+
 def decide_residuals(
     items: DataFrame, rule: FuzzyRule = DEFAULT_RULE, scope: Sequence[str] = ()
 ) -> DataFrame:

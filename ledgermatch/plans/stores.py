@@ -133,6 +133,9 @@ class DailyMatchTable:
 
     DATE = "switch_settlement_date"
 
+    # 128 bits of SHA-256. JSON names each value, so a null or a moved character changes the text.
+    _DIGEST = f"unhex(left(sha2(to_json(struct({', '.join(MATCH)})), 256), 32)) AS digest"
+
     def __init__(self, spark: SparkSession, path: str):
         self.table = DatedTable(spark, path, MATCH, self.DATE)
 
@@ -140,12 +143,13 @@ class DailyMatchTable:
         """Make the table equal to `matches`, writing only the dates that differ.
 
         Returns, for each date, its old and new rows and how many were added and removed.
+        Rows are compared by a digest of all their columns, so that only digests are shuffled.
         """
         rows = matches.selectExpr("*", "false AS is_old", "true AS is_new")
         if self.table.indexes.latest():
             stored = self.table.read().selectExpr("*", "true AS is_old", "false AS is_new")
             flags = ("bool_or(is_old) AS is_old", "bool_or(is_new) AS is_new")
-            rows = aggregate(union_all(stored, rows), list(MATCH), *flags)
+            rows = aggregate(union_all(stored, rows), [self.DATE, self._DIGEST], *flags)
         days = aggregate(
             rows,
             [self.DATE],

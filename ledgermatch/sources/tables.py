@@ -183,6 +183,8 @@ class DatedTable:
     names the revision in force, so that a restatement of many dates takes effect all at once.
     """
 
+    MIN_FILE_ROWS = 5_000
+
     _INDEX_TYPES = {"revisions": "map<string, string>"}
 
     def __init__(self, spark: SparkSession, path: str, types: Mapping[str, str], column: str):
@@ -217,11 +219,11 @@ class DatedTable:
         revision = uuid.uuid4().hex[:12]
         revisions = self._revisions()
         if filled:
-            revised = (
-                rows.where(one_of(self.column, filled))
-                .selectExpr(*self.types, f"{literal(revision)} AS revision")
-                .hint("rebalance", self.column)
+            revised = rows.where(one_of(self.column, filled)).selectExpr(
+                *self.types, f"{literal(revision)} AS revision"
             )
+            if self._is_scattered(revised):
+                revised = revised.hint("rebalance", self.column)
             writer = files.parquet_writer(revised).partitionBy(self.column, "revision")
             writer.parquet(self.path, mode="append")
         revisions.update({day.isoformat(): revision for day in filled})
@@ -229,3 +231,10 @@ class DatedTable:
             revisions.pop(day.isoformat(), None)
         with self.indexes.publish() as folder:
             files.write_report(self.spark, f"{folder}/dates.json", {"revisions": revisions})
+
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether most rows, if written where they are, would be in files below `MIN_FILE_ROWS`."""
+        placed = rows.selectExpr(self.column, "spark_partition_id() AS task")
+        sizes = aggregate(placed, [self.column, "task"], "count(*) AS file_rows")
+        balance = f"sum(if(file_rows < {self.MIN_FILE_ROWS}, file_rows, -file_rows))"
+        return sizes.selectExpr(f"({balance} > 0) IS TRUE").first()[0]
