@@ -27,10 +27,11 @@ from ledgermatch.operators.fuzzy import (
     with_cell,
 )
 from ledgermatch.operators.reconciliation import decide_residuals
-from ledgermatch.schema import LEDGER, MATCH
+from ledgermatch.schema import LEDGER, MATCH, MATCH_REASONS
 from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.files import read_parquet
 from ledgermatch.sources.tables import AppendTable, KeyedTable
+from ledgermatch.sources.versions import VERSION_OF_ROW
 from ledgermatch.sources.workspace import materialize, stage
 
 REFERENCE = {"reference_hash": "bigint", "utr": "string"}
@@ -133,7 +134,11 @@ class OpenItems:
 
 
 class IncrementalMatches:
-    """A stored table of every match ever made, with the loads during which it stood."""
+    """A stored table of every match ever made, with the loads during which it stood.
+
+    A load reads back only fuzzy matches, which are stored apart. The exact ones, which are the
+    bulk, follow from the summaries of their references, and the load has to read those anyway.
+    """
 
     COUPLE = ("switch_record_id", "bank_record_id")
     TYPES = {**REFERENCE, **MATCH, "first_load": "bigint", "withdrawn_in": "bigint"}
@@ -143,7 +148,7 @@ class IncrementalMatches:
         self.references = AppendTable(spark, f"{path}/references", summary_types, ["utr"])
         self.open_items = OpenItems(spark, f"{path}/open_items", rule)
         self.table = KeyedTable(
-            spark, f"{path}/matches", self.TYPES, self.COUPLE, cluster_by=["utr"]
+            spark, f"{path}/matches", self.TYPES, self.COUPLE, cluster_by=["match_reason", "utr"]
         )
 
     def finished_loads(self) -> int:
@@ -159,31 +164,60 @@ class IncrementalMatches:
             raise ValueError(f"load {finished + 1} must come before load {number}")
         records = exact.both_sides(switch, bank, MATCHING_COLUMNS)
         arrived = self.references.append(number, exact.summarize_references(records))
-        ranges = covering(arrived, "utr") if finished else None
-        touched = self._exact_pass(number, arrived, ranges)
+        if not finished:
+            items = self._revise(number, exact.classify_references(arrived))
+            # Each kind of match comes straight from a table that is stored by reference.
+            self.table.merge(number, self._standing(number, items), in_order=True)
+            return
+        ranges = covering(arrived, "utr")
+        history = self.references.read(through=finished).where(ranges)
+        earlier = stage(_among(history.selectExpr("*", f"{VERSION_OF_ROW} AS load"), arrived))
+        items = self._revise(number, self._exact_pass(earlier, arrived), ranges)
+        self.table.merge(number, self._changes(number, items, earlier))
+
+    def _exact_pass(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The items, over all loads, of the references that arrived."""
+        summaries = exact.merge_summaries(earlier.drop("load").union(arrived))
+        return stage(exact.classify_references(summaries))
+
+    def _revise(self, number: int, touched: DataFrame, ranges: str | None = None) -> DataFrame:
+        """Bring the open items up to date, and return all the items that this load decided."""
         self.open_items.revise(number, touched, ranges)
-        items = touched.where(IS_EXACT_MATCH).unionByName(self.open_items.table.written_by(number))
-        standing = classify.match_rows(items, REFERENCE_KEY).selectExpr(
+        return touched.where(IS_EXACT_MATCH).unionByName(self.open_items.table.written_by(number))
+
+    def _standing(self, number: int, items: DataFrame) -> DataFrame:
+        """The matches among the items, as if they began with this load."""
+        return classify.match_rows(items, REFERENCE_KEY).selectExpr(
             "*", f"{literal(number)} AS first_load", "bigint(NULL) AS withdrawn_in"
         )
-        self.table.merge(number, self._changes(number, items, standing) if finished else standing)
 
-    def _exact_pass(self, number: int, arrived: DataFrame, ranges: str | None) -> DataFrame:
-        """The items, over all loads, of the references that arrived within those ranges."""
-        if number == 1:
-            return exact.classify_references(arrived)
-        history = self.references.read(through=number - 1).where(ranges)
-        earlier = _among(history, arrived)
-        return stage(exact.classify_references(exact.merge_summaries(earlier.union(arrived))))
+    def _past_exact_matches(self, earlier: DataFrame) -> DataFrame:
+        """The stored exact matches of some references, from the summaries of their earlier loads.
 
-    def _changes(self, number: int, items: DataFrame, standing: DataFrame) -> DataFrame:
+        Any further row repeats the reference, so a match ends with the next load that has one.
+        """
+        periods = ("load", "next_period")
+        items = exact.classify_references(exact.running_summaries(earlier, "load"), periods)
+        return classify.match_rows(items, [*REFERENCE_KEY, *periods]).selectExpr(
+            *REFERENCE,
+            *MATCH,
+            "load AS first_load",
+            "next_period AS withdrawn_in",
+            "coalesce(next_period, load) AS version",
+        )
+
+    def _changes(self, number: int, items: DataFrame, earlier: DataFrame) -> DataFrame:
         """The matches of the revised items that begin, end or return with this load."""
         revised = items.selectExpr(*REFERENCE_KEY)
-        pick = partial(_among, references=revised)
-        stored = self.table.read_part(pick, where=covering(revised, "utr"))
+        is_fuzzy = f"match_reason = {literal(MATCH_REASONS['FUZZY_MATCH'])}"
+        stored = self.table.read_part(
+            partial(_join_by_reference, references=revised),
+            where=f"{is_fuzzy} AND {covering(revised, 'utr')}",
+            known=[self._past_exact_matches(earlier)],
+        )
         versions = union_all(
             stored.selectExpr("*", "withdrawn_in IS NULL AS stood", "false AS stands"),
-            standing.selectExpr("*", "false AS stood", "true AS stands"),
+            self._standing(number, items).selectExpr("*", "false AS stood", "true AS stands"),
         )
         return aggregate(
             versions,

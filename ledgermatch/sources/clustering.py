@@ -19,9 +19,14 @@ MAX_RANGES = 64
 PREFIX_LENGTHS = (0, 3, 6, 9, 12, 64)
 
 
-def write_clustered(frame: DataFrame, path: str, columns: Sequence[str]) -> None:
-    """Write Parquet in the order of `columns`, if there are any. A hot key spans several files."""
-    if columns:
+def write_clustered(
+    frame: DataFrame, path: str, columns: Sequence[str], in_order: bool = False
+) -> None:
+    """Write Parquet in the order of `columns`, if there are any. A hot key spans several files.
+
+    `in_order` says that the rows are read from files in that order, and so need no sorting.
+    """
+    if columns and not in_order:
         spread = frame.selectExpr("*", "xxhash64(*) AS tie").repartitionByRange(*columns, "tie")
         frame = spread.drop("tie").sortWithinPartitions(*columns)
     options = {"parquet.page.row.count.limit": PAGE_ROWS} if columns else {}

@@ -100,14 +100,17 @@ class KeyedTable:
         pick: Callable[[DataFrame], DataFrame],
         through: int | None = None,
         where: str = "true",
+        known: Sequence[DataFrame] = (),
     ) -> DataFrame:
         """The rows of `read` that `pick` keeps, with any columns that it adds.
 
         Only the picked rows are merged, so `pick` too must treat a key's versions alike.
+        Rows that the caller has without reading them count as picked if it passes them in `known`,
+        each with the number of the batch that wrote it as `version`.
         """
         versions = self.versions.in_force(through)
         if len(versions) < 2:
-            return pick(self.read(through, where))
+            return union_all(pick(self.read(through, where)), *known).drop("version")
         base, *deltas = versions
         rows = union_all(
             files.read_parquet(self.spark, self.types, base.folder).selectExpr(
@@ -116,9 +119,9 @@ class KeyedTable:
             files.read_parquet(self.spark, self._delta_types, *(delta.folder for delta in deltas)),
         )
         return (
-            pick(rows.where(where))
+            union_all(pick(rows.where(where)), *known)
             .selectExpr("*", f"max(version) {over(self.keys)} AS newest_version")
-            .where("version = newest_version AND NOT is_removed")
+            .where("version = newest_version AND is_removed IS NOT TRUE")
             .drop("version", "newest_version", "is_removed")
         )
 
@@ -130,8 +133,13 @@ class KeyedTable:
         delta = files.read_parquet(self.spark, self._delta_types, version.folder)
         return delta.where("NOT is_removed").selectExpr(*self.types)
 
-    def merge(self, number: int, changes: DataFrame, remove_where: str = "false") -> None:
-        """Insert or replace one row per key; rows that satisfy `remove_where` remove theirs."""
+    def merge(
+        self, number: int, changes: DataFrame, remove_where: str = "false", in_order: bool = False
+    ) -> None:
+        """Insert or replace one row per key; rows that satisfy `remove_where` remove theirs.
+
+        `in_order` says that the changes are read from files in the order of `cluster_by`.
+        """
         if self.versions.find(number):
             return
         delta = changes.selectExpr(
@@ -141,11 +149,11 @@ class KeyedTable:
         if not folders:
             kind, rows = FULL, delta.where("NOT is_removed").selectExpr(*self.types)
         elif len(folders) > self.max_deltas and self._is_worth_rewriting(folders):
-            kind, rows = FULL, self._apply(self.read(), delta)
+            kind, rows, in_order = FULL, self._apply(self.read(), delta), False
         else:
             kind, rows = DELTA, delta
         with self.versions.publish(number, kind) as folder:
-            write_clustered(rows, folder, self.cluster_by)
+            write_clustered(rows, folder, self.cluster_by, in_order)
 
     def replace(self, number: int, wanted: DataFrame) -> None:
         """Make the table equal to `wanted`, writing only the rows that differ."""

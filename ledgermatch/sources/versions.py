@@ -18,6 +18,9 @@ MARKER_FOLDER = "_published"
 FULL = "full"
 DELTA = "delta"
 
+# The number of the version that a scanned row lies in, by the name of its folder.
+VERSION_OF_ROW = "bigint(split_part(split_part(_metadata.file_path, '/', -2), '-', 1))"
+
 
 @dataclass(frozen=True)
 class Version:

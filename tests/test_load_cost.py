@@ -103,6 +103,28 @@ def test_scattered_load_shuffles_little_of_the_history(spark, tmp_path):
     assert shuffled < payments / 2
 
 
+def test_first_load_does_not_shuffle_its_matches(spark, tmp_path):
+    payments = 50_000
+    switch = postings(spark, "SWITCH", range(payments))
+    bank = postings(spark, "BANK", range(payments), copy="all")
+    matches = IncrementalMatches(spark, f"{tmp_path}/matches")
+    _, shuffled = rows_moved(spark, tmp_path / "events", lambda: matches.load(1, switch, bank))
+    # A payment's two records are shuffled to meet, and their summary to be stored in order.
+    assert shuffled < 3.5 * payments
+    assert matches.matches().count() == payments
+
+
+def test_scattered_load_reads_the_history_once(spark, tmp_path):
+    payments = 100_000
+    history = (postings(spark, side, range(payments), copy="all") for side in ("SWITCH", "BANK"))
+    late = postings(spark, "BANK", range(0, payments, 200), copy="late")
+    load = increments(spark, f"{tmp_path}/matches", *history, late)
+    read, _ = rows_moved(spark, tmp_path / "events", load)
+    assert read < 1.5 * payments
+    stored = IncrementalMatches(spark, f"{tmp_path}/matches").history()
+    assert tuples(stored, "first_load", "last_load") == {(1, 1): 500, (1, 2): payments - 500}
+
+
 def test_ranges_are_found_without_shuffling_the_keys(spark, tmp_path):
     rows = postings(spark, "SWITCH", range(100_000))
     _, shuffled = rows_moved(spark, tmp_path / "events", lambda: covering(rows, "utr"))

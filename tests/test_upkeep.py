@@ -41,6 +41,28 @@ def test_later_loads_complete_withdraw_and_restore_matches(spark, tmp_path):
         resumed.load(6, *ledgers(spark, []))
 
 
+def test_match_lifetimes_with_null_references_repeated_ids_and_an_empty_load(spark, tmp_path):
+    def pair(number, utr, **values):
+        return [record(f"{side}-{number}", utr, **values) for side in "SB"]
+
+    loads = [
+        [*pair(1, "A"), record("S-2", ""), *pair(3, None, amount_minor=3)],
+        [*pair(1, "B"), record("B-2", ""), *pair(4, "D", counterparty=None, txn_id=None)],
+        [],
+        [record("B-5", "A"), record("B-6", "B"), record("B-2", ""), record("S-7", None)],
+        [record("S-8", ""), *pair(4, "D"), *pair(9, "E", status=None)],
+    ]
+    stored = IncrementalMatches(spark, f"{tmp_path}/7-day book")
+    for number, rows in enumerate(loads, start=1):
+        stored.load(number, *ledgers(spark, rows))
+    assert tuples(stored.history(), *COUPLE, "first_load", "last_load") == {
+        ("S-1", "B-1", 2, 3): 1,
+        ("S-2", "B-2", 2, 3): 1,
+        ("S-3", "B-3", 1, 3): 1,
+        ("S-4", "B-4", 2, 4): 1,
+    }
+
+
 def test_small_loads_into_chains_of_look_alikes_equal_a_full_run(spark, tmp_path):
     random, rule = Random(2), FuzzyRule(max_days=2)
     rows = [
