Pass over each batch less often in stream_exception_queue

Symptom: stream_exception_queue read 17.4M rows for 2.6M ledger rows, in 80 scans and 105 stages.
Evidence: Every batch was stored whole, mostly exact matches, and read up to four times. The items that came and went lay in two tables, each scanned eight times a batch, four of them only to find key ranges.
Fix: A batch keeps only what later steps use: no exact matches at first, then just their references, and one table of the items that came and went. Key ranges take one pass where that is enough, and are not sought for a batch about as large as the queue.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3256 -> 2949 s, shuffle 3.86 -> 3.86 GB, spill 0.00 -> 0.00 GB, read 5.90 -> 4.93 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 14869 -> 6794 s, shuffle 26.78 -> 24.33 GB, spill 0.00 -> 0.00 GB, read 36.15 -> 29.17 GB, longest task 28 -> 16 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 4750 -> 2110 s, shuffle 5.39 -> 5.39 GB, spill 0.00 -> 0.00 GB, read 7.89 -> 7.04 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -29,7 +29,7 @@ from ledgermatch.operators.fuzzy import (
 from ledgermatch.operators.reconciliation import decide_residuals
 from ledgermatch.schema import LEDGER, MATCH, MATCH_REASONS
 from ledgermatch.sources.clustering import covering
-from ledgermatch.sources.files import read_parquet
+from ledgermatch.sources.files import read_parquet, stored_bytes
 from ledgermatch.sources.tables import AppendTable, KeyedTable
 from ledgermatch.sources.versions import VERSION_OF_ROW
 from ledgermatch.sources.workspace import materialize, stage
@@ -80,29 +80,38 @@ class OpenItems:
     def revise(self, number: int, touched: DataFrame, ranges: str | None = None) -> None:
         """Take in load `number`, counted from 1.
 
-        `touched` holds the stored items of the exact pass for the load's references, each over all
-        of that reference's rows so far. `ranges` is their `covering`, if the caller has it.
+        `touched` holds the items of the exact pass for the load's references, each over all of that
+        reference's rows so far. The first load reads them once; for later ones they must be stored.
+        Of an exact match, only the reference and the outcome are used. `ranges` is the items'
+        `covering`, if the caller has it.
         """
-        # Most items are exact matches, and the steps below would each read past them again.
-        unmatched = stage(touched.where(f"NOT {IS_EXACT_MATCH}"))
-        moves = exact.residuals(unmatched).selectExpr("*", "false AS is_gone")
+        unmatched = touched.where(f"NOT {IS_EXACT_MATCH}")
         if number == 1:
-            self.residuals.merge(number, moves)
+            # Most items are exact matches, and the steps below would each read past them again.
+            unmatched = stage(unmatched, self.table.spark)
+            self.residuals.merge(number, exact.residuals(unmatched))
             changes = decide_residuals(unmatched, self.rule)
         else:
-            outcomes = touched.selectExpr(*REFERENCE_KEY, "outcome AS new_outcome")
-            pick = partial(_join_by_reference, references=outcomes)
-            ranges = ranges or covering(touched, "utr")
-            outdated = stage(self.table.read_part(pick, number - 1, ranges))
-            moves = moves.unionByName(exact.residuals(outdated).selectExpr("*", "true AS is_gone"))
-            self.residuals.merge(number, moves, remove_where="is_gone")
+            turnover = stage(union_all(unmatched, self._outdated(number, touched, ranges)))
+            is_gone = "new_outcome IS NOT NULL"
+            moves = exact.residuals(turnover, keep=["new_outcome"])
+            self.residuals.merge(number, moves, remove_where=is_gone)
             changes = union_all(
-                outdated.selectExpr(*REFERENCE_KEY, "new_outcome AS outcome").where(IS_EXACT_MATCH),
-                unmatched.where(f"NOT {IS_RESIDUAL}"),
+                turnover.selectExpr(*REFERENCE_KEY, "new_outcome AS outcome").where(IS_EXACT_MATCH),
+                turnover.where(f"NOT ({is_gone} OR {IS_RESIDUAL})").drop("new_outcome"),
                 self._decide_around(number, moves),
             )
         self.table.merge(number, stage(changes), remove_where=IS_EXACT_MATCH)
 
+    def _outdated(self, number: int, touched: DataFrame, ranges: str | None) -> DataFrame:
+        """The stored items that touched ones replace, with the `new_outcome` of their reference."""
+        # Finding the ranges reads the load twice, and at best spares one reading of the table.
+        if not ranges and 2 * stored_bytes(touched) < stored_bytes(self.table.read(number - 1)):
+            ranges = covering(touched, "utr")
+        outcomes = touched.selectExpr(*REFERENCE_KEY, "outcome AS new_outcome")
+        pick = partial(_join_by_reference, references=outcomes)
+        return self.table.read_part(pick, number - 1, ranges or "true")
+
     def _decide_around(self, number: int, moves: DataFrame) -> DataFrame:
         """The items of the residuals within two candidate steps of one that came or went."""
         reach = 2 * self.rule.max_days
@@ -124,7 +133,9 @@ class OpenItems:
                 .selectExpr(*residuals.columns, f"affected_days & {_DAY_BIT} <> 0 AS is_affected")
             )
 
-        dates = moves.select("settlement_date").distinct().selectExpr("*", steps)
+        # There is at most one row for each calendar day, so one task is enough for them.
+        dates = materialize(moves.select("settlement_date").distinct()).coalesce(1)
+        dates = dates.selectExpr("*", steps)
         dates = dates.selectExpr("date_add(settlement_date, step) AS settlement_date")
         dates = dates.where("(year(settlement_date) BETWEEN 1 AND 9999) IS NOT FALSE")
         ranges = f"{covering(moves, 'amount_minor')} AND {covering(dates, 'settlement_date')}"

@@ -39,14 +39,18 @@ def covering(rows: DataFrame, column: str) -> str:
     There is one range for each prefix, of the greatest length at which the prefixes are so few.
     """
     prefixes = [f"left(string({column}), {length})" for length in PREFIX_LENGTHS]
+    bounds = (f"min({column})", f"max({column})")
     # Exact counts would shuffle every key. Estimates only rule out the lengths with far too many.
-    estimates = rows.selectExpr(*(f"approx_count_distinct({x}, 0.1)" for x in prefixes)).first()
+    counts = (f"approx_count_distinct({prefix}, 0.1)" for prefix in prefixes)
+    overview = rows.selectExpr(*bounds, f"bool_or({column} IS NULL)", *counts)
+    low, high, has_nulls, *estimates = overview.first()
     few = [prefix for prefix, count in zip(prefixes, estimates) if count <= 2 * MAX_RANGES]
-    groups = aggregate(rows, few[-1:], f"min({column})", f"max({column})").collect()
-    filled = [group for group in groups if group[0] is not None]
+    is_one_range = len(few) == 1 or low == high
+    groups = [("", low, high)] if is_one_range else aggregate(rows, few[-1:], *bounds).collect()
+    filled = [group for group in groups if group[1] is not None]
     options = (_ranges(filled, length) for length in reversed(PREFIX_LENGTHS))
     ranges = next(option for option in options if len(option) <= MAX_RANGES)
-    nulls = f"{column} IS NULL" if len(filled) < len(groups) else "false"
+    nulls = f"{column} IS NULL" if has_nulls else "false"
     return f"({nulls} OR {_within(column, ranges)})"
 
 

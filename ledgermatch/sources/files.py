@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -43,6 +44,12 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getLength()
 
 
+def stored_bytes(frame: DataFrame) -> int:
+    """The total size of the folders that a frame reads, found without reading any row."""
+    folders = {unquote(path.rpartition("/")[0]) for path in frame.inputFiles()}
+    return sum(size_in_bytes(frame.sparkSession, folder) for folder in folders)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. Fails if it exists."""
     filesystem, location = locate(spark, path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgermatch.distributed.skew import lookup, tiled_join
 from ledgermatch.operators import classify
-from ledgermatch.operators.exact import MATCHING_COLUMNS, exact_pass
+from ledgermatch.operators.exact import IS_EXACT_MATCH, MATCHING_COLUMNS, REFERENCE_KEY, exact_pass
 from ledgermatch.operators.fuzzy import DEFAULT_RULE, FuzzyRule
 from ledgermatch.plans.incremental import OpenItems
 from ledgermatch.schema import ARRIVING_LEDGER
@@ -102,7 +102,13 @@ class LiveExceptionQueue(StreamJob):
         return exact_pass(super().stream().selectExpr("side", *MATCHING_COLUMNS))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.queue.revise(number, stage(batch, self.spark))
+        if number > 1:
+            # An exact match can only close an item, so its records are not worth storing.
+            kept = (*REFERENCE_KEY, "outcome")
+            details = (name for name in batch.columns if name not in kept)
+            blanked = (f"if({IS_EXACT_MATCH}, NULL, {name}) AS {name}" for name in details)
+            batch = stage(batch.selectExpr(*kept, *blanked), self.spark)
+        self.queue.revise(number, batch)
 
     def result(self) -> DataFrame:
         exceptions = classify.exception_rows(self.queue.table.read())

@@ -7,7 +7,7 @@ from ledgermatch.plans.incremental import IncrementalMatches, OpenItems
 from ledgermatch.sources.clustering import covering
 from ledgermatch.sources.workspace import stage
 from ledgermatch.streaming.alerts import DuplicateAlerts
-from ledgermatch.streaming.matching import ProvisionalMatches
+from ledgermatch.streaming.matching import LiveExceptionQueue, ProvisionalMatches
 from ledgermatch.streaming.monitors import DailyTotals
 from tests.support import rows_moved, task_metrics, tuples
 
@@ -131,6 +131,30 @@ def test_ranges_are_found_without_shuffling_the_keys(spark, tmp_path):
     assert shuffled < 1000
 
 
+@pytest.mark.parametrize("column", ["amount_minor", "settlement_date"])
+def test_single_range_is_found_in_one_pass(spark, tmp_path, column):
+    rows = stage(postings(spark, "SWITCH", range(5000)))
+    read, _ = rows_moved(spark, tmp_path / "events", lambda: covering(rows, column))
+    assert read == 5000
+    assert rows.where(covering(rows, column)).count() == 5000
+
+
+def test_live_queue_reads_a_large_batch_seldom_and_little_for_a_small_one(spark, tmp_path):
+    job, payments = LiveExceptionQueue(spark, f"{tmp_path}/live queue"), 100_000
+
+    def rows_read(number, switch_ids, bank_ids):
+        sides = postings(spark, "SWITCH", switch_ids), postings(spark, "BANK", bank_ids, "all")
+        batch = stage(exact_pass(both_sides(*sides, MATCHING_COLUMNS)))
+        return rows_moved(spark, tmp_path / f"events-{number}", lambda: job.store(batch, number))[0]
+
+    first, second, unsettled = (range(n * payments, (n + 1) * payments) for n in range(3))
+    assert rows_read(1, first, first[100:]) < 1.5 * payments
+    assert rows_read(2, second, second[100:]) < 3.5 * payments
+    rows_read(3, unsettled, range(0))
+    assert rows_read(4, first[:2], first[:2]) < payments / 4
+    assert tuples(job.result(), "exception_class") == {("MISSING_IN_BANK",): payments + 198}
+
+
 def test_open_items_write_no_copy_of_the_exact_matches(spark, tmp_path):
     payments = 20_000
     sides = (postings(spark, side, range(payments)) for side in ("SWITCH", "BANK"))

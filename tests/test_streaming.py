@@ -92,6 +92,25 @@ def test_running_queue_is_current_after_each_batch(spark, tmp_path):
         query.stop()
 
 
+def test_queue_takes_null_references_repeated_rows_and_an_empty_batch(spark, tmp_path):
+    job = LiveExceptionQueue(spark, str(tmp_path), AS_OF)
+    blank = {"amount_minor": None, "counterparty": None, "settlement_date": None}
+    batches = [
+        [record("S-1", None), record("S-2", "", amount_minor=2), record("S-3", "C", **blank)],
+        [],
+        [record("S-1", None), record("B-2", "", amount_minor=2), record("B-4", None, **blank)],
+    ]
+    for rows in batches:
+        for source, side in zip(job.sources, ledgers(spark, rows, ARRIVING_LEDGER)):
+            job.deliver(source, side)
+        job.catch_up()
+    assert tuples(job.result(), "exception_class", "switch_record_id", "bank_record_id") == {
+        ("DUPLICATE", "S-1", None): 1,
+        ("MISSING_IN_BANK", "S-3", None): 1,
+        ("MISSING_IN_SWITCH", None, "B-4"): 1,
+    }
+
+
 def test_stream_command_catches_up_on_an_inbox(spark, tmp_path):
     switch, _ = ledgers(spark, [record("S-1", "A", status="FAILED")], ARRIVING_LEDGER)
     switch.write.parquet(f"{tmp_path}/landing")
