@@ -1,5 +1,7 @@
 """Corrections to ledger records, which may arrive late, twice or out of order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from ledgermatch.distributed.ordered import Running, with_running
@@ -20,25 +22,38 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
     return deciding.selectExpr(*RECORD_KEY, "deciding.*")
 
 
-def corrected_ledgers(
+def sift_ledgers(
     switch: DataFrame, bank: DataFrame, corrections: DataFrame
+) -> list[tuple[DataFrame, DataFrame]]:
+    """Each ledger's records that may have a correction, and those that certainly have none."""
+    return [
+        sift(ledger.selectExpr(*LEDGER), corrections.where(f"side = '{side}'"), ["record_id"])
+        for ledger, side in zip((switch, bank), SIDES)
+    ]
+
+
+def corrected_ledgers(
+    switch: DataFrame,
+    bank: DataFrame,
+    corrections: DataFrame,
+    sifted: Sequence[tuple[DataFrame, DataFrame]] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both ledgers as they stand once the corrections have replaced, added and deleted records.
 
     Only records that may have a correction are joined, so the bulk of a ledger is not shuffled.
+    `sifted` is the result of `sift_ledgers` for these corrections or more, if the caller has it.
     """
 
-    def corrected(ledger: DataFrame, side: str) -> DataFrame:
+    def corrected(parts: tuple[DataFrame, DataFrame], side: str) -> DataFrame:
+        likely, untouched = parts
         own = corrections.where(f"side = '{side}'")
-        deciding = deciding_corrections(own)
-        likely, untouched = sift(ledger.selectExpr(*LEDGER), own, ["record_id"])
         # Spark would move an anti join ahead of the sieve, and so shuffle the whole ledger.
-        marks = deciding.selectExpr("record_id", "true AS has_correction")
+        marks = own.select("record_id").distinct().selectExpr("*", "true AS has_correction")
         spared = likely.join(marks, "record_id", "left").where("has_correction IS NULL")
-        replacements = deciding.where("NOT is_delete")
+        replacements = deciding_corrections(own).where("NOT is_delete")
         return union_all(*(part.selectExpr(*LEDGER) for part in (untouched, spared, replacements)))
 
-    return tuple(map(corrected, (switch, bank), SIDES))
+    return tuple(map(corrected, sifted or sift_ledgers(switch, bank, corrections), SIDES))
 
 
 def version_history(records: DataFrame, corrections: DataFrame) -> DataFrame:

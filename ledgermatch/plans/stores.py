@@ -143,27 +143,42 @@ class DailyMatchTable:
         """Make the table equal to `matches`, writing only the dates that differ.
 
         Returns, for each date, its old and new rows and how many were added and removed.
-        Rows are compared by a digest of all their columns, so that only digests are shuffled.
         """
-        rows = matches.selectExpr("*", "false AS is_old", "true AS is_new")
         if self.table.indexes.latest():
-            stored = self.table.read().selectExpr("*", "true AS is_old", "false AS is_new")
-            flags = ("bool_or(is_old) AS is_old", "bool_or(is_new) AS is_new")
-            rows = aggregate(union_all(stored, rows), [self.DATE, self._DIGEST], *flags)
-        days = aggregate(
-            rows,
-            [self.DATE],
-            "count_if(is_old) AS old_rows",
-            "count_if(is_new) AS new_rows",
-            "count_if(NOT is_old) AS added_rows",
-            "count_if(NOT is_new) AS removed_rows",
-        )
-        days = materialize(days.selectExpr("*", "added_rows + removed_rows > 0 AS rewritten"))
+            sizes, days = None, materialize(self._compare(matches))
+        else:
+            # Every row is added, so the pass that sizes the files gives the counts too.
+            sizes = materialize(self.table.measure(matches))
+            days = sizes.selectExpr(
+                self.DATE,
+                "0L AS old_rows",
+                "total_rows AS new_rows",
+                "total_rows AS added_rows",
+                "0L AS removed_rows",
+            )
+        days = days.selectExpr("*", "added_rows + removed_rows > 0 AS rewritten")
         changed = days.where("rewritten").selectExpr(self.DATE, "new_rows").collect()
         if changed:
             self.table.replace_dates(
                 matches,
                 filled=[day for day, new_rows in changed if new_rows],
                 emptied=[day for day, new_rows in changed if not new_rows],
+                sizes=sizes,
             )
         return days
+
+    def _compare(self, matches: DataFrame) -> DataFrame:
+        """Rows are compared by a digest of all their columns, so that only digests are shuffled."""
+        rows = union_all(
+            self.table.read().selectExpr("*", "true AS is_old", "false AS is_new"),
+            matches.selectExpr("*", "false AS is_old", "true AS is_new"),
+        )
+        flags = ("bool_or(is_old) AS is_old", "bool_or(is_new) AS is_new")
+        return aggregate(
+            aggregate(rows, [self.DATE, self._DIGEST], *flags),
+            [self.DATE],
+            "count_if(is_old) AS old_rows",
+            "count_if(is_new) AS new_rows",
+            "count_if(NOT is_old) AS added_rows",
+            "count_if(NOT is_new) AS removed_rows",
+        )

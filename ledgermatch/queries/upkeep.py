@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermatch.operators.corrections import corrected_ledgers, version_history
+from ledgermatch.operators.corrections import corrected_ledgers, sift_ledgers, version_history
 from ledgermatch.operators.reconciliation import reconcile
 from ledgermatch.plans.incremental import IncrementalMatches
 from ledgermatch.plans.jobs import current_run
@@ -15,7 +15,7 @@ from ledgermatch.reports.audit import queue_at_closings
 from ledgermatch.schema import ARRIVING_LEDGER
 from ledgermatch.sources.ledgers import arrival_periods, read_ledgers, read_table, received_before
 from ledgermatch.sources.versions import save_table
-from ledgermatch.sources.workspace import work_folder
+from ledgermatch.sources.workspace import stage, work_folder
 
 DAILY_LOADS = (date(2025, 3, 29), date(2025, 3, 30), date(2025, 3, 31))
 CLOSINGS = (date(2025, 2, 14), date(2025, 2, 28), date(2025, 3, 14), book.AS_OF)
@@ -64,9 +64,11 @@ def restate_changed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restate the matches stored by day for the closing day's corrections; one row per day."""
     ledgers, corrections = read_ledgers(spark, data_dir), _corrections(spark, data_dir)
     table = DailyMatchTable(spark, work_folder(spark, "daily-matches"))
+    # One search for the records that may have a correction serves both runs.
+    sifted = [(stage(likely), rest) for likely, rest in sift_ledgers(*ledgers, corrections)]
 
     def restate(known: DataFrame) -> DataFrame:
-        return table.restate(reconcile(*corrected_ledgers(*ledgers, known)).matches())
+        return table.restate(reconcile(*corrected_ledgers(*ledgers, known, sifted)).matches())
 
     restate(corrections.where(received_before(book.AS_OF)))
     return restate(corrections)

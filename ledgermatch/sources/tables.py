@@ -11,6 +11,7 @@ condition on those columns then costs what the matching rows cost, and not what
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -201,12 +202,15 @@ class DatedTable:
         self.types = types
         self.column = column
         self.indexes = VersionedFolder(spark, f"{path}/index")
+        # A published index never changes, and both reading and replacing dates need it.
+        self._index_in = lru_cache(maxsize=1)(self._read_index)
 
     def _revisions(self) -> dict[str, str]:
         latest = self.indexes.latest()
-        if latest is None:
-            return {}
-        index = files.read_report(self.spark, f"{latest.folder}/dates.json", self._INDEX_TYPES)
+        return dict(self._index_in(latest.folder)) if latest else {}
+
+    def _read_index(self, folder: str) -> dict[str, str]:
+        index = files.read_report(self.spark, f"{folder}/dates.json", self._INDEX_TYPES)
         return index.first().revisions
 
     def read(self) -> DataFrame:
@@ -221,16 +225,23 @@ class DatedTable:
         return reader.option("basePath", self.path).parquet(*folders).selectExpr(*self.types)
 
     def replace_dates(
-        self, rows: DataFrame, filled: Sequence[date], emptied: Sequence[date] = ()
+        self,
+        rows: DataFrame,
+        filled: Sequence[date],
+        emptied: Sequence[date] = (),
+        sizes: DataFrame | None = None,
     ) -> None:
-        """Store the rows of the `filled` dates, drop the `emptied` ones, and leave all others."""
+        """Store the rows of the `filled` dates, drop the `emptied` ones, and leave all others.
+
+        `sizes` is the `measure` of the filled dates' rows, if the caller has it.
+        """
         revision = uuid.uuid4().hex[:12]
         revisions = self._revisions()
         if filled:
             revised = rows.where(one_of(self.column, filled)).selectExpr(
                 *self.types, f"{literal(revision)} AS revision"
             )
-            if self._is_scattered(revised):
+            if self._is_scattered(self.measure(revised) if sizes is None else sizes):
                 revised = revised.hint("rebalance", self.column)
             writer = files.parquet_writer(revised).partitionBy(self.column, "revision")
             writer.parquet(self.path, mode="append")
@@ -240,9 +251,17 @@ class DatedTable:
         with self.indexes.publish() as folder:
             files.write_report(self.spark, f"{folder}/dates.json", {"revisions": revisions})
 
-    def _is_scattered(self, rows: DataFrame) -> bool:
-        """Whether most rows, if written where they are, would be in files below `MIN_FILE_ROWS`."""
+    def measure(self, rows: DataFrame) -> DataFrame:
+        """Each date's `total_rows`, and the `scattered_rows` of tasks that hold too few of them."""
         placed = rows.selectExpr(self.column, "spark_partition_id() AS task")
-        sizes = aggregate(placed, [self.column, "task"], "count(*) AS file_rows")
-        balance = f"sum(if(file_rows < {self.MIN_FILE_ROWS}, file_rows, -file_rows))"
-        return sizes.selectExpr(f"({balance} > 0) IS TRUE").first()[0]
+        return aggregate(
+            aggregate(placed, [self.column, "task"], "count(*) AS file_rows"),
+            [self.column],
+            "sum(file_rows) AS total_rows",
+            f"sum(if(file_rows < {self.MIN_FILE_ROWS}, file_rows, 0)) AS scattered_rows",
+        )
+
+    def _is_scattered(self, sizes: DataFrame) -> bool:
+        """Whether most rows, if written where they are, would be in files below `MIN_FILE_ROWS`."""
+        days = sizes.collect()
+        return 2 * sum(day.scattered_rows for day in days) > sum(day.total_rows for day in days)

@@ -1,14 +1,26 @@
 """Correcting, reconciling and restating move and store whole rows as seldom as they can."""
 
+from datetime import datetime
 from pathlib import Path
 
 from ledgermatch import reconcile
 from ledgermatch.operators.corrections import corrected_ledgers
 from ledgermatch.plans.stores import DailyMatchTable
-from ledgermatch.schema import MATCH
+from ledgermatch.queries.upkeep import restate_changed_dates
+from ledgermatch.schema import CORRECTION, MATCH
 from ledgermatch.session import default_settings
 from ledgermatch.sources.workspace import stage
-from tests.support import CLUSTER_JOINS, DAY, frame, rows_moved, task_metrics, tuples
+from tests.support import (
+    CLUSTER_JOINS,
+    DAY,
+    day,
+    frame,
+    ledgers,
+    record,
+    rows_moved,
+    task_metrics,
+    tuples,
+)
 from tests.test_load_cost import postings
 
 
@@ -22,6 +34,51 @@ def matches(spark, count, days):
     return spark.range(count, numPartitions=4).selectExpr(*columns)
 
 
+def correction(record_id, utr, received, **values):
+    """A made-up correction that was made and received on that day of March."""
+    times = dict.fromkeys(("changed_at", "received_at"), datetime(2025, 3, received))
+    return {**record(record_id, utr), "change_id": received, "is_delete": False, **times, **values}
+
+
+def write_book(spark, folder, switch, bank, corrections):
+    switch.write.parquet(f"{folder}/switch_ledger.parquet")
+    bank.write.parquet(f"{folder}/bank_settlement.parquet")
+    frame(spark, corrections, CORRECTION).write.parquet(f"{folder}/ledger_corrections.parquet")
+    return str(folder)
+
+
+def test_restatement_reads_ledgers_three_times_and_matches_six(spark, tmp_path):
+    payments = 20_000
+    sides = (postings(spark, side, range(payments), copy="all") for side in ("SWITCH", "BANK"))
+    added = [correction(name, "A", 31, settlement_date=day(-9)) for name in ("S-1", "B-1")]
+    book = write_book(spark, tmp_path, *sides, added)
+    read, _ = rows_moved(spark, tmp_path / "events", lambda: restate_changed_dates(spark, book))
+    assert read < (3 * 2 + 6.5) * payments
+
+
+def test_restatement_with_repeated_ids_and_nulls(spark, tmp_path):
+    rows = [
+        record(f"{side}-{number}", utr, settlement_date=day(2 * number))
+        for number, utr in enumerate(("A", "B", None, ""))
+        for side in "SB"
+    ]
+    corrections = [
+        *[correction("S-0", "A", 31)] * 2,
+        correction("B-1", "B", 31, is_delete=None),
+        correction("S-3", "", 30, is_delete=True),
+        correction("S-3", "", 31, settlement_date=day(6)),
+        {**correction("S-2", None, 31, is_delete=True), "record_id": None},
+        correction("S-2", None, 31, is_delete=True, side=None),
+    ]
+    book = write_book(spark, tmp_path, *ledgers(spark, [*rows, rows[0]]), corrections)
+    assert sorted(tuples(restate_changed_dates(spark, book)).elements()) == [
+        (day(0), 0, 1, 1, 0, True),
+        (day(2), 1, 0, 0, 1, True),
+        (day(4), 1, 1, 0, 0, False),
+        (day(6), 0, 1, 1, 0, True),
+    ]
+
+
 def test_restating_large_dates_shuffles_no_whole_rows(spark, tmp_path):
     table, count = DailyMatchTable(spark, f"{tmp_path}/table"), 60_000
     table.restate(matches(spark, count, days=2))
